@@ -13,8 +13,7 @@ _VOTES = r"\A\[(\d{1,9}), (\d{1,9})\]\z"
 def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """A wall-clock time from exactly `yyyy-MM-dd HH:mm:ss`, or from one of `other_formats`."""
     standard = F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
-    others = (F.call_function("try_to_timestamp", text, F.lit(form)).cast("timestamp_ntz") for form in other_formats)
-    return F.coalesce(standard, *others)
+    return F.coalesce(standard, *(_parse_formatted(text, pattern) for pattern in other_formats))
 
 
 def parse_number(text: Column) -> Column:
@@ -46,3 +45,9 @@ def trailing_year(text: Column) -> Column:
 def vote_counts(text: Column) -> tuple[Column, Column]:
     """The helpful and the total votes of exactly `[helpful, total]`."""
     return F.regexp_extract(text, _VOTES, 1).try_cast("int"), F.regexp_extract(text, _VOTES, 2).try_cast("int")
+
+
+def _parse_formatted(text: Column, pattern: str) -> Column:
+    """Spark's forgiving parser only gives instants. Reading the text as UTC keeps daylight saving out of it."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))

@@ -1,24 +1,29 @@
 """Geographic regions: k-means over the places where loads start and end."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import constant_array
 from bidlane.functions.geometry import lane_code
-from bidlane.models.parallel import cached, in_parallel
+from bidlane.models.parallel import in_parallel
 from bidlane.operators.geography import ENDS
 from bidlane.operators.sampling import SEED
+from bidlane.sources.scratch import small_table
 
 REGION_COUNT = 10
 RESTARTS = 3
 REGION_COLUMNS = ("origin_cluster", "destination_cluster", "lane_code")
 
+_PIECES = 3_000
+
 
 @dataclass(frozen=True)
 class Regions:
@@ -33,8 +38,11 @@ class Regions:
 
     def nearest(self, x: str, y: str) -> Column:
         """The region of a point, also of one that the fit never saw."""
-        distances = ", ".join(f"pow({x} - ({cx!r}D), 2) + pow({y} - ({cy!r}D), 2)" for cx, cy in self.centers)
-        return F.expr(f"int(array_position(array({distances or 0}), array_min(array({distances or 0})))) - 1")
+        if len(self.centers) < 2:
+            return F.lit(0)
+        distances = (f"pow({x} - ({cx!r}D), 2) + pow({y} - ({cy!r}D), 2)" for cx, cy in self.centers)
+        candidates = ", ".join(f"({distance} AS distance, {no} AS region)" for no, distance in enumerate(distances))
+        return F.expr(f"least({candidates}).region")
 
     def center(self, cluster: Column) -> Column:
         """The centre of a region, as an array of x and y."""
@@ -47,24 +55,24 @@ class Regions:
 
 
 def fit_regions(points: DataFrame, cluster_counts: Sequence[int]) -> dict[int, Regions]:
-    """Cluster points of `x`, `y` and `point_count`, one per zone, for each number of clusters.
+    """Cluster the `endpoints` of some lines, for each number of clusters, keeping the best of several starts.
 
-    Weighting the zones equals clustering every line's two ends, at a cost that does not grow with the lines.
-    The best of several starts is kept. With no more distinct points than clusters, each point is a centre.
+    Clustering at most 1,000 weighted zones equals clustering both ends of every line, at a cost that does not
+    grow with the lines. With no more distinct points than clusters, each point is a centre.
     """
-    weighted = points.groupBy("x", "y").agg(F.sum("point_count").alias("weight"))
+    spark = points.sparkSession
     # MLlib draws its starting centres by position, so a fixed order makes the clusters repeatable.
-    ordered = weighted.repartition(1).sortWithinPartitions("x", "y")
-    with cached(ordered.withColumn("features", array_to_vector(F.array("x", "y")))) as distinct:
-        point_count = distinct.count()
+    weighted = sorted(points.groupBy("x", "y").agg(F.sum("point_count")).collect())
+    pieces = small_table(spark, _equal_pieces(weighted), "point array<double>, weight double").coalesce(1)
+    pieces = pieces.withColumn("features", array_to_vector(F.col("point")))
 
-        def attempt(clusters: int, restart: int) -> Regions:
-            if point_count <= clusters:
-                return Regions([[x, y] for x, y in distinct.select("x", "y").collect()], 0.0)
-            return _one_region(distinct) if clusters == 1 else _k_means(distinct, clusters, SEED + restart)
+    def attempt(clusters: int, restart: int) -> Regions:
+        if len(weighted) <= clusters:
+            return Regions([[x, y] for x, y, _ in weighted], 0.0)
+        return _one_region(weighted) if clusters == 1 else _k_means(pieces, clusters, SEED + restart)
 
-        starts = list(product(cluster_counts, range(RESTARTS)))
-        fits = dict(zip(starts, in_parallel(points.sparkSession, lambda start: attempt(*start), starts)))
+    starts = list(product(cluster_counts, range(RESTARTS)))
+    fits = dict(zip(starts, in_parallel(spark, lambda start: attempt(*start), starts)))
     return {
         clusters: min((fits[clusters, n] for n in range(RESTARTS)), key=lambda fit: (-len(fit.centers), fit.cost))
         for clusters in cluster_counts
@@ -78,15 +86,23 @@ def elbow(costs: Mapping[int, float]) -> int:
     return max(sorted(costs)[:-1] or [first], key=lambda k: costs[first] + slope * (k - first) - costs[k])
 
 
+def _equal_pieces(weighted: Sequence[Row]) -> Iterator[tuple[list[float], float]]:
+    """Cut heavy points into light copies, since MLlib ignores weights when it draws the starting centres."""
+    total = sum(weight for _, _, weight in weighted)
+    for x, y, weight in weighted:
+        copies = math.ceil(_PIECES * weight / total)
+        yield from [([x, y], weight / copies)] * copies
+
+
 def _k_means(points: DataFrame, clusters: int, seed: int) -> Regions:
     model = KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=300).fit(points)
     occupied = (center for center, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size)
     return Regions(sorted(center.tolist() for center in occupied), model.summary.trainingCost)
 
 
-def _one_region(points: DataFrame) -> Regions:
+def _one_region(weighted: Sequence[Row]) -> Regions:
     """MLlib needs at least two clusters; a single one is the weighted mean."""
-    weight = F.col("weight")
-    x, y = points.agg(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in "xy")).first()
-    (cost,) = points.agg(F.sum(weight * ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2))).first()
-    return Regions([[x, y]], cost)
+    table = np.array(weighted)
+    positions, weights = table[:, :2], table[:, 2]
+    center = np.average(positions, axis=0, weights=weights)
+    return Regions([center.tolist()], float(weights @ np.square(positions - center).sum(axis=1)))

@@ -65,20 +65,14 @@ def cheapest_offers(lines: DataFrame) -> DataFrame:
     """Per order, its earliest cheapest line, how many lines tie with it and how many came before it."""
     preference = ("rate", "created_at", "carrier_id", "offer_type")
     lines = materialize(lines.select("order_ref", *preference))
-    best = F.min(sort_key(*preference))
-    winners = lines.groupBy("order_ref").agg(
-        best["rate"].alias("min_rate"), *(best[name].alias(name) for name in preference[1:])
-    )
-    rivals = lines.select("order_ref", "rate", F.col("created_at").alias("rival_at"))
-    return (
-        skew_safe_join(rivals, winners, ["order_ref"])
-        .groupBy(*winners.columns)
-        .agg(
-            F.count("*").alias("offer_count"),
-            F.count_if(F.col("rate") == F.col("min_rate")).alias("cheapest_count"),
-            F.count_if(F.col("rival_at") < F.col("created_at")).alias("offers_before"),
-        )
-        .select("order_ref", "offer_count", "min_rate", "cheapest_count", *OFFER_KEY, "offer_type", "offers_before")
+    compared = with_group_windows(lines, ["order_ref"], whole={"best": Min(sort_key(*preference))})
+    best = F.any_value("best")
+    return compared.groupBy("order_ref").agg(
+        F.count("*").alias("offer_count"),
+        best["rate"].alias("min_rate"),
+        F.count_if(F.col("rate") == F.col("best.rate")).alias("cheapest_count"),
+        *(best[name].alias(name) for name in (*OFFER_KEY, "offer_type")),
+        F.count_if(F.col("created_at") < F.col("best.created_at")).alias("offers_before"),
     )
 
 

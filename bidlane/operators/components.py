@@ -2,40 +2,46 @@
 
 Every node joins the neighbour, or itself, that comes first in a random order, and the links are rewritten between
 the nodes that were joined. The graph shrinks by a constant factor each time, so a chain of n nodes takes about
-log n steps and the total work is proportional to the number of links. After Bögeholz, Brand and Todor,
-"In-database connected component analysis" (2020).
+log n steps, each smaller than the one before. After Bögeholz, Brand and Todor, "In-database connected component
+analysis" (2020).
 """
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bidlane.operators.joins import skew_safe_join
-from bidlane.sources.scratch import materialize
+from bidlane.sources.scratch import materialize, small_table
 
+# Once contraction has left no more links than this, further Spark jobs would be all overhead.
+LAST_LINKS = 1_000
 
-def connected_groups(lists: DataFrame, column: str) -> DataFrame:
-    """Group the values that share an array in `column`, directly or through other values.
+
+def connected_groups(lists: DataFrame, column: str, last_links: int = LAST_LINKS) -> DataFrame:
+    """Group the texts that share an array in `column`, directly or through other texts.
 
     Gives one row per distinct `member`, with its group's `lowest_member` and `group_size`. An array is
-    linked as a star around one of its values, never as all pairs.
+    linked as a star around one of its texts, never as all pairs.
     """
-    stars = materialize(lists.select(F.array_min(column).alias("other"), F.explode(column).alias("node")).distinct())
+    hubs = lists.withColumn("other", F.array_min(column))
+    stars = materialize(hubs.select(F.explode(column).alias("node"), "other").distinct())
     links = stars.where(F.col("node") != F.col("other"))
-    steps = []
-    while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(steps)))
-        steps.append(leaders)
-        links = materialize(_contract(links, leaders))
+    steps = [stars.select("node", F.col("node").alias("leader")).distinct()]
+    for seed in count():
+        steps.append(materialize(_leaders(links, seed)))
+        links = materialize(_contract(links, steps[-1]))
+        remaining = links.take(last_links + 1)
+        if len(remaining) <= last_links:
+            break
+    steps.append(small_table(lists.sparkSession, _last_leaders(remaining).items(), "node string, leader string"))
 
     # Later steps are smaller, so following them first keeps every join as small as its own step.
-    everyone = stars.select("node", F.col("node").alias("leader")).distinct()
-    members = materialize(reduce(lambda roots, step: _follow(step, "leader", roots), reversed([everyone, *steps])))
+    members = materialize(reduce(lambda later, step: _follow(step, "leader", later), reversed(steps)))
     groups = members.groupBy("leader").agg(F.min("node").alias("lowest_member"), F.count("*").alias("group_size"))
-    return skew_safe_join(members, groups, ["leader"]).select(
-        F.col("node").alias("member"), "lowest_member", "group_size"
-    )
+    grouped = skew_safe_join(members, groups, ["leader"])
+    return grouped.select(F.col("node").alias("member"), "lowest_member", "group_size")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -47,11 +53,19 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    between_leaders = _follow(_follow(links, "node", leaders), "other", leaders).where(F.col("node") != F.col("other"))
-    return between_leaders.select(F.greatest("node", "other"), F.least("node", "other")).toDF("node", "other").distinct()
+    moved = _follow(_follow(links, "node", leaders), "other", leaders).where(F.col("node") != F.col("other"))
+    return moved.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
     return skew_safe_join(rows, lookup, [column], "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
+def _last_leaders(links: list[Row]) -> dict[str, str]:
+    groups = {node: {node} for link in links for node in link}
+    for node, other in links:
+        joined = groups[node] | groups[other]
+        groups.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in groups.items()}

@@ -3,28 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlane.functions.columns import all_present
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.windows import with_global_position
 
 APPEARANCE_ORDER = ("created_at", "carrier_id", "order_ref")
 
+_ID_COLUMNS = {"order": "order_ref", "carrier": "carrier_id"}
 
-def dense_ids(lines: DataFrame, column: str) -> DataFrame:
-    """Number the values of `column` from 1 by their first line, giving `source_id`, `dense_id` and `first_seen`."""
-    first_line = F.min(F.struct(*(name for name in APPEARANCE_ORDER if name != column)))
-    firsts = lines.groupBy(column).agg(first_line.alias("first")).select(column, "first.*")
-    return with_global_position(firsts, APPEARANCE_ORDER, "position").select(
-        F.col(column).alias("source_id"),
-        (F.col("position") + 1).alias("dense_id"),
-        F.col("created_at").alias("first_seen"),
+
+def dense_ids(lines: DataFrame) -> DataFrame:
+    """Per `kind` of id and `source_id`, its `dense_id` from 1 and the time at which it was `first_seen`.
+
+    Lines without a time or a carrier are left out. Both kinds share one scan and one ranking.
+    """
+    ids = (F.struct(F.lit(kind).alias("kind"), F.col(name).alias("source_id")) for kind, name in _ID_COLUMNS.items())
+    first_line = F.min(F.struct("created_at", "carrier_id"))
+    firsts = (
+        lines.where(all_present(*APPEARANCE_ORDER))
+        .select("created_at", "carrier_id", F.inline(F.array(*ids)))
+        .groupBy("kind", "source_id")
+        .agg(first_line["created_at"].alias("first_seen"), first_line["carrier_id"].alias("first_carrier"))
     )
+    ranked = with_global_position(firsts, ["kind", "first_seen", "first_carrier", "source_id"], "position")
+    is_carrier = F.col("kind") == "carrier"
+    ranked_ahead = F.when(is_carrier, 0).otherwise(ranked.where(is_carrier).agg(F.count("*")).scalar())
+    return ranked.select("kind", "source_id", (F.col("position") - ranked_ahead + 1).alias("dense_id"), "first_seen")
 
 
-def with_dense_ids(lines: DataFrame) -> DataFrame:
-    """Add `order_no` and `carrier_no`. The lines are read three times, so pass stored ones."""
-    numbered = lines
-    for column, number in (("carrier_id", "carrier_no"), ("order_ref", "order_no")):
-        lookup = dense_ids(lines, column).select("source_id", "dense_id").toDF(column, number)
-        numbered = skew_safe_join(numbered, lookup, [column], "left")
-    ids = ("order_ref", "carrier_id", "order_no", "carrier_no")
-    return numbered.select(*ids, *(name for name in lines.columns if name not in ids))
+def with_dense_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add `order_no` and `carrier_no` from a table of `dense_ids`."""
+    others = [name for name in lines.columns if name not in _ID_COLUMNS.values()]
+    for kind, name in _ID_COLUMNS.items():
+        lookup = ids.where(F.col("kind") == kind).select("source_id", "dense_id").toDF(name, f"{kind}_no")
+        lines = skew_safe_join(lines, lookup, [name], "left")
+    return lines.select(*_ID_COLUMNS.values(), "order_no", "carrier_no", *others)

@@ -15,18 +15,25 @@ RARE_SHARE = 0.005
 RARE_LABEL = "Other"
 
 
+def labelled_rows(rows: DataFrame, labels: Sequence[str], aggregates: Mapping[tuple, Sequence[Column]]) -> DataFrame:
+    """A small report in a single pass: each key fills the columns `labels`, and its aggregates the rest of the row.
+
+    Unlike with `groupBy`, the subsets behind the rows may overlap, and an empty one still gets its row.
+    """
+    report = (
+        F.struct(*(F.lit(value).alias(label) for label, value in zip(labels, key)), *columns)
+        for key, columns in aggregates.items()
+    )
+    return rows.select(F.inline(F.array(*report)))
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles. The rows are read twice."""
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("sd"),
-        )
+    per_column = {
+        (name,): [F.count(name).alias("value_count"), F.avg(name).alias("mean_value"), F.stddev_samp(name).alias("sd")]
         for name in columns
-    )
-    moments = rows.select(F.inline(F.array(*per_column)))
+    }
+    moments = labelled_rows(rows, ["column_name"], per_column)
     fractions = {"min_value": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1.0}
     return moments.join(exact_quantiles(rows, [], columns, fractions), "column_name", "left")
 
@@ -37,17 +44,13 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where a column is constant, a case in which Spark's `corr` fails under ANSI mode.
     """
 
-    def cell(column_a: str, column_b: str) -> Column:
-        x, y = sorted([column_a, column_b])
+    def cell(x: str, y: str) -> list[Column]:
         coefficient = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        return F.struct(
-            F.lit(column_a).alias("column_a"),
-            F.lit(column_b).alias("column_b"),
-            F.regr_count(y, x).alias("pair_count"),
-            (F.signum(coefficient) if x == y else coefficient).alias("correlation"),
-        )
+        exact_on_diagonal = F.signum(coefficient) if x == y else coefficient
+        return [F.regr_count(y, x).alias("pair_count"), exact_on_diagonal.alias("correlation")]
 
-    return rows.select(F.inline(F.array(*(cell(*pair) for pair in product(columns, repeat=2)))))
+    cells = {pair: cell(*sorted(pair)) for pair in product(columns, repeat=2)}
+    return labelled_rows(rows, ["column_a", "column_b"], cells)
 
 
 def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:

@@ -66,7 +66,7 @@ def row_count() -> Sum:
 def with_group_windows(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str] = (),
     *,
     whole: Measures | None = None,
     preceding: Measures | None = None,
@@ -90,7 +90,8 @@ def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: s
     """Number all rows from 0 in `order`, with one range shuffle. Rows that tie take consecutive positions."""
     in_order = _range_partitioned(rows, order).sortWithinPartitions(*order)
     # These ids count up without gaps inside each partition.
-    numbered = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(places))
     slices = sorted(numbered.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(name).alias("first")).collect())
     starts = accumulate((piece.size for piece in slices), initial=0)
     shift_of = {piece[_SLICE]: start - piece.first for piece, start in zip(slices, starts)}

@@ -18,14 +18,9 @@ from bidlane.models.regions import REGION_COUNT, Regions
 from bidlane.operators.bidding import ARRIVAL_ORDER, with_counts_so_far
 from bidlane.operators.geography import endpoints
 from bidlane.operators.joins import skew_safe_join
-from bidlane.operators.metrics import (
-    as_metric_table,
-    confusion_metrics,
-    error_distribution,
-    mean_squared_error,
-    per_subset,
-)
+from bidlane.operators.metrics import as_metric_table, confusion_metrics, error_distribution, mean_squared_error
 from bidlane.operators.sampling import holdout_side, training_side, with_holdout
+from bidlane.operators.statistics import labelled_rows
 from bidlane.plans.preparation import LABELLED_ID
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.scratch import materialize, small_table
@@ -83,7 +78,7 @@ def offer_acceptance_report(
     model's error is taken against the broker's estimate.
     """
     warehouse = Warehouse(spark, data_dir, output_dir, legacy)
-    scored = _scored_lines(warehouse, CHAIN, learners, "delivered", "estimated_cost")
+    scored = scored_lines(warehouse, CHAIN, learners, "delivered", "estimated_cost")
 
     def side(is_test: bool) -> list:
         cheapest, min_rate, estimate = (
@@ -99,7 +94,7 @@ def offer_acceptance_report(
             mean_squared_error(estimate if legacy else min_rate, F.col("predicted_min_rate")).alias("model_mse"),
         ]
 
-    report = materialize(per_subset(scored, "side", {"train": side(False), "test": side(True)}))
+    report = materialize(labelled_rows(scored, ["side"], {("train",): side(False), ("test",): side(True)}))
     warehouse.table("acceptance_metrics").replace(as_metric_table(report.where(F.col("side") == "test").drop("side")))
     return report
 
@@ -108,7 +103,7 @@ def predict_offer_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learners: Learners = None
 ) -> DataFrame:
     """The chain's first step: how many offers a line's order will get in all."""
-    scored = _scored_lines(Warehouse(spark, data_dir, output_dir), CHAIN[:1], learners)
+    scored = scored_lines(Warehouse(spark, data_dir, output_dir), CHAIN[:1], learners)
     return scored.select(*LABELLED_ID, "offer_count", "is_test", "predicted_offer_count")
 
 
@@ -116,7 +111,7 @@ def predict_min_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learners: Learners = None
 ) -> DataFrame:
     """The chain's second step: the lowest rate that a line's order will be offered."""
-    scored = _scored_lines(Warehouse(spark, data_dir, output_dir), CHAIN[:2], learners)
+    scored = scored_lines(Warehouse(spark, data_dir, output_dir), CHAIN[:2], learners)
     return scored.select(*LABELLED_ID, "rate", "min_rate", "is_test", "predicted_min_rate")
 
 
@@ -124,7 +119,7 @@ def predict_is_minimum(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learners: Learners = None
 ) -> DataFrame:
     """The chain's last step: the probability that no offer for the order will be cheaper than this line."""
-    scored = _scored_lines(Warehouse(spark, data_dir, output_dir), CHAIN, learners)
+    scored = scored_lines(Warehouse(spark, data_dir, output_dir), CHAIN, learners)
     return scored.select(*LABELLED_ID, "is_minimum", "is_test", "probability", "predicted_is_minimum")
 
 
@@ -173,8 +168,9 @@ def score_latest_month(
     return warehouse.table("latest_month_scores").replace(scores)
 
 
-def train_live_chain(warehouse: Warehouse, learners: Learners = None) -> None:
+def train_live_chain(spark: SparkSession, data_dir: str, output_dir: str, *, learners: Learners = None) -> None:
     """Save `live_chain`, fitted on all lines with only the offer counts that were known when each arrived."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
     labelled = materialize(warehouse.labelled_lines("order_ref", *ARRIVAL_ORDER, *chain_inputs()))
     lines = materialize(with_counts_so_far(labelled).select(chain_inputs()))
     with warehouse.publication(LIVE_CHAIN).publish() as folder:
@@ -188,7 +184,8 @@ def chain_lines(warehouse: Warehouse, tasks: Sequence[Task] = CHAIN, *columns: s
     return with_holdout(lines, LABELLED_ID if warehouse.legacy else ["order_ref"]), regions
 
 
-def _scored_lines(warehouse: Warehouse, tasks: Sequence[Task], learners: Learners, *columns: str) -> DataFrame:
+def scored_lines(warehouse: Warehouse, tasks: Sequence[Task], learners: Learners, *columns: str) -> DataFrame:
+    """All `chain_lines`, scored by the tasks' models as fitted on the training side."""
     lines, regions = chain_lines(warehouse, tasks, *columns)
     return OfferChain.fit(training_side(lines), regions, tasks, learners).score(lines)
 

@@ -58,11 +58,7 @@ def delivered_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups from order and carrier ids to the numbers 1 to N, in the order in which they first appear."""
-    lines = Warehouse(spark, data_dir).lines()
-    known = materialize(lines.select(*APPEARANCE_ORDER).where(all_present(*APPEARANCE_ORDER)))
-    orders = dense_ids(known, "order_ref").select(F.lit("order").alias("kind"), "*")
-    carriers = dense_ids(known, "carrier_id").select(F.lit("carrier").alias("kind"), "*")
-    return orders.unionByName(carriers)
+    return dense_ids(Warehouse(spark, data_dir).lines())
 
 
 def sorted_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:

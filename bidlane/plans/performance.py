@@ -8,8 +8,9 @@ from bidlane.functions.freight import is_pool
 from bidlane.functions.times import month_start
 from bidlane.operators.bidding import with_best_rate
 from bidlane.operators.lines import LINE_ID
-from bidlane.operators.metrics import as_metric_table, confusion_metrics, per_subset, regression_errors
+from bidlane.operators.metrics import as_metric_table, confusion_metrics, regression_errors
 from bidlane.operators.quantiles import exact_medians
+from bidlane.operators.statistics import labelled_rows
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.scratch import materialize
 
@@ -86,7 +87,8 @@ def cost_estimate_error(spark: SparkSession, data_dir: str, output_dir: str | No
         return [F.count_if(chosen).alias("line_count"), *regression_errors(F.col("min_rate"), estimate)]
 
     lines = Warehouse(spark, data_dir, output_dir).labelled_lines("estimated_cost", "min_rate", "is_minimum")
-    return per_subset(lines, "line_set", {"all": errors(F.lit(True)), "cheapest": errors(F.col("is_minimum") == 1)})
+    line_sets = {("all",): errors(F.lit(True)), ("cheapest",): errors(F.col("is_minimum") == 1)}
+    return labelled_rows(lines, ["line_set"], line_sets)
 
 
 def broker_choice_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

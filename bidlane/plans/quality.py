@@ -12,6 +12,7 @@ from bidlane.functions.parsing import finite, parse_time, references, trailing_y
 from bidlane.operators.geography import with_coordinates
 from bidlane.operators.lines import LINE_ID, is_complete, offer_mentions, order_mentions
 from bidlane.operators.outliers import OUTLIER_INPUTS, abnormal_orders, anomalies
+from bidlane.operators.statistics import labelled_rows
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.schemas import CARRIER_REVIEWS, OFFERS, ORDERS, Feed
 
@@ -62,17 +63,15 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     lines_left = [F.coalesce(F.sum(stage), F.lit(0)) for stage in stages]
-    rows = (
-        F.struct(
-            F.lit(index + 1).alias("stage_no"),
-            F.lit(stage).alias("stage"),
+    counts = {
+        (index + 1, stage): [
             lines_left[index].alias("line_count"),
             F.count_if(F.col(stage) > 0).alias("order_count"),
             (lines_left[max(index - 1, 0)] - lines_left[index]).alias("lines_dropped"),
-        )
+        ]
         for index, stage in enumerate(stages)
-    )
-    return per_order.select(F.inline(F.array(*rows)))
+    }
+    return labelled_rows(per_order, ["stage_no", "stage"], counts)
 
 
 def rate_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,14 +105,12 @@ def _profile(rows: DataFrame, feed: Feed) -> DataFrame:
             return parse_time(F.col(name)).isNotNull()
         return (finite(F.col(name)) if feed.columns[name] == "double" else F.col(name)).isNotNull()
 
-    per_column = (
-        F.struct(
-            F.lit(feed.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
+    per_column = {
+        (feed.name, name): [
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
             (F.count(name) - F.count_if(is_readable(name))).alias("unreadable_count"),
-        )
+        ]
         for name in feed.columns
-    )
-    return rows.select(F.inline(F.array(*per_column)))
+    }
+    return labelled_rows(rows, ["table_name", "column_name"], per_column)

@@ -48,6 +48,9 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.output / name)
 
+    def has(self, name: str) -> bool:
+        return bool(self.output_dir) and self.table(name).exists()
+
     def publication(self, name: str) -> Publication:
         return Publication(self.output / name)
 
@@ -117,6 +120,6 @@ class Warehouse:
 
     def _load_or(self, name: str, columns: Sequence[str], derive: Callable[[list[str]], DataFrame]) -> DataFrame:
         names = list(dict.fromkeys(columns))
-        rows = self.table(name).read() if self.output_dir and self.table(name).exists() else derive(names)
+        rows = self.table(name).read() if self.has(name) else derive(names)
         schemas.require_columns(rows, names, name)
         return rows.select(names)

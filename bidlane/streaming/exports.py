@@ -23,7 +23,7 @@ class LiveExports(LiveTable):
         spark = self.folder.spark
         arrivals = (
             spark.readStream.format("binaryFile")
-            .schema("path string")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")
             .load(landing_dir)

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, and small statistics for judging models."""
 
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,11 @@ def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
 
 
+def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
+    """The rows as tuples with their number of repeats."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, repeats included, in any order of rows."""
     frames = [_in_order(to_pandas(rows)) for rows in (actual, expected)]
