@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,7 +19,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(*names: str) -> Column:
     """No named column is null. Unlike `dropna`, each test can move below a join and into the scan."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def holds(condition: Column) -> Column:
@@ -45,6 +45,12 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def is_one_of(name: str, texts: Collection[str]) -> Column:
+    """`isin` for thousands of texts, sent to the JVM in one call. As hex digits, they need no escaping."""
+    listed = ", ".join(f"'{text.encode().hex().upper()}'" for text in texts)
+    return F.expr(f"hex(`{name}`) IN ({listed})") if texts else F.lit(False)
+
+
 def clamp(value: Column, lowest: int, highest: int) -> Column:
     """The value held within two bounds; null gives the lower one."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidlane.functions.times import EPOCH, wall_clock
+
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 _VOTES = r"\A\[(\d{1,9}), (\d{1,9})\]\z"
@@ -50,4 +52,4 @@ def vote_counts(text: Column) -> tuple[Column, Column]:
 def _parse_formatted(text: Column, pattern: str) -> Column:
     """Spark's forgiving parser only gives instants. Reading the text as UTC keeps daylight saving out of it."""
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
+    return wall_clock(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))

@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 DATE_PARTS = ("month", "day", "weekday", "week")
 CLOCK_PARTS = ("weekday", "month", "hour")
 
@@ -17,6 +19,10 @@ def hours_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("long") / 3600)
 
 
+def epoch_seconds(time: Column) -> Column:
+    return (time - wall_clock(EPOCH)).cast("long")
+
+
 def time_parts(time: Column, prefix: str, parts: Sequence[str]) -> dict[str, Column]:
     """Columns `<prefix>_<part>` for any of month, day of month, weekday (Monday is 0), ISO week and hour."""
     return {f"{prefix}_{part}": _EXTRACTORS[part](time) for part in parts}

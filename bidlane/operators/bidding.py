@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from bidlane.functions.columns import indicator, sort_key
 from bidlane.functions.freight import is_quote
+from bidlane.functions.times import epoch_seconds
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.lines import OFFER_KEY
-from bidlane.operators.windows import Min, Sum, row_count, with_group_windows
+from bidlane.operators.windows import Min, Sum, row_count, with_earlier_totals, with_group_windows
 from bidlane.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("created_at", "carrier_id", "rate", "offer_is_ftl", "delivered")
@@ -84,21 +85,17 @@ def with_best_rate(lines: DataFrame) -> DataFrame:
 def with_state_at_arrival(lines: DataFrame) -> DataFrame:
     """Add the offers, quotes and best rate that the order had strictly before the line's second.
 
-    Lines of one second must not see each other, so they are folded into one step before the running totals
-    are taken. The lines are read more than once, so pass stored ones.
+    The lines are read more than once, so pass stored ones.
     """
-    moment = ("order_ref", "created_at")
-    steps = lines.groupBy(*moment).agg(
-        F.count("*").alias("offers"), F.count_if(is_quote()).alias("quotes"), F.min("rate").alias("lowest")
-    )
     running = {
-        "earlier_offers": Sum(F.col("offers")),
-        "earlier_quotes": Sum(F.col("quotes")),
-        "best_so_far": Min(F.col("lowest")),
+        "earlier_offers": row_count(),
+        "earlier_quotes": Sum(indicator(is_quote())),
+        "best_so_far": Min(F.col("rate")),
     }
-    states = with_group_windows(steps, ["order_ref"], ["created_at"], preceding=running).select(*moment, *running)
+    timed = lines.withColumn("_second", epoch_seconds(F.col("created_at")))
+    states = with_earlier_totals(timed, ["order_ref"], "_second", running).drop("_second")
     is_new_best = F.col("best_so_far").isNull() | (F.col("rate") < F.col("best_so_far"))
-    return skew_safe_join(lines, states, moment).withColumn("is_new_best", is_new_best)
+    return states.withColumn("is_new_best", is_new_best)
 
 
 def of_delivered_orders(lines: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def clean(lines: DataFrame, zones: DataFrame, calendar: WorkCalendar, legacy: bo
         features |= time_parts(F.col(time), prefix, DATE_PARTS)
     if legacy:
         features |= dict.fromkeys(["order_weekday", "deadline_weekday"], features["offer_weekday"])
-    return booleans_as_numbers(located.withColumns(features).select(*CLEAN_COLUMNS))
+    return booleans_as_numbers(located.withColumns(features).selectExpr(*CLEAN_COLUMNS))
 
 
 def booleans_as_numbers(rows: DataFrame) -> DataFrame:
@@ -94,4 +94,4 @@ def with_clock_features(lines: DataFrame, calendar: WorkCalendar, legacy: bool =
 def cost_features(filled_lines: DataFrame, calendar: WorkCalendar, legacy: bool = False) -> DataFrame:
     """Drop the lines whose miles stay unknown, prorate over the rest and add the time features."""
     prorated = prorate(filled_lines.where(all_present("miles")))
-    return with_clock_features(prorated, calendar, legacy).select(*COST_COLUMNS)
+    return with_clock_features(prorated, calendar, legacy).selectExpr(*COST_COLUMNS)

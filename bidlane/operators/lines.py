@@ -93,12 +93,8 @@ def prorate(lines: DataFrame) -> DataFrame:
 
 def _mentions(rows: DataFrame, feed: Feed) -> DataFrame:
     require_columns(rows, feed.columns, feed.name)
-
-    def readable(name: str) -> Column:
-        if name == "reference_number":
-            return F.explode(references(F.col(name)))
-        if name in feed.times:
-            return parse_time(F.col(name))
-        return finite(F.col(name)) if feed.columns[name] == "double" else F.col(name)
-
-    return rows.select(*(readable(name).alias(SHORT_NAMES.get(name, name)) for name in feed.columns))
+    numbers = {name: finite(F.col(name)) for name, kind in feed.columns.items() if kind == "double"}
+    times = {name: parse_time(F.col(name)) for name in feed.times}
+    one_per_reference = {"reference_number": F.explode(references(F.col("reference_number")))}
+    typed = rows.selectExpr(*feed.columns).withColumns(numbers | times | one_per_reference)
+    return typed.withColumnsRenamed(SHORT_NAMES)

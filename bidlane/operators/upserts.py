@@ -11,26 +11,26 @@ from bidlane.sources.stored import Load, StoredTable
 MergeRules = Mapping[str, Callable[[str], Column]]
 
 
+def merged(rows: DataFrame, keys: Sequence[str], rules: MergeRules) -> DataFrame:
+    """One row per key, each column merged by the aggregate that `rules` names for it."""
+    return rows.groupBy(*keys).agg(*(rule(name).alias(name) for name, rule in rules.items()))
+
+
 def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], rules: MergeRules, load: Load) -> None:
     """Insert new keys and update known ones, once per `load`.
 
-    `rules` names the aggregate that merges each column over a key's changes and its stored row. The rule of the
-    partition column must pick one of its values, as `min` does. Only the partitions that hold or receive a
-    changed key are written again; of the others, just the keys are read. In a table divided by time, recent
-    changes therefore leave most of the history untouched.
+    A key's changes are `merged` with its stored row. The rule of the partition column must pick one of its values,
+    as `min` does. Only the partitions that hold or receive a changed key are written again; of the others, just
+    the keys are read. In a table divided by time, recent changes therefore leave most of the history untouched.
     """
     if table.has_load(load):
         return
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(rule(name).alias(name) for name, rule in rules.items()))
-
-    if not table.exists():
-        table.append(merged(changes).hint("rebalance", table.partition_by), load)
+    if table.is_empty():
+        table.append(merged(changes, keys, rules).hint("rebalance", table.partition_by), load)
         return
     with scratch_scope():
-        changes = materialize(merged(changes))
+        changes = materialize(merged(changes, keys, rules))
         known = skew_safe_join(table.read(), changes, keys, "left_semi")
         touched = table.partitions_of(known.unionByName(changes))
-        updated = merged(table.read(touched).unionByName(changes))
+        updated = merged(table.read(touched).unionByName(changes), keys, rules)
         table.replace_partitions(updated.hint("rebalance", table.partition_by), touched, load)

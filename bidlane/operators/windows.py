@@ -4,7 +4,7 @@ A plain window sends each group to one task. Here, large groups are cut into con
 is processed on its own, and a small table of slice totals carries the results across the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -77,13 +77,28 @@ def with_group_windows(
     read once in advance to find hot groups, so `rows` should be cheap to evaluate again.
     """
     whole, preceding = whole or {}, preceding or {}
-    plain_windows = _window_columns(keys, order, whole, preceding)
-    hot_hashes = _hot_group_hashes(rows, keys)
-    if not hot_hashes:
-        return rows.withColumns(plain_windows)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    hot = _sliced_windows(rows.where(is_hot), keys, order, whole, preceding)
-    return rows.where(~is_hot).withColumns(plain_windows).unionByName(hot)
+    return _by_group_size(
+        rows,
+        keys,
+        small_groups=_window_columns(keys, order, whole, preceding),
+        hot_groups=lambda hot: _sliced_windows(hot, keys, order, whole, preceding),
+    )
+
+
+def with_earlier_totals(rows: DataFrame, keys: Sequence[str], time: str, measures: Measures) -> DataFrame:
+    """Add measures over the group's rows with a strictly earlier `time`, a whole number; ties see none of each other.
+
+    Keys and times must not be null. As with `with_group_windows`, the rows should be cheap to evaluate again.
+    """
+    moment = [*keys, time]
+
+    def hot_groups(hot: DataFrame) -> DataFrame:
+        # Ties are folded into one step first, so that no cut between slices can separate them.
+        steps = _totals(hot, moment, measures)
+        return skew_safe_join(hot, _sliced_windows(steps, keys, [time], {}, _of_totals(measures)), moment)
+
+    earlier = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    return _by_group_size(rows, keys, {name: measure.over(earlier) for name, measure in measures.items()}, hot_groups)
 
 
 def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -99,6 +114,26 @@ def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: s
     return numbered.withColumn(name, F.col(name) + F.get(shifts, F.col(_SLICE))).drop(_SLICE)
 
 
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str], small_groups: dict[str, Column], hot_groups: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add plain window columns to the rows of small groups, and treat the hot groups apart if there are any."""
+    hot_hashes = _hot_group_hashes(rows, keys)
+    if not hot_hashes:
+        return rows.withColumns(small_groups)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    return rows.where(~is_hot).withColumns(small_groups).unionByName(hot_groups(rows.where(is_hot)))
+
+
+def _totals(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(measure.aggregate().alias(name) for name, measure in measures.items()))
+
+
+def _of_totals(measures: Measures) -> Measures:
+    """The same measures, taken over rows of `_totals`."""
+    return {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
+
+
 def _window_columns(keys: Sequence[str], order: Sequence[str], whole: Measures, preceding: Measures) -> dict:
     group = Window.partitionBy(*keys).orderBy(*(order or keys))
     all_rows = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -136,15 +171,10 @@ def _sliced_windows(
     sliced = materialize(_range_partitioned(rows, [*keys, *order]).withColumn(_SLICE, F.spark_partition_id()))
     piece = F.struct(*keys, _SLICE).alias("_piece")
     measures = {**whole, **preceding}
-
-    def of_totals(chosen: Measures) -> Measures:
-        return {name: replace(measure, value=F.col(name)) for name, measure in chosen.items()}
-
     # One row per hot group and one more per cut: at most twice the number of shuffle partitions.
     carried = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(measure.aggregate().alias(name) for name, measure in measures.items()))
-        .withColumns(_window_columns(keys, [_SLICE], of_totals(whole), of_totals(preceding)))
+        _totals(sliced, [*keys, _SLICE], measures)
+        .withColumns(_window_columns(keys, [_SLICE], _of_totals(whole), _of_totals(preceding)))
         .select(piece, F.struct(*measures).alias("_carried"))
     )
     local = sliced.withColumns(_window_columns([*keys, _SLICE], order, {}, preceding)).select("*", piece)

@@ -1,7 +1,5 @@
 """Jobs that check the CSV exports and load them into typed tables."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,14 @@ from bidlane.sources.csv_exports import (
     GOOD_RECORD,
     MISSING_COLUMNS,
     REJECTED_FILE,
+    VERDICT_COLUMNS,
     check_export_texts,
     good_records,
+    list_exports,
     read_exports,
 )
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import EXPORT_FILES, OFFERS, ORDERS, Feed
-from bidlane.sources.scratch import small_table
 from bidlane.sources.stored import StoredTable
 
 
@@ -54,21 +53,17 @@ class ExportTable:
         self.feed = feed
         self.folder = folder
         self._table = StoredTable(folder, partition_by="outcome")
+        times = "".join(f"{SHORT_NAMES[name]} timestamp_ntz, " for name in feed.times)
+        self._table.create(f"{VERDICT_COLUMNS}, {feed.ddl}, {times}order_refs array<string>")
 
-    def ingest(self, landing_dir: str, file_names: Collection[str] | None = None) -> None:
-        """Load the files in `landing_dir`, or the named ones among them, that have not been seen before."""
+    def ingest(self, landing_dir: str, files: DataFrame | None = None) -> None:
+        """Load the files in `landing_dir` that have not been seen; with `files`, only those rows of `list_exports`."""
         spark = self.folder.spark
-        landing = Folder(spark, landing_dir)
-        new = self._unseen(landing.names() if file_names is None else file_names)
-        if not new and self._table.exists():
-            return
-        checked = read_exports(spark, landing_dir, self.feed, new)
-        empty = [(name, "") for name in landing.empty_files() if name in new]
-        if empty:
-            texts = small_table(spark, empty, "file_name string, csv_text string")
-            checked = checked.unionByName(check_export_texts(texts, self.feed))
+        seen = self._table.read([ACCEPTED_FILE, REJECTED_FILE])
+        new = (list_exports(spark, landing_dir) if files is None else files).join(seen, "file_name", "left_anti")
         times = {SHORT_NAMES[name]: parse_time(F.col(name)) for name in self.feed.times}
-        self._table.append(checked.withColumns({**times, "order_refs": references(F.col("reference_number"))}))
+        parsed = {**times, "order_refs": references(F.col("reference_number"))}
+        self._table.append(read_exports(spark, landing_dir, self.feed, new).withColumns(parsed))
 
     def records(self) -> DataFrame:
         """The good records, with parsed times and with the references joined by commas as `order_refs`."""
@@ -85,10 +80,3 @@ class ExportTable:
     def quarantine(self) -> DataFrame:
         """Rejected files and bad records, each with its file's name, the reason and the offending text."""
         return self._table.read([REJECTED_FILE, BAD_RECORD]).select("file_name", "outcome", "reason", "record")
-
-    def _unseen(self, file_names: Collection[str]) -> set[str]:
-        if not self._table.exists():
-            return set(file_names)
-        candidates = small_table(self.folder.spark, zip(file_names), "file_name string")
-        unseen = candidates.join(self._table.read([ACCEPTED_FILE, REJECTED_FILE]), "file_name", "left_anti")
-        return {name for (name,) in unseen.collect()}

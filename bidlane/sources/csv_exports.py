@@ -5,18 +5,21 @@ while every export has its own header. It cannot set aside a file that lacks a c
 inside quotes it reads each file in one task, however large. So the files are read as text, and records and
 fields are cut with column expressions.
 
-Every function here gives *checked rows*: `file_name`, `outcome`, `reason`, `record` and the feed's declared
-columns. Each file has one row for its header, and one per record if the header is accepted.
+Checking gives rows of `VERDICT_COLUMNS` and the feed's declared columns: one for each file's header, and one per
+record if the header is accepted.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidlane.functions.columns import is_one_of
 from bidlane.functions.parsing import parse_flag, parse_number
 from bidlane.operators.joins import skew_safe_join
+from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import Feed
+from bidlane.sources.scratch import small_table
+
+VERDICT_COLUMNS = "file_name string, outcome string, reason string, record string"
 
 ACCEPTED_FILE = "accepted_file"
 REJECTED_FILE = "rejected_file"
@@ -36,28 +39,35 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PARSERS = {"double": parse_number, "boolean": parse_flag}
 
 
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name` and `size` of the file at `path` or of the files in that folder, without opening any."""
+    # Spark's own listing leaves out files of zero bytes.
+    names = small_table(spark, zip(Folder(spark, path).names()), "file_name string")
+    sizes = spark.read.format("binaryFile").load(path).select(last_segment("path"), "length")
+    return names.join(sizes, "file_name", "left").select("file_name", F.zeroifnull("length").alias("size"))
+
+
+def last_segment(path: str) -> Column:
+    return F.substring_index(path, "/", -1).alias("file_name")
+
+
 def read_exports(
-    spark: SparkSession,
-    path: str,
-    feed: Feed,
-    file_names: Collection[str] | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    spark: SparkSession, path: str, feed: Feed, files: DataFrame | None = None, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """Check the CSV file at `path`, or the files of that folder; with `file_names`, only those are opened.
+    """Check the CSV file at `path` or the files of that folder; with `files`, only those rows of `list_exports`.
 
     Small files are read whole and need no shuffle. Larger ones are read block by block on many tasks, which
-    requires that quotes only stand around fields or doubled inside them. Files of zero bytes give no row.
+    requires that quotes only stand around fields or doubled inside them.
     """
-    # Spark reports file names URL-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    wanted = F.lit(True) if file_names is None else file_name.isin(list(file_names))
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    small = spark.read.text(path, wholetext=True).where(wanted & ~is_large)
-    large = spark.read.text(path, lineSep="\n").where(wanted & is_large)
-    records = _records_of_texts(small.select(file_name.alias("file_name"), F.col("value").alias("csv_text")), feed)
-    if not large.isEmpty():
-        lines = large.select(file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "value")
-        records = records.unionByName(_records_of_lines(lines, feed))
+    sizes = dict((list_exports(spark, path) if files is None else files).select("file_name", "size").collect())
+    small = [name for name, size in sizes.items() if 0 < size <= large_file_bytes]
+    large = [name for name, size in sizes.items() if size > large_file_bytes]
+    empty = [(name, "") for name, size in sizes.items() if not size]
+
+    texts = _read_text(spark, path, small, wholetext=True).select("file_name", F.col("value").alias("csv_text"))
+    records = _records_of_texts(texts.union(small_table(spark, empty, "file_name string, csv_text string")), feed)
+    if large:
+        records = records.unionByName(_records_of_lines(_read_text(spark, path, large, lineSep="\n"), feed))
     return _check(records, feed)
 
 
@@ -71,6 +81,14 @@ def good_records(checked: DataFrame, feed: Feed) -> DataFrame:
     return checked.where(F.col("outcome") == GOOD_RECORD).select("file_name", *feed.columns)
 
 
+def _read_text(spark: SparkSession, path: str, file_names: list[str], **options) -> DataFrame:
+    """The named files only; Spark applies the filter to its listing, so the others stay closed."""
+    # The names are URL-encoded, except that a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    block = F.col("_metadata.file_block_start").alias("block")
+    return spark.read.text(path, **options).select(file_name, block, "value").where(is_one_of("file_name", file_names))
+
+
 def _records_of_texts(files: DataFrame, feed: Feed) -> DataFrame:
     text = F.ltrim(F.col("csv_text"), F.lit(_BYTE_ORDER_MARK))
     return (

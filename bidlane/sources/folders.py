@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -27,11 +27,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark would see, sorted: those that start with neither `_` nor `.`."""
-        return _visible(entry.getPath().getName() for entry in self._entries())
-
-    def empty_files(self) -> list[str]:
-        """The files of zero bytes, which Spark's readers skip without a trace."""
-        return _visible(entry.getPath().getName() for entry in self._entries() if not entry.getLen() and entry.isFile())
+        path = self._hadoop_path(self.path)
+        statuses = self._files.listStatus(path) if self._files.exists(path) else []
+        if not statuses:
+            return []
+        # Fetched as one text, "{path,path,...}": a call to the JVM per entry takes seconds for a full landing folder.
+        entries = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(entries)
+        names = f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")[1:]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._hadoop_path(self.path_of(name)))
@@ -51,9 +55,8 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path_of(name))):
             raise FileExistsError(self.path_of(name))
 
-    def _entries(self) -> list:
-        path = self._hadoop_path(self.path)
-        return list(self._files.listStatus(path)) if self._files.exists(path) else []
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
 
 
 class OwnFolder(Folder):
@@ -70,7 +73,3 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._hadoop_path(self.path))
-
-
-def _visible(names) -> list[str]:
-    return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -72,6 +72,15 @@ class StoredTable(_Committed):
         self.partition_by = partition_by
         self._own_folders: list[OwnFolder] = []
 
+    def create(self, columns: str) -> None:
+        """Start as an empty table with these SQL column definitions, unless the table exists."""
+        if not self.exists():
+            self._commit({}, schema=StructType.fromDDL(columns).jsonValue(), parts=[], loads={})
+
+    def is_empty(self) -> bool:
+        """No data has been written yet."""
+        return not self._newest().get("parts")
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
         note = self._required()

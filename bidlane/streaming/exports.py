@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidlane.plans.ingestion import ExportTable
+from bidlane.sources.csv_exports import last_segment, list_exports
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import OFFERS, Feed
 from bidlane.sources.stored import Load
@@ -27,13 +28,13 @@ class LiveExports(LiveTable):
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")
             .load(landing_dir)
-            .select(F.substring_index("path", "/", -1))
+            .select(last_segment("path"))
         )
 
         def ingest(batch: DataFrame, _: Load) -> None:
             # The stream shows no files of zero bytes, but they belong in the quarantine.
-            names = [name for (name,) in batch.collect()] + Folder(spark, landing_dir).empty_files()
-            self.exports.ingest(landing_dir, names)
+            files = list_exports(spark, landing_dir).join(batch.withColumn("is_due", F.lit(True)), "file_name", "left")
+            self.exports.ingest(landing_dir, files.where(F.col("is_due") | (F.col("size") == 0)))
 
         return self._start(arrivals.writeStream, ingest)
 

@@ -9,7 +9,7 @@ from bidlane.functions.freight import is_pool, is_quote
 from bidlane.functions.parsing import finite, parse_time
 from bidlane.functions.times import hour_start, month_start
 from bidlane.operators.lines import offer_mentions
-from bidlane.operators.upserts import upsert
+from bidlane.operators.upserts import merged, upsert
 from bidlane.sources.scratch import materialize
 from bidlane.sources.stored import Load
 from bidlane.streaming.live_table import LiveTable
@@ -37,6 +37,7 @@ class BestQuotes(LiveTable):
         def store(batch: DataFrame, load: Load) -> None:
             upsert(self.table, batch, ["order_ref"], rules, load)
 
+        self.table.create(merged(changes, ["order_ref"], rules).schema.toDDL())
         return self._start(changes.writeStream, store)
 
     def read(self) -> DataFrame:
@@ -76,6 +77,7 @@ class HourlyVolume(LiveTable):
             # Counts only grow, so the greater totals are the newer ones.
             upsert(self.table, changed_hours, ["hour_start", "offer_type"], {"totals": F.max, "year": F.min}, load)
 
+        self.table.create(hours.schema.toDDL())
         return self._start(hours.writeStream.outputMode("update"), store)
 
     def read(self) -> DataFrame:

@@ -69,11 +69,12 @@ def ridge_weights(matrix: np.ndarray, label: np.ndarray, alpha: float) -> np.nda
     return np.linalg.lstsq(stacked, np.append(label - label.mean(), np.zeros(width)))[0]
 
 
-def lasso_weights(matrix: np.ndarray, label: np.ndarray, alpha: float, sweeps: int = 600) -> np.ndarray:
-    """Coordinate descent on the rows themselves."""
+def lasso_weights(matrix: np.ndarray, label: np.ndarray, alpha: float) -> np.ndarray:
+    """Coordinate descent on the rows themselves, until the weights stand still."""
     columns, residual = (matrix - matrix.mean(axis=0)).T.copy(), label - label.mean()
-    weights = np.zeros(len(columns))
-    for _ in range(sweeps):
+    weights, previous = np.zeros(len(columns)), np.inf
+    while np.abs(weights - previous).max() > 1e-7:
+        previous = weights.copy()
         for index, column in enumerate(columns):
             residual = residual + weights[index] * column
             pull = column @ residual

@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | pd.DataFrame
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of `data_dir` as a view."""
@@ -19,8 +21,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
-    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+def to_pandas(rows: Rows) -> pd.DataFrame:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    return rows.to_pandas() if isinstance(rows, pa.Table) else rows.reset_index(drop=True)
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
@@ -28,7 +32,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, repeats included, in any order of rows."""
     frames = [_in_order(to_pandas(rows)) for rows in (actual, expected)]
     pd.testing.assert_frame_equal(*frames, rtol=tolerance, atol=tolerance)
@@ -47,4 +51,5 @@ def mse(truth, prediction) -> float:
 def _in_order(frame: pd.DataFrame) -> pd.DataFrame:
     exact_first = sorted(frame.columns, key=lambda name: frame[name].dtype.kind == "f")
     rounded = frame.apply(lambda column: column.round(6) if column.dtype.kind == "f" else column)
+    frame = frame.apply(lambda column: column.where(column.notna(), None) if column.dtype == object else column)
     return frame.loc[rounded.sort_values(exact_first).index].reset_index(drop=True)

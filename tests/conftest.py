@@ -1,5 +1,8 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -20,7 +23,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # The tests run many tiny jobs, for which quick compilation and small buffers are faster.
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn600m",
         "spark.buffer.pageSize": "1m",
     }
     return create_session("local[*]", settings)
@@ -44,11 +47,39 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def pool(spark) -> Iterator[ThreadPoolExecutor]:
+    """Threads for running a module's jobs side by side. On small data, one job leaves most cores idle."""
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which a job must fail after writing its data, once so many commits have gone through."""
+
+    @contextmanager
+    def stopping(allowed_commits: int = 0) -> Iterator[None]:
+        create_json, attempts = Folder.create_json, count()
+
+        def create_or_stop(*arguments) -> None:
+            if next(attempts) >= allowed_commits:
+                raise InterruptedError("stopped by the test")
+            create_json(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_json", create_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

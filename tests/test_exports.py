@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidlane.plans.ingestion import ExportTable, export_file_audit
-from bidlane.sources.csv_exports import good_records, read_exports
+from bidlane.sources.csv_exports import good_records, list_exports, read_exports
 from bidlane.sources.inputs import read_table
 from bidlane.sources.schemas import OFFERS, ORDERS, MissingColumnsError
 from bidlane.streaming.exports import LiveExports, offer_file_totals
@@ -82,6 +82,12 @@ def test_large_files_are_read_in_blocks_that_cut_through_records(spark, configur
     assert bag(good_records(in_blocks, OFFERS).where("file_name = 'long.csv'")) == bag(expected)
 
 
+def test_files_that_are_not_asked_for_stay_closed(spark, tmp_path):
+    landing_dir = land(tmp_path, {"plain.csv": FILES["plain.csv"], "unreadable.csv.gz": "not compressed"})
+    wanted = list_exports(spark, landing_dir).where("file_name = 'plain.csv'")
+    assert good_records(read_exports(spark, landing_dir, OFFERS, wanted), OFFERS).count() == 2
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     listed = '""x"",\n' * 50_000
     landing_dir = land(tmp_path, {"long.csv": f'{HEADER}\nc1,"{listed}",,1,pool,True'})

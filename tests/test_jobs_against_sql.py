@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB row by row."""
 
 import inspect
+from concurrent.futures import Future
 
 import pytest
 
@@ -13,15 +14,30 @@ STATEMENTS = statements()
 JOBS = {name: job for name, job in find_jobs().items() if name in STATEMENTS}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_derived_from_awkward_rows(spark, configure, awkward_data, name):
-    configure({HOT_GROUP_SETTING: 60})
-    expected = run_sql(STATEMENTS[name], awkward_data)
+def compare(name: str, spark, data_dir: str, output_dir: str | None = None) -> None:
+    stored = [output_dir] if "output_dir" in inspect.signature(JOBS[name]).parameters else []
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_data), expected)
+    assert_same_rows(JOBS[name](spark, data_dir, *stored), expected)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, pool, awkward_data) -> dict[str, Future]:
+    slicing = spark.newSession()
+    slicing.conf.set(HOT_GROUP_SETTING, "60")
+    return {name: pool.submit(compare, name, slicing, awkward_data) for name in JOBS}
+
+
+@pytest.fixture(scope="module")
+def on_stored_tables(spark, pool, medium_data, medium_output) -> dict[str, Future]:
+    return {name: pool.submit(compare, name, spark, medium_data, medium_output) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_from_awkward_raw_rows_with_hot_groups(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_generated_data_with_stored_tables(spark, medium_data, medium_output, name):
-    stored = [medium_output] if "output_dir" in inspect.signature(JOBS[name]).parameters else []
-    assert_same_rows(JOBS[name](spark, medium_data, *stored), run_sql(STATEMENTS[name], medium_data))
+def test_job_from_generated_data_and_stored_tables(on_stored_tables, name):
+    on_stored_tables[name].result()
