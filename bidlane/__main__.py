@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from bidlane import plans
+from bidlane.models.tasks import LARGE_LEARNERS
 from bidlane.session import create_session
 
 
@@ -41,13 +42,17 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result", help="write the result to this new folder instead of showing its first rows")
         parameters = inspect.signature(job).parameters
         if "output_dir" in parameters:
             is_needed = parameters["output_dir"].default is not None
             command.add_argument("--output-dir", required=is_needed, help="the folder of the stored tables and models")
+        if "learners" in parameters:
+            large = {"dest": "learners", "action": "store_const", "const": LARGE_LEARNERS}
+            command.add_argument("--large-models", help="fit many more and deeper trees", **large)
         if "legacy" in parameters:
             command.add_argument("--legacy", action="store_true", help="use the older definitions")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import clamp, constant_array, holds
-from bidlane.functions.times import on_weekday
+from bidlane.functions.times import EPOCH, epoch_seconds, on_weekday
 
 NATIONAL = "US"
 CALIFORNIA = "US-CA"
@@ -16,6 +16,7 @@ CALIFORNIA = "US-CA"
 OPENING_SECOND = 8 * 3600
 WORKING_SECONDS_PER_DAY = 10 * 3600
 
+_SECONDS_PER_DAY = 24 * 3600
 _A_MONDAY = date(1970, 1, 5)
 
 
@@ -48,11 +49,10 @@ class WorkCalendar:
 
     def _working_clock(self, time: Column) -> Column:
         day = _day_number(time)
-        holidays_before = self._weekday_holidays_before(day)
-        full_days = F.floor(day / 7) * 5 + F.least(F.weekday(time), F.lit(5)) - holidays_before
-        works_today = on_weekday(time) & (self._weekday_holidays_before(day + 1) == holidays_before)
-        second_of_day = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
-        today = clamp(second_of_day - OPENING_SECOND, 0, WORKING_SECONDS_PER_DAY)
+        weekday, holidays_before = F.pmod(day, 7), self._weekday_holidays_before(day)
+        full_days = F.floor(day / 7) * 5 + F.least(weekday, F.lit(5)) - holidays_before
+        works_today = (weekday < 5) & (self._weekday_holidays_before(day + 1) == holidays_before)
+        today = clamp(F.pmod(epoch_seconds(time), _SECONDS_PER_DAY) - OPENING_SECOND, 0, WORKING_SECONDS_PER_DAY)
         return full_days * WORKING_SECONDS_PER_DAY + F.when(works_today, today).otherwise(0)
 
     def _weekday_holidays_before(self, day: Column) -> Column:
@@ -64,4 +64,5 @@ class WorkCalendar:
 
 
 def _day_number(time: Column) -> Column:
-    return F.datediff(time.cast("date"), F.lit(_A_MONDAY.isoformat()).cast("date"))
+    """Days since a Monday."""
+    return F.floor(epoch_seconds(time) / _SECONDS_PER_DAY).cast("int") - (_A_MONDAY - EPOCH.date()).days

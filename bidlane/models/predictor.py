@@ -94,5 +94,5 @@ class Predictor:
 
     @classmethod
     def load(cls, folder: Folder) -> "Predictor":
-        saved = folder.read_json("predictor.json")
-        return cls(Encoding(**saved["encoding"]), PipelineModel.load(folder.path_of("model")), Output(**saved["output"]))
+        saved, model = folder.read_json("predictor.json"), PipelineModel.load(folder.path_of("model"))
+        return cls(Encoding(**saved["encoding"]), model, Output(**saved["output"]))

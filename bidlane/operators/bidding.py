@@ -79,7 +79,7 @@ def cheapest_offers(lines: DataFrame) -> DataFrame:
 
 def with_best_rate(lines: DataFrame) -> DataFrame:
     """Add `best_rate`, the lowest rate of the line's order. The lines are read twice, so pass stored ones."""
-    return skew_safe_join(lines, lines.groupBy("order_ref").agg(F.min("rate").alias("best_rate")), ["order_ref"])
+    return with_group_windows(lines, ["order_ref"], whole={"best_rate": Min(F.col("rate"))})
 
 
 def with_state_at_arrival(lines: DataFrame) -> DataFrame:

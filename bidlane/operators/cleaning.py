@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import all_present
-from bidlane.functions.freight import is_quote, offered_in_time
+from bidlane.functions.freight import is_quote
 from bidlane.functions.times import CLOCK_PARTS, DATE_PARTS, in_business_hours, time_parts
 from bidlane.functions.work_calendar import WorkCalendar
-from bidlane.operators.geography import fill_miles, last_known_miles, with_coordinates
-from bidlane.operators.lines import is_complete, join_mentions, prorate, timely
+from bidlane.operators.geography import with_coordinates
+from bidlane.operators.lines import is_complete, prorate, timely
 
 LINE_TIMES = {"order": "ordered_at", "deadline": "deadline_at", "offer": "created_at"}
 DATE_COLUMNS = tuple(f"{prefix}_{part}" for prefix in LINE_TIMES for part in DATE_PARTS)
@@ -35,6 +35,12 @@ CLEAN_COLUMNS = (
     *("offer_type", *ZONES),
 )
 
+# What `cost_features` needs of a line besides its cities, miles and time.
+COST_INPUTS = (
+    *("order_ref", "carrier_id", "offer_type", "delivered", "rate_usd"),
+    *("ordered_at", "deadline_at", "feet", "remaining_hours"),
+)
+
 COST_COLUMNS = (
     *("order_ref", "carrier_id", "created_at", "offer_type", "delivered", "rate_usd", "rate"),
     *("origin_city", "destination_city", "miles", "feet", "remaining_hours", "business_hours", "in_business_hours"),
@@ -69,15 +75,6 @@ def booleans_as_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("int") for name, kind in rows.dtypes if kind == "boolean"})
 
 
-def lines_with_filled_miles(offers: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines offered in time, from offer mentions and from order mentions with cities, with miles filled.
-
-    The gaps are filled on the orders before they meet their offers, which spares the lines a shuffle by lane.
-    """
-    lane_miles = last_known_miles(join_mentions(offers, orders).where(offered_in_time()))
-    return join_mentions(offers, fill_miles(orders, lane_miles)).where(offered_in_time())
-
-
 def with_clock_features(lines: DataFrame, calendar: WorkCalendar, legacy: bool = False) -> DataFrame:
     """Add the cost models' time features. With `legacy`, an offer at any hour of a weekday is in business hours."""
     created, ordered, deadline = F.col("created_at"), F.col("ordered_at"), F.col("deadline_at")

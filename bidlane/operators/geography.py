@@ -72,27 +72,28 @@ def with_cities(rows: DataFrame, us_places: DataFrame, ca_places: DataFrame) ->
     return rows
 
 
-def last_known_miles(lines: DataFrame) -> DataFrame:
-    """Per directed pair of cities, `lane_miles` from its latest line that has miles; ties go to the most miles."""
-    return (
-        lines.where(all_present(*CITY_PAIR, "miles"))
+def fill_miles(lines: DataFrame) -> DataFrame:
+    """Fill missing `miles` from the same lane, or with a short trip inside one city; `miles_source` says which.
+
+    A lane is a directed pair of cities. Its latest line with miles counts, and of several such the longest.
+    Only the lines with a gap are joined. The lines are read three times, so pass stored ones.
+    """
+    known = lines.where(all_present("miles"))
+    # The first step can use hashing and leaves few rows for the second, which has to sort.
+    lanes = (
+        known.groupBy(*CITY_PAIR, "miles")
+        .agg(F.max("created_at").alias("last_seen"))
         .groupBy(*CITY_PAIR)
-        .agg(F.max(F.struct("created_at", "miles"))["miles"].alias("lane_miles"))
+        .agg(F.max(F.struct("last_seen", "miles"))["miles"].alias("lane_miles"))
     )
-
-
-def fill_miles(rows: DataFrame, lane_miles: DataFrame) -> DataFrame:
-    """Fill missing `miles` from the lane, or with a short trip inside one city; `miles_source` says which."""
     same_city = F.col("origin_city") == F.col("destination_city")
-    source = (
-        F.when(all_present("miles"), "given")
-        .when(all_present("lane_miles"), "lane")
-        .when(same_city, "same_city")
-        .otherwise("unknown")
+    filled = skew_safe_join(lines.where(F.isnull("miles")), lanes, CITY_PAIR, "left").withColumns(
+        {
+            "miles": F.coalesce("lane_miles", F.when(same_city, SAME_CITY_MILES)),
+            "miles_source": F.when(all_present("lane_miles"), "lane").when(same_city, "same_city").otherwise("unknown"),
+        }
     )
-    miles = F.coalesce("miles", "lane_miles", F.when(same_city, SAME_CITY_MILES))
-    looked_up = skew_safe_join(rows, lane_miles, CITY_PAIR, "left")
-    return looked_up.withColumns({"miles_source": source, "miles": miles}).drop("lane_miles")
+    return known.withColumn("miles_source", F.lit("given")).unionByName(filled.drop("lane_miles"))
 
 
 def endpoints(lines: DataFrame, weight: str | None = None) -> DataFrame:

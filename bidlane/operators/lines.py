@@ -28,14 +28,14 @@ OFFER_KEY = ("carrier_id", "created_at")
 LINE_ID = ("order_ref", *OFFER_KEY)
 
 
-def offer_mentions(offers: DataFrame) -> DataFrame:
-    """One typed row per order that a raw offer lists. Works on streams too."""
-    return _mentions(offers, OFFERS)
+def offer_mentions(offers: DataFrame, outer: bool = False) -> DataFrame:
+    """One typed row per order that a raw offer lists. With `outer`, an empty list gives one row without an order."""
+    return _mentions(offers, OFFERS, outer)
 
 
-def order_mentions(orders: DataFrame) -> DataFrame:
-    """One typed row per reference of a raw order. Works on streams too."""
-    return _mentions(orders, ORDERS)
+def order_mentions(orders: DataFrame, outer: bool = False) -> DataFrame:
+    """One typed row per reference of a raw order. With `outer`, an empty list gives one row without a reference."""
+    return _mentions(orders, ORDERS, outer)
 
 
 def join_mentions(offers: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -50,7 +50,8 @@ def join_mentions(offers: DataFrame, orders: DataFrame, how: str = "inner") -> D
 
 def offer_lines(offers: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """The lines of raw offers and orders. Repeated rows and repeated references multiply lines."""
-    return join_mentions(offer_mentions(offers), order_mentions(orders), how)
+    outer = how != "inner"
+    return join_mentions(offer_mentions(offers, outer), order_mentions(orders, outer), how)
 
 
 def is_complete() -> Column:
@@ -91,10 +92,11 @@ def prorate(lines: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(rows: DataFrame, feed: Feed) -> DataFrame:
+def _mentions(rows: DataFrame, feed: Feed, outer: bool) -> DataFrame:
     require_columns(rows, feed.columns, feed.name)
     numbers = {name: finite(F.col(name)) for name, kind in feed.columns.items() if kind == "double"}
     times = {name: parse_time(F.col(name)) for name in feed.times}
-    one_per_reference = {"reference_number": F.explode(references(F.col("reference_number")))}
+    explode = F.explode_outer if outer else F.explode
+    one_per_reference = {"reference_number": explode(references(F.col("reference_number")))}
     typed = rows.selectExpr(*feed.columns).withColumns(numbers | times | one_per_reference)
     return typed.withColumnsRenamed(SHORT_NAMES)

@@ -1,6 +1,5 @@
 """Descriptive statistics over whole tables."""
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import product
@@ -94,9 +93,10 @@ def bucket_rare_values(rows: DataFrame, buckets: Mapping[str, str], share: float
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    fewest_rows = math.ceil(Fraction(str(share)) * rows.count())
-    counts = value_counts(rows, list(buckets))
-    frequent = counts.where((F.col("row_count") >= fewest_rows) & (F.col("value") != "")).collect()
+    counts, exact_share = value_counts(rows, list(buckets)), Fraction(str(share))
+    all_rows = counts.groupBy("column_name").agg(F.sum("row_count").alias("rows")).agg(F.max("rows")).scalar()
+    has_share = F.col("row_count") * exact_share.denominator >= all_rows * exact_share.numerator
+    frequent = [row for row in counts.where(has_share).collect() if row.value]
 
     def bucket(name: str) -> Column:
         is_frequent = F.col(name).isin([row.value for row in frequent if row.column_name == name])

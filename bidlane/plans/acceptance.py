@@ -57,7 +57,7 @@ def offer_acceptance_run(
 
     test = holdout_side(scored)
     metrics = test.agg(*confusion_metrics(F.col("is_minimum"), F.col("predicted_is_minimum"), legacy))
-    with Warehouse(spark, data_dir, output_dir).publication(ACCEPTANCE_RUN).publish() as folder:
+    with Warehouse(spark, data_dir, output_dir, legacy).publication(ACCEPTANCE_RUN).publish() as folder:
         test.select(*LABELLED_ID, "predicted_is_minimum").write.csv(folder.path_of("predictions"), header=True)
         as_metric_table(metrics).write.json(folder.path_of("metrics"))
         chain.save(folder / "chain")

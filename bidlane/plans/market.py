@@ -45,8 +45,9 @@ def market_report(
 def zone_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines start and end in each continental zone, and where on a map to draw it."""
     warehouse = Warehouse(spark, data_dir)
-    prefixes = warehouse.filled_lines().where(all_present("miles")).select(*(f"{end}_zip" for end in ENDS)).toDF(*ENDS)
-    ends = prefixes.unpivot([], list(ENDS), "side", "zip3")
+    prefixes = [f"{end}_zip" for end in ENDS]
+    lines = warehouse.filled_lines(*prefixes).where(all_present("miles"))
+    ends = lines.select(prefixes).toDF(*ENDS).unpivot([], list(ENDS), "side", "zip3")
     counts = ends.groupBy("side", "zip3").agg(F.count("*").alias("line_count"))
     return counts.join(warehouse.zones.where("continental"), "zip3").select("side", "zip3", "line_count", "x", "y")
 

@@ -86,5 +86,5 @@ def pooled_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines offered in time, with missing miles filled from other trips between the same two cities."""
-    lines = Warehouse(spark, data_dir).filled_lines()
+    lines = Warehouse(spark, data_dir).filled_lines("order_ref", "carrier_id")
     return lines.select(*LINE_ID, "origin_city", "destination_city", "miles", "miles_source")

@@ -9,6 +9,8 @@ WITH placed AS (
     SELECT 'carrier', carrier_id, place, created_at FROM placed
 )
 SELECT
-    kind, source_id, row_number() OVER (PARTITION BY kind ORDER BY min(place)) AS dense_id, min(created_at) AS first_seen
+    kind, source_id,
+    row_number() OVER (PARTITION BY kind ORDER BY min(place)) AS dense_id,
+    min(created_at) AS first_seen
 FROM ids
 GROUP BY kind, source_id

@@ -24,7 +24,9 @@ SELECT
     dense_rank() OVER (ORDER BY order_place) AS order_no,
     dense_rank() OVER (ORDER BY carrier_place) AS carrier_no,
     created_at, ordered_at, deadline_at,
-    CASE offer_type WHEN 'pool' THEN rate_usd * feet / nullif(total_feet, 0) WHEN 'quote' THEN rate_usd ELSE 0 END AS rate,
+    CASE offer_type
+        WHEN 'pool' THEN rate_usd * feet / nullif(total_feet, 0) WHEN 'quote' THEN rate_usd ELSE 0
+    END AS rate,
     miles, feet, load_bar_count, estimated_cost, given_hours, remaining_hours,
     origin_x, origin_y, destination_x, destination_y,
     is_offer_approved::INT AS is_offer_approved,

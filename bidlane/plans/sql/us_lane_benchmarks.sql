@@ -1,7 +1,8 @@
 -- uses: prorated_lines
 WITH bests AS (
     SELECT
-        origin_zip, destination_zip, count(*) AS offers, min(rate) AS best, min(rate / miles) FILTER (miles > 0) AS per_mile
+        origin_zip, destination_zip,
+        count(*) AS offers, min(rate) AS best, min(rate / miles) FILTER (miles > 0) AS per_mile
     FROM prorated_lines
     WHERE rate > 0 AND regexp_full_match(origin_zip, '[0-9]+') AND regexp_full_match(destination_zip, '[0-9]+')
     GROUP BY origin_zip, destination_zip, order_ref

@@ -10,11 +10,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidlane.functions.freight import offered_in_time
 from bidlane.functions.work_calendar import CALIFORNIA, NATIONAL, WorkCalendar
 from bidlane.operators.bidding import LABEL_INPUTS, LABELS, label
-from bidlane.operators.cleaning import clean, cost_features, lines_with_filled_miles
-from bidlane.operators.geography import centroids, with_cities
-from bidlane.operators.lines import offer_lines, offer_mentions, order_mentions, prorate, timely
+from bidlane.operators.cleaning import COST_INPUTS, clean, cost_features
+from bidlane.operators.geography import CITY_PAIR, centroids, fill_miles, with_cities
+from bidlane.operators.lines import join_mentions, offer_lines, offer_mentions, order_mentions, prorate, timely
 from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
 from bidlane.sources.folders import Folder
@@ -32,7 +33,8 @@ class Warehouse:
     """The input tables in `data_dir` and the results in `output_dir`, which is a scratch folder if not given.
 
     The methods named after a stored table load it if an earlier job has written it to `output_dir`. Otherwise
-    they derive it, carrying only the columns asked for. `legacy` selects the older cleaning rules.
+    they derive it, carrying only the columns asked for. `legacy` selects the older cleaning rules, and keeps
+    their results in a subfolder so that the two kinds never mix.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy: bool = False):
@@ -43,7 +45,8 @@ class Warehouse:
 
     @cached_property
     def output(self) -> Folder:
-        return Folder(self.spark, self.output_dir) if self.output_dir else scratch_folder(self.spark)
+        folder = Folder(self.spark, self.output_dir) if self.output_dir else scratch_folder(self.spark)
+        return folder / "legacy" if self.legacy else folder
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.output / name)
@@ -85,14 +88,16 @@ class Warehouse:
         """The prorated lines with a rate that could really be paid."""
         return self.prorated_lines().where("rate > 0")
 
-    def filled_lines(self) -> DataFrame:
-        return lines_with_filled_miles(offer_mentions(self.offers), self.orders_with_cities())
+    def filled_lines(self, *columns: str) -> DataFrame:
+        """The lines offered in time, with their cities, time, filled miles and further `columns`."""
+        lines = join_mentions(offer_mentions(self.offers), self.orders_with_cities()).where(offered_in_time())
+        return fill_miles(materialize(lines.select(*CITY_PAIR, "created_at", "miles", *columns)))
 
     def derive_clean_lines(self) -> DataFrame:
         return clean(self.lines(), self.zones, self.calendar(CALIFORNIA), self.legacy)
 
     def derive_cost_lines(self) -> DataFrame:
-        return cost_features(self.filled_lines(), self.calendar(NATIONAL), self.legacy)
+        return cost_features(self.filled_lines(*COST_INPUTS), self.calendar(NATIONAL), self.legacy)
 
     def clean_lines(self, *columns: str) -> DataFrame:
         """Columns of the clean lines, cheap to read many times."""

@@ -34,6 +34,11 @@ class _Committed:
     def exists(self) -> bool:
         return bool(self._commits.names())
 
+    def outdated_folders(self) -> list[str]:
+        """The data that earlier runs left and no new reader needs. It can go while no job is running."""
+        needed = {"commits", *_folder_names(self._newest().get("parts", []))}
+        return [self.folder.path_of(name) for name in self.folder.names() if name not in needed]
+
     def _newest(self) -> dict:
         """The newest note; empty before the first."""
         names = self._commits.names()
@@ -57,11 +62,16 @@ class Publication(_Committed):
     def publish(self) -> Iterator[Folder]:
         """Yield a new folder, which becomes the current one only if the block finishes."""
         previous, draft = self._newest(), OwnFolder(self.folder, "version")
-        yield draft
-        self._commit(previous, folder=draft.name)
+        try:
+            yield draft
+        except BaseException:
+            draft.remove()
+            raise
+        self._commit(previous, parts=[("", draft.name)])
 
     def current(self) -> Folder:
-        return self.folder / self._required()["folder"]
+        (name,) = _folder_names(self._required()["parts"])
+        return self.folder / name
 
 
 class StoredTable(_Committed):
@@ -135,7 +145,11 @@ class StoredTable(_Committed):
 
     def _remove_own_folders_outside(self, parts: list) -> None:
         """Keep a long-running writer from piling up copies. Data of other runs is never removed."""
-        needed = {path.split("/")[0] for _, path in parts}
+        needed = _folder_names(parts)
         for data in [data for data in self._own_folders if data.name not in needed]:
             data.remove()
             self._own_folders.remove(data)
+
+
+def _folder_names(parts: list) -> set[str]:
+    return {path.split("/")[0] for _, path in parts}

@@ -32,7 +32,13 @@ class BestQuotes(LiveTable):
             F.when(is_usable_quote, sort_key("rate_usd", "created_at", "carrier_id")).alias("best"),
             F.col("created_at").alias("last_offer_at"),
         )
-        rules = {"first_month": F.min, "offer_count": F.sum, "quote_count": F.sum, "best": F.min, "last_offer_at": F.max}
+        rules = {
+            "first_month": F.min,
+            "offer_count": F.sum,
+            "quote_count": F.sum,
+            "best": F.min,
+            "last_offer_at": F.max,
+        }
 
         def store(batch: DataFrame, load: Load) -> None:
             upsert(self.table, batch, ["order_ref"], rules, load)

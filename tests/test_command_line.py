@@ -7,7 +7,8 @@ from bidlane.plans.warehouse import COST_LINES, Warehouse
 def test_a_job_stores_its_table_and_writes_its_result(spark, small_data, tmp_path):
     output_dir, result_dir = str(tmp_path / "output"), str(tmp_path / "result")
     main(["cost_model_features", small_data, "--output-dir", output_dir, "--result", result_dir, "--legacy"])
-    stored = Warehouse(spark, small_data, output_dir).table(COST_LINES).read()
+    assert not Warehouse(spark, small_data, output_dir).has(COST_LINES)
+    stored = Warehouse(spark, small_data, output_dir, legacy=True).table(COST_LINES).read()
     assert spark.read.parquet(result_dir).count() == stored.count() > 0
 
 

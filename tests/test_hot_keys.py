@@ -12,6 +12,7 @@ from bidlane.operators.windows import (
     Min,
     Sum,
     row_count,
+    with_earlier_totals,
     with_global_position,
     with_group_windows,
 )
@@ -44,6 +45,20 @@ def test_group_windows_equal_a_loop(spark, configure, hot_rows):
     assert bag(actual) == bag(expected)
 
 
+@pytest.mark.parametrize("hot_rows", [10**6, 100])
+def test_earlier_totals_leave_out_ties(spark, configure, hot_rows):
+    configure({HOT_GROUP_SETTING: hot_rows, **KEEP_PARTITIONS})
+    chance = random.Random(3)
+    rows = [(chance.choice("hhhhhhhhab"), chance.choice([7] * 20 + [*range(40)]), no) for no in range(400)]
+    expected = []
+    for key, time, value in rows:
+        earlier = [row[2] for row in rows if row[0] == key and row[1] < time]
+        expected.append((key, time, value, len(earlier), min(earlier, default=None)))
+    table = small_table(spark, rows, "key string, time bigint, value int")
+    actual = with_earlier_totals(table, ["key"], "time", {"count": row_count(), "lowest": Min(F.col("value"))})
+    assert bag(actual) == bag(expected)
+
+
 def test_identical_rows_are_numbered_by_many_tasks(spark, configure):
     configure({HOT_GROUP_SETTING: 1000, **KEEP_PARTITIONS})
     copies = spark.range(0, 24_000, numPartitions=24).select(F.lit("same").alias("key"), F.lit(1).alias("time"))
@@ -55,7 +70,8 @@ def test_identical_rows_are_numbered_by_many_tasks(spark, configure):
 
 def test_global_positions_have_no_gaps_across_tasks(spark, configure):
     configure(KEEP_PARTITIONS)
-    values = spark.range(0, 6000, numPartitions=12).select(F.when(F.col("id") % 3 > 0, F.hash("id") % 50).alias("value"))
+    a_third_null = F.when(F.col("id") % 3 > 0, F.hash("id") % 50)
+    values = spark.range(0, 6000, numPartitions=12).select(a_third_null.alias("value"))
     ranked = with_global_position(values, [F.asc_nulls_last("value")], "position")
     in_order = sorted((value for (value,) in values.collect()), key=lambda value: (value is None, value))
     assert sorted(ranked.select("position", "value").collect()) == list(enumerate(in_order))
@@ -75,7 +91,8 @@ def test_spark_splits_a_hot_key_when_rows_join_their_own_aggregate(spark, config
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
     joined = skew_safe_join(rows, rows.groupBy("key").agg(F.min("value").alias("lowest")), ["key"])
-    regrouped = joined.groupBy("key").agg(F.count_if(F.col("value") > F.col("lowest")).alias("above")).where("above > 0")
+    above = F.count_if(F.col("value") > F.col("lowest")).alias("above")
+    regrouped = joined.groupBy("key").agg(above).where("above > 0")
     assert regrouped.collect() == [(-1, 19_999)]
     regrouped.explain()
     assert "skew=true" in capsys.readouterr().out

@@ -3,7 +3,6 @@
 import random
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from bidlane.plans.incremental import CheapestOffers, MonthlyLines
@@ -47,7 +46,8 @@ def test_backfilling_loads_that_cut_through_pools(spark, folder, awkward_data, s
     offers, orders = awkward_tables()
 
     def backfill(part: int) -> None:
-        MonthlyLines(folder).backfill(frame(spark, OFFERS, offers[part::2]), frame(spark, ORDERS, orders), f"part {part}")
+        load = frame(spark, OFFERS, offers[part::2])
+        MonthlyLines(folder).backfill(load, frame(spark, ORDERS, orders), f"part {part}")
 
     backfill(0)
     with stop_before_commit():
@@ -61,7 +61,8 @@ def test_backfilling_loads_that_cut_through_pools(spark, folder, awkward_data, s
 def test_a_late_line_changes_its_pool_and_no_other_month(spark, folder):
     orders = frame(spark, ORDERS, [order(name, "2021-01-01 00:00:00") for name in "ab"])
     table = MonthlyLines(folder)
-    table.backfill(frame(spark, OFFERS, [offer(["a"], "2021-02-01 00:00:00"), offer(["a"], kind="pool")]), orders, "first")
+    in_time = [offer(["a"], "2021-02-01 00:00:00"), offer(["a"], kind="pool")]
+    table.backfill(frame(spark, OFFERS, in_time), orders, "first")
     february = [file for file in table.read().inputFiles() if "2021-02-01" in file]
     table.backfill(frame(spark, OFFERS, [offer(["b"], kind="pool")]), orders, "late")
     march = table.read().where(F.col("month_start") == date(2021, 3, 1))
@@ -75,5 +76,5 @@ def test_an_order_moves_to_an_earlier_month_without_leaving_a_copy(spark, folder
     table.merge(frame(spark, OFFERS, [offer(["a"]), offer(["b"], "2021-02-01 00:00:00")]), orders, "first")
     february = [file for file in table.read().inputFiles() if "2021-02-01" in file]
     table.merge(frame(spark, OFFERS, [offer(["a"], "2021-01-05 00:00:00", 700.0)]), orders, "late")
-    assert sorted(table.read().select("order_ref", "offer_count", "min_rate").collect()) == [("a", 2, 700), ("b", 1, 1000)]
+    assert bag(table.read().select("order_ref", "offer_count", "min_rate")) == bag([("a", 2, 700), ("b", 1, 1000)])
     assert len(february) == 1 and february[0] in table.read().inputFiles()

@@ -21,7 +21,7 @@ def test_repeats_multiply_lines_and_unmatched_references_give_none(spark):
     offers = [offer(["a", "a"]), offer(["A"]), offer([]), offer(["b"], reference_number=None)]
     orders = [order("a"), order("a", feet=30.0), order("b")]
     assert bag(lines_of(spark, offers, orders).select("order_ref", "feet")) == {("a", 20): 2, ("a", 30): 2}
-    assert bag(lines_of(spark, offers, orders, "full").select("order_ref")) == {("a",): 4, ("A",): 1, ("b",): 1}
+    assert bag(lines_of(spark, offers, orders, "full").select("order_ref")) == bag(zip([*"aaaaAb", None, None]))
 
 
 def test_missing_columns_are_all_named(spark):

@@ -38,10 +38,10 @@ IS_DEAR = Task("is_dear", FEATURES, BoostedClassifier(trees=3, max_depth=2), Out
 @pytest.fixture(scope="module")
 def table() -> pd.DataFrame:
     chance, count = np.random.default_rng(11), 400
-    rows = pd.DataFrame({"id": range(count), "size": chance.uniform(-80, 50, count), "noise": chance.normal(size=count)})
+    rows = pd.DataFrame({"size": chance.uniform(-80, 50, count), "noise": chance.normal(size=count)})
     rows = rows.assign(same=3.0, week=chance.choice([2, 10, 53], count), city=chance.choice(["A", "B", None], count))
     price = 500 + 4 * rows["size"] + 90 * (rows.city == "A") + chance.normal(0, 40, count)
-    return rows.assign(price=price, bids=(price // 200 * 1000).astype(int), is_dear=(price > 500).astype(int))
+    return rows.assign(id=rows.index, price=price, bids=(price // 200 * 1000).astype(int), is_dear=(price > 500) * 1)
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +72,14 @@ def test_rare_categories_share_the_last_slot_and_unseen_ones_have_none(spark, ca
     assert {len(vector) for vector in vectors} == {min(categories, 30)}
 
 
-@pytest.mark.parametrize("learner, solve, tolerance", [(Ridge(7), ridge_weights, 1e-8), (Lasso(3), lasso_weights, 0.01)])
-def test_linear_models_minimise_their_stated_objective(rows, table, learner, solve, tolerance):
+@pytest.mark.parametrize("learner, solve, margin", [(Ridge(7), ridge_weights, 1e-8), (Lasso(3), lasso_weights, 0.01)])
+def test_linear_models_minimise_their_stated_objective(rows, table, learner, solve, margin):
     matrix, price = design_matrix(table, FEATURES), table.price.to_numpy()
     expected = solve(matrix, price, learner.alpha)
     predictor = PRICE.fit(rows, learner)
-    assert predictor.weights() == pytest.approx(expected, abs=tolerance)
-    assert list(to_pandas(predictor.score(rows)).guess) == pytest.approx(fitted_values(matrix, price, expected), abs=0.02)
+    assert predictor.weights() == pytest.approx(expected, abs=margin)
+    guesses = to_pandas(predictor.score(rows)).guess
+    assert list(guesses) == pytest.approx(fitted_values(matrix, price, expected), abs=0.02)
 
 
 def test_penalty_paths_equal_fits_on_the_rows(rows, table):
@@ -149,7 +150,8 @@ def test_the_start_of_a_long_ensemble_equals_a_short_one(rows):
 
 def test_ranking_keeps_ties_in_order_and_puts_missing_scores_last():
     scores = {"none": None, "b": 2, "a": 2, "low": -1}
-    assert (ranking(scores), ranking(scores, highest_first=True)) == (["low", "b", "a", "none"], ["b", "a", "low", "none"])
+    assert ranking(scores) == ["low", "b", "a", "none"]
+    assert ranking(scores, highest_first=True) == ["b", "a", "low", "none"]
 
 
 def test_regions_recover_separate_groups_and_follow_the_weights(spark):

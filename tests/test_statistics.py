@@ -19,7 +19,7 @@ def numbers(spark, values):
 def test_quantiles_equal_numpy_in_large_and_small_groups(spark, configure, method):
     configure({HOT_GROUP_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = np.random.default_rng(5)
-    groups = {"large": chance.normal(size=2000), "repeats": chance.integers(0, 4, 502) * 1.0, "one": [7.0], None: [1, 2]}
+    groups = {"large": chance.normal(size=2000), "repeats": chance.integers(0, 4, 502), "one": [7], None: [1, 2]}
     rows = [(key, float(value)) for key, values in groups.items() for value in values] + [("blank", None)]
     fractions = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "high": 1.0}
     table = small_table(spark, rows, "key string, number double")
@@ -60,7 +60,7 @@ def test_correlation_skips_nulls_by_pair_and_is_null_for_a_constant(spark):
 
 def test_describing_too_few_values(spark):
     rows = small_table(spark, [(3, None)], "single int, blank int")
-    assert sorted(describe(rows, rows.columns).collect()) == [("blank", 0, *[None] * 7), ("single", 1, 3, None, *[3] * 5)]
+    assert bag(describe(rows, rows.columns)) == bag([("blank", 0, *[None] * 7), ("single", 1, 3, None, *[3] * 5)])
 
 
 def test_histogram_edges(spark):

@@ -50,7 +50,8 @@ def test_a_writer_removes_only_its_own_outdated_data(spark, folder):
     for size in range(2, 6):
         table.replace(spark.range(size))
     assert ids(earlier_run) == [0]
-    assert len([name for name in folder.names() if name.startswith("data")]) == 3
+    # Left over are the earlier run's data, and the last version but one for readers that are still at work.
+    assert len(table.outdated_folders()) == 2
 
 
 def test_an_unfinished_publication_stays_invisible(folder):
@@ -63,6 +64,7 @@ def test_an_unfinished_publication_stays_invisible(folder):
         version.create_json("note.json", "second")
         raise InterruptedError
     assert publication.current().read_json("note.json") == "first"
+    assert publication.outdated_folders() == []
 
 
 def test_the_slower_of_two_writers_fails(folder):
