@@ -3,7 +3,8 @@
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -91,31 +92,48 @@ class Encoding:
             rank = F.when(rank >= 0, rank).otherwise(F.raise_error(f"A value of {name} was not seen in training"))
         return F.coalesce(rank, F.lit(-1)).cast("int")
 
-    def hot_positions(self) -> list[Column]:
-        """Per one-hot block, the vector position of its 1; null for an unseen category, whose block is all zeros."""
-        return [
-            self.position_columns.index(name) + F.nullif(self._slot(name), F.lit(self._block_width(name)))
-            for name in self._blocks
-        ]
+    def hot_positions(self) -> Column:
+        """The vector positions of the one-hot blocks' ones, ascending. An unseen category's block has none."""
+        columns, per_block = self.position_columns, []
+        for name in self._blocks:
+            first, last = columns.index(name), columns.index(name) + self._block_width(name) - 1
+            place = F.array_position(constant_array(list(self.vocabularies[name]), "string"), _category(name))
+            by_place = [None, *(min(first + rank, last) for rank in range(len(self.vocabularies[name])))]
+            per_block.append(F.get(constant_array(by_place, "int"), place.cast("int")))
+        return F.filter(F.array(*per_block).cast("array<int>"), lambda position: position.isNotNull())
 
     def transform(self, rows: DataFrame, fail_on_unseen: bool = False) -> DataFrame:
         """Add the `features` vector, without a shuffle or a join, to a batch or a stream."""
-        numbers = {
-            **{f"_scaled_{name}": self.scaled(name) for name in self.scales},
-            **{f"_code_{name}": self.code(name, fail_on_unseen) for name in self.ordinals},
-        }
-        slots, blocks = [f"_slot_{name}" for name in self._blocks], [f"_block_{name}" for name in self._blocks]
-        encoded = rows.withColumns(numbers)
-        if slots:
-            # With the number of slots declared, fitting the encoder reads no data. It leaves out the last slot.
-            declared = (
-                self._slot(name).alias(slot, metadata=_nominal(self._block_width(name) + 1))
-                for name, slot in zip(self._blocks, slots)
-            )
-            encoded = encoded.select("*", *declared)
-            encoded = OneHotEncoder(inputCols=slots, outputCols=blocks).fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=[*self.plain, *numbers, *blocks], outputCol=FEATURES)
-        return assembler.transform(encoded).drop(*numbers, *slots, *blocks)
+        number_count = len(self.plain) + len(self.scales) + len(self.ordinals)
+        size = {"ml_attr": {"num_attrs": number_count}}
+        rows = rows.select("*", array_to_vector(self._numbers(fail_on_unseen)).alias("_numbers", metadata=size))
+        if not self._blocks:
+            return rows.withColumnRenamed("_numbers", FEATURES)
+
+        rows = rows.withColumn("_ones", self.hot_positions().cast("array<string>"))
+        positions = [str(position) for position in range(number_count, len(self.position_columns))]
+        as_blocks = CountVectorizerModel.from_vocabulary(positions, inputCol="_ones", outputCol="_blocks")
+        assembler = VectorAssembler(inputCols=["_numbers", "_blocks"], outputCol=FEATURES)
+        return assembler.transform(as_blocks.transform(rows)).drop("_numbers", "_ones", "_blocks")
+
+    def dot(self, weights: Sequence[float]) -> Column:
+        """The product of the feature vector with `weights`, without building the vector."""
+        weight_at = constant_array(weights, "double")
+        terms = F.concat(
+            F.transform(self._numbers(), lambda number, position: number * weight_at[position]),
+            F.transform(self.hot_positions(), lambda position: weight_at[position]),
+        )
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    def _numbers(self, fail_on_unseen: bool = False) -> Column:
+        """The positions before the one-hot blocks, as an array.
+
+        The higher-order function also keeps this wide step out of whole-stage code generation. Fused, a chain of
+        models makes one method too long for the JVM to compile, which runs many times slower.
+        """
+        codes = (self.code(name, fail_on_unseen) for name in self.ordinals)
+        numbers = F.array(*self.plain, *map(self.scaled, self.scales), *codes)
+        return F.transform(numbers, lambda number: number.cast("double"))
 
     @property
     def _blocks(self) -> list[str]:
@@ -124,16 +142,6 @@ class Encoding:
     def _block_width(self, name: str) -> int:
         return min(len(self.vocabularies[name]), self.max_slots)
 
-    def _slot(self, name: str) -> Column:
-        """The category's slot in its block; for an unseen category, the one after the block's last."""
-        width = self._block_width(name)
-        place = F.array_position(constant_array(list(self.vocabularies[name]), "string"), _category(name))
-        return F.pmod(F.least(place, F.lit(width)) - 1, F.lit(width + 1))
-
-
-def _nominal(values: int) -> dict:
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
-
 
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY))

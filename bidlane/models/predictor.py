@@ -4,8 +4,8 @@ from collections import Counter
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,8 @@ from bidlane.models.parallel import cached
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import require_columns
 
+_MLLIB_COLUMNS = (FEATURES, "prediction", "rawPrediction", "probability")
+
 
 @dataclass(frozen=True)
 class Output:
@@ -60,16 +62,20 @@ class Predictor:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the output columns to every row."""
         require_columns(rows, self.encoding.position_columns, f"the lines to score for {self.output.prediction}")
-        # The rows travel packed, so that none of their columns can clash with MLlib's.
-        packed = self.encoding.transform(rows).select(F.struct(*rows.columns).alias("row"), FEATURES)
-        scored = self.model.transform(packed)
+        if self._is_linear:
+            prediction = self.encoding.dot(self.weights()) + self.model.stages[-1].intercept
+            return rows.withColumn(self.output.prediction, prediction)
+
+        set_aside = {name: f"_own_{name}" for name in rows.columns if name in _MLLIB_COLUMNS}
+        scored = self.model.transform(self.encoding.transform(rows.withColumnsRenamed(set_aside)))
         prediction = F.col("prediction")
         outputs = {self.output.prediction: prediction}
         if self.output.probability:
             chance = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else prediction
             outputs = {self.output.probability: chance.cast("double"), self.output.prediction: indicator(chance > 0.5)}
-        kept = (f"row.{name}" for name in rows.columns if name not in outputs)
-        return scored.select(*kept, *(value.alias(name, metadata={}) for name, value in outputs.items()))
+        scored = scored.withColumns({f"_new_{name}": value for name, value in outputs.items()})
+        kept = (f"`{set_aside.get(name, name)}` AS `{name}`" for name in rows.columns if name not in outputs)
+        return scored.selectExpr(*kept, *(f"_new_{name} AS {name}" for name in outputs))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's split gain. A model without splits favours none."""
@@ -83,7 +89,7 @@ class Predictor:
     def weights(self) -> list[float]:
         """A ridge or lasso model's weight for each position of the feature vector."""
         fitted = {}
-        if isinstance(self.model.stages[0], VectorSlicer):
+        if self._is_linear:
             slicer, regression = self.model.stages
             fitted = dict(zip(slicer.getIndices(), regression.coefficients.toArray().tolist()))
         return [fitted.get(position, 0.0) for position in range(len(self.encoding.position_columns))]
@@ -96,3 +102,7 @@ class Predictor:
     def load(cls, folder: Folder) -> "Predictor":
         saved, model = folder.read_json("predictor.json"), PipelineModel.load(folder.path_of("model"))
         return cls(Encoding(**saved["encoding"]), model, Output(**saved["output"]))
+
+    @property
+    def _is_linear(self) -> bool:
+        return isinstance(self.model.stages[-1], LinearRegressionModel)

@@ -38,11 +38,13 @@ class Regions:
 
     def nearest(self, x: str, y: str) -> Column:
         """The region of a point, also of one that the fit never saw."""
-        if len(self.centers) < 2:
-            return F.lit(0)
-        distances = (f"pow({x} - ({cx!r}D), 2) + pow({y} - ({cy!r}D), 2)" for cx, cy in self.centers)
-        candidates = ", ".join(f"({distance} AS distance, {no} AS region)" for no, distance in enumerate(distances))
-        return F.expr(f"least({candidates}).region")
+
+        def candidate(center: Column, number: Column) -> Column:
+            east, north = F.col(x) - center[0], F.col(y) - center[1]
+            return F.struct((east * east + north * north).alias("distance"), number.alias("region"))
+
+        candidates = F.transform(constant_array(self.centers, "array<double>"), candidate)
+        return F.zeroifnull(F.array_min(candidates)["region"])
 
     def center(self, cluster: Column) -> Column:
         """The centre of a region, as an array of x and y."""

@@ -21,7 +21,8 @@ OFFER_COUNT = Task(
             *REGION_COLUMNS,
         ),
     ),
-    learner=Tree(),
+    # The lines of one order share their label, so a deeper tree mostly learns single orders by heart.
+    learner=Tree(max_depth=5),
     output=Output("predicted_offer_count"),
 )
 

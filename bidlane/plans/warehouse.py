@@ -15,7 +15,7 @@ from bidlane.functions.work_calendar import CALIFORNIA, NATIONAL, WorkCalendar
 from bidlane.operators.bidding import LABEL_INPUTS, LABELS, label
 from bidlane.operators.cleaning import COST_INPUTS, clean, cost_features
 from bidlane.operators.geography import CITY_PAIR, centroids, fill_miles, with_cities
-from bidlane.operators.lines import join_mentions, offer_lines, offer_mentions, order_mentions, prorate, timely
+from bidlane.operators.lines import offer_lines, order_mentions, prorate, timely
 from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
 from bidlane.sources.folders import Folder
@@ -75,8 +75,11 @@ class Warehouse:
     def calendar(self, code: str) -> WorkCalendar:
         return WorkCalendar.from_table(self.read(schemas.HOLIDAYS), code)
 
+    def with_cities(self, rows: DataFrame) -> DataFrame:
+        return with_cities(rows, self.read(schemas.US_PLACES), self.read(schemas.CA_PLACES))
+
     def orders_with_cities(self) -> DataFrame:
-        return with_cities(order_mentions(self.orders), self.read(schemas.US_PLACES), self.read(schemas.CA_PLACES))
+        return self.with_cities(order_mentions(self.orders))
 
     def lines(self) -> DataFrame:
         return offer_lines(self.offers, self.orders)
@@ -90,7 +93,7 @@ class Warehouse:
 
     def filled_lines(self, *columns: str) -> DataFrame:
         """The lines offered in time, with their cities, time, filled miles and further `columns`."""
-        lines = join_mentions(offer_mentions(self.offers), self.orders_with_cities()).where(offered_in_time())
+        lines = self.with_cities(self.lines().where(offered_in_time()))
         return fill_miles(materialize(lines.select(*CITY_PAIR, "created_at", "miles", *columns)))
 
     def derive_clean_lines(self) -> DataFrame:

@@ -148,20 +148,19 @@ def _records_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    """The fields of one record, quotes still on."""
+    """The texts of one record's fields, null where empty."""
     line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
 
 
 def _unquote(field: Column) -> Column:
-    """A field's text; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
 
 
 def _layout(feed: Feed) -> dict[str, Column]:
     """From a file's `header`: its width, where it has each declared column (-1 if absent), and what it lacks."""
-    names = F.coalesce(F.transform("header", _unquote), F.array())
+    names = F.coalesce("header", F.array())
     required = F.lit(sorted(name.upper() for name in feed.required))
     declared = F.lit([name.upper() for name in feed.columns])
     return {
@@ -172,18 +171,17 @@ def _layout(feed: Feed) -> dict[str, Column]:
 
 
 def _check(records: DataFrame, feed: Feed) -> DataFrame:
-    texts = {name: _unquote(F.get("fields", F.col("positions")[index])) for index, name in enumerate(feed.columns)}
-    values = {name: _PARSERS[kind](F.col(name)) for name, kind in feed.columns.items() if kind in _PARSERS}
+    fields = F.col("fields")
+    texts = {name: F.get(fields, F.get("positions", index)) for index, name in enumerate(feed.columns)}
+    values = {name: _PARSERS[kind](texts[name]) for name, kind in feed.columns.items() if kind in _PARSERS}
     unreadable = (
-        F.when(F.col(name).isNotNull() & value.isNull(), f"unreadable {name.upper()}") for name, value in values.items()
+        F.when(texts[name].isNotNull() & value.isNull(), f"unreadable {name.upper()}") for name, value in values.items()
     )
-    width, is_header, is_rejected = F.size("fields"), F.col("is_header"), F.col("missing") != ""
-    reason = (
-        F.when(is_header, F.when(is_rejected, F.concat(F.lit(MISSING_COLUMNS), "missing")))
-        .when(width != F.col("width"), F.format_string("%d fields instead of %d", width, "width"))
-        .otherwise(F.coalesce(*unreadable))
-    )
-    is_sound = F.col("reason").isNull()
+    wrong_width = F.format_string("%d fields instead of %d", F.size(fields), "width")
+    faults = F.array_compact(F.array(F.when(F.size(fields) != F.col("width"), wrong_width), *unreadable))
+    is_header, is_rejected, is_sound = F.col("is_header"), F.col("missing") != "", F.isnull("reason")
+    rejection = F.when(is_rejected, F.concat(F.lit(MISSING_COLUMNS), "missing"))
+    reason = F.when(is_header, rejection).otherwise(F.get(faults, 0))
     outcome = (
         F.when(is_header & is_sound, ACCEPTED_FILE)
         .when(is_header, REJECTED_FILE)
@@ -194,13 +192,7 @@ def _check(records: DataFrame, feed: Feed) -> DataFrame:
         records.where(is_header | ~is_rejected)
         # As a generator's output, the fields are cut once even when a later filter refers to them many times.
         .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
-        .withColumns(texts)
-        .withColumn("reason", reason)
-        .select(
-            "file_name",
-            outcome.alias("outcome"),
-            "reason",
-            F.when(~is_sound, F.col("record")).alias("record"),
-            *(values.get(name, F.col(name)).alias(name) for name in feed.columns),
-        )
+        .withColumns({**texts, **values, "reason": reason})
+        .withColumns({"outcome": outcome, "record": F.when(~is_sound, F.col("record"))})
+        .selectExpr("file_name", "outcome", "reason", "record", *feed.columns)
     )

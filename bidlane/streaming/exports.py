@@ -39,7 +39,7 @@ class LiveExports(LiveTable):
         return self._start(arrivals.writeStream, ingest)
 
     def read(self) -> DataFrame:
-        return self.exports.records()
+        return self.exports.read()
 
 
 def offer_file_totals(records: DataFrame) -> DataFrame:

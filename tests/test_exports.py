@@ -57,7 +57,7 @@ def test_each_file_is_loaded_once_and_faults_are_quarantined(folder, tmp_path):
         land(tmp_path / "landing", dict(list(FILES.items())[:count]))
         ExportTable(folder, OFFERS).ingest(landing_dir)
     table = ExportTable(folder, OFFERS)
-    assert bag(table.records()) == bag(ingested_rows(FILES, OFFERS))
+    assert bag(table.read()) == bag(ingested_rows(FILES, OFFERS))
     assert table.raw_records().columns == ["file_name", *OFFERS.columns]
     assert sorted(table.quarantine().select("file_name", "reason").collect()) == QUARANTINE
     assert ("c1,[]",) in bag(table.quarantine().select("record"))
@@ -67,7 +67,7 @@ def test_each_file_is_loaded_once_and_faults_are_quarantined(folder, tmp_path):
 def test_generated_exports_equal_pythons_reading(folder, tmp_path, medium_data, feed):
     files, table = archived_files(medium_data, feed.dataset), ExportTable(folder, feed)
     table.ingest(land(tmp_path / "landing", files))
-    assert bag(table.records()) == bag(ingested_rows(files, feed))
+    assert bag(table.read()) == bag(ingested_rows(files, feed))
 
 
 def test_large_files_are_read_in_blocks_that_cut_through_records(spark, configure, tmp_path):

@@ -65,10 +65,10 @@ def test_rare_categories_share_the_last_slot_and_unseen_ones_have_none(spark, ca
     names = [None, *(f"c{no:02}" for no in range(1, categories))]
     encoding = Encoding.fit(small_table(spark, zip([None, *names]), "city string"), Features(one_hot=("city",)))
     encoded = encoding.transform(small_table(spark, zip([*names, "unseen"]), "city string"))
-    vectors, positions = zip(*encoded.select("features", *encoding.hot_positions()).collect())
+    vectors, positions = zip(*encoded.select("features", encoding.hot_positions()).collect())
     slots = [min(rank, 29) for rank in range(categories)]
-    assert list(positions) == [*slots, None]
-    assert [list(np.flatnonzero(vector.toArray())) for vector in vectors] == [*([slot] for slot in slots), []]
+    assert list(positions) == [*([slot] for slot in slots), []]
+    assert [list(np.flatnonzero(vector.toArray())) for vector in vectors] == list(positions)
     assert {len(vector) for vector in vectors} == {min(categories, 30)}
 
 
@@ -122,6 +122,13 @@ def test_too_little_to_learn_from_gives_a_constant(rows):
     assert set(PRICE.fit(rows.limit(0)).score(rows).select("guess").collect()) == {(0,)}
 
 
+def test_scoring_leaves_the_rows_own_columns_alone(rows):
+    crowded = rows.withColumns({"prediction": F.lit("own"), "probability": F.lit("own")})
+    scored = IS_DEAR.fit(rows).score(crowded)
+    assert scored.columns == [*crowded.columns, "chance", "guess"]
+    assert_same_rows(scored.select(crowded.columns), crowded)
+
+
 def test_missing_features_are_named(rows):
     with pytest.raises(MissingColumnsError, match="city, price, size"):
         PRICE.fit(rows.drop("size", "city", "price"))
