@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 PARALLEL_FITS_SETTING = "spark.bidlane.parallelFits"
 DEFAULT_PARALLEL_FITS = 8
 
+_FEWEST_ROWS_PER_TASK = 50_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -31,3 +33,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def in_full_tasks(examples: DataFrame, row_count: int) -> DataFrame:
+    """Merge partitions that are too small for iterative fits, whose cost per task hardly depends on its rows."""
+    return examples.coalesce(row_count // _FEWEST_ROWS_PER_TASK + 1)

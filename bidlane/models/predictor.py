@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidlane.functions.columns import indicator
 from bidlane.models.encoding import FEATURES, Encoding, Features
 from bidlane.models.learners import LABEL, Learner
-from bidlane.models.parallel import cached
+from bidlane.models.parallel import cached, in_full_tasks
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import require_columns
 
@@ -48,8 +48,11 @@ class Task:
         learner = learner or self.learner
         encoding, encoded = self.encode(train, learner)
         with cached(encoded.select(FEATURES, LABEL)) as examples:
-            lowest, highest = examples.agg(F.min(LABEL), F.max(LABEL)).first()
-            stages = learner.constant(lowest or 0) if lowest == highest else learner.fit(examples)
+            row_count, lowest, highest = examples.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+            if lowest == highest:
+                stages = learner.constant(lowest or 0)
+            else:
+                stages = learner.fit(in_full_tasks(examples, row_count))
         return Predictor(encoding, PipelineModel(stages), self.output)
 
 

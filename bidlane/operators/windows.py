@@ -169,7 +169,11 @@ def _range_partitioned(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
 def _sliced_windows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], whole: Measures, preceding: Measures
 ) -> DataFrame:
-    sliced = materialize(_range_partitioned(rows, [*keys, *order]).withColumn(_SLICE, F.spark_partition_id()))
+    if preceding:
+        sliced = materialize(_range_partitioned(rows, [*keys, *order]).withColumn(_SLICE, F.spark_partition_id()))
+    else:
+        # Totals alone need no order, so the rows stay where they are.
+        sliced = rows.withColumn(_SLICE, F.lit(0))
     piece = F.struct(*keys, _SLICE).alias("_piece")
     measures = {**whole, **preceding}
     # One row per hot group and one more per cut: at most twice the number of shuffle partitions.

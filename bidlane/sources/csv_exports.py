@@ -71,9 +71,11 @@ def read_exports(
     return _check(records, feed)
 
 
-def check_export_texts(files: DataFrame, feed: Feed) -> DataFrame:
-    """Check files that are given as rows of `file_name` and `csv_text`."""
-    return _check(_records_of_texts(files, feed), feed)
+def check_export_texts(files: DataFrame, feed: Feed, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Check files that are given as rows of `file_name` and `csv_text`. Large ones' records go to many tasks."""
+    is_large = F.octet_length("csv_text") > large_file_bytes
+    spread = _records_of_texts(files.where(is_large), feed).hint("rebalance")
+    return _check(_records_of_texts(files.where(~is_large), feed).unionByName(spread), feed)
 
 
 def good_records(checked: DataFrame, feed: Feed) -> DataFrame:

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidlane.plans.ingestion import ExportTable, export_file_audit
-from bidlane.sources.csv_exports import good_records, list_exports, read_exports
+from bidlane.sources.csv_exports import check_export_texts, good_records, list_exports, read_exports
 from bidlane.sources.inputs import read_table
 from bidlane.sources.schemas import OFFERS, ORDERS, MissingColumnsError
+from bidlane.sources.scratch import small_table
 from bidlane.streaming.exports import LiveExports, offer_file_totals
 from tests.brute_force import ingested_rows, parse_export
 from tests.builders import write_tables
@@ -82,6 +83,11 @@ def test_large_files_are_read_in_blocks_that_cut_through_records(spark, configur
     assert bag(good_records(in_blocks, OFFERS).where("file_name = 'long.csv'")) == bag(expected)
 
 
+def test_large_archived_texts_are_checked_like_small_ones(spark):
+    files = small_table(spark, FILES.items(), "file_name string, csv_text string")
+    assert bag(check_export_texts(files, OFFERS, large_file_bytes=100)) == bag(check_export_texts(files, OFFERS))
+
+
 def test_files_that_are_not_asked_for_stay_closed(spark, tmp_path):
     landing_dir = land(tmp_path, {"plain.csv": FILES["plain.csv"], "unreadable.csv.gz": "not compressed"})
     wanted = list_exports(spark, landing_dir).where("file_name = 'plain.csv'")
