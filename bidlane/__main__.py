@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, result_dir = jobs[options.pop("job")], options.pop("result")
+    logging.basicConfig()
+    logging.getLogger("bidlane").setLevel(logging.INFO)
     result = job(create_session(), **options)
     if result is not None and result_dir:
         result.write.parquet(result_dir)

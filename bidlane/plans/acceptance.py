@@ -15,13 +15,12 @@ from bidlane.models.chain import CHAIN, OfferChain, chain_inputs
 from bidlane.models.learners import Learner
 from bidlane.models.predictor import Task
 from bidlane.models.regions import REGION_COUNT, Regions
-from bidlane.operators.bidding import ARRIVAL_ORDER, with_counts_so_far
+from bidlane.operators.bidding import ARRIVAL_ORDER, LABELLED_ID, with_counts_so_far
 from bidlane.operators.geography import endpoints
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.metrics import as_metric_table, confusion_metrics, error_distribution, mean_squared_error
 from bidlane.operators.sampling import holdout_side, training_side, with_holdout
 from bidlane.operators.statistics import labelled_rows
-from bidlane.plans.preparation import LABELLED_ID
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.scratch import materialize, small_table
 

@@ -10,10 +10,10 @@ from bidlane.models.learners import Ridge
 from bidlane.models.parallel import in_parallel
 from bidlane.models.predictor import Task
 from bidlane.models.tasks import DELIVERED_MODE, FTL_RATE, IS_MINIMUM_BASELINE, PTL_RATE
+from bidlane.operators.bidding import LABELLED_ID
 from bidlane.operators.cleaning import COORDINATES
 from bidlane.operators.lines import LINE_ID
 from bidlane.operators.sampling import training_side, with_holdout
-from bidlane.plans.preparation import LABELLED_ID
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.scratch import materialize, small_table
 

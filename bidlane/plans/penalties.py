@@ -60,8 +60,7 @@ def tune_quote_rate_penalty(
         rows += [(model, no, alpha, line_count, cv_r2[alpha], alpha == best) for no, alpha in enumerate(candidates)]
         holdout.append((model, best, test.rows, *_known(test.mse(solve(train, [best])))))
 
-    holdout_columns = "model string, alpha double, test_lines bigint, test_mse double"
-    warehouse.table("quote_rate_holdout").replace(small_table(spark, holdout, holdout_columns))
+    warehouse.report("quote_rate_holdout", holdout, "model string, alpha double, test_lines bigint, test_mse double")
     columns = "model string, alpha_no int, alpha double, line_count bigint, cv_r2 double, is_best boolean"
     return small_table(spark, rows, columns)
 

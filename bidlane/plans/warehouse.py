@@ -5,6 +5,7 @@
                              └─ prorated lines
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -20,7 +21,7 @@ from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
 from bidlane.sources.folders import Folder
 from bidlane.sources.inputs import read_table
-from bidlane.sources.scratch import materialize, scratch_folder
+from bidlane.sources.scratch import materialize, scratch_folder, small_table
 from bidlane.sources.stored import Publication, StoredTable
 
 CLEAN_LINES = "clean_lines"
@@ -57,6 +58,11 @@ class Warehouse:
     def publication(self, name: str) -> Publication:
         return Publication(self.output / name)
 
+    def report(self, name: str, rows: Sequence[Sequence], columns: str) -> None:
+        """Store a few figures beside a job's main result, and log them for runs that keep no output."""
+        self.table(name).replace(small_table(self.spark, rows, columns))
+        logging.getLogger(__name__).info("%s (%s): %s", name, columns, rows)
+
     def read(self, table: schemas.Table) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 

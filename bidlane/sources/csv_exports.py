@@ -9,13 +9,14 @@ Checking gives rows of `VERDICT_COLUMNS` and the feed's declared columns: one fo
 record if the header is accepted.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import is_one_of
 from bidlane.functions.parsing import parse_flag, parse_number
 from bidlane.operators.joins import skew_safe_join
 from bidlane.sources.folders import Folder
+from bidlane.sources.quoted_lines import join_quoted_lines
 from bidlane.sources.schemas import Feed
 from bidlane.sources.scratch import small_table
 
@@ -104,40 +105,7 @@ def _records_of_texts(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Join the lines of large files into records. A line ends its record if the quotes so far are even."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    lines = lines.withColumns({"odd": quotes % 2, "line_no": F.monotonically_increasing_id()})
-
-    def before(*order: Column | str, within: tuple[str, ...] = ("file_name",)):
-        return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    blocks = lines.groupBy("file_name", "block").agg(F.sum("odd").alias("odd"))
-    blocks = blocks.select(
-        "file_name",
-        "block",
-        F.coalesce(F.sum("odd").over(before("block")), F.lit(0)).alias("odd_before"),
-        F.min(F.when(F.col("odd") > 0, F.col("block"))).over(before(F.desc("block"))).alias("next_odd_block"),
-    )
-
-    # A record is known by the block in which it ends and by its number among the records that end there.
-    earlier_lines = before("line_no", within=("file_name", "block"))
-    whole_block = earlier_lines.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    odd_so_far = F.col("odd_before") + F.sum("odd").over(earlier_lines.rowsBetween(Window.unboundedPreceding, 0))
-    number = F.count_if("ends_record").over(earlier_lines)
-    ends_here = number < F.count_if("ends_record").over(whole_block)
-    never_closed = F.lit(2**63 - 1)
-    place = F.when(ends_here, F.array("block", number)).otherwise(
-        F.array(F.coalesce("next_odd_block", never_closed), F.lit(0))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
-    records = (
-        skew_safe_join(lines, blocks, ["file_name", "block"])
-        .withColumn("ends_record", odd_so_far % 2 == 0)
-        .withColumn("place", place)
-        .groupBy("file_name", "place")
-        .agg(F.array_join(in_order["value"], "\n").alias("record"))
-        .where(~F.col("record").isin("", "\r"))
-    )
+    records = join_quoted_lines(lines).where(~F.col("record").isin("", "\r"))
     headers = (
         records.groupBy("file_name")
         .agg(F.min("place").alias("header_place"), _fields(F.min_by("record", "place")).alias("header"))
