@@ -19,9 +19,11 @@ from bidlane.operators.sampling import SEED
 from bidlane.sources.scratch import small_table
 
 REGION_COUNT = 10
-RESTARTS = 3
 REGION_COLUMNS = ("origin_cluster", "destination_cluster", "lane_code")
 
+# About one start in eight ends with over 1.5 times the lowest cost.
+RESTARTS = 5
+
 _PIECES = 3_000
 
 

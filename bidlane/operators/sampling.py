@@ -22,30 +22,31 @@ def random_draw(keys: Sequence[str | Column], seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def with_row_draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Add `draw` for rows that have no key. Identical rows are numbered first, so each copy gets its own."""
-    # The hash skips nulls, so it is also told where they are.
-    fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    numbered = with_group_windows(
-        rows.withColumn("_fingerprint", fingerprint), ["_fingerprint"], rows.columns, preceding={"_copy": row_count()}
-    )
-    return numbered.select(*rows.columns, random_draw(["_fingerprint", "_copy"], seed).alias("draw"))
+def with_row_draw(rows: DataFrame, near_key: Sequence[str], seed: int) -> DataFrame:
+    """Add a `draw` of its own to each row. Rows that share their `near_key`, copies included, are numbered first."""
+    others = [name for name in rows.columns if name not in near_key]
+    numbered = with_group_windows(rows, near_key, others, preceding={"_copy": row_count()})
+    return numbered.withColumn("draw", random_draw([*near_key, "_copy"], seed)).drop("_copy")
 
 
-def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
+def sample_fraction(rows: DataFrame, near_key: Sequence[str], fraction: float, seed: int = SEED) -> DataFrame:
     """Keep each row with the given chance."""
-    return with_row_draw(rows, seed).where(F.col("draw") < fraction).drop("draw")
+    return with_row_draw(rows, near_key, seed).where(F.col("draw") < fraction).drop("draw")
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+def sample_exactly(rows: DataFrame, near_key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """Draw `size` rows without replacement, or all if there are fewer."""
-    return with_row_draw(rows, seed).orderBy("draw").limit(size).drop("draw")
+    return with_row_draw(rows, near_key, seed).orderBy("draw").limit(size).drop("draw")
 
 
-def with_holdout(rows: DataFrame, keys: Sequence[str] | None, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
-    """Add `draw` and `is_test`. Rows with equal `keys` stay together; without keys, each row is drawn alone."""
-    drawn = rows.withColumn("draw", random_draw(keys, seed)) if keys else with_row_draw(rows, seed)
-    return drawn.withColumn("is_test", F.col("draw") < share)
+def with_holdout(rows: DataFrame, keys: Sequence[str], seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
+    """Add `draw` and `is_test`, so that rows with equal `keys` stay together."""
+    return rows.withColumn("draw", random_draw(keys, seed)).withColumn("is_test", F.col("draw") < share)
+
+
+def with_row_holdout(rows: DataFrame, near_key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add `draw` and `is_test`, for each row on its own."""
+    return with_row_draw(rows, near_key, seed).withColumn("is_test", F.col("draw") < TEST_SHARE)
 
 
 def fold_number(folds: int) -> Column:

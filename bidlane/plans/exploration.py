@@ -52,10 +52,10 @@ def sample_plot_lines(
 ) -> DataFrame:
     """A fixed number of random lines with typical prices, few enough for a scatter plot."""
     lines = Warehouse(spark, data_dir, output_dir).cost_lines(*LINE_ID, *_PRICE_FACTORS)
-    return sample_exactly(within_fences(lines, "rate_usd"), size, seed)
+    return sample_exactly(within_fences(lines, "rate_usd"), LINE_ID, size, seed)
 
 
 def sample_line_fraction(spark: SparkSession, data_dir: str, *, fraction: float = 0.005, seed: int = SEED) -> DataFrame:
     """A random share of all lines, dirt included, for trying out ideas."""
     lines = Warehouse(spark, data_dir).lines().select(*LINE_ID, "offer_type", "rate_usd", "miles", "feet")
-    return sample_fraction(materialize(lines), fraction, seed)
+    return sample_fraction(materialize(lines), LINE_ID, fraction, seed)

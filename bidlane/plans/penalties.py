@@ -15,7 +15,8 @@ from bidlane.models.penalty_paths import Moments, moments_by_part
 from bidlane.models.selection import ranking
 from bidlane.models.tasks import QUOTE_RATE
 from bidlane.operators.cleaning import COST_COLUMNS
-from bidlane.operators.sampling import fold_number, training_side, with_holdout
+from bidlane.operators.lines import LINE_ID
+from bidlane.operators.sampling import fold_number, training_side, with_row_holdout
 from bidlane.plans.baselines import SEGMENT_INPUTS, SEGMENT_TASKS, segment_lines
 from bidlane.plans.costs import COST_MODEL_SEED
 from bidlane.plans.warehouse import Warehouse
@@ -44,7 +45,8 @@ def tune_quote_rate_penalty(
     `quote_rate_holdout`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    lines = materialize(with_holdout(delivered_quotes(warehouse.cost_lines(*COST_COLUMNS)), None, COST_MODEL_SEED))
+    quotes = delivered_quotes(warehouse.cost_lines(*COST_COLUMNS))
+    lines = materialize(with_row_holdout(quotes, LINE_ID, COST_MODEL_SEED))
     encoding = Encoding.fit(training_side(lines), QUOTE_RATE.features)
     part = F.when(F.col("is_test"), folds).otherwise(fold_number(folds))
     *by_fold, test = moments_by_part(lines, encoding, QUOTE_RATE.label, part, folds + 1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidlane.operators.sampling import sample_exactly, sample_fraction, with_exact_holdout, with_holdout
+from bidlane.operators.sampling import sample_exactly, sample_fraction, with_exact_holdout, with_row_holdout
 from bidlane.plans import exploration, market, preparation
 from bidlane.plans.sql import statements
 from bidlane.plans.warehouse import Warehouse
@@ -21,12 +21,13 @@ def population(name: str, data_dir: str, columns: list[str]):
 
 def test_copies_are_drawn_one_by_one_whatever_the_partitioning(spark):
     rows = spark.range(6000).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("value"))
-    drawn = bag(sample_fraction(rows, 0.1))
+    key, moved = ["value"], rows.repartition(5)
+    drawn = bag(sample_fraction(rows, key, 0.1))
     assert [drawn[value,] for value in (None, 1, 2)] == pytest.approx([200] * 3, abs=60)
-    assert bag(sample_fraction(rows.repartition(5), 0.1)) == drawn != bag(sample_fraction(rows, 0.1, seed=1))
-    assert bag(sample_exactly(rows, 90)) == bag(sample_exactly(rows.repartition(5), 90))
-    assert sample_exactly(rows.limit(4), 90).count() == 4
-    assert with_holdout(rows, keys=None).where("is_test").count() == pytest.approx(1800, abs=150)
+    assert bag(sample_fraction(moved, key, 0.1)) == drawn != bag(sample_fraction(rows, key, 0.1, seed=1))
+    assert bag(sample_exactly(rows, key, 90)) == bag(sample_exactly(moved, key, 90))
+    assert sample_exactly(rows.limit(4), key, 90).count() == 4
+    assert with_row_holdout(rows, key).where("is_test").count() == pytest.approx(1800, abs=150)
 
 
 @pytest.mark.parametrize("size, test_size", [(0, 0), (1, 1), (10, 3), (1001, 301)])
