@@ -108,10 +108,11 @@ class Boosted(Learner):
     learning_rate: float = 0.3
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
+        variance = examples.agg(F.var_pop(LABEL)).first()[0] if self.split_penalty else 0.0
         estimator = self.family(
             maxIter=self.trees,
             maxDepth=self.max_depth,
-            minInfoGain=self.split_penalty and self.split_penalty * examples.agg(F.var_pop(LABEL)).first()[0],
+            minInfoGain=self.split_penalty * variance,
             minInstancesPerNode=self.min_leaf_lines,
             stepSize=self.learning_rate,
             maxBins=64,

@@ -22,7 +22,8 @@ def centroids(vertices: DataFrame) -> DataFrame:
     """One row per zone, with the centroid of its projected area and whether it lies on the mainland.
 
     Each ring is a fan of triangles around its first vertex, which keeps the products small and needs no
-    closing edge. Outlines (ring 0) add their area and holes subtract theirs, whichever way they run.
+    closing edge. Outlines (ring 0) add their area and holes subtract theirs, whichever way they run. The map
+    does not grow with the orders, so a plain window per ring is enough.
     """
     ring_key = ("zip3", "polygon_no", "ring_no")
     ring = Window.partitionBy(*ring_key).orderBy("vertex_no")

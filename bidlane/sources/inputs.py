@@ -1,8 +1,10 @@
 """The broker's input tables, as batches or as streams."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlane.sources.csv_exports import MISSING_COLUMNS, REJECTED_FILE, good_records, read_exports
+from bidlane.sources.csv_exports import BAD_RECORD, MISSING_COLUMNS, REJECTED_FILE, good_records, read_exports
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import Feed, MissingColumnsError, Table, require_columns
 from bidlane.sources.scratch import materialize
@@ -11,7 +13,8 @@ from bidlane.sources.scratch import materialize
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read `<name>.parquet` with the declared types, failing if a declared column is absent.
 
-    Offers and orders may instead be given as `<name>.csv`, a file or a folder of files.
+    Offers and orders may instead be given as `<name>.csv`, a file or a folder of files. Unreadable records are
+    then only counted in a warning; `plans.ingestion.ExportTable` keeps them for inspection.
     """
     folder = Folder(spark, data_dir)
     parquet, csv = f"{table.name}.parquet", f"{table.name}.csv"
@@ -24,8 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files of raw offers or orders keep arriving."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(feed.ddl).options(recursiveFileLookup=True, **limit).parquet(path)
+    reader = spark.readStream.schema(feed.ddl).options(**arrival_options(files_per_batch))
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
+def arrival_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options for file streams. By default, Spark would skip a file dated over a week before the newest."""
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
 
 
 def _read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -34,4 +42,7 @@ def _read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     if rejected:
         missing = rejected.reason.removeprefix(MISSING_COLUMNS)
         raise MissingColumnsError(f"Missing columns in {rejected.file_name}: {missing}")
+    bad_records = checked.where(checked["outcome"] == BAD_RECORD).count()
+    if bad_records:
+        logging.getLogger(__name__).warning("Left out %d unreadable records of %s", bad_records, path)
     return good_records(checked, feed).drop("file_name")

@@ -126,6 +126,8 @@ class StoredTable(_Committed):
             return
         previous = self._newest()
         old_parts = previous.get("parts", [])
+        if not self.partition_by and any(partition for partition, _ in old_parts):
+            raise ValueError(f"{self.folder.path} is divided into partitions; writing to it needs partition_by")
         kept = [] if replaced is None else [part for part in old_parts if part[0] not in replaced]
         parts = kept + self._write_parts(rows)
         loads = previous.get("loads", {}) | ({load.name: load.number} if load else {})

@@ -1,6 +1,6 @@
 """Live tables, fed by Structured Streaming.
 
-Each class keeps its rows and its checkpoint in one folder. `follow` starts or resumes its stream, and `read` gives
-the rows so far. Offers can arrive weeks late and must still count, so no stream uses a watermark: what has to be
-remembered for long is kept in stored tables, not in the state store.
+Each class keeps its rows and its checkpoint in one folder; to start afresh, give it a new one. `follow` starts or
+resumes its stream, and `read` gives the rows so far. Offers can arrive weeks late and must still count, so no stream
+uses a watermark. The state store would then grow for ever, so what has to be remembered is kept in stored tables.
 """

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bidlane.plans.ingestion import ExportTable
 from bidlane.sources.csv_exports import last_segment, list_exports
 from bidlane.sources.folders import Folder
+from bidlane.sources.inputs import arrival_options
 from bidlane.sources.schemas import OFFERS, Feed
 from bidlane.sources.stored import Load
 from bidlane.streaming.live_table import LiveTable
@@ -20,13 +21,16 @@ class LiveExports(LiveTable):
         self.exports = ExportTable(self.table.folder, feed)
 
     def follow(self, landing_dir: str, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Watch the folder. The stream carries only file names, so that a large file can be read by many tasks."""
+        """Watch a folder into which finished files are moved.
+
+        The stream carries only their names. Each batch then reads them with the feed's declared columns, a large
+        file on many tasks.
+        """
         spark = self.folder.spark
         arrivals = (
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "36500d")
+            .options(**arrival_options(files_per_batch))
             .load(landing_dir)
             .select(last_segment("path"))
         )
@@ -36,7 +40,7 @@ class LiveExports(LiveTable):
             files = list_exports(spark, landing_dir).join(batch.withColumn("is_due", F.lit(True)), "file_name", "left")
             self.exports.ingest(landing_dir, files.where(F.col("is_due") | (F.col("size") == 0)))
 
-        return self._start(arrivals.writeStream, ingest)
+        return self._start(arrivals, ingest)
 
     def read(self) -> DataFrame:
         return self.exports.read()

@@ -9,9 +9,6 @@ from bidlane.functions.freight import is_pool, is_quote
 from bidlane.functions.parsing import finite, parse_time
 from bidlane.functions.times import hour_start, month_start
 from bidlane.operators.lines import offer_mentions
-from bidlane.operators.upserts import merged, upsert
-from bidlane.sources.scratch import materialize
-from bidlane.sources.stored import Load
 from bidlane.streaming.live_table import LiveTable
 
 
@@ -39,12 +36,7 @@ class BestQuotes(LiveTable):
             "best": F.min,
             "last_offer_at": F.max,
         }
-
-        def store(batch: DataFrame, load: Load) -> None:
-            upsert(self.table, batch, ["order_ref"], rules, load)
-
-        self.table.create(merged(changes, ["order_ref"], rules).schema.toDDL())
-        return self._start(changes.writeStream, store)
+        return self._upsert(changes, ["order_ref"], rules)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -62,29 +54,26 @@ class HourlyVolume(LiveTable):
     partition_by = "year"
 
     def follow(self, offers: DataFrame) -> StreamingQuery:
-        """Follow a stream of raw offers. The state is two rows per hour, however many offers there are."""
-        rate = finite(F.col("rate_usd"))
-        totals = F.struct(
-            F.count("*").alias("offer_count"),
-            F.avg(rate).alias("mean_rate"),
-            F.min(rate).alias("min_rate"),
-            F.max(rate).alias("max_rate"),
-        )
-        hours = (
-            offers.withColumn("hour_start", hour_start(parse_time(F.col("created_on_hq"))))
-            .where(all_present("hour_start") & (is_quote() | is_pool()))
-            .groupBy("hour_start", "offer_type")
-            .agg(totals.alias("totals"), F.year("hour_start").alias("year"))
+        """Follow a stream of raw offers. A late offer corrects its own hour, however long ago that was."""
+        hour, rate = hour_start(parse_time(F.col("created_on_hq"))), finite(F.col("rate_usd"))
+        changes = offers.where(hour.isNotNull() & (is_quote() | is_pool())).select(
+            hour.alias("hour_start"),
+            "offer_type",
+            F.year(hour).alias("year"),
+            F.lit(1).alias("offer_count"),
+            indicator(rate.isNotNull()).alias("rate_count"),
+            *(rate.alias(name) for name in ("rate_total", "min_rate", "max_rate")),
         )
-
-        def store(changed_hours: DataFrame, load: Load) -> None:
-            # Every batch must be computed to advance the state, even one that the table already holds.
-            changed_hours = materialize(changed_hours)
-            # Counts only grow, so the greater totals are the newer ones.
-            upsert(self.table, changed_hours, ["hour_start", "offer_type"], {"totals": F.max, "year": F.min}, load)
-
-        self.table.create(hours.schema.toDDL())
-        return self._start(hours.writeStream.outputMode("update"), store)
+        rules = {
+            "year": F.min,
+            "offer_count": F.sum,
+            "rate_count": F.sum,
+            "rate_total": F.sum,
+            "min_rate": F.min,
+            "max_rate": F.max,
+        }
+        return self._upsert(changes, ["hour_start", "offer_type"], rules)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("hour_start", "offer_type", "totals.*")
+        mean_rate = F.try_divide("rate_total", "rate_count").alias("mean_rate")
+        return self.table.read().select("hour_start", "offer_type", "offer_count", mean_rate, "min_rate", "max_rate")

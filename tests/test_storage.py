@@ -42,6 +42,8 @@ def test_only_the_named_partitions_are_replaced(spark, folder):
     assert ids(table.read()) == [1, 2, 2]
     assert table.read(["2021-01-01"]).inputFiles() == untouched
     assert table.read(["2021-03-01"]).collect() == []
+    with pytest.raises(ValueError, match="partition_by"):
+        StoredTable(folder).replace(table.read())
 
 
 def test_a_writer_removes_only_its_own_outdated_data(spark, folder):
