@@ -1,14 +1,13 @@
 """Geographic regions: k-means over the places where loads start and end."""
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import constant_array
@@ -16,7 +15,7 @@ from bidlane.functions.geometry import lane_code
 from bidlane.models.parallel import in_parallel
 from bidlane.operators.geography import ENDS
 from bidlane.operators.sampling import SEED
-from bidlane.sources.scratch import small_table
+from bidlane.sources.scratch import materialize, small_table
 
 REGION_COUNT = 10
 REGION_COLUMNS = ("origin_cluster", "destination_cluster", "lane_code")
@@ -66,14 +65,20 @@ def fit_regions(points: DataFrame, cluster_counts: Sequence[int]) -> dict[int, R
     """
     spark = points.sparkSession
     # MLlib draws its starting centres by position, so a fixed order makes the clusters repeatable.
-    weighted = sorted(points.groupBy("x", "y").agg(F.sum("point_count")).collect())
-    pieces = small_table(spark, _equal_pieces(weighted), "point array<double>, weight double").coalesce(1)
-    pieces = pieces.withColumn("features", array_to_vector(F.col("point")))
+    table = np.array(sorted(points.groupBy("x", "y").agg(F.sum("point_count")).collect())).reshape(-1, 3)
+    positions, weights = table[:, :2], table[:, 2]
+    pieces = _equal_pieces(spark, positions, weights)
 
     def attempt(clusters: int, restart: int) -> Regions:
-        if len(weighted) <= clusters:
-            return Regions([[x, y] for x, y, _ in weighted], 0.0)
-        return _one_region(weighted) if clusters == 1 else _k_means(pieces, clusters, SEED + restart)
+        if len(positions) <= clusters:
+            return Regions(positions.tolist(), 0.0)
+        if clusters == 1:
+            # MLlib needs at least two.
+            centers = [np.average(positions, axis=0, weights=weights)]
+        else:
+            k_means = KMeans(k=clusters, weightCol="weight", seed=SEED + restart, maxIter=300)
+            centers = k_means.fit(pieces).clusterCenters()
+        return _occupied_regions(np.array(centers), positions, weights)
 
     starts = list(product(cluster_counts, range(RESTARTS)))
     fits = dict(zip(starts, in_parallel(spark, lambda start: attempt(*start), starts)))
@@ -90,23 +95,18 @@ def elbow(costs: Mapping[int, float]) -> int:
     return max(sorted(costs)[:-1] or [first], key=lambda k: costs[first] + slope * (k - first) - costs[k])
 
 
-def _equal_pieces(weighted: Sequence[Row]) -> Iterator[tuple[list[float], float]]:
+def _equal_pieces(spark: SparkSession, positions: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Cut heavy points into light copies, since MLlib ignores weights when it draws the starting centres."""
-    total = sum(weight for _, _, weight in weighted)
-    for x, y, weight in weighted:
-        copies = math.ceil(_PIECES * weight / total)
-        yield from [([x, y], weight / copies)] * copies
-
-
-def _k_means(points: DataFrame, clusters: int, seed: int) -> Regions:
-    model = KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=300).fit(points)
-    occupied = (center for center, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size)
-    return Regions(sorted(center.tolist() for center in occupied), model.summary.trainingCost)
-
-
-def _one_region(weighted: Sequence[Row]) -> Regions:
-    """MLlib needs at least two clusters; a single one is the weighted mean."""
-    table = np.array(weighted)
-    positions, weights = table[:, :2], table[:, 2]
-    center = np.average(positions, axis=0, weights=weights)
-    return Regions([center.tolist()], float(weights @ np.square(positions - center).sum(axis=1)))
+    copies = np.ceil(_PIECES * weights / weights.sum()).astype(int)
+    rows = zip(np.repeat(positions, copies, axis=0).tolist(), np.repeat(weights / copies, copies).tolist())
+    # Read from a file, the rows need not travel inside the task of every iteration.
+    pieces = materialize(small_table(spark, rows, "point array<double>, weight double").coalesce(1))
+    features = array_to_vector(F.col("point")).alias("features", metadata={"ml_attr": {"num_attrs": 2}})
+    return pieces.select(features, "weight")
+
+
+def _occupied_regions(centers: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> Regions:
+    """Leave out any centre that is nearest to no point."""
+    distances = np.square(positions[:, None] - centers).sum(axis=2)
+    occupied = centers[np.unique(distances.argmin(axis=1))]
+    return Regions(sorted(occupied.tolist()), float(weights @ distances.min(axis=1)))
