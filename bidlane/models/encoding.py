@@ -1,7 +1,7 @@
 """From columns to feature vectors, with scales and categories learnt from the training rows alone."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -24,24 +24,27 @@ class Features:
     """A model's input columns by treatment, in the order in which they enter the vector.
 
     `plain` columns are taken as they are, and `scaled` ones divided by their largest absolute training value.
-    `ordinal` ones become their rank among the training values, and `one_hot` ones a block of indicators.
+    `ordinal` ones become their rank among the training values, and `one_hot` ones a block of at most `max_slots`
+    indicators.
     """
 
     plain: tuple[str, ...] = ()
     scaled: tuple[str, ...] = ()
     ordinal: tuple[str, ...] = ()
     one_hot: tuple[str, ...] = ()
+    max_slots: int = MAX_SLOTS
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (*self.plain, *self.scaled, *self.ordinal, *self.one_hot)
 
     def only(self, columns: Collection[str]) -> "Features":
-        return Features(*(tuple(name for name in group if name in columns) for group in astuple(self)))
+        groups = (self.plain, self.scaled, self.ordinal, self.one_hot)
+        return Features(*(tuple(name for name in group if name in columns) for group in groups), self.max_slots)
 
     def unscaled(self) -> "Features":
         """For trees, which only compare values: scales and ranks keep the order, so fitting them is wasted."""
-        return Features(plain=(*self.plain, *self.scaled, *self.ordinal), one_hot=self.one_hot)
+        return replace(self, plain=(*self.plain, *self.scaled, *self.ordinal), scaled=(), ordinal=())
 
 
 @dataclass(frozen=True)
@@ -55,16 +58,16 @@ class Encoding:
     scales: dict[str, float]
     ordinals: dict[str, list[float]]
     vocabularies: dict[str, dict[str, int]]
-    max_slots: int = MAX_SLOTS
+    max_slots: int
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Features, max_slots: int = MAX_SLOTS) -> "Encoding":
+    def fit(cls, train: DataFrame, features: Features) -> "Encoding":
         return cls(
             list(features.plain),
             _fit_scales(train, features.scaled) if features.scaled else {},
             _fit_ordinals(train, features.ordinal) if features.ordinal else {},
             _fit_vocabularies(train, features.one_hot) if features.one_hot else {},
-            max_slots,
+            features.max_slots,
         )
 
     @property

@@ -7,7 +7,7 @@ fits a chain without that hindsight.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.functions.times import month_start
@@ -19,7 +19,7 @@ from bidlane.operators.bidding import ARRIVAL_ORDER, LABELLED_ID, with_counts_so
 from bidlane.operators.geography import endpoints
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.metrics import as_metric_table, confusion_metrics, error_distribution, mean_squared_error
-from bidlane.operators.sampling import holdout_side, training_side, with_holdout
+from bidlane.operators.sampling import SEED, holdout_side, training_side, with_holdout
 from bidlane.operators.statistics import labelled_rows
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.scratch import materialize, small_table
@@ -41,6 +41,8 @@ def offer_acceptance_run(
     output_dir: str | None = None,
     *,
     learners: Learners = None,
+    clusters: int = REGION_COUNT,
+    seed: int = SEED,
     legacy: bool = False,
 ) -> DataFrame:
     """From raw offers and orders to a tested chain: clean, label, fit, and predict the cheapest offers.
@@ -48,7 +50,7 @@ def offer_acceptance_run(
     Publishes `acceptance_run` as one set: the test lines' `predictions` (CSV), their `metrics` (JSON) and the
     `chain`. Stored tables are not used. With `legacy`, all older definitions apply, down to a single region.
     """
-    lines, regions = chain_lines(Warehouse(spark, data_dir, legacy=legacy))
+    lines, regions = chain_lines(Warehouse(spark, data_dir, legacy=legacy), clusters=clusters, seed=seed)
     chain = OfferChain.fit(training_side(lines), regions, learners=learners)
     predictions = [task.output.prediction for task in CHAIN]
     labels = [task.label for task in CHAIN]
@@ -79,7 +81,7 @@ def offer_acceptance_report(
     warehouse = Warehouse(spark, data_dir, output_dir, legacy)
     scored = scored_lines(warehouse, CHAIN, learners, "delivered", "estimated_cost")
 
-    def side(is_test: bool) -> list:
+    def side(is_test: bool) -> list[Column]:
         cheapest, min_rate, estimate = (
             F.when(F.col("is_test") == is_test, F.col(name)) for name in ("is_minimum", "min_rate", "estimated_cost")
         )
@@ -176,11 +178,13 @@ def train_live_chain(spark: SparkSession, data_dir: str, output_dir: str, *, lea
         OfferChain.fit(lines, Regions.fit(endpoints(lines)), learners=learners).save(folder)
 
 
-def chain_lines(warehouse: Warehouse, tasks: Sequence[Task] = CHAIN, *columns: str) -> tuple[DataFrame, Regions]:
+def chain_lines(
+    warehouse: Warehouse, tasks: Sequence[Task] = CHAIN, *columns: str, clusters: int = REGION_COUNT, seed: int = SEED
+) -> tuple[DataFrame, Regions]:
     """The labelled lines with what `tasks` need, further `columns` and the holdout mark; and their regions."""
     lines = materialize(warehouse.labelled_lines(*LABELLED_ID, *chain_inputs(tasks), *columns))
-    regions = Regions.fit(endpoints(lines), 1 if warehouse.legacy else REGION_COUNT)
-    return with_holdout(lines, LABELLED_ID if warehouse.legacy else ["order_ref"]), regions
+    regions = Regions.fit(endpoints(lines), 1 if warehouse.legacy else clusters)
+    return with_holdout(lines, LABELLED_ID if warehouse.legacy else ["order_ref"], seed), regions
 
 
 def scored_lines(warehouse: Warehouse, tasks: Sequence[Task], learners: Learners, *columns: str) -> DataFrame:

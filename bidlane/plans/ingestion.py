@@ -32,6 +32,7 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def audit(feed: Feed) -> DataFrame:
         checked = check_export_texts(files.where(F.col("dataset") == feed.dataset), feed)
+        # A rejected file has a single row, so what it lacks can be part of the key.
         return checked.groupBy("file_name", F.lit(feed.dataset).alias("dataset"), missing.alias("missing_columns")).agg(
             accepted.alias("accepted"),
             F.when(accepted, F.count_if(outcome == GOOD_RECORD)).alias("good_records"),

@@ -1,6 +1,6 @@
 """Reports on the freight market: where and when loads move, at what size and at what price."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import all_of, all_present, indicator
@@ -121,7 +121,7 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_carriers_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep the market is at each origin: distinct carriers and orders, from sketches of bounded size."""
 
-    def distinct(name: str):
+    def distinct(name: str) -> Column:
         # Sketching the hash makes empty text count, which the sketch would skip.
         hashed = F.when(all_present(name), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))

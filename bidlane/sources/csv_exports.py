@@ -60,6 +60,7 @@ def read_exports(
     Small files are read whole and need no shuffle. Larger ones are read block by block on many tasks, which
     requires that quotes only stand around fields or doubled inside them.
     """
+    # One entry per file, as in the listing that Spark itself holds for any scan.
     sizes = dict((list_exports(spark, path) if files is None else files).select("file_name", "size").collect())
     small = [name for name, size in sizes.items() if 0 < size <= large_file_bytes]
     large = [name for name, size in sizes.items() if size > large_file_bytes]
