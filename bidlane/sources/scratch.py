@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,7 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table cuts lineage as a checkpoint does. It also lets each later pass read only its own
     columns, and tells the planner the true size when it chooses a join.
     """
-    path = scratch_folder(rows.sparkSession).path_of("rows")
+    return _written(rows, scratch_folder(rows.sparkSession).path_of("rows"))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for the result of `build`, but the scratch tables made on the way to it are freed at once."""
+    path = scratch_folder(spark).path_of("rows")
+    with scratch_scope():
+        return _written(build(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
