@@ -27,7 +27,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Of the toxic sample's terms, so many of the most frequent are tested; one needs this many nats to be chosen.
 _CANDIDATE_TERMS = 100_000
-_LEAST_EVIDENCE = 6.0
+_LEAST_EVIDENCE = 4.0
 
 
 class Examples(NamedTuple):
@@ -99,13 +99,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_positive_unlabelled(
-    toxic: Examples, unlabelled: Examples, terms: int, prior: float, penalty: float = 0.1, steps: int = 300
+    toxic: Examples, unlabelled: Examples, terms: int, prior: float, penalty: float = 0.02, steps: int = 300
 ) -> np.ndarray:
     """Minimize prior * R(toxic as toxic) + max(0, R(unlabelled as clean) - prior * R(toxic as clean)).
 
-    R is the mean logistic loss. While the second part is negative the model is overfitting, and a step is spent on
-    raising it again. Weights of terms stay non-negative, so that padding a text with harmless words hides nothing,
-    and each unit of them costs `penalty` times the loss of one toxic example.
+    R is the mean sigmoid loss, which is bounded, so a few examples learnt by heart cannot outweigh the rest. While the
+    second part is negative the model is overfitting, and a step is spent on raising it again. Weights of terms stay
+    non-negative, and each unit of them costs `penalty` times the loss of one missed toxic example.
     """
     start = np.append(np.zeros(terms + 1), np.log(prior / (1 - prior)))
     if not len(toxic.words) or not len(unlabelled.words):
@@ -115,9 +115,9 @@ def fit_positive_unlabelled(
 
     def risk(weights: np.ndarray, features: tuple, sign: int) -> tuple[float, np.ndarray]:
         rows, columns, values = features
-        errors = -sign * np.bincount(rows, weights[columns] * values)
-        slopes = -sign * sigmoid(errors) / len(errors)
-        return np.logaddexp(0, errors).mean(), np.bincount(columns, slopes[rows] * values, len(weights))
+        losses = sigmoid(-sign * np.bincount(rows, weights[columns] * values))
+        slopes = -sign * losses * (1 - losses) / len(losses)
+        return losses.mean(), np.bincount(columns, slopes[rows] * values, len(weights))
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         all_risk, all_slope = risk(weights, mixture, -1)
