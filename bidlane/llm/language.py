@@ -148,7 +148,7 @@ def _word_scores(words: Words, classes: np.ndarray, model: LanguageModel, penalt
         by_place = model.log_probabilities[language].take(buckets).sum(axis=0) / _LONGEST_GRAM
         nats[language] = np.add.reduceat(by_place, bounds[:-1])
     nats -= np.where(is_candidate, nats, nats.min(axis=0)).max(axis=0)
-    scores = np.rint(np.maximum(nats, -_STRONGEST_WORD) * _UNITS_PER_NAT).astype(np.int32)
+    scores = np.rint(np.maximum(nats, -_STRONGEST_WORD) * _UNITS_PER_NAT * is_known).astype(np.int32)
     # Leaving a language and coming back is cheaper than giving it a word of a script that it does not use.
     scores[is_known & ~is_candidate] = -2 * penalty - 1
     return scores.take(word_types, axis=1), is_known[word_types]
