@@ -46,7 +46,7 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         "doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank")
     )
     chosen = ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
-    return identified.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+    return chosen.unionByName(identified.join(repeated, "doc_id", "left_anti"))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

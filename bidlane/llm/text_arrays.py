@@ -86,16 +86,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each `values[start:end]`, at a cost that does not depend on its length.
 
-    The starts must ascend. `ends` may have several rows, to hash several ranges from each start.
+    The starts should roughly ascend. `ends` may have several rows, to hash several ranges from each start.
     """
     hashes = np.empty(ends.shape, np.uint64)
     for first in range(0, len(starts), _RANGES_AT_ONCE):
-        part, origin = slice(first, first + _RANGES_AT_ONCE), starts[first]
+        part = slice(first, first + _RANGES_AT_ONCE)
+        origin = starts[part].min()
         left, right = starts[part] - origin, ends[..., part] - origin
         sums = _powers(_BASE, right.max() + 1)
         sums[1:] *= values[origin : origin + len(sums) - 1]
         np.cumsum(sums, out=sums)
-        aligned = (sums[right] - sums[left]) * _powers(_INVERSE_BASE, left[-1] + 1)[left]
+        aligned = (sums[right] - sums[left]) * _powers(_INVERSE_BASE, left.max() + 1)[left]
         hashes[..., part] = scramble(aligned + (right - left).astype(np.uint64))
     return hashes
 
