@@ -10,9 +10,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+# A small table is still cut into a shard per core, down to this size.
+_FEWEST_SHARD_ROWS = 256
 _NO_SCORE = np.iinfo(np.int64).min
 # Single precision adds and multiplies whole numbers exactly up to here.
 _EXACT_IN_FLOAT32 = 2.0**24
@@ -48,12 +50,13 @@ def top_k_by_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = queries.select("vec_id", "vector").distinct(), vectors.select("vec_id", "vector")
-    shards, batches = ceil(vectors.count() / shard_rows) or 1, ceil(queries.count() / batch_queries) or 1
+    spark, rows, batches = vectors.sparkSession, vectors.count(), ceil(queries.count() / batch_queries) or 1
+    shards = max(ceil(rows / shard_rows), min(rows // _FEWEST_SHARD_ROWS + 1, spark.sparkContext.defaultParallelism))
     # An explicit number, as adaptive execution would merge these groups by their bytes and not by their work.
-    tasks = min(4 * shards * batches, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(4 * shards * batches, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def grouped(rows: DataFrame, shard: Column, batch: Column):
-        dealt = rows.select("vec_id", "vector", shard.alias("shard"), batch.alias("batch"))
+    def grouped(side: DataFrame, shard: Column, batch: Column) -> GroupedData:
+        dealt = side.select("vec_id", "vector", shard.alias("shard"), batch.alias("batch"))
         return dealt.repartition(tasks, "shard", "batch").groupBy("shard", "batch")
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
