@@ -69,7 +69,7 @@ def block_features(page: Page) -> list[list[str]]:
 
 
 def marked_main_text(page: Page) -> list[str]:
-    """The blocks that a page itself declares as content: in `article` or `main`, and in nothing named as boilerplate."""
+    """The blocks that a page itself declares as content: in `article` or `main`, and in no boilerplate."""
     return [
         block.text
         for block, names in zip(page.blocks, block_features(page))

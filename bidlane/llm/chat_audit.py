@@ -37,11 +37,12 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     stream through one task in order, without being held together.
     """
     turns = F.filter(read_turns(F.col("text")), lambda _, number: number >= F.col("repeated_turns"))
-    targets = F.transform("loss_spans", lambda span: unescape(F.substring("text", span.start + 1, span.end - span.start)))
+    targets = F.transform("loss_spans", lambda at: unescape(F.substring("text", at.start + 1, at.end - at.start)))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = windows.withColumns({"turns": turns, "loss": F.array_join(targets, "")}).select(
         "conv_id",
         "first_turn",
-        F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "").alias("read"),
+        F.array_join(lines, "").alias("read"),
         "loss",
         F.size("turns").alias("n_turns"),
         F.length("loss").alias("loss_chars"),

@@ -75,6 +75,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, places: np.ndarray) -
         backward[items - 1] += passed(backward[items], transitions.T)
 
     followers, is_true = np.flatnonzero(places), np.array([0, 1])
-    joint = transitions[..., None] + is_true[:, None, None] * forward[followers - 1] + is_true[:, None] * backward[followers]
+    earlier, later = is_true[:, None, None] * forward[followers - 1], is_true[:, None] * backward[followers]
+    joint = transitions[..., None] + earlier + later
     joint = np.exp(joint - joint.max(axis=(0, 1)))
     return sigmoid(forward + backward - scores), (joint / joint.sum(axis=(0, 1))).sum(axis=2)

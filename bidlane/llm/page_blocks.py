@@ -14,7 +14,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 NO_PROSE_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements whose end tag may be left out, by the start tag that ends them; and the elements that shield them from it.
-IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+IMPLIED_ENDS = {tag: kin for kin in (("li",), ("dd", "dt"), ("td", "th"), ("tr",)) for tag in kin}
 CONTAINER_TAGS = ("dl", "menu", "ol", "table", "ul")
 
 # A comment, a declaration or a tag. Each may run to the end of a broken page, so nothing is scanned twice.

@@ -83,6 +83,9 @@ class ComposedPage:
     def _aside(self, tag: str, text: str) -> str:
         return f"<{tag}>{html.escape(text)}</{tag}>"
 
+    def _remark(self, text: str) -> str:
+        return self._aside(self._random.choice(["p", "span"]), text)
+
     def _link(self, most: int = 2) -> str:
         return f'<a href="#">{html.escape(self._phrase(1, most))}</a> '
 
@@ -107,7 +110,8 @@ class ComposedPage:
             return f"<tr>{self._several(2, 3, lambda: self._kept('td', self._phrase(1, 4)))}</tr>"
 
         def section() -> str:
-            inner = self._kept("h2", self._phrase(1, 6)) + self._several(1, 3, lambda: self._kept("p", self._sentence(90)))
+            inner = self._kept("h2", self._phrase(1, 6))
+            inner += self._several(1, 3, lambda: self._kept("p", self._sentence(90)))
             return f"<section>{inner}</section>"
 
         inserts = [
@@ -136,16 +140,17 @@ class ComposedPage:
 
     def _notice(self) -> str:
         text = f"{self._maybe(0.7, lambda: self._random.choice(NOTICES))} {self._sentence(25)}"
-        return self._part("notice", self._aside(self._random.choice(["p", "span"]), text) + self._maybe(0.5, self._link))
+        return self._part("notice", self._remark(text) + self._maybe(0.5, self._link))
 
     def _advert(self) -> str:
         label = self._maybe(0.3, lambda: self._aside("div", self._random.choice(["Advertisement", "Sponsored"])))
-        offer = self._random.choice([self._link(10), self._aside(self._random.choice(["p", "span"]), self._sentence(25))])
+        offer = self._random.choice([self._link(10), self._remark(self._sentence(25))])
         return self._part("advert", label + offer)
 
     def _sidebar(self) -> str:
         blurb = self._maybe(0.5, lambda: self._aside("p", self._sentence(50)))
-        return self._part("sidebar", self._aside("h3", self._phrase(1, 3)) + blurb + self._maybe(0.8, lambda: self._links(8)))
+        links = self._maybe(0.8, lambda: self._links(8))
+        return self._part("sidebar", self._aside("h3", self._phrase(1, 3)) + blurb + links)
 
     def _form(self) -> str:
         return f"<form>{self._aside('p', self._sentence(15))}{self._aside('label', self._phrase(1, 2))}<input></form>"
@@ -156,8 +161,9 @@ class ComposedPage:
             return self._part("comment", author + self._aside("p", self._sentence(70)))
 
         heading = self._random.choice([*DISCUSSION_HEADINGS, self._phrase(1, 2), ""])
-        return self._part("comments", self._aside(self._random.choice(["h2", "h3"]), heading) + self._several(1, 6, comment))
+        heading = self._aside(self._random.choice(["h2", "h3"]), heading)
+        return self._part("comments", heading + self._several(1, 6, comment))
 
     def _footer(self) -> str:
         text = self._random.choice(["© ", "All rights reserved. ", ""]) + self._sentence(25)
-        return self._part("footer", self._maybe(0.5, self._links) + self._aside(self._random.choice(["p", "span"]), text))
+        return self._part("footer", self._maybe(0.5, self._links) + self._remark(text))

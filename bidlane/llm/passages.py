@@ -114,7 +114,8 @@ def equal_windows(texts: DataFrame, width: int) -> DataFrame:
     most pieces are cleared by their anchor, and most others match as a whole. Only pieces that share an anchor but
     differ, at the edges of a passage, are taken apart into windows.
     """
-    pieces = materialize(texts.mapInArrow(lambda batches: _pieces(batches, width), f"{_PLACE}, anchor long, piece long"))
+    columns = f"{_PLACE}, anchor long, piece long"
+    pieces = materialize(texts.mapInArrow(lambda batches: _pieces(batches, width), columns))
     suspects = materialize(_in_several_documents(pieces, "anchor").drop("first"))
     whole = materialize(_in_several_documents(suspects, "piece").drop("piece", "anchor"))
 
@@ -151,7 +152,8 @@ def _spans_in(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarr
 def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> dict:
     """The columns of `_PLACE` for positions among the batch's words."""
     rows = np.searchsorted(words.bounds, starts, "right") - 1
-    return {"doc_id": batch["doc_id"].take(rows), "start": starts - words.bounds[rows], "end": ends - words.bounds[rows]}
+    origins = words.bounds[rows]
+    return {"doc_id": batch["doc_id"].take(rows), "start": starts - origins, "end": ends - origins}
 
 
 def _sign_paragraphs(

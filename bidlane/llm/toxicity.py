@@ -81,7 +81,8 @@ def fit_toxicity_model(
     unlabelled = training_sample(unlabelled.select("doc_id", whole_text()), "doc_id", max_unlabelled, seed)
     scripts = script_ranges()
     terms = _telling_terms(toxic, unlabelled, prior, max_terms, scripts)
-    weights = fit_positive_unlabelled(*(_collect(side, terms, scripts) for side in (toxic, unlabelled)), len(terms), prior)
+    sides = (_collect(side, terms, scripts) for side in (toxic, unlabelled))
+    weights = fit_positive_unlabelled(*sides, len(terms), prior)
     return ToxicityModel(terms, weights, scripts)
 
 
@@ -137,7 +138,8 @@ def _terms(batch: pa.RecordBatch, classes: np.ndarray) -> tuple[np.ndarray, np.n
     hashes = range_hashes(words.codes, words.starts, np.vstack([words.ends, np.minimum(stem_ends, words.ends)]))
     hashes[0] = ~hashes[0]
     exists = np.vstack([np.ones(len(words.ends), bool), stem_ends <= words.ends])
-    return np.broadcast_to(owners(words.bounds), exists.shape)[exists], hashes[exists].view(np.int64), np.diff(words.bounds)
+    rows = np.broadcast_to(owners(words.bounds), exists.shape)
+    return rows[exists], hashes[exists].view(np.int64), np.diff(words.bounds)
 
 
 def _examples(
@@ -165,7 +167,9 @@ def _collect(sample: DataFrame, terms: np.ndarray, scripts: ScriptRanges) -> Exa
     return Examples(rows, columns, counts, table["words"].to_numpy())
 
 
-def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int, scripts: ScriptRanges) -> np.ndarray:
+def _telling_terms(
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int, scripts: ScriptRanges
+) -> np.ndarray:
     """The terms that more toxic texts have than their share of the unlabelled ones explains. Copies count once."""
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +186,8 @@ def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, prior: float, most:
         yield pa.record_batch({"column": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
     toxic = materialize(toxic.select("text").distinct())
-    counted = toxic.mapInArrow(distinct_terms, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    by_slice = toxic.mapInArrow(distinct_terms, "term long, texts long")
+    counted = by_slice.groupBy("term").agg(F.sum("texts").alias("texts"))
     candidates = counted.where(F.col("texts") > 1).orderBy(F.desc("texts"), "term").limit(_CANDIDATE_TERMS).toArrow()
     terms, seen = candidates["term"].to_numpy(), candidates["texts"].to_numpy()
     totals = unlabelled.mapInArrow(frequencies, "column long, texts long").groupBy("column").sum("texts").toArrow()

@@ -31,7 +31,8 @@ def expected_audit(rows) -> list[tuple]:
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        audits.append((conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        audits.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
     return audits
 
 
@@ -44,7 +45,7 @@ def test_escaped_text_has_no_control_string_and_is_restored(spark):
     texts = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(2000)]
     escaped = list(map(escape, texts))
     assert not any(control in text for text in escaped for control in CONTROL_STRINGS)
-    assert [text for (text,) in small_table(spark, zip(escaped), "text string").select(unescape("text")).collect()] == texts
+    assert small_table(spark, zip(escaped), "text string").select(unescape("text")).collect() == list(zip(texts))
 
 
 def test_spans_by_hand():
@@ -75,7 +76,8 @@ def test_windows_fit_keep_the_system_turn_and_teach_each_answer_once(spark, conf
         first = window.first_turn - window.repeated_turns + 1
         assert window.read == [turns[0], *turns[first : window.first_turn + window.new_turns]]
         histories[window.first_turn] = window.first_turn - first
-        taught += encoding.decode([token for token, is_on in zip(window.input_ids, window.loss_mask, strict=True) if is_on])
+        masked = zip(window.input_ids, window.loss_mask, strict=True)
+        taught += encoding.decode([token for token, is_on in masked if is_on])
     assert taught == "".join(f"{text}</s>" for role, text in turns if role == "assistant")
     assert max(histories.values()) == 2 and all(histories[first] for first in (20, 40, 60, 80))
     assert audited(windows) == bag(expected_audit(rows))
@@ -83,7 +85,8 @@ def test_windows_fit_keep_the_system_turn_and_teach_each_answer_once(spark, conf
 
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, "user", "b"), *[(1, 0, "assistant", "a\n<")] * 2]
-    rows += [(None, 0, "[ROLE]\n", "[/TURN]"), (None, 1, "system", "late"), (2, 0, "system", None), (2, 1, "assistant", "")]
+    rows += [(None, 0, "[ROLE]\n", "[/TURN]"), (None, 1, "system", "late")]
+    rows += [(2, 0, "system", None), (2, 1, "assistant", "")]
     rows += [(3, 0, "user", "go on"), (3, 1, "assistant", "x" * 500_000 + " " * 100_000), (3, 2, "user", "stop")]
     windows = chat_windows(turns_table(spark, rows))
     assert audited(windows) == bag(expected_audit(rows))

@@ -45,7 +45,7 @@ def test_every_shared_window_is_found_among_near_misses(spark, window, gram):
 def test_the_share_decides_and_odd_rows_are_defined(spark):
     item = words(20, 1)
     passage, nearly = " ".join(item[3:16]), " ".join(item[3:15])
-    items = benchmark(spark, [(10, " ".join(item)), (10, " ".join(item)), (9, passage), (None, "Lone"), (3, None), (4, "?!")])
+    items = benchmark(spark, [*[(10, " ".join(item))] * 2, (9, passage), (None, "Lone"), (3, None), (4, "?!")])
     rows = [(1, f"{prose(247, 2)} {passage}"), (2, f"{passage} {prose(248, 2)}"), (3, nearly), (4, item[15]), (5, None)]
     rows += [(6, ""), (7, "a"), (7, "lone"), (7, "lone"), (None, passage), (8, f"{prose(200_000, 3)} {passage}")]
     found = by_id(find_contamination(documents(spark, rows), items).drop("spans"))
@@ -63,4 +63,5 @@ def test_the_share_decides_and_odd_rows_are_defined(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, 1, 0, [], [], False)]
+    untested = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
+    assert untested.collect() == [(1, 1, 0, [], [], False)]

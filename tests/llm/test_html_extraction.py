@@ -17,7 +17,7 @@ from tests.comparison import bag
 from tests.llm.corpus import prose, with_clashing_columns, words
 
 TITLE = "Harbour bridge reopens"
-FIRST = "The old bridge carried its first trucks on Monday, after two years of work that cost far more than was planned."
+FIRST = "The old bridge carried its first trucks on Monday, after two years of work that cost far more than planned."
 SECOND = "Drivers who waited at the ramp said that the detour had added an hour to every trip across the river."
 OTHER = "I have crossed this bridge for thirty years and I never thought that they would finish it in my lifetime."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"

@@ -23,7 +23,7 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_blocks_and_batches(spa
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     # 40 of 50 shingles, and 39 of 50.
     lengths = {0: slice(0, 54), 1: slice(0, 44), 2: slice(11, 54)}
-    texts = {3 * number + kind: " ".join(words(54, number)[part]) for number in range(300) for kind, part in lengths.items()}
+    texts = {key: " ".join(words(54, key // 3)[lengths[key % 3]]) for key in range(900)}
     expected = {key: (key, 0) if key % 3 == 2 else (key - key % 3, 1) for key in texts}
     assert classes_and_links(jaccard_classes(documents(spark, texts.items()))) == expected
 

@@ -46,7 +46,8 @@ def test_spans_follow_switches_but_not_a_single_foreign_word(spark, model):
     first, second, loan, cyrillic = speak("aa", 30, 1), speak("bb", 10, 2), speak("bb", 1), speak("cc", 1)
     texts = [f"🙂 {first}. {second.upper()}!", f"{first} {loan} {first}", f"{first} {cyrillic} {first}"]
     found = by_id(identify_languages(documents(spark, enumerate(texts)), model))
-    assert [(texts[0][start:end], lang) for start, end, lang in found[0].spans] == [(first, "aa"), (second.upper(), "bb")]
+    spans = [(texts[0][start:end], lang) for start, end, lang in found[0].spans]
+    assert spans == [(first, "aa"), (second.upper(), "bb")]
     letters = [len(part.replace(" ", "")) for part in (first, second)]
     assert found[0][1:3] == ("aa", pytest.approx(letters[0] / sum(letters)))
     assert [span.lang for span in found[1].spans] == ["aa"]
@@ -59,7 +60,7 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 🙂"), (None, speak("cc", 5)), (4, long_text), *[(5, speak("aa", 20))] * 2]
     found = identify_languages(documents(spark, [*rows, (6, "αβγ δε")]), model).collect()
     assert bag((row.doc_id, row.lang_pred, round(row.score, 1)) for row in found) == bag(
-        [(1, "und", 0), (2, "und", 0), (3, "und", 0), (None, "cc", 1), (4, "bb", 0.6), (5, "aa", 1), (5, "aa", 1), (6, "aa", 0)]
+        [*((key, "und", 0) for key in (1, 2, 3)), (None, "cc", 1), (4, "bb", 0.6), *[(5, "aa", 1)] * 2, (6, "aa", 0)]
     )
     assert sorted(model.languages) == sorted(SYLLABLES)
 

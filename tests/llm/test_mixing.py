@@ -31,7 +31,8 @@ def test_a_huge_budget_is_met_exactly_and_evenly_over_lengths():
 
 
 def test_targets_stop_at_three_passes_and_odd_rows_are_defined(spark):
-    rows = [(1, "B", "a\tb"), (2, "a", "a\N{NO-BREAK SPACE}b c\x0bd e f"), *[(3, "b", "x " * 10)] * 4, (None, None, "x " * 13)]
+    rows = [(1, "B", "a\tb"), (2, "a", "a\N{NO-BREAK SPACE}b c\x0bd e f")]
+    rows += [*[(3, "b", "x " * 10)] * 4, (None, None, "x " * 13)]
     rows += [(4, "b", None), (5, "é", " \n")]
     sizes = document_sizes(with_clashing_columns(small_table(spark, rows, "doc_id long, source string, text string")))
     weights = cyclic_weights(sizes, (5, 2, 1))
@@ -40,7 +41,8 @@ def test_targets_stop_at_three_passes_and_odd_rows_are_defined(spark):
     assert bag(mixed.agg(F.sort_array(F.collect_list("copies")))) == bag(
         [("B", 2, 6, [3]), ("a", 5, 15, [3]), ("b", 40, 13, [0, 0, 0, 0, 1]), ("é", 0, 0, [0]), (None, 13, 26, [2])]
     )
-    assert mix_sources(sizes, weights.where("source = 'a'")).where("copies > 0").select("doc_id", "copies").collect() == [(2, 3)]
+    of_one_source = mix_sources(sizes, weights.where("source = 'a'"))
+    assert of_one_source.where("copies > 0").select("doc_id", "copies").collect() == [(2, 3)]
     assert mix_sources(sizes.limit(0), cyclic_weights(sizes.limit(0), (1,))).collect() == []
 
 
@@ -54,11 +56,13 @@ def test_the_choice_follows_the_seed_and_not_the_plan(spark, configure):
 
 
 def test_generated_sources_meet_their_targets(spark, medium_data):
-    mixed, texts = to_pandas(source_mix(spark, medium_data)), to_pandas(read_corpus_table(spark, medium_data, "documents"))
+    mixed = to_pandas(source_mix(spark, medium_data))
+    texts = to_pandas(read_corpus_table(spark, medium_data, "documents"))
     assert dict(zip(mixed.doc_id, mixed["size"])) == dict(zip(texts.doc_id, texts.text.str.split().str.len()))
     sources = mixed.groupby("source")
     for _, own in sources:
         passes, rest = divmod(round(own.target.iloc[0]), own["size"].sum())
         sums = reduce(lambda so_far, size: so_far | {each + size for each in so_far}, own["size"], {0})
         assert own.taken.sum() == passes * own["size"].sum() + min(sums, key=lambda total: (abs(total - rest), total))
-    assert sources.target.first().sum() == pytest.approx(mixed["size"].sum()) and (mixed.taken <= 3 * mixed["size"]).all()
+    assert sources.target.first().sum() == pytest.approx(mixed["size"].sum())
+    assert (mixed.taken <= 3 * mixed["size"]).all()

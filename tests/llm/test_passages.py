@@ -14,7 +14,8 @@ def assert_equals_brute_force(result, texts: dict, min_words: int) -> None:
     assert set(found) == set(texts)
     for key, (repeated, removed) in repeated_positions(texts, min_words).items():
         assert (found[key].repeated_words, found[key].removed_words) == (len(repeated), len(removed))
-        assert found[key].text.split() == [word for place, word in enumerate(texts[key].split()) if place not in removed]
+        left = [word for place, word in enumerate(texts[key].split()) if place not in removed]
+        assert found[key].text.split() == left
         assert removed or found[key].text == texts[key]
 
 
@@ -37,7 +38,8 @@ def test_copies_by_hand_and_odd_rows(spark):
         6: "",
     }
     long_text = prose(150_000, 5)
-    rows = [(2, f"before\n\n{near_copy}\nafter"), (3, f"🙂 {passage.replace('é', 'É')} rest"), (7, None), (8, passage), (8, passage)]
+    rows = [(2, f"before\n\n{near_copy}\nafter"), (3, f"🙂 {passage.replace('é', 'É')} rest")]
+    rows += [(7, None), (8, passage), (8, passage)]
     rows += [(None, unchanged[5]), (9, f"{long_text} {passage}")]
     found = by_id(remove_repeated_passages(documents(spark, [*unchanged.items(), *rows])))
     changed = {2: "before\n\nafter", 3: "🙂 rest", 7: "", 8: "", 9: long_text}

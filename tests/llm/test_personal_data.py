@@ -28,7 +28,12 @@ def plain_spans(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *each.span()) for kind, (rule, holds) in kinds.items() for each in re.finditer(rule, text) if holds(each[0])]
+    return [
+        (kind, *each.span())
+        for kind, (rule, holds) in kinds.items()
+        for each in re.finditer(rule, text)
+        if holds(each[0])
+    ]
 
 
 def test_certain_kinds_equal_their_plain_patterns_on_tangled_text(spark):
@@ -59,7 +64,8 @@ def test_checksums_confirm_and_context_decides(spark):
     redacted = by_id(redact_personal_data(documents(spark, enumerate(cases))))
     assert [redacted[number].text for number in range(len(cases))] == [new or old for old, new in cases.items()]
 
-    found = by_id(find_personal_data(documents(spark, enumerate(f"{word} 10.0.0.7" for word in ("version", "at", "server")))))
+    mentions = (f"{word} 10.0.0.7" for word in ("version", "at", "server"))
+    found = by_id(find_personal_data(documents(spark, enumerate(mentions))))
     assert [round(found[number].spans[0].score, 2) for number in range(3)] == [0.3, 0.6, 0.9]
 
 

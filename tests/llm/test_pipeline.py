@@ -43,7 +43,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus, data_dir):
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark, pool, corpus, data_dir):
     def kept_ids(stage) -> tuple[set, list]:
-        return {row.doc_id for row in stage(spark, corpus, data_dir).collect()}, stage(spark, corpus.limit(0), data_dir).collect()
+        of_all, of_none = (stage(spark, docs, data_dir).collect() for docs in (corpus, corpus.limit(0)))
+        return {row.doc_id for row in of_all}, of_none
 
     results = list(pool.map(kept_ids, dict(corpus_pipeline.STAGES).values()))
     assert [ids & {6, 7, 9, None} for ids, _ in results] == [{9}, {6, 7, 9}, {6, 7, 9}, {6, 7, 9}, {9}]

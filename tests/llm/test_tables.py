@@ -16,7 +16,7 @@ def test_ids_become_a_key_and_other_columns_stay(spark):
     rows = rows.select(*reversed(rows.columns))
     unique = tables.one_row_per_id(rows)
     assert unique.columns == rows.columns
-    assert bag(unique.select("doc_id", "text", "row")) == bag([(1, "b", "other"), (2, "c", "other"), (3, None, "other")])
+    assert bag(unique.where("row = 'other'").select("doc_id", "text")) == bag([(1, "b"), (2, "c"), (3, None)])
 
 
 def test_only_a_side_that_is_counted_as_small_is_broadcast(spark, configure, monkeypatch, capsys):

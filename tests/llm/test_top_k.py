@@ -19,7 +19,8 @@ def test_shards_and_batches_give_the_exact_ranking(spark, largest):
     matrix[::3] = matrix[0]
     vectors = small_table(spark, enumerate(matrix.tolist()), "vec_id long, vector array<long>")
     found = top_k_by_inner_product(vectors.where("vec_id % 20 = 0"), vectors, 7, 4, shard_rows=150, batch_queries=12)
-    assert sorted(found.collect()) == [row for query in range(0, 600, 20) for row in best_by_scoring_all(matrix, query, 7)]
+    expected = [row for query in range(0, 600, 20) for row in best_by_scoring_all(matrix, query, 7)]
+    assert sorted(found.collect()) == expected
 
 
 def test_most_blocks_of_clustered_vectors_are_never_scored():

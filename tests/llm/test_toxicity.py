@@ -42,7 +42,7 @@ def test_the_prior_decides_whether_a_term_is_mostly_toxic(prior, verdicts):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (None, text_of(5)), (None, text_of(5)), (3, text_of(1, 200_000)), (4, text_of(5, 200_000))]
+    rows = [(1, None), (2, ""), *[(None, text_of(5))] * 2, (3, text_of(1, 200_000)), (4, text_of(5, 200_000))]
     verdicts = bag(score_toxicity(documents(spark, rows), model).selectExpr("doc_id", "score >= 0.5"))
     assert verdicts == bag([(1, False), (2, False), (None, True), (None, True), (3, False), (4, True)])
 
