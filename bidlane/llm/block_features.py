@@ -26,45 +26,42 @@ _NOTICE = re.compile(
 _DISCUSSION = re.compile(r"\b(?:comments?|responses|replies|discussion|kommentare|commentaires|comentarios)\b")
 _NOTICE_CHARACTERS = 300
 _HEADING_CHARACTERS = 40
+_BYLINE_CHARACTERS = 60
+_PARAGRAPH_CHARACTERS = 200
+_LINK_SHARES = (0.01, 0.3, 0.7)
 
 
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features of each of the page's blocks."""
-    headline = _headline(page)
-    prose = _totals(page, [len(block.text) - block.link_characters for block in page.blocks])
-    blocks = _totals(page, [1] * len(page.blocks))
-    marks = _ancestor_marks(page, _wrappers(page, headline, prose))
-    sections = _sections(page, blocks)
-    core = _core(page, sections, marks, headline)
-    inside_core = _descendants(page, core)
-    inside_story = _descendants(page, _story(page, headline, prose))
-
-    features, in_discussion = [], False
+    outline = _Outline(page)
+    features, side, in_discussion = [], "before", False
     for number, block in enumerate(page.blocks):
-        own = marks[block.element]
-        region = "boilerplate" if "boilerplate" in own else "content" if "content" in own else "plain"
-        place = "unknown" if headline is None else ("before", "at", "after")[bisect([headline, headline + 1], number)]
-        kinship = f"{block.box in inside_core:d}{block.box in inside_story:d}"
-        links = f"links={bisect([0.01, 0.3, 0.7], block.link_characters / len(block.text))}"
-        if place == "after" and len(block.text) <= _HEADING_CHARACTERS and block.box not in inside_core:
-            in_discussion |= bool(_DISCUSSION.search(block.text.lower()))
+        marks, section, kinship = outline.marks[block.element], outline.sections[block.box], outline.kinship(block)
+        region = "boilerplate" if "boilerplate" in marks else "content" if "content" in marks else "plain"
+        place, is_core = outline.place(number), block.box in outline.in_core
+        last_side, side = side, "inside" if is_core else "before" if side == "before" else "after"
+        links = f"links={bisect(_LINK_SHARES, block.link_characters / len(block.text))}"
         names = [
-            *own,
+            *marks,
             f"region={region}",
             f"tag={block.box.tag}",
             f"place={place}",
             f"kinship={kinship}",
-            f"setting={region},{place},{kinship}",
+            f"setting={region},{place},{kinship},{block.box in outline.in_story}",
+            f"side={side},{kinship},{outline.is_repeated(section)},{bool(section.label)}",
+            f"step={last_side},{side}",
+            f"wrapper={side},{'none' if section in (block.box, block.box.box) else block.box.box.tag}",
             f"length={min(len(block.text).bit_length(), 10)}",
             links,
             f"{links},{block.box.tag}",
+            f"section_links={bisect(_LINK_SHARES, 1 - outline.prose[section] / outline.length[section])},{is_core}",
             f"sentence={block.text[-1] in '.!?。'}",
         ]
-        if len(block.text) <= _NOTICE_CHARACTERS and _NOTICE.search(block.text.lower()):
-            names += ["notice", f"notice,{block.box.tag}"]
-        if in_discussion and block.box not in inside_core:
-            names.append("discussion")
-        features.append(names)
+        if len(block.text) <= _NOTICE_CHARACTERS and (notice := _NOTICE.search(block.text.lower())):
+            names += ["notice", f"notice={notice[0]}"]
+        if side == "after" and len(block.text) <= _HEADING_CHARACTERS:
+            in_discussion |= bool(_DISCUSSION.search(block.text.lower()))
+        features.append(names + ["discussion"] * in_discussion)
     return features
 
 
@@ -77,6 +74,76 @@ def marked_main_text(page: Page) -> list[str]:
     ]
 
 
+class _Outline:
+    """Where a page's article probably lies.
+
+    The `core` is the section with the most prose of its own. The story is the innermost element around the
+    `headline` that holds more than a byline besides.
+    """
+
+    def __init__(self, page: Page):
+        self.page, self.headline = page, _headline(page)
+        self.length = _totals(page, [len(block.text) for block in page.blocks])
+        self.prose = _totals(page, [len(block.text) - block.link_characters for block in page.blocks])
+        self.marks = _ancestor_marks(page, self._wrappers())
+        self.sections = _sections(page, _totals(page, [1] * len(page.blocks)))
+        self.core = self._core()
+        self.in_core, self.in_story = _descendants(page, self.core), _descendants(page, self._story())
+        article = next((element for element in _lineage(self.core) if element.tag == "article"), None)
+        self._in_article = _descendants(page, article)
+        self._shapes = Counter(map(_shape, set(self.sections.values())))
+
+    def place(self, number: int) -> str:
+        if self.headline is None:
+            return "unknown"
+        return "before" if number < self.headline else "at" if number == self.headline else "after"
+
+    def kinship(self, block: Block) -> str:
+        """How a block is related to the core."""
+        section = self.sections[block.box]
+        if block.box in self.in_core:
+            return "child" if self.core in (block.box, block.box.box) else "own" if section is self.core else "nested"
+        if self.core and self.core.label and _shape(section) == _shape(self.core):
+            return "twin"
+        return "article" if block.box in self._in_article else "outside" if self._in_article else "none"
+
+    def is_repeated(self, section: Element) -> bool:
+        """Whether it has siblings of the same make, as comments and teasers do."""
+        return self._shapes[_shape(section)] > 1
+
+    def _wrappers(self) -> set[Element]:
+        """Elements that are no boilerplate whatever they are called, such as a form around the whole page."""
+        blocks, elements = self.page.blocks, self.page.elements
+        wrappers = set(_lineage(next((element for element in elements if element.tag == "main"), None)))
+        paragraphs = (block for block in blocks if len(block.text) - block.link_characters >= _PARAGRAPH_CHARACTERS)
+        opening = next(paragraphs, None) if self.headline is None else blocks[self.headline]
+        if opening:
+            least = max(self.prose[elements[0]] * (0.9 if self.headline is None else 0.5), len(opening.text))
+            wrappers.update(element for element in _lineage(opening.element) if self.prose[element] > least)
+        return wrappers
+
+    def _core(self) -> Element | None:
+        """Text counts for less if it is wrapped on its own, and the more sections part it from the headline."""
+        weights = Counter()
+        for block in self.page.blocks[self.headline or 0 :]:
+            if "boilerplate" not in self.marks[block.element] and len(block.text) > 2 * block.link_characters:
+                section = self.sections[block.box]
+                weights[section] += len(block.text) / (1 if section in (block.box, block.box.box) else 4)
+        discounted = {section: weight / (1 + number) for number, (section, weight) in enumerate(weights.items())}
+        return max(discounted, key=discounted.get, default=None)
+
+    def _story(self) -> Element | None:
+        if self.headline is None:
+            return None
+        block = self.page.blocks[self.headline]
+        least = len(block.text) + _BYLINE_CHARACTERS
+        return next((each for each in _lineage(block.box) if each.tag == "article" or self.prose[each] > least), None)
+
+
+def _shape(element: Element) -> tuple:
+    return element.parent, element.tag, element.label
+
+
 def _headline(page: Page) -> int | None:
     """The number of the block that most looks like the article's title, if any does."""
 
@@ -113,17 +180,6 @@ def _descendants(page: Page, top: Element | None) -> set[Element]:
     return found
 
 
-def _wrappers(page: Page, headline: int | None, prose: Counter) -> set[Element]:
-    """Elements that are no boilerplate whatever they are called, such as `<div class="has-sidebar">` around all."""
-    wrappers = set(_lineage(next((element for element in page.elements if element.tag == "main"), None)))
-    if headline is not None:
-        block = page.blocks[headline]
-        line, half = _lineage(block.element), prose[page.elements[0]] / 2
-        wrappers.update(element for element in line if prose[element] > max(half, len(block.text)))
-        wrappers.update(element for element in line if element.tag == "article")
-    return wrappers
-
-
 def _ancestor_marks(page: Page, wrappers: set[Element]) -> dict[Element, frozenset[str]]:
     """For each element, the features that it and its ancestors give to the blocks in it."""
     marks = {None: frozenset()}
@@ -148,22 +204,3 @@ def _sections(page: Page, blocks: Counter) -> dict[Element, Element]:
         is_section = element.tag in _SECTION_TAGS and blocks[element] > 1 or not element.parent
         sections[element] = element if is_section else sections[element.parent]
     return sections
-
-
-def _core(page: Page, sections: dict, marks: dict, headline: int | None) -> Element | None:
-    """The section with the most prose of its own. Text counts for less the more sections part it from the title."""
-    weights = Counter()
-    for block in page.blocks[headline or 0 :]:
-        if "boilerplate" not in marks[block.element] and len(block.text) > 2 * block.link_characters:
-            weights[sections[block.box]] += len(block.text) - block.link_characters
-    discounted = {section: weight / (1 + number) for number, (section, weight) in enumerate(weights.items())}
-    return max(discounted, key=discounted.get, default=None)
-
-
-def _story(page: Page, headline: int | None, prose: Counter) -> Element | None:
-    """The innermost element that holds the title and more prose than a byline."""
-    if headline is None:
-        return None
-    block = page.blocks[headline]
-    is_story = (each for each in _lineage(block.box) if each.tag == "article" or prose[each] > len(block.text) + 60)
-    return next(is_story, None)

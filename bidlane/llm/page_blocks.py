@@ -24,6 +24,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Class names that tell what an element has or is about, and not what it is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
@@ -31,7 +33,7 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for ta
 
 @dataclass(eq=False)
 class Element:
-    """`names` are the words of its class, id and role; `box` is the nearest block-level element around it."""
+    """`label` is its class, id and role, and `names` their words; `box` is the nearest block-level ancestor."""
 
     tag: str
     parent: "Element | None" = None
@@ -39,6 +41,7 @@ class Element:
     names: list[str] = field(default_factory=list)
     is_hidden: bool = False
     is_link: bool = False
+    label: str = ""
 
 
 @dataclass
@@ -94,8 +97,8 @@ class Page:
         element = Element(tag, parent, box, [], parent.is_hidden or tag in NO_PROSE_TAGS, parent.is_link)
         if attributes:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-            labels = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-            element.names = [part.lower() for part in _NAME_PART.findall(labels)]
+            element.label = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+            element.names = [part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", element.label))]
             element.is_link |= tag == "a" and "href" in values
             if tag not in ("html", "body"):
                 element.is_hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -38,7 +38,8 @@ class ComposedPage:
 
     def __init__(self, words: list[str], seed: int):
         self._random, self._words, self._main = Random(seed), words, []
-        self._style = self._random.choice(["tags", "tags and names", "names", "names", "mixed", "bare"])
+        self._style = self._random.choice(["tags", "tags and names", "names", "mixed", "bare", "bare"])
+        self._has_codes = self._random.random() < 0.6
         headline = self._phrase(2, 10)
         middle = [self._article(headline), self._maybe(0.3, self._form), self._maybe(0.5, self._comments)]
         middle.insert(self._random.choice([0, 1, 3]), self._maybe(0.6, self._sidebar))
@@ -67,9 +68,11 @@ class ComposedPage:
     def _part(self, kind: str, inner: str) -> str:
         tag, names = PARTS[kind]
         style = self._random.choice(["tags", "names", "bare"]) if self._style == "mixed" else self._style
-        is_named = "names" in style or style == "tags" and tag in ("div", "section")
+        is_named = "names" in style or style == "tags" and tag == "div"
         tag = tag if "tags" in style else "div"
-        return f'<{tag} class="{self._random.choice(names) if is_named else "box"}">{inner}</{tag}>'
+        # Other sites have generated class names, which mean nothing but tell the parts apart.
+        name = self._random.choice(names) if is_named else f"x{list(PARTS).index(kind)}" * self._has_codes
+        return f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
 
     def _kept(self, tag: str, text: str) -> str:
         """An element of the article, now and then with a link in its text."""
@@ -95,24 +98,26 @@ class ComposedPage:
         return f"<ul>{self._several(2, 6, lambda: f'<li>{self._link(most)}</li>')}</ul>"
 
     def _article(self, headline: str) -> str:
-        title = self._maybe(0.9, lambda: self._kept(self._random.choice(["h1", "h1", "h1", "h2"]), headline))
+        title = self._maybe(0.8, lambda: self._kept(self._random.choice(["h1", "h1", "h1", "h2"]), headline))
         title += self._maybe(0.2, lambda: self._part("byline", self._link()))
         paragraph = self._random.choice(["p", "p", "p", "div"])
         body = self._kept(paragraph, self._sentence(90))
         body += self._several(0, self._random.choice([2, 12]), lambda: self._passage(paragraph))
         if self._random.random() < 0.4:
             title, body = self._random.choice([title, self._part("title", title)]), self._part("body", body)
+            body += self._maybe(0.2, lambda: self._advert() + self._part("body", self._paragraphs(2, 4)))
         ending = self._maybe(0.3, lambda: self._part("sharing", self._links())) + self._maybe(0.1, self._comments)
-        return self._part("article", title + body + ending)
+        return title + body if self._random.random() < 0.1 else self._part("article", title + body + ending)
+
+    def _paragraphs(self, fewest: int, most: int) -> str:
+        return self._several(fewest, most, lambda: self._kept("p", self._sentence(90)))
 
     def _passage(self, paragraph: str) -> str:
         def row() -> str:
             return f"<tr>{self._several(2, 3, lambda: self._kept('td', self._phrase(1, 4)))}</tr>"
 
         def section() -> str:
-            inner = self._kept("h2", self._phrase(1, 6))
-            inner += self._several(1, 3, lambda: self._kept("p", self._sentence(90)))
-            return f"<section>{inner}</section>"
+            return f"<section>{self._kept('h2', self._phrase(1, 6))}{self._paragraphs(1, 3)}</section>"
 
         inserts = [
             lambda: self._kept(self._random.choice(["h2", "h3", "h4"]), self._phrase(1, 7)),
@@ -156,8 +161,9 @@ class ComposedPage:
         return f"<form>{self._aside('p', self._sentence(15))}{self._aside('label', self._phrase(1, 2))}<input></form>"
 
     def _comments(self) -> str:
+        author = self._random.choice([self._link(), self._aside("b", self._phrase(1, 2)), ""])
+
         def comment() -> str:
-            author = self._random.choice([self._link(), self._aside("b", self._phrase(1, 2)), ""])
             return self._part("comment", author + self._aside("p", self._sentence(70)))
 
         heading = self._random.choice([*DISCUSSION_HEADINGS, self._phrase(1, 2), ""])
@@ -166,4 +172,5 @@ class ComposedPage:
 
     def _footer(self) -> str:
         text = self._random.choice(["© ", "All rights reserved. ", ""]) + self._sentence(25)
-        return self._part("footer", self._maybe(0.5, self._links) + self._remark(text))
+        inner = self._maybe(0.5, self._links) + self._remark(text)
+        return inner if text.startswith("©") and self._random.random() < 0.5 else self._part("footer", inner)
