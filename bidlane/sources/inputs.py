@@ -1,8 +1,10 @@
 """The broker's input tables, as batches or as streams."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlane.sources.csv_exports import BAD_RECORD, MISSING_COLUMNS, REJECTED_FILE, good_records, read_exports
 from bidlane.sources.folders import Folder
@@ -25,6 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
+    """A text that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
+    folder = Folder(spark, data_dir)
+    names = (f"{table.name}.{kind}" for table in tables for kind in ("parquet", "csv"))
+    paths = [folder.path_of(name) for name in names if folder.has(name)]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_stream(spark: SparkSession, path: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files of raw offers or orders keep arriving."""
     reader = spark.readStream.schema(feed.ddl).options(**arrival_options(files_per_batch))

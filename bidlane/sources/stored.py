@@ -5,7 +5,8 @@ load from a new one. Here data always goes to a new folder, and a small numbered
 which folders make up the result. Readers follow the newest note. One writer at a time is supported.
 """
 
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from bidlane.sources.folders import Folder, OwnFolder
 
+COMPACTED_PARTS = 8
+
 _PARTITION = "partition"
 
 
@@ -34,6 +37,10 @@ class _Committed:
     def exists(self) -> bool:
         return bool(self._commits.names())
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._newest().get("version", 0)
+
     def outdated_folders(self) -> list[str]:
         """The data that earlier runs left and no new reader needs. It can go while no job is running."""
         needed = {"commits", *_folder_names(self._newest().get("parts", []))}
@@ -93,50 +100,80 @@ class StoredTable(_Committed):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
-        note = self._required()
-        paths = [
-            self.folder.path_of(path)
-            for partition, path in note["parts"]
-            if partitions is None or partition in partitions
-        ]
-        return self.folder.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*paths)
+        parts = self._required()["parts"]
+        return self._read_paths([path for partition, path in parts if partitions is None or partition in partitions])
 
     def has_load(self, load: Load) -> bool:
         return self._newest().get("loads", {}).get(load.name, -1) >= load.number
 
+    def origin(self) -> str | None:
+        """What the table was made from, if `replace` was told."""
+        return self._newest().get("origin")
+
+    def partitions(self) -> set[str]:
+        return {partition for partition, _ in self._required()["parts"]}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions to which `rows` belong."""
         return {name for (name,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored. `replace(read())` compacts a table."""
-        self._write(rows, replaced=None, load=None)
+    def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        self._write(rows, lambda *_: True, origin=origin)
         return self.read()
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add `rows`, unless the table already holds this load."""
-        self._write(rows, replaced=(), load=load)
+        self._write(rows, lambda *_: False, load)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], load: Load | None = None) -> None:
         """Put `rows` in place of the named partitions, unless the table already holds this load."""
-        self._write(rows, replaced=partitions, load=load)
-
-    def _write(self, rows: DataFrame, replaced: Collection[str] | None, load: Load | None) -> None:
+        self._write(rows, lambda partition, _: partition in partitions, load)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Wherever a partition has `COMPACTED_PARTS` parts of one generation, `combine` them into one of the next.
+
+        Called after every append, this keeps both the parts and the rewrites of a row logarithmic in the appends.
+        """
+        while True:
+            parts = self._required()["parts"]
+            sizes = Counter((_generation(path), partition) for partition, path in parts)
+            full = {group for group, size in sizes.items() if size >= COMPACTED_PARTS}
+            if not full:
+                return
+            generation, _ = min(full)
+            crowded = {partition for own, partition in full if own == generation}
+            due = {path for partition, path in parts if partition in crowded and _generation(path) == generation}
+            rows = combine(self._read_paths(due)).hint("rebalance", *filter(None, [self.partition_by]))
+            self._write(rows, lambda _, path: path in due, generation=generation + 1, origin=self.origin())
+
+    def _read_paths(self, paths: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._required()["schema"])
+        return self.folder.spark.read.schema(schema).parquet(*map(self.folder.path_of, paths))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        is_replaced: Callable[[str, str], bool],
+        load: Load | None = None,
+        generation: int = 0,
+        origin: str | None = None,
+    ) -> None:
         if load and self.has_load(load):
             return
         previous = self._newest()
         old_parts = previous.get("parts", [])
         if not self.partition_by and any(partition for partition, _ in old_parts):
             raise ValueError(f"{self.folder.path} is divided into partitions; writing to it needs partition_by")
-        kept = [] if replaced is None else [part for part in old_parts if part[0] not in replaced]
-        parts = kept + self._write_parts(rows)
+        parts = [part for part in old_parts if not is_replaced(*part)] + self._write_parts(rows, generation)
         loads = previous.get("loads", {}) | ({load.name: load.number} if load else {})
-        self._commit(previous, schema=rows.schema.jsonValue(), parts=parts, loads=loads)
+        if load or parts != previous.get("parts"):
+            self._commit(previous, schema=rows.schema.jsonValue(), parts=parts, loads=loads, origin=origin)
         self._remove_own_folders_outside(old_parts + parts)
 
-    def _write_parts(self, rows: DataFrame) -> list[tuple[str, str]]:
+    def _write_parts(self, rows: DataFrame, generation: int) -> list[tuple[str, str]]:
         """Write to a new folder; gives each partition's name and its path inside the table's folder."""
-        data = OwnFolder(self.folder, "data")
+        data = OwnFolder(self.folder, f"data{generation or ''}")
         self._own_folders.append(data)
         if not self.partition_by:
             rows.write.mode("append").parquet(data.path)
@@ -153,5 +190,10 @@ class StoredTable(_Committed):
             self._own_folders.remove(data)
 
 
+def _generation(path: str) -> int:
+    """How often a part's rows have been compacted, which the name of its folder says."""
+    return int(path.split("-")[0].removeprefix("data") or 0)
+
+
 def _folder_names(parts: list) -> set[str]:
     return {path.split("/")[0] for _, path in parts}

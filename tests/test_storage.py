@@ -31,6 +31,18 @@ def test_a_load_is_applied_once_even_after_compaction(spark, folder):
     assert ids(table.read()) == [0, 1, 7]
 
 
+def test_compaction_keeps_parts_few_and_leaves_quiet_partitions_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr("bidlane.sources.stored.COMPACTED_PARTS", 3)
+    table = StoredTable(folder, partition_by="day")
+    table.append(small_table(spark, [(-1, "quiet")], "id int, day string"))
+    quiet = table.read().inputFiles()
+    for number in range(10):
+        table.append(small_table(spark, [(number, "busy")], "id int, day string"), Load("feed", number))
+        table.compact()
+    assert ids(table.read()) == list(range(-1, 10)) and table.has_load(Load("feed", 9))
+    assert len(table.read(["busy"]).inputFiles()) == 2 and table.read(["quiet"]).inputFiles() == quiet
+
+
 def test_only_the_named_partitions_are_replaced(spark, folder):
     def rows(*months: int):
         return small_table(spark, [(month, date(2021, month, 1)) for month in months], "id int, month date")
