@@ -20,6 +20,7 @@ from bidlane.sources.csv_exports import (
 )
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import EXPORT_FILES, OFFERS, ORDERS, Feed
+from bidlane.sources.scratch import scratch_scope
 from bidlane.sources.stored import StoredTable
 
 
@@ -64,7 +65,12 @@ class ExportTable:
         new = (list_exports(spark, landing_dir) if files is None else files).join(seen, "file_name", "left_anti")
         times = {SHORT_NAMES[name]: parse_time(F.col(name)) for name in self.feed.times}
         parsed = {**times, "order_refs": references(F.col("reference_number"))}
-        self._table.append(read_exports(spark, landing_dir, self.feed, new).withColumns(parsed))
+        with scratch_scope():
+            self._table.append(read_exports(spark, landing_dir, self.feed, new).withColumns(parsed))
+
+    def version(self) -> int:
+        """A number that rises whenever files are loaded."""
+        return self._table.version()
 
     def read(self) -> DataFrame:
         """The good records, with parsed times and with the references joined by commas as `order_refs`."""

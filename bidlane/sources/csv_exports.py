@@ -9,16 +9,15 @@ Checking gives rows of `VERDICT_COLUMNS` and the feed's declared columns: one fo
 record if the header is accepted.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bidlane.functions.columns import is_one_of
 from bidlane.functions.parsing import parse_flag, parse_number
 from bidlane.operators.joins import skew_safe_join
 from bidlane.sources.folders import Folder
-from bidlane.sources.quoted_lines import join_quoted_lines
+from bidlane.sources.quoted_lines import QUOTED, RECORD, records_of_lines
 from bidlane.sources.schemas import Feed
-from bidlane.sources.scratch import small_table
+from bidlane.sources.scratch import materialize, small_table
 
 VERDICT_COLUMNS = "file_name string, outcome string, reason string, record string"
 
@@ -31,21 +30,23 @@ MISSING_COLUMNS = "missing columns: "
 
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
-# A doubled quote reads as two quoted runs in a row. Possessive matching keeps the cost linear.
-_QUOTED = r'(?:"[^"]*+")*+'
-_RECORD = rf"(?!\r?\n|\r?\z){_QUOTED}[^,\n]*+(?:,{_QUOTED}[^,\n]*+)*+"
-_FIELD = rf"({_QUOTED}[^,]*+),"
+# A record of more characters is bad. It comes from a quote that was left open and swallowed what follows.
+LONGEST_RECORD = 8_000_000
+
+_FIELD = rf"({QUOTED}[^,]*+),"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _PARSERS = {"double": parse_number, "boolean": parse_flag}
 
 
 def list_exports(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name` and `size` of the file at `path` or of the files in that folder, without opening any."""
+    """`file_name`, `size` and time `modified` of the file at `path` or of those in that folder, without opening any."""
     # Spark's own listing leaves out files of zero bytes.
     names = small_table(spark, zip(Folder(spark, path).names()), "file_name string")
-    sizes = spark.read.format("binaryFile").load(path).select(last_segment("path"), "length")
-    return names.join(sizes, "file_name", "left").select("file_name", F.zeroifnull("length").alias("size"))
+    listed = spark.read.format("binaryFile").load(path).select(last_segment("path"), "length", "modificationTime")
+    return names.join(listed, "file_name", "left").select(
+        "file_name", F.zeroifnull("length").alias("size"), F.unix_millis("modificationTime").alias("modified")
+    )
 
 
 def last_segment(path: str) -> Column:
@@ -57,19 +58,19 @@ def read_exports(
 ) -> DataFrame:
     """Check the CSV file at `path` or the files of that folder; with `files`, only those rows of `list_exports`.
 
-    Small files are read whole and need no shuffle. Larger ones are read block by block on many tasks, which
-    requires that quotes only stand around fields or doubled inside them.
+    Small files are read whole, and larger ones in chunks on many tasks. The records are the same either way.
     """
-    # One entry per file, as in the listing that Spark itself holds for any scan.
-    sizes = dict((list_exports(spark, path) if files is None else files).select("file_name", "size").collect())
-    small = [name for name, size in sizes.items() if 0 < size <= large_file_bytes]
-    large = [name for name, size in sizes.items() if size > large_file_bytes]
-    empty = [(name, "") for name, size in sizes.items() if not size]
-
-    texts = _read_text(spark, path, small, wholetext=True).select("file_name", F.col("value").alias("csv_text"))
-    records = _records_of_texts(texts.union(small_table(spark, empty, "file_name string, csv_text string")), feed)
-    if large:
-        records = records.unionByName(_records_of_lines(_read_text(spark, path, large, lineSep="\n"), feed))
+    is_large = F.col("size") > large_file_bytes
+    files = materialize(list_exports(spark, path) if files is None else files)
+    extremes = (F.array(F.min(name), F.max(name)).alias(name) for name in ("size", "modified"))
+    records = _records_of_texts(files.where(F.col("size") == 0).withColumn("csv_text", F.lit("")), feed)
+    for ranges in files.where(F.col("size") > 0).groupBy(is_large.alias("is_large")).agg(*extremes).collect():
+        if ranges.is_large:
+            more = _records_of_lines(_read_text(path, files, ranges, lineSep="\n"), feed)
+        else:
+            texts = _read_text(path, files, ranges, wholetext=True)
+            more = _records_of_texts(texts.withColumnRenamed("value", "csv_text"), feed)
+        records = records.unionByName(more)
     return _check(records, feed)
 
 
@@ -85,18 +86,26 @@ def good_records(checked: DataFrame, feed: Feed) -> DataFrame:
     return checked.where(F.col("outcome") == GOOD_RECORD).select("file_name", *feed.columns)
 
 
-def _read_text(spark: SparkSession, path: str, file_names: list[str], **options) -> DataFrame:
-    """The named files only; Spark applies the filter to its listing, so the others stay closed."""
+def _read_text(path: str, files: DataFrame, ranges: Row, **options) -> DataFrame:
+    """The listed `files` whose size and time lie in the given `ranges`.
+
+    Spark applies the ranges to its listing, so the files of earlier deliveries stay closed.
+    """
     # The names are URL-encoded, except that a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-    block = F.col("_metadata.file_block_start").alias("block")
-    return spark.read.text(path, **options).select(file_name, block, "value").where(is_one_of("file_name", file_names))
+    return (
+        files.sparkSession.read.text(path, **options)
+        .where(F.col("_metadata.file_size").between(*ranges.size))
+        .where(F.unix_millis("_metadata.file_modification_time").between(*ranges.modified))
+        .select(file_name, F.col("_metadata.file_block_start").alias("block"), "value")
+        .transform(skew_safe_join, files.select("file_name"), ["file_name"], "left_semi")
+    )
 
 
 def _records_of_texts(files: DataFrame, feed: Feed) -> DataFrame:
     text = F.ltrim(F.col("csv_text"), F.lit(_BYTE_ORDER_MARK))
     return (
-        files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+        files.select("file_name", F.regexp_extract_all(text, F.lit(RECORD), 0).alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
         .withColumns(_layout(feed))
         .select("file_name", "width", "positions", "missing", F.posexplode_outer("records").alias("number", "record"))
@@ -106,7 +115,7 @@ def _records_of_texts(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    records = join_quoted_lines(lines).where(~F.col("record").isin("", "\r"))
+    records = records_of_lines(lines, LONGEST_RECORD)
     headers = (
         records.groupBy("file_name")
         .agg(F.min("place").alias("header_place"), _fields(F.min_by("record", "place")).alias("header"))
@@ -142,14 +151,15 @@ def _layout(feed: Feed) -> dict[str, Column]:
 
 
 def _check(records: DataFrame, feed: Feed) -> DataFrame:
-    fields = F.col("fields")
+    fields, kept_text = F.col("fields"), F.substring("record", 1, LONGEST_RECORD)
     texts = {name: F.get(fields, F.get("positions", index)) for index, name in enumerate(feed.columns)}
     values = {name: _PARSERS[kind](texts[name]) for name, kind in feed.columns.items() if kind in _PARSERS}
     unreadable = (
         F.when(texts[name].isNotNull() & value.isNull(), f"unreadable {name.upper()}") for name, value in values.items()
     )
     wrong_width = F.format_string("%d fields instead of %d", F.size(fields), "width")
-    faults = F.array_compact(F.array(F.when(F.size(fields) != F.col("width"), wrong_width), *unreadable))
+    too_long = F.when(F.length("record") > LONGEST_RECORD, f"longer than {LONGEST_RECORD} characters")
+    faults = F.array_compact(F.array(too_long, F.when(F.size(fields) != F.col("width"), wrong_width), *unreadable))
     is_header, is_rejected, is_sound = F.col("is_header"), F.col("missing") != "", F.isnull("reason")
     rejection = F.when(is_rejected, F.concat(F.lit(MISSING_COLUMNS), "missing"))
     reason = F.when(is_header, rejection).otherwise(F.get(faults, 0))
@@ -162,8 +172,8 @@ def _check(records: DataFrame, feed: Feed) -> DataFrame:
     return (
         records.where(is_header | ~is_rejected)
         # As a generator's output, the fields are cut once even when a later filter refers to them many times.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumn("fields", F.explode(F.array(_fields(kept_text))))
         .withColumns({**texts, **values, "reason": reason})
-        .withColumns({"outcome": outcome, "record": F.when(~is_sound, F.col("record"))})
+        .withColumns({"outcome": outcome, "record": F.when(~is_sound, kept_text)})
         .selectExpr("file_name", "outcome", "reason", "record", *feed.columns)
     )

@@ -1,56 +1,101 @@
-"""Putting CSV records together from lines that many tasks have read, each from its own block of a file.
+"""The grammar of CSV records, and how many tasks apply it to one file, each to its own part.
 
-A line break ends a record only if the quotes before it are even in number. A block therefore needs to know just
-one thing about the blocks before it: whether their quotes are odd.
+A quote opens a quoted run only at the start of a field or right after another such run, and only if a later quote
+closes it. Any other quote is an ordinary character. A line break outside such runs ends a record.
+
+A chunk of lines needs to know one thing about those before it: whether they leave a run open. Each chunk is first
+read under both assumptions. The answers are chained along the file, and then the chunks are cut.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlane.operators.joins import skew_safe_join
+from bidlane.sources.scratch import materialize
+
+CHUNK_LINES = 2_000
+
+# A doubled quote reads as two quoted runs in a row. Possessive matching keeps the cost linear.
+QUOTED = r'(?:"[^"]*+")*+'
+RECORD = rf"(?!\r?\n|\r?\z){QUOTED}[^,\n]*+(?:,{QUOTED}[^,\n]*+)*+"
 
-_BLOCK = ("file_name", "block")
-_AFTER_ALL_BLOCKS = 2**63 - 1
+_CHUNK = ("file_name", "block", "line")
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def records_of_lines(lines: DataFrame, longest_record: int) -> DataFrame:
     """From `file_name`, `block` and `value` as scanned to `file_name`, `record` and its sortable `place`.
 
-    The place is the block in which a record ends, and its number among the records that end there.
+    The records are those that `RECORD` finds in the whole file, except that one of more than `longest_record`
+    characters may lose some of the excess. That bounds what a run of any length can bring into one task.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    lines = lines.withColumns({"odd": quotes % 2, "line_no": F.monotonically_increasing_id()})
-
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    odd_so_far = F.col("odd_before") + F.sum("odd").over(_up_to(in_block, Window.currentRow))
-    ended_before = F.count_if("ends_record").over(_up_to(in_block, -1))
-    ends_in_block = ended_before < F.count_if("ends_record").over(_up_to(in_block, Window.unboundedFollowing))
-    place = F.when(ends_in_block, F.array("block", ended_before)).otherwise(F.array("closing_block", F.lit(0)))
-    return (
-        skew_safe_join(lines, _block_surroundings(lines), _BLOCK)
-        .withColumn("ends_record", odd_so_far % 2 == 0)
-        .withColumn("place", place)
-        .groupBy("file_name", "place")
-        .agg(_joined_in_order().alias("record"))
+    chunks = materialize(_chunks(lines))
+    starts_open, ends_open = F.col("starts_open"), F.col("ends_open")
+    # With a quote added at each open end, a chunk is a CSV text of its own.
+    closed = F.concat(F.when(starts_open, '"').otherwise(""), "text", F.when(ends_open, '"').otherwise(""))
+    cut = (
+        skew_safe_join(chunks, _chunk_states(chunks, longest_record), _CHUNK)
+        .withColumn("pieces", F.regexp_extract_all(closed, F.lit(RECORD), 0))
+        .withColumn("last", F.size("pieces") - 1)
+        .select("*", F.posexplode("pieces").alias("number", "piece"))
+    )
+    continues, goes_on = starts_open & (F.col("number") == 0), ends_open & (F.col("number") == F.col("last"))
+    own_length = F.length("piece") - continues.cast("int") - goes_on.cast("int")
+    origin = F.when(continues, F.col("opened_in")).otherwise(F.struct("block", "line"))
+    # A record that crosses chunks comes after all others of the chunk in which it begins.
+    number = F.when(continues | goes_on, CHUNK_LINES).otherwise(F.col("number"))
+    pieces = materialize(
+        cut.select(
+            "file_name",
+            F.struct(origin.alias("chunk"), number.alias("number")).alias("place"),
+            F.substring("piece", 1 + continues.cast("int"), own_length).alias("record"),
+            F.when(continues | goes_on, F.struct("block", "line")).alias("part"),
+        )
     )
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("part", "record")))["record"], "\n")
+    rejoined = pieces.where("part IS NOT NULL").groupBy("file_name", "place").agg(in_order.alias("record"))
+    return pieces.where("part IS NULL").drop("part").unionByName(rejoined)
 
 
-def _block_surroundings(lines: DataFrame) -> DataFrame:
-    """Per block, the lines with odd quotes before it, and the block that would close a quote left open in it."""
-    in_file = Window.partitionBy("file_name")
-    odd_before = F.sum("odd").over(_up_to(in_file.orderBy("block"), -1))
-    next_odd_block = F.min(F.when(F.col("odd") > 0, F.col("block"))).over(_up_to(in_file.orderBy(F.desc("block")), -1))
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("odd").alias("odd"))
-    return blocks.select(
-        *_BLOCK,
-        F.zeroifnull(odd_before).alias("odd_before"),
-        F.coalesce(next_odd_block, F.lit(_AFTER_ALL_BLOCKS)).alias("closing_block"),
-    )
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Consecutive lines of a block as one `text`, with what it does to a run that is or is not open before it."""
 
+    def leaves_open(text: Column, separators: str) -> Column:
+        return text.rlike(rf'\A(?:{QUOTED}(?!")[^,\n]*+[{separators}])*+{QUOTED}"')
+
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
+    chunks = numbered.groupBy("file_name", "block", F.expr(f"line DIV {CHUNK_LINES}").alias("chunk"))
+    continued = F.concat(F.lit('"'), "text")
+    return chunks.agg(F.min("line").alias("line"), text.alias("text")).withColumns(
+        {
+            "length": F.length("text"),
+            "has_quote": F.col("text").contains('"'),
+            "opens": leaves_open(F.col("text"), r",\n"),
+            "keeps_open": leaves_open(continued, r",\n"),
+            "stays_in_record": leaves_open(continued, ","),
+        }
+    )
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
 
+def _chunk_states(chunks: DataFrame, longest_record: int) -> DataFrame:
+    """Whether each chunk starts and ends in a quoted run, and in which chunk the record at its start was opened.
 
-def _joined_in_order() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"], "\n")
+    A chunk either settles the state whatever it was, or keeps it, or flips it. So the state is the one settled
+    last, flipped as often as it has been since. Chunks that only add to an overlong record are left out.
+    """
+    in_order = Window.partitionBy("file_name").orderBy("block", "line")
+    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    opens, keeps_open, here = F.col("opens"), F.col("keeps_open"), F.struct("block", "line")
+    settled = F.last(F.when(opens == keeps_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
+    last_quote = F.max(F.when(F.col("has_quote"), here)).over(Window.partitionBy("file_name"))
+    ends_open = ((F.zeroifnull(settled) + F.col("flips")) % 2 == 1) & (here < last_quote)
+    is_inside = F.col("starts_open") & F.col("ends_open") & F.col("stays_in_record")
+    opening = F.when(~is_inside, F.struct(here.alias("chunk"), "end"))
+    return (
+        chunks.withColumn("flips", F.count_if(opens & ~keeps_open).over(so_far))
+        .withColumns({"ends_open": ends_open, "end": F.sum("length").over(so_far)})
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(in_order))
+        .withColumn("opening", F.last(opening, ignorenulls=True).over(before))
+        .where(~is_inside | (F.col("end") - F.col("length") - F.col("opening.end") <= longest_record))
+        .select(*_CHUNK, "starts_open", "ends_open", F.col("opening.chunk").alias("opened_in"))
+    )

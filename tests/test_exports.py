@@ -1,11 +1,14 @@
 """Reading CSV exports. The files here, broken ones included, are made up for the tests."""
 
+import os
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from bidlane.plans.ingestion import ExportTable, export_file_audit
+from bidlane.sources import csv_exports, quoted_lines
 from bidlane.sources.csv_exports import check_export_texts, good_records, list_exports, read_exports
 from bidlane.sources.inputs import read_table
 from bidlane.sources.schemas import OFFERS, ORDERS, MissingColumnsError
@@ -83,15 +86,61 @@ def test_large_files_are_read_in_blocks_that_cut_through_records(spark, configur
     assert bag(good_records(in_blocks, OFFERS).where("file_name = 'long.csv'")) == bag(expected)
 
 
+@pytest.mark.parametrize("chunk_lines, block_bytes", [(1, 10**6), (3, 700), (2_000, 150)])
+def test_stray_and_unclosed_quotes_read_alike_at_every_size(
+    spark, configure, monkeypatch, tmp_path, chunk_lines, block_bytes
+):
+    chance, pieces = random.Random(chunk_lines), ['"', '"', '""', ",", "\n", "\n", "\r\n", "van", f"\n{RECORD}\n"]
+    files = {f"{no}.csv": f"{HEADER}\n" + "".join(chance.choices(pieces, k=60)) for no in range(25)}
+    files["stray.csv"] = f'{HEADER}\n{RECORD}\nc 53" van,[],,1,pool,True\n{RECORD}\n{RECORD}\n'
+    files["unclosed.csv"] = f'{HEADER}\n{RECORD}\nc1,"[\n' + "c2,[],,1,pool,True\n" * 20
+    files["swallowed.csv"] = f'{HEADER}\nc1,"[\n' + "c2,[],,1,pool,True\n" * 200 + f'"\n{RECORD}'
+    landing_dir = land(tmp_path, files)
+    monkeypatch.setattr(csv_exports, "LONGEST_RECORD", 500)
+    monkeypatch.setattr(quoted_lines, "CHUNK_LINES", chunk_lines)
+    whole = bag(read_exports(spark, landing_dir, OFFERS))
+    archived = small_table(spark, files.items(), "file_name string, csv_text string")
+    assert bag(check_export_texts(archived, OFFERS)) == whole
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    assert bag(read_exports(spark, landing_dir, OFFERS, large_file_bytes=10)) == whole
+
+    verdicts = bag(row[:3] for row in whole.elements())
+    assert [verdicts[f"{name}.csv", "good_record", None] for name in ("stray", "unclosed", "swallowed")] == [4, 21, 1]
+    assert verdicts["swallowed.csv", "bad_record", "longer than 500 characters"] == 1
+
+
+def test_an_open_quote_cannot_gather_a_whole_file(spark):
+    lines = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "'open.csv' AS file_name", "id DIV 10000 AS block", """if(id IN (0, 59999), '"', 'text') AS value"""
+    )
+    (record,) = quoted_lines.records_of_lines(lines, longest_record=100).collect()
+    assert 100 < len(record.record) <= 3 * quoted_lines.CHUNK_LINES * len("text\n")
+
+
+def test_a_stray_quote_in_a_large_file_costs_no_record(folder, tmp_path):
+    records = [f"{RECORD}\n"] * 140_000
+    records[10] = 'c 53" van,[],,1,pool,True\n'
+    landing_dir = land(tmp_path / "landing", {"large.csv": "".join([f"{HEADER}\n", *records])})
+    assert Path(landing_dir, "large.csv").stat().st_size > csv_exports.LARGE_FILE_BYTES
+    batch, live = ExportTable(folder / "batch", OFFERS), LiveExports(folder / "live")
+    batch.ingest(landing_dir)
+    live.follow(landing_dir).awaitTermination()
+    assert batch.read().count() == live.read().count() == len(records)
+
+
 def test_large_archived_texts_are_checked_like_small_ones(spark):
     files = small_table(spark, FILES.items(), "file_name string, csv_text string")
     assert bag(check_export_texts(files, OFFERS, large_file_bytes=100)) == bag(check_export_texts(files, OFFERS))
 
 
-def test_files_that_are_not_asked_for_stay_closed(spark, tmp_path):
+def test_files_that_are_not_asked_for_stay_closed(spark, tmp_path, capsys):
     landing_dir = land(tmp_path, {"plain.csv": FILES["plain.csv"], "unreadable.csv.gz": "not compressed"})
+    os.link(tmp_path / "plain.csv", tmp_path / "twin.csv")
     wanted = list_exports(spark, landing_dir).where("file_name = 'plain.csv'")
-    assert good_records(read_exports(spark, landing_dir, OFFERS, wanted), OFFERS).count() == 2
+    checked = read_exports(spark, landing_dir, OFFERS, wanted)
+    assert good_records(checked, OFFERS).count() == 2
+    checked.explain(extended=True)
+    assert " IN (" not in "".join(line for line in capsys.readouterr().out.splitlines() if "_metadata" in line)
 
 
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
