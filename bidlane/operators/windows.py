@@ -71,11 +71,13 @@ def with_group_windows(
     *,
     whole: Measures | None = None,
     preceding: Measures | None = None,
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add measures over each row's `whole` group, and over the group's rows `preceding` it in `order`.
 
     Null is a key like any other, and rows that tie in `order` precede each other in any order. The keys are
-    read once in advance to find hot groups, so `rows` should be cheap to evaluate again.
+    read once in advance to find hot groups, so `rows` should be cheap to evaluate again, unless `hot_hashes` has
+    the answer of `hot_group_hashes` for a table with much the same keys.
     """
     whole, preceding = whole or {}, preceding or {}
     return _by_group_size(
@@ -83,6 +85,7 @@ def with_group_windows(
         keys,
         small_groups=_window_columns(keys, order, whole, preceding),
         hot_groups=lambda hot: _sliced_windows(hot, keys, order, whole, preceding),
+        hot_hashes=hot_hashes,
     )
 
 
@@ -115,11 +118,30 @@ def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: s
     return numbered.withColumn(name, F.col(name) + F.get(shifts, F.col(_SLICE))).drop(_SLICE)
 
 
+def hot_group_hashes(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list[int]:
+    """Estimate which groups of `derive(rows)` are too large for one task. That picks a plan and changes no result.
+
+    With P shuffle partitions, a group outside the P largest holds less than one partition's fair share.
+    """
+    settings = rows.sparkSession.conf
+    hot_rows = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    fraction = min(1.0, _PROBED_ROWS_PER_HOT_GROUP / hot_rows)
+    sizes = derive(rows.sample(fraction, seed=0)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    largest = sizes.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
+    return [group.key_hash for group in largest.take(int(settings.get("spark.sql.shuffle.partitions")))]
+
+
 def _by_group_size(
-    rows: DataFrame, keys: Sequence[str], small_groups: dict[str, Column], hot_groups: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    small_groups: dict[str, Column],
+    hot_groups: Callable[[DataFrame], DataFrame],
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add plain window columns to the rows of small groups, and treat the hot groups apart if there are any."""
-    hot_hashes = _hot_group_hashes(rows, keys)
+    hot_hashes = hot_group_hashes(rows, keys) if hot_hashes is None else hot_hashes
     if not hot_hashes:
         return rows.withColumns(small_groups)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
@@ -145,19 +167,6 @@ def _window_columns(keys: Sequence[str], order: Sequence[str], whole: Measures,
     }
 
 
-def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Estimate which groups are too large for one task. The answer picks a plan and never changes a result.
-
-    With P shuffle partitions, a group outside the P largest holds less than one partition's fair share.
-    """
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _PROBED_ROWS_PER_HOT_GROUP / hot_rows)
-    sizes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    largest = sizes.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [group.key_hash for group in largest.take(int(settings.get("spark.sql.shuffle.partitions")))]
-
-
 def _range_partitioned(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows into consecutive ranges, splitting even a run of identical rows.
 
