@@ -6,6 +6,7 @@ set. Every pair lies in one tile, however many buckets it shares, so the counts
 """
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ BLOCK_SETS = 1_024
 
 # A set fills one place of its block for each so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
+_SMALLEST_BLOCK = 128
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -37,14 +39,15 @@ def verified_links(
     colliding = materialize(skew_safe_join(members, buckets.where(F.col("crowd") > 1), ["bucket"]))
     blocks = materialize(_blocks(colliding, block_sets))
     placed = colliding.select("bucket", "id").join(blocks, "id")
-    present = placed.groupBy("bucket", F.col("block").alias("other")).agg(F.count("*").alias("sets"))
-    meetings = skew_safe_join(placed, present, ["bucket"]).where("block != other OR sets > 1")
-    visits = meetings.select(
-        "id",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-    ).distinct()
+    present = placed.groupBy("bucket", F.col("leader").alias("host"), "parts").agg(F.count("*").alias("sets"))
+    meetings = skew_safe_join(placed.drop("parts"), present, ["bucket"]).where("leader != host OR sets > 1")
+    other = F.xxhash64("host", "part")
+    visits = (
+        meetings.select("id", "block", "host", "parts")
+        .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("id", "block", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
+    )
     tiles = visits.join(sets_of(blocks.select("id")), "id").repartition("low", "high")
     compared = tiles.sortWithinPartitions("low", "high", "id").mapInArrow(
         lambda batches: _compare_tiles(batches, threshold), "id long, partners long, root long"
@@ -53,19 +56,26 @@ def verified_links(
 
 
 def _blocks(colliding: DataFrame, block_sets: int) -> DataFrame:
-    """Each set follows the leader of its most crowded bucket; too many followers are dealt to several blocks."""
+    """Each set follows the `leader` of its most crowded bucket, whose followers are dealt to so many `parts`.
+
+    Every part costs one more copy of the sets. So there are as few as fit in a block each, or as it takes for their
+    tiles to occupy all tasks.
+    """
     followers = colliding.groupBy("id").agg(
         F.min(F.struct(-F.col("crowd"), "leader"))["leader"].alias("leader"),
         F.greatest(F.max("size") / _SHINGLES_PER_PLACE, F.lit(1.0)).alias("places"),
     )
-    parts = followers.groupBy("leader").agg(F.ceil(F.sum("places") / block_sets).alias("parts"))
+    tasks, places = int(colliding.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.sum("places")
+    for_all_tasks = F.least(F.ceil(F.count("*") / _SMALLEST_BLOCK), F.lit(isqrt(2 * tasks)))
+    parts = followers.groupBy("leader").agg(F.greatest(F.ceil(places / block_sets), for_all_tasks).alias("parts"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "parts"))
-    return skew_safe_join(followers, parts, ["leader"]).select("id", block.alias("block"))
+    return skew_safe_join(followers, parts, ["leader"]).select("id", "leader", "parts", block.alias("block"))
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for table, tile_bounds in _whole_tiles(batches):
-        ids, weights, blocks, lows, highs = (table[name].to_numpy() for name in ("id", "weight", "block", "low", "high"))
+        ids, weights = table["id"].to_numpy(), table["weight"].to_numpy()
+        blocks, lows, highs = (table[name].to_numpy() for name in ("block", "low", "high"))
         shingles, found = table["shingles"], [np.empty((3, 0), np.int64)]
         sizes = pc.list_value_length(shingles).to_numpy()
         for tile in map(slice, tile_bounds, tile_bounds[1:]):
