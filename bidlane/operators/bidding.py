@@ -1,5 +1,7 @@
 """How the offers for one order compare: which is cheapest, and what was known when each arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from bidlane.functions.freight import is_quote
 from bidlane.functions.times import epoch_seconds
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.lines import OFFER_KEY
-from bidlane.operators.windows import Min, Sum, row_count, with_earlier_totals, with_group_windows
+from bidlane.operators.outliers import abnormal_orders, normal_lines
+from bidlane.operators.windows import Min, Sum, hot_group_hashes, row_count, with_earlier_totals, with_group_windows
 from bidlane.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("created_at", "carrier_id", "rate", "offer_is_ftl", "delivered")
@@ -22,7 +25,7 @@ CHEAPEST_FIRST = (
 )
 
 
-def label(lines: DataFrame) -> DataFrame:
+def label(lines: DataFrame, hot_orders: Sequence[int] | None = None) -> DataFrame:
     """Add what the offer models learn: the order's offer counts and lowest rate, and whether the line has it.
 
     `n_offer` is the line's place in the order of arrival, from 0. Lines that tie for the lowest rate are all
@@ -38,10 +41,30 @@ def label(lines: DataFrame) -> DataFrame:
             "min_rate": Min(F.col("rate")),
         },
         preceding={"n_offer": row_count()},
+        hot_hashes=hot_orders,
     )
     return labelled.withColumn("is_minimum", indicator(F.col("rate") == F.col("min_rate")))
 
 
+def label_without_outliers(lines: DataFrame, per_order: DataFrame | None = None, legacy: bool = False) -> DataFrame:
+    """`drop_outliers`, then `label`, for stored lines; with `per_order`, also add that table's columns.
+
+    All that concerns an order comes in one join. Unless an order is hot, the windows reuse that join's shuffle.
+    """
+    orders, how = abnormal_orders(lines).select("order_ref"), "left_anti"
+    if per_order is not None:
+        orders, how = per_order.join(orders, "order_ref", how), "inner"
+    normal, hot_orders = normal_lines(lines, legacy=legacy), hot_group_hashes(lines, ["order_ref"])
+    kept = skew_safe_join(normal, orders, ["order_ref"], how) if hot_orders else normal.join(orders, "order_ref", how)
+    return label(kept, hot_orders)
+
+
+def with_offer_counts(lines: DataFrame) -> DataFrame:
+    """Add `n_offer` and `ftl_offer_count` as `label` does, without the labels themselves."""
+    quotes = {"ftl_offer_count": Sum(F.col("offer_is_ftl"))}
+    return with_group_windows(lines, ["order_ref"], ARRIVAL_ORDER, whole=quotes, preceding={"n_offer": row_count()})
+
+
 def with_counts_so_far(lines: DataFrame) -> DataFrame:
     """Set `n_offer` and `ftl_offer_count` as they stand when the line arrives, blind to later offers."""
     counted = with_group_windows(
@@ -54,13 +77,17 @@ def with_counts_so_far(lines: DataFrame) -> DataFrame:
 
 
 def summarize_orders(lines: DataFrame) -> DataFrame:
-    """One row per order of the clean lines: its offer counts and the values of its cheapest line."""
-    cheapest = F.min(F.struct(*CHEAPEST_FIRST))
-    return lines.groupBy("order_ref").agg(
+    """One row per order of the clean lines: its offer counts and all values of its cheapest line.
+
+    Ties go by `CHEAPEST_FIRST`, then to the lowest values of the other columns in their order.
+    """
+    values = [*CHEAPEST_FIRST, *(name for name in lines.columns if name not in ("order_ref", *CHEAPEST_FIRST))]
+    orders = lines.groupBy("order_ref").agg(
         F.count("*").alias("offer_count"),
         F.sum("offer_is_ftl").alias("ftl_offer_count"),
-        *(cheapest[name].alias(name) for name in CHEAPEST_FIRST),
+        F.min(F.struct(*values)).alias("cheapest"),
     )
+    return orders.select("order_ref", "offer_count", "ftl_offer_count", "cheapest.*")
 
 
 def cheapest_offers(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The two feature tables: strictly cleaned lines for the offer models, and gently filled ones for the cost models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +26,25 @@ ORDER_OPTIONS = (
     "load_to_ride_requested",
 )
 
+_DERIVED_FLAGS = ("deadline_on_weekday", "offer_is_ftl", "estimated_mode_is_ftl")
+
 CLEAN_COLUMNS = (
     *("order_ref", "carrier_id", "created_at", "ordered_at", "deadline_at"),
     *("rate", "miles", "feet", "load_bar_count", "estimated_cost", "given_hours", "remaining_hours"),
     *COORDINATES,
     *("is_offer_approved", "delivered"),
     *ORDER_OPTIONS,
-    *("deadline_on_weekday", "offer_is_ftl", "estimated_mode_is_ftl"),
+    *_DERIVED_FLAGS,
     *DATE_COLUMNS,
     *("offer_type", *ZONES),
 )
 
+# What `with_clean_features` needs of a line.
+CLEAN_INPUTS = (
+    *(name for name in CLEAN_COLUMNS if name not in (*DATE_COLUMNS, *_DERIVED_FLAGS)),
+    "transport_mode",
+)
+
 # What `cost_features` needs of a line besides its cities, miles and time.
 COST_INPUTS = (
     *("order_ref", "carrier_id", "offer_type", "delivered", "rate_usd"),
@@ -48,15 +58,25 @@ COST_COLUMNS = (
 )
 
 
-def clean(lines: DataFrame, zones: DataFrame, calendar: WorkCalendar, legacy: bool = False) -> DataFrame:
-    """Keep the complete, timely lines between mainland zones, with prorated rates and numeric features.
+def usable(lines: DataFrame) -> DataFrame:
+    """The complete and timely lines, among which a pool's price is shared."""
+    return timely(lines.where(is_complete()))
+
+
+def located_lines(lines: DataFrame, zones: DataFrame, hot_offers: Sequence[int] | None = None) -> DataFrame:
+    """Keep the complete, timely lines between mainland zones, with prorated rates.
 
     The order of the steps matters: a pool's price is shared among its complete and timely lines, including
     those that are dropped afterwards for lying off the map.
+    """
+    return with_coordinates(prorate(usable(lines), hot_offers), zones).selectExpr(*CLEAN_INPUTS)
+
+
+def with_clean_features(located: DataFrame, calendar: WorkCalendar, legacy: bool = False) -> DataFrame:
+    """Turn `located_lines` into clean lines, with flags and date parts as numbers. Columns added to them stay.
 
     With `legacy`, a weekend deadline counts as a working day, and all three weekdays are the offer's.
     """
-    located = with_coordinates(prorate(timely(lines.where(is_complete()))), zones)
     deadline = F.col("deadline_at")
     features = {
         "deadline_on_weekday": ~calendar.is_holiday(deadline) if legacy else calendar.is_working_day(deadline),
@@ -67,7 +87,8 @@ def clean(lines: DataFrame, zones: DataFrame, calendar: WorkCalendar, legacy: bo
         features |= time_parts(F.col(time), prefix, DATE_PARTS)
     if legacy:
         features |= dict.fromkeys(["order_weekday", "deadline_weekday"], features["offer_weekday"])
-    return booleans_as_numbers(located.withColumns(features).selectExpr(*CLEAN_COLUMNS))
+    added = (name for name in located.columns if name not in CLEAN_INPUTS)
+    return booleans_as_numbers(located.withColumns(features).selectExpr(*CLEAN_COLUMNS, *added))
 
 
 def booleans_as_numbers(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bidlane.functions.columns import all_present
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.windows import with_global_position
+from bidlane.sources.scratch import materialize
 
 APPEARANCE_ORDER = ("created_at", "carrier_id", "order_ref")
 
@@ -31,10 +32,11 @@ def dense_ids(lines: DataFrame) -> DataFrame:
     return ranked.select("kind", "source_id", (F.col("position") - ranked_ahead + 1).alias("dense_id"), "first_seen")
 
 
-def with_dense_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add `order_no` and `carrier_no` from a table of `dense_ids`."""
-    others = [name for name in lines.columns if name not in _ID_COLUMNS.values()]
-    for kind, name in _ID_COLUMNS.items():
-        lookup = ids.where(F.col("kind") == kind).select("source_id", "dense_id").toDF(name, f"{kind}_no")
-        lines = skew_safe_join(lines, lookup, [name], "left")
-    return lines.select(*_ID_COLUMNS.values(), "order_no", "carrier_no", *others)
+def id_lookup(ids: DataFrame, kind: str) -> DataFrame:
+    """From `dense_ids`, the table of `order_ref` and `order_no`, or that of `carrier_id` and `carrier_no`."""
+    return ids.where(F.col("kind") == kind).select("source_id", "dense_id").toDF(_ID_COLUMNS[kind], f"{kind}_no")
+
+
+def with_dense_id(lines: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
+    """Add `order_no` or `carrier_no`. The lookup is stored alone, so that Spark knows whether it may broadcast it."""
+    return skew_safe_join(lines, materialize(id_lookup(ids, kind)), [_ID_COLUMNS[kind]], "left")

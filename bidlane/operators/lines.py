@@ -1,13 +1,16 @@
 """Offer lines, the central fact table: one row per offer and order that the offer bids on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlane.functions.columns import all_present
+from bidlane.functions.columns import all_present, indicator
 from bidlane.functions.freight import is_pool, is_quote, offered_in_time, ordered_in_time
 from bidlane.functions.parsing import finite, parse_time, references
 from bidlane.functions.times import hours_between
 from bidlane.operators.joins import skew_safe_join
+from bidlane.operators.windows import Sum, hot_group_hashes, with_group_windows
 from bidlane.sources.schemas import OFFERS, ORDERS, Feed, require_columns
 
 SHORT_NAMES = {
@@ -64,39 +67,60 @@ def timely(lines: DataFrame) -> DataFrame:
     return lines.where(ordered_in_time() & offered_in_time())
 
 
-def prorate(lines: DataFrame) -> DataFrame:
+def prorate(lines: DataFrame, hot_offers: Sequence[int] | None = None) -> DataFrame:
     """Add `rate`, the line's share of its offer's price, and `total_feet`, the length of the whole offer.
 
     A pool's price is split by linear feet, a quote keeps its price and any other type costs 0. Only the given
-    lines share the price, so filters placed before this step change the result.
+    lines share the price, so filters placed before this step change the result. Lines that are not stored should
+    come with their `hot_offer_hashes`, or they are evaluated once more to find those.
     """
-    identified = all_present(*OFFER_KEY)
-    # Most offers have a single line, which needs no lookup.
-    shared_offers = (
-        lines.where(identified)
-        .groupBy(*OFFER_KEY)
-        .agg(F.sum("feet").alias("total_feet"), F.count("*").alias("line_count"))
-        .where(F.col("line_count") > 1)
-        .drop("line_count")
-    )
-    price = F.col("rate_usd")
+    feet, price = F.col("feet"), F.col("rate_usd")
+    totals = {"total_feet": Sum(feet), "_measured": Sum(indicator(feet.isNotNull()))}
     rate = (
-        F.when(is_pool(), F.try_divide(price * F.col("feet"), F.col("total_feet")))
+        F.when(is_pool(), F.try_divide(price * feet, F.col("total_feet")))
         .when(is_quote(), price)
         .when(price.isNotNull(), 0.0)
     )
     return (
-        skew_safe_join(lines, shared_offers, OFFER_KEY, "left")
-        .withColumn("total_feet", F.when(identified, F.coalesce("total_feet", "feet")))
+        with_group_windows(lines, OFFER_KEY, whole=totals, hot_hashes=hot_offers)
+        .withColumn("total_feet", F.when(all_present(*OFFER_KEY) & (F.col("_measured") > 0), F.col("total_feet")))
         .withColumn("rate", rate)
+        .drop("_measured")
     )
 
 
+def hot_offer_hashes(offers: DataFrame, orders: DataFrame) -> list[int]:
+    """The offers with very many lines. The raw offers tell, unless a much repeated order multiplies them."""
+    if hot_group_hashes(orders, ["order_ref"], order_mentions):
+        return hot_group_hashes(offer_lines(offers, orders), OFFER_KEY)
+    return hot_group_hashes(offers, OFFER_KEY, offer_mentions)
+
+
+def traceable_lines(offers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of feeds as read from Parquet, with an `offer_place` and an `order_place` that tell copies apart.
+
+    A place is a file, a row in it and a position in that row's list. No partitioning or repeated task changes it.
+    """
+
+    def placed(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
+        source = rows.metadataColumn("_metadata")
+        listed = rows.withColumn("_row", F.struct(source.file_name, source.row_index)).select(
+            "*", F.posexplode(references(F.col("reference_number"))).alias("_position", "_reference")
+        )
+        return _typed(listed, feed, F.col("_reference"), F.struct("_row", "_position").alias(name))
+
+    return join_mentions(placed(offers, OFFERS, "offer_place"), placed(orders, ORDERS, "order_place"))
+
+
 def _mentions(rows: DataFrame, feed: Feed, outer: bool) -> DataFrame:
+    explode = F.explode_outer if outer else F.explode
+    return _typed(rows, feed, explode(references(F.col("reference_number"))))
+
+
+def _typed(rows: DataFrame, feed: Feed, reference: Column, *others: Column) -> DataFrame:
+    """The feed's columns under their short names, with readable times and numbers, and then `others`."""
     require_columns(rows, feed.columns, feed.name)
     numbers = {name: finite(F.col(name)) for name, kind in feed.columns.items() if kind == "double"}
-    times = {name: parse_time(F.col(name)) for name in feed.times}
-    explode = F.explode_outer if outer else F.explode
-    one_per_reference = {"reference_number": explode(references(F.col("reference_number")))}
-    typed = rows.selectExpr(*feed.columns).withColumns(numbers | times | one_per_reference)
-    return typed.withColumnsRenamed(SHORT_NAMES)
+    values = numbers | {name: parse_time(F.col(name)) for name in feed.times} | {"reference_number": reference}
+    columns = (values[name].alias(name) if name in values else name for name in feed.columns)
+    return rows.select(*columns, *others).withColumnsRenamed(SHORT_NAMES)

@@ -77,14 +77,17 @@ def abnormal_orders(lines: DataFrame, deviations: float = DEVIATIONS) -> DataFra
     return orders.where(any_of(flags.values())).withColumns(flags)
 
 
+def normal_lines(lines: DataFrame, deviations: float = DEVIATIONS, legacy: bool = False) -> DataFrame:
+    """The lines with a rate that is not abnormal; with `legacy`, all that have a rate."""
+    rated = lines.where(all_present("rate"))
+    return rated if legacy else rated.where(~normal_bounds(lines, ["rate"], deviations)["rate"].broken_by("rate"))
+
+
 def drop_outliers(lines: DataFrame, deviations: float = DEVIATIONS, legacy: bool = False) -> DataFrame:
     """Drop lines without a rate or with an abnormal one, and all lines of abnormal orders.
 
     All bounds come from the lines as given, which are read three times. With `legacy`, a line with an abnormal
     rate stays as long as its order is normal.
     """
-    kept = lines.where(all_present("rate"))
-    if not legacy:
-        kept = kept.where(~normal_bounds(lines, ["rate"], deviations)["rate"].broken_by("rate"))
     dropped_orders = abnormal_orders(lines, deviations).select("order_ref")
-    return skew_safe_join(kept, dropped_orders, ["order_ref"], "left_anti")
+    return skew_safe_join(normal_lines(lines, deviations, legacy), dropped_orders, ["order_ref"], "left_anti")

@@ -11,32 +11,42 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlane.operators.windows import row_count, with_global_position, with_group_windows
+from bidlane.functions.columns import sort_key
+from bidlane.operators.joins import skew_safe_join
+from bidlane.operators.windows import with_global_position
+from bidlane.sources.scratch import materialize
 
 SEED = 44
 TEST_SHARE = 0.3
 
+_COPIES_PER_TASK = 1_000_000
+
 
 def random_draw(keys: Sequence[str | Column], seed: int) -> Column:
     """A number from 0 up to 1, uniform over distinct keys and the same for equal ones."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def with_row_draw(rows: DataFrame, near_key: Sequence[str], seed: int) -> DataFrame:
-    """Add a `draw` of its own to each row. Rows that share their `near_key`, copies included, are numbered first."""
-    others = [name for name in rows.columns if name not in near_key]
-    numbered = with_group_windows(rows, near_key, others, preceding={"_copy": row_count()})
-    return numbered.withColumn("draw", random_draw([*near_key, "_copy"], seed)).drop("_copy")
-
+def sample_fraction(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int = SEED) -> DataFrame:
+    """Keep each row with the given chance, by a mere filter. `keys` must identify a row."""
+    return rows.where(random_draw(keys, seed) < fraction)
 
-def sample_fraction(rows: DataFrame, near_key: Sequence[str], fraction: float, seed: int = SEED) -> DataFrame:
-    """Keep each row with the given chance."""
-    return with_row_draw(rows, near_key, seed).where(F.col("draw") < fraction).drop("draw")
 
+def sample_exactly(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """Draw `size` rows without replacement, copies one by one, or all if there are fewer.
 
-def sample_exactly(rows: DataFrame, near_key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """Draw `size` rows without replacement, or all if there are fewer."""
-    return with_row_draw(rows, near_key, seed).orderBy("draw").limit(size).drop("draw")
+    Only a hash of each distinct row is shuffled, to count its copies. The winners are then fetched by a second pass.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(sort_key(*rows.columns)))
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+    ranges = counts.withColumn("first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_TASK))))
+    is_first = F.col("first") == 1
+    ranges = ranges.where(is_first).unionByName(ranges.where(~is_first).repartition("_hash", "first"))
+    copy_no = F.explode(F.sequence("first", F.least("_copies", F.col("first") + _COPIES_PER_TASK - 1)))
+    winners = ranges.withColumn("copy_no", copy_no).orderBy(random_draw(["_hash", "copy_no"], seed)).limit(size)
+    wins = materialize(winners.groupBy("_hash").agg(F.count("*").alias("_copies")))
+    fetched = skew_safe_join(hashed, wins, ["_hash"]).dropDuplicates(["_hash"])
+    return fetched.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(rows.columns)
 
 
 def with_holdout(rows: DataFrame, keys: Sequence[str], seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
@@ -44,11 +54,6 @@ def with_holdout(rows: DataFrame, keys: Sequence[str], seed: int = SEED, share:
     return rows.withColumn("draw", random_draw(keys, seed)).withColumn("is_test", F.col("draw") < share)
 
 
-def with_row_holdout(rows: DataFrame, near_key: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Add `draw` and `is_test`, for each row on its own."""
-    return with_row_draw(rows, near_key, seed).withColumn("is_test", F.col("draw") < TEST_SHARE)
-
-
 def fold_number(folds: int) -> Column:
     """A cross-validation fold for the rows of `with_holdout`. Rows that stay together there do so here."""
     return F.pmod(F.xxhash64("draw"), F.lit(folds)).cast("int")

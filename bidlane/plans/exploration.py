@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlane.operators.lines import LINE_ID
+from bidlane.operators.lines import LINE_ID, traceable_lines
 from bidlane.operators.quantiles import quartile_fences, within_fences
 from bidlane.operators.sampling import SEED, sample_exactly, sample_fraction
 from bidlane.operators.statistics import correlations, describe, histogram
@@ -52,10 +52,12 @@ def sample_plot_lines(
 ) -> DataFrame:
     """A fixed number of random lines with typical prices, few enough for a scatter plot."""
     lines = Warehouse(spark, data_dir, output_dir).cost_lines(*LINE_ID, *_PRICE_FACTORS)
-    return sample_exactly(within_fences(lines, "rate_usd"), LINE_ID, size, seed)
+    return sample_exactly(within_fences(lines, "rate_usd"), size, seed)
 
 
 def sample_line_fraction(spark: SparkSession, data_dir: str, *, fraction: float = 0.005, seed: int = SEED) -> DataFrame:
     """A random share of all lines, dirt included, for trying out ideas."""
-    lines = Warehouse(spark, data_dir).lines().select(*LINE_ID, "offer_type", "rate_usd", "miles", "feet")
-    return sample_fraction(materialize(lines), LINE_ID, fraction, seed)
+    warehouse = Warehouse(spark, data_dir)
+    lines = traceable_lines(warehouse.offers, warehouse.orders)
+    sample = sample_fraction(lines, ["offer_place", "order_place"], fraction, seed)
+    return sample.select(*LINE_ID, "offer_type", "rate_usd", "miles", "feet")

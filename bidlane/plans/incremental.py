@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidlane.functions.columns import all_present, indicator, sort_key
 from bidlane.functions.freight import is_quote
 from bidlane.functions.times import month_start
-from bidlane.operators.lines import LINE_ID, offer_lines, prorate, timely
+from bidlane.operators.lines import LINE_ID, hot_offer_hashes, offer_lines, prorate, timely
 from bidlane.operators.upserts import upsert
 from bidlane.sources.folders import Folder
 from bidlane.sources.scratch import materialize, scratch_scope
@@ -25,7 +25,8 @@ class CheapestOffers:
 
     def merge(self, offers: DataFrame, orders: DataFrame, load_name: str) -> None:
         """Take in a load of whole days, in any order of days. Whole days keep the lines of a pool together."""
-        lines = prorate(timely(offer_lines(offers, orders))).where(all_present("rate"))
+        prorated = prorate(timely(offer_lines(offers, orders)), hot_offer_hashes(offers, orders))
+        lines = prorated.where(all_present("rate"))
         changes = lines.select(
             "order_ref",
             month_start(F.col("created_at")).alias("first_month"),

@@ -37,9 +37,9 @@ def cheapest_offer_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_cost_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered order cost, with a pool's price shared only among the loads that it really carried."""
-    delivered = timely(Warehouse(spark, data_dir).lines()).where(F.col("delivered"))
+    warehouse = Warehouse(spark, data_dir)
     return (
-        prorate(delivered)
+        prorate(timely(warehouse.lines()).where(F.col("delivered")), warehouse.hot_offers)
         .groupBy("order_ref")
         .agg(
             F.count("*").alias("delivered_lines"),

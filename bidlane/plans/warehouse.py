@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlane.functions.freight import offered_in_time
 from bidlane.functions.work_calendar import CALIFORNIA, NATIONAL, WorkCalendar
-from bidlane.operators.bidding import LABEL_INPUTS, LABELS, label
-from bidlane.operators.cleaning import COST_INPUTS, clean, cost_features
+from bidlane.operators.bidding import LABEL_INPUTS, LABELS, label_without_outliers
+from bidlane.operators.cleaning import COST_INPUTS, cost_features, located_lines, with_clean_features
 from bidlane.operators.geography import CITY_PAIR, centroids, fill_miles, with_cities
-from bidlane.operators.lines import offer_lines, order_mentions, prorate, timely
+from bidlane.operators.lines import hot_offer_hashes, offer_lines, order_mentions, prorate, timely
 from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
 from bidlane.sources.folders import Folder
-from bidlane.sources.inputs import read_table
+from bidlane.sources.inputs import fingerprint, read_table
 from bidlane.sources.scratch import materialize, scratch_folder, small_table
 from bidlane.sources.stored import Publication, StoredTable
 
@@ -28,14 +28,17 @@ CLEAN_LINES = "clean_lines"
 KEPT_LINES = "kept_lines"
 LABELLED_LINES = "labelled_lines"
 COST_LINES = "cost_lines"
+ORDER_TABLE = "order_table"
+
+LOOKUP_TABLES = (schemas.ZONE_VERTICES, schemas.HOLIDAYS, schemas.US_PLACES, schemas.CA_PLACES)
 
 
 class Warehouse:
     """The input tables in `data_dir` and the results in `output_dir`, which is a scratch folder if not given.
 
-    The methods named after a stored table load it if an earlier job has written it to `output_dir`. Otherwise
-    they derive it, carrying only the columns asked for. `legacy` selects the older cleaning rules, and keeps
-    their results in a subfolder so that the two kinds never mix.
+    The methods named after a stored table load it if an earlier job has written it to `output_dir` from the input
+    files as they are now. Otherwise they derive it, carrying only the columns asked for. `legacy` selects the
+    older cleaning rules, and keeps their results in a subfolder so that the two kinds never mix.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy: bool = False):
@@ -52,8 +55,23 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.output / name)
 
+    def origin(self) -> str:
+        """Stands for the input as it is now. A derived table is stored with it, and is stale once it differs."""
+        return fingerprint(self.spark, self.data_dir, (schemas.OFFERS, schemas.ORDERS, *LOOKUP_TABLES))
+
     def has(self, name: str) -> bool:
-        return bool(self.output_dir) and self.table(name).exists()
+        """Whether this derived table is stored, and was made from the input as it is now."""
+        if not self.output_dir or not self.table(name).exists():
+            return False
+        is_current = self.table(name).origin() == self.origin()
+        if not is_current:
+            logging.getLogger(__name__).warning("%s is stale, since its input has changed; deriving it anew", name)
+        return is_current
+
+    def store(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """Replace a derived table. The origin is taken first, so input that changes meanwhile makes it stale."""
+        origin = self.origin() if self.output_dir else None
+        return self.table(name).replace(derive(), origin)
 
     def publication(self, name: str) -> Publication:
         return Publication(self.output / name)
@@ -74,6 +92,10 @@ class Warehouse:
     def orders(self) -> DataFrame:
         return self.read(schemas.ORDERS)
 
+    @cached_property
+    def hot_offers(self) -> list[int]:
+        return hot_offer_hashes(self.offers, self.orders)
+
     @cached_property
     def zones(self) -> DataFrame:
         return centroids(self.read(schemas.ZONE_VERTICES))
@@ -91,7 +113,7 @@ class Warehouse:
         return offer_lines(self.offers, self.orders)
 
     def prorated_lines(self) -> DataFrame:
-        return prorate(timely(self.lines()))
+        return prorate(timely(self.lines()), self.hot_offers)
 
     def priced_lines(self) -> DataFrame:
         """The prorated lines with a rate that could really be paid."""
@@ -102,8 +124,14 @@ class Warehouse:
         lines = self.with_cities(self.lines().where(offered_in_time()))
         return fill_miles(materialize(lines.select(*CITY_PAIR, "created_at", "miles", *columns)))
 
+    def located_lines(self) -> DataFrame:
+        return located_lines(self.lines(), self.zones, self.hot_offers)
+
+    def with_clean_features(self, located: DataFrame) -> DataFrame:
+        return with_clean_features(located, self.calendar(CALIFORNIA), self.legacy)
+
     def derive_clean_lines(self) -> DataFrame:
-        return clean(self.lines(), self.zones, self.calendar(CALIFORNIA), self.legacy)
+        return self.with_clean_features(self.located_lines())
 
     def derive_cost_lines(self) -> DataFrame:
         return cost_features(self.filled_lines(*COST_INPUTS), self.calendar(NATIONAL), self.legacy)
@@ -128,7 +156,8 @@ class Warehouse:
         """Columns of the labelled lines, for reading once."""
 
         def derive(names: list[str]) -> DataFrame:
-            return label(self.kept_lines(*(name for name in names if name not in LABELS), *LABEL_INPUTS))
+            inputs = (name for name in (*names, *LABEL_INPUTS, *OUTLIER_INPUTS) if name not in LABELS)
+            return label_without_outliers(self.clean_lines(*inputs), legacy=self.legacy)
 
         return self._load_or(LABELLED_LINES, columns, derive)
 

@@ -78,7 +78,7 @@ def test_labels_and_stored_tables(spark, tmp_path):
     ]
     data_dir, output_dir = write_tables(tmp_path, offers, [order("a"), order("b")]), str(tmp_path / "output")
     warehouse = Warehouse(spark, data_dir, output_dir)
-    preparation.clean_offer_lines(spark, data_dir, output_dir)
+    preparation.remove_outliers(spark, data_dir, output_dir)
     preparation.label_offer_lines(spark, data_dir, output_dir)
 
     labelled = warehouse.table(LABELLED_LINES).read()
@@ -93,10 +93,16 @@ def test_labels_and_stored_tables(spark, tmp_path):
     so_far = with_counts_so_far(labelled).select("order_ref", "n_offer", "ftl_offer_count")
     assert sorted(so_far.collect()) == [("a", 0, 1), ("a", 1, 1), ("a", 2, 2), ("b", 0, 0), ("b", 1, 1)]
 
+    assert warehouse.has(CLEAN_LINES) and warehouse.has(LABELLED_LINES)
+
+    # Once the input has changed, no job gets the lines that were stored before.
     write_tables(tmp_path, offers[:1], [order("a")])
-    assert warehouse.clean_lines("rate").count() == 5
+    assert warehouse.clean_lines("rate").count() == 1
     preparation.clean_offer_lines(spark, data_dir, output_dir)
     assert warehouse.table(CLEAN_LINES).read().count() == 1
+    assert warehouse.has(CLEAN_LINES) and not warehouse.has(LABELLED_LINES)
+    assert warehouse.labelled_lines("n_offer").count() == 1
+    assert preparation.label_offer_lines(spark, data_dir, output_dir).count() == 1
 
 
 @pytest.mark.parametrize("legacy, weekdays, in_hours", [(False, (0, 0, 5, 1), False), (True, (1, 1, 1, 1), True)])

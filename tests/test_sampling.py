@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidlane.operators.sampling import sample_exactly, sample_fraction, with_exact_holdout, with_row_holdout
+from bidlane.operators import sampling
+from bidlane.operators.sampling import sample_exactly, with_exact_holdout
 from bidlane.plans import exploration, market, preparation
 from bidlane.plans.sql import statements
 from bidlane.plans.warehouse import Warehouse
+from tests.builders import offer, order, write_tables
 from tests.comparison import assert_same_rows, bag, run_sql, to_pandas
 
 STATEMENTS = statements()
@@ -19,15 +21,39 @@ def population(name: str, data_dir: str, columns: list[str]):
     return bag(row.values() for row in run_sql(STATEMENTS[name], data_dir).select(columns).to_pylist())
 
 
-def test_copies_are_drawn_one_by_one_whatever_the_partitioning(spark):
+def test_copies_are_drawn_one_by_one_whatever_the_partitioning(spark, monkeypatch):
     rows = spark.range(6000).select(F.nullif(F.col("id") % 3, F.lit(0)).alias("value"))
-    key, moved = ["value"], rows.repartition(5)
-    drawn = bag(sample_fraction(rows, key, 0.1))
-    assert [drawn[value,] for value in (None, 1, 2)] == pytest.approx([200] * 3, abs=60)
-    assert bag(sample_fraction(moved, key, 0.1)) == drawn != bag(sample_fraction(rows, key, 0.1, seed=1))
-    assert bag(sample_exactly(rows, key, 90)) == bag(sample_exactly(moved, key, 90))
-    assert sample_exactly(rows.limit(4), key, 90).count() == 4
-    assert with_row_holdout(rows, key).where("is_test").count() == pytest.approx(1800, abs=150)
+    drawn = bag(sample_exactly(rows, 600))
+    assert [drawn[value,] for value in (None, 1, 2)] == pytest.approx([200] * 3, abs=60) and drawn.total() == 600
+    monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 300)
+    assert bag(sample_exactly(rows.repartition(5), 600)) == drawn != bag(sample_exactly(rows, 600, seed=1))
+    assert sample_exactly(rows.limit(4), 90).count() == 4
+
+
+def test_copies_of_lines_are_drawn_one_by_one_however_they_arise(spark, configure, tmp_path):
+    offers, orders = [*[offer(["a"])] * 2000, offer(["b"] * 2000), offer(["c"])], [*map(order, "ab" + "c" * 2000)]
+    data_dir = write_tables(tmp_path, offers, orders)
+
+    def drawn(**options):
+        return bag(exploration.sample_line_fraction(spark, data_dir, fraction=0.1, **options).select("order_ref"))
+
+    first = drawn()
+    assert [first[name,] for name in "abc"] == pytest.approx([200] * 3, abs=60)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 5})
+    assert drawn() == first != drawn(seed=1)
+
+
+def test_a_split_evaluates_its_input_once(spark, small_data):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    lines = spark.range(100).mapInArrow(count_rows, "id long").withColumn("is_test", F.col("id") < 30)
+    split = preparation.store_split(Warehouse(spark, small_data), "split", lines)
+    assert (split.count(), split.where("is_test").count(), evaluated.value) == (100, 30, 100)
 
 
 @pytest.mark.parametrize("size, test_size", [(0, 0), (1, 1), (10, 3), (1001, 301)])
@@ -46,7 +72,7 @@ def test_line_split_is_exact_even_and_stored(spark, medium_data, medium_output):
     for _, group in [*lines.groupby(lines.created_at.dt.to_period("M")), *lines.groupby("is_minimum")]:
         assert group.is_test.mean() == pytest.approx(0.3, abs=2.5 / math.sqrt(len(group)))
     stored = Warehouse(spark, medium_data, medium_output).publication("line_split").current()
-    test = spark.read.parquet(stored.path_of("test"))
+    test = spark.read.parquet(stored.path_of("side=test"))
     assert test.count() == lines.is_test.sum() and set(test.columns) > set(labelled.column_names)
 
 
