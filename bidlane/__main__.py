@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from bidlane import plans
 from bidlane.models.tasks import LARGE_LEARNERS
@@ -56,6 +57,11 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         if "learners" in parameters:
             large = {"dest": "learners", "action": "store_const", "const": LARGE_LEARNERS}
             command.add_argument("--large-models", help="fit many more and deeper trees", **large)
+        if "refit" in parameters:
+            command.add_argument("--saved-model", dest="refit", action="store_false", help="score without fitting")
+        if "cutoff" in parameters:
+            first_new = {"type": datetime.fromisoformat, "default": parameters["cutoff"].default}
+            command.add_argument("--cutoff", help="the time from which orders count as new", **first_new)
         if "legacy" in parameters:
             command.add_argument("--legacy", action="store_true", help="use the older definitions")
     return parser

@@ -5,18 +5,22 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import constant_array
+from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.statistics import value_counts
+from bidlane.operators.windows import row_count, with_group_windows
+from bidlane.sources.folders import Folder
+from bidlane.sources.scratch import materialize
 
 FEATURES = "features"
 MISSING_CATEGORY = "(missing)"
 MAX_SLOTS = 30
 
-# An encoding travels inside every task, so a feature with this many values is refused as a mistake.
-MAX_CATEGORIES = 100_000
+# The first so many values of a column are looked up in a literal array, and all others by a join.
+_LEADING_VALUES = 64
 
 
 @dataclass(frozen=True)
@@ -49,26 +53,57 @@ class Features:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Fitted `Features`: the divisor of each scaled column, and the training values of the others.
+    """Fitted `Features`: the divisor of each scaled column, and the ranks of the others' training values.
 
-    `ordinals` are in numeric order. `vocabularies` map each category to its number of rows, most frequent first.
+    Ordinal values rank by size, and one-hot categories from the most frequent down. `ordinals` and `vocabularies`
+    list only each column's leading values, as text. All of them, however many, are in the table `categories`, which
+    is joined for the `overflowing` columns.
     """
 
     plain: list[str]
     scales: dict[str, float]
-    ordinals: dict[str, list[float]]
-    vocabularies: dict[str, dict[str, int]]
+    ordinals: dict[str, list[str]]
+    vocabularies: dict[str, list[str]]
     max_slots: int
+    overflowing: list[str]
+    categories: DataFrame | None
 
     @classmethod
     def fit(cls, train: DataFrame, features: Features) -> "Encoding":
-        return cls(
-            list(features.plain),
-            _fit_scales(train, features.scaled) if features.scaled else {},
-            _fit_ordinals(train, features.ordinal) if features.ordinal else {},
-            _fit_vocabularies(train, features.one_hot) if features.one_hot else {},
-            features.max_slots,
-        )
+        scales = _fit_scales(train, features.scaled) if features.scaled else {}
+        if not features.ordinal and not features.one_hot:
+            return cls(list(features.plain), scales, {}, {}, features.max_slots, [], None)
+
+        texts = {name: _ordinal(name) for name in features.ordinal}
+        texts |= {name: _category(name) for name in features.one_hot}
+        order = F.when(F.col("column_name").isin(*features.ordinal), F.col("value").try_cast("double"))
+        counts = value_counts(train.withColumns(texts), list(texts)).dropna()
+        counts = materialize(counts.withColumn("order", order.otherwise(-F.col("row_count"))))
+        listed = max(_LEADING_VALUES, features.max_slots)
+        place = F.row_number().over(Window.partitionBy("column_name").orderBy("order", "value"))
+        placed = counts.select(place.alias("place"), "column_name", "value")
+        first = sorted(placed.where(F.col("place") <= listed + 1).collect())
+        leading = {name: [row.value for row in first if row.column_name == name] for name in texts}
+        overflowing = [name for name, values in leading.items() if len(values) > listed]
+
+        if set(overflowing) & set(features.ordinal):
+            ranked = with_group_windows(counts, ["column_name"], ["order", "value"], preceding={"rank": row_count()})
+            categories = materialize(ranked)
+        else:
+            # The rarer one-hot categories share a slot, so their exact ranks do not matter.
+            categories = counts.withColumn("rank", F.lit(listed))
+        lists = ({name: leading[name][:listed] for name in names} for names in (features.ordinal, features.one_hot))
+        return cls(list(features.plain), scales, *lists, features.max_slots, overflowing, categories)
+
+    def save(self, folder: Folder) -> None:
+        if self.categories is not None:
+            self.categories.write.parquet(folder.path_of("categories"))
+        folder.create_json("encoding.json", vars(self) | {"categories": None})
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Encoding":
+        categories = folder.spark.read.parquet(folder.path_of("categories")) if folder.has("categories") else None
+        return cls(**folder.read_json("encoding.json") | {"categories": categories})
 
     @property
     def position_columns(self) -> list[str]:
@@ -76,57 +111,75 @@ class Encoding:
         blocks = [name for name in self.vocabularies for _ in range(self._block_width(name))]
         return [*self.plain, *self.scales, *self.ordinals, *blocks]
 
-    def slots(self) -> list[tuple[str, str, int, int]]:
-        """Column, category, training rows and slot of every one-hot category. The rarest share the last slot."""
-        return [
-            (name, category, rows, min(rank, self.max_slots - 1))
-            for name, vocabulary in self.vocabularies.items()
-            for rank, (category, rows) in enumerate(vocabulary.items())
-        ]
+    def slots(self) -> DataFrame:
+        """`feature`, `category`, `line_count` and `slot` of every one-hot category. The rarest share the last slot."""
+        feature, value, last = F.col("column_name"), F.col("value"), F.lit(self.max_slots - 1)
+        ranks = (F.when(feature == name, _leading_rank(values, value)) for name, values in self.vocabularies.items())
+        chosen = self.categories.where(feature.isin(*self.vocabularies))
+        slotted = chosen.select(feature, value, "row_count", F.least(*ranks, last).cast("int"))
+        return slotted.toDF("feature", "category", "line_count", "slot")
 
     def scaled(self, name: str) -> Column:
         """The value over its scale. Values beyond the training range are not clipped."""
         return F.col(name) / self.scales[name]
 
-    def code(self, name: str, fail_on_unseen: bool = False) -> Column:
-        """The value's rank among the training values. An unseen one gives -1, unless `fail_on_unseen` is set."""
-        rank = F.array_position(constant_array(self.ordinals[name], "double"), F.col(name).cast("double")) - 1
-        if fail_on_unseen:
-            rank = F.when(rank >= 0, rank).otherwise(F.raise_error(f"A value of {name} was not seen in training"))
-        return F.coalesce(rank, F.lit(-1)).cast("int")
-
-    def hot_positions(self) -> Column:
-        """The vector positions of the one-hot blocks' ones, ascending. An unseen category's block has none."""
-        columns, per_block = self.position_columns, []
-        for name in self._blocks:
-            first, last = columns.index(name), columns.index(name) + self._block_width(name) - 1
-            place = F.array_position(constant_array(list(self.vocabularies[name]), "string"), _category(name))
-            by_place = [None, *(min(first + rank, last) for rank in range(len(self.vocabularies[name])))]
-            per_block.append(F.get(constant_array(by_place, "int"), place.cast("int")))
-        return F.filter(F.array(*per_block).cast("array<int>"), lambda position: position.isNotNull())
+    def with_hot_positions(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the vector positions of the one-hot blocks' ones, ascending. An unseen category's block has none."""
+        return self._with_columns(rows, {name: self._hot_positions()})
 
     def transform(self, rows: DataFrame, fail_on_unseen: bool = False) -> DataFrame:
-        """Add the `features` vector, without a shuffle or a join, to a batch or a stream."""
+        """Add the `features` vector to a batch or a stream. An unseen ordinal is -1, unless `fail_on_unseen` is set."""
         number_count = len(self.plain) + len(self.scales) + len(self.ordinals)
-        size = {"ml_attr": {"num_attrs": number_count}}
-        rows = rows.select("*", array_to_vector(self._numbers(fail_on_unseen)).alias("_numbers", metadata=size))
+        parts = {"_numbers": array_to_vector(self._numbers(fail_on_unseen))}
+        if self._blocks:
+            parts["_ones"] = self._hot_positions().cast("array<string>")
+        rows = self._with_columns(rows, parts).withMetadata("_numbers", {"ml_attr": {"num_attrs": number_count}})
         if not self._blocks:
             return rows.withColumnRenamed("_numbers", FEATURES)
 
-        rows = rows.withColumn("_ones", self.hot_positions().cast("array<string>"))
         positions = [str(position) for position in range(number_count, len(self.position_columns))]
         as_blocks = CountVectorizerModel.from_vocabulary(positions, inputCol="_ones", outputCol="_blocks")
         assembler = VectorAssembler(inputCols=["_numbers", "_blocks"], outputCol=FEATURES)
         return assembler.transform(as_blocks.transform(rows)).drop("_numbers", "_ones", "_blocks")
 
-    def dot(self, weights: Sequence[float]) -> Column:
-        """The product of the feature vector with `weights`, without building the vector."""
+    def with_linear_score(self, rows: DataFrame, name: str, weights: Sequence[float], intercept: float) -> DataFrame:
+        """Add the product of the feature vector with `weights` plus `intercept`, without building the vector."""
         weight_at = constant_array(weights, "double")
         terms = F.concat(
             F.transform(self._numbers(), lambda number, position: number * weight_at[position]),
-            F.transform(self.hot_positions(), lambda position: weight_at[position]),
+            F.transform(self._hot_positions(), lambda position: weight_at[position]),
         )
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + intercept
+        return self._with_columns(rows, {name: score})
+
+    def _with_columns(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add columns that are built on `_rank`. Spark broadcasts the stored categories if it finds them small."""
+        for name in self.overflowing:
+            own = self.categories.where(F.col("column_name") == name).select("value", "rank")
+            keyed = rows.withColumn("_value", self._text(name))
+            rows = skew_safe_join(keyed, own.toDF("_value", f"_rank_{name}"), ["_value"], "left").drop("_value")
+        return rows.withColumns(columns).drop(*(f"_rank_{name}" for name in self.overflowing))
+
+    def _text(self, name: str) -> Column:
+        return _ordinal(name) if name in self.ordinals else _category(name)
+
+    def _rank(self, name: str) -> Column:
+        """The value's rank among the training values; null if it is unseen."""
+        rank = _leading_rank((self.ordinals | self.vocabularies)[name], self._text(name))
+        return F.coalesce(rank, f"_rank_{name}") if name in self.overflowing else rank
+
+    def _code(self, name: str, fail_on_unseen: bool) -> Column:
+        unseen = F.raise_error(f"A value of {name} was not seen in training") if fail_on_unseen else F.lit(-1)
+        return F.coalesce(self._rank(name), unseen)
+
+    def _hot_positions(self) -> Column:
+        firsts = constant_array([self.position_columns.index(name) for name in self._blocks], "int")
+
+        def position(rank: Column, block: Column) -> Column:
+            return F.when(rank.isNotNull(), firsts[block] + F.least(rank, F.lit(self.max_slots - 1)).cast("int"))
+
+        ranks = F.array(*map(self._rank, self._blocks)).cast("array<bigint>")
+        return F.filter(F.transform(ranks, position), lambda each: each.isNotNull())
 
     def _numbers(self, fail_on_unseen: bool = False) -> Column:
         """The positions before the one-hot blocks, as an array.
@@ -134,7 +187,7 @@ class Encoding:
         The higher-order function also keeps this wide step out of whole-stage code generation. Fused, a chain of
         models makes one method too long for the JVM to compile, which runs many times slower.
         """
-        codes = (self.code(name, fail_on_unseen) for name in self.ordinals)
+        codes = (self._code(name, fail_on_unseen) for name in self.ordinals)
         numbers = F.array(*self.plain, *map(self.scaled, self.scales), *codes)
         return F.transform(numbers, lambda number: number.cast("double"))
 
@@ -155,20 +208,10 @@ def _fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: float(value or 1) for name, value in zip(columns, largest)}
 
 
-def _fit_ordinals(train: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    values = train.select(F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))))
-    seen = _collect_categories(values.dropna().distinct())
-    return {name: sorted(value for position, value in seen if position == index) for index, name in enumerate(columns)}
-
-
-def _fit_vocabularies(train: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    counts = value_counts(train.select(*(_category(name).alias(name) for name in columns)), columns)
-    ranked = sorted(_collect_categories(counts), key=lambda row: (-row.row_count, row.value))
-    return {name: {row.value: row.row_count for row in ranked if row.column_name == name} for name in columns}
+def _ordinal(name: str) -> Column:
+    """The number as text. Adding zero turns -0.0 into 0.0."""
+    return (F.col(name).cast("double") + 0.0).cast("string")
 
 
-def _collect_categories(categories: DataFrame) -> list[Row]:
-    rows = categories.take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"Categorical features have over {MAX_CATEGORIES} values; scale or bucket them instead")
-    return rows
+def _leading_rank(values: Sequence[str], text: Column) -> Column:
+    return F.nullif(F.array_position(constant_array(values, "string"), text), F.lit(0)) - 1

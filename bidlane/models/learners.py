@@ -4,11 +4,12 @@ A learner fits rows of `features` and `label`. The fitted stages add `prediction
 have one, `probability`.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -24,10 +25,14 @@ from pyspark.sql import functions as F
 
 from bidlane.models.encoding import FEATURES
 from bidlane.operators.sampling import SEED
+from bidlane.sources.scratch import enable_checkpoints
 
 LABEL = "label"
 CLASS_INDEX = "class_index"
 
+# Each boosted tree lengthens the lineage of the next one's tasks, until they overflow the stack.
+_MOST_TREES_WITHOUT_CHECKPOINTS = 50
+
 
 class Learner(ABC):
     prediction_type: ClassVar[str] = "double"
@@ -96,7 +101,7 @@ class Boosted(Learner):
     """Gradient-boosted trees.
 
     MLlib has no L1 or L2 penalty on leaf values. `split_penalty` takes their place: a split must lower the
-    variance of its rows by this share of the label's variance.
+    variance of its rows by this share of the label's variance. A row with label 1 counts `positive_weight` times.
     """
 
     family: ClassVar[type[GBTRegressor] | type[GBTClassifier]]
@@ -106,8 +111,15 @@ class Boosted(Learner):
     split_penalty: float = 0.0
     min_leaf_lines: int = 10
     learning_rate: float = 0.3
+    positive_weight: float = 1.0
+
+    def weighted(self, examples: DataFrame) -> DataFrame:
+        return examples.withColumn("weight", F.when(F.col(LABEL) == 1, self.positive_weight).otherwise(1.0))
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
+        is_long = self.trees > _MOST_TREES_WITHOUT_CHECKPOINTS
+        if is_long:
+            enable_checkpoints(examples.sparkSession)
         variance = examples.agg(F.var_pop(LABEL)).first()[0] if self.split_penalty else 0.0
         estimator = self.family(
             maxIter=self.trees,
@@ -116,9 +128,11 @@ class Boosted(Learner):
             minInstancesPerNode=self.min_leaf_lines,
             stepSize=self.learning_rate,
             maxBins=64,
+            weightCol="weight",
+            checkpointInterval=10 if is_long else -1,
             seed=SEED,
         )
-        return [estimator.fit(examples)]
+        return [estimator.fit(self.weighted(examples))]
 
 
 class BoostedRegressor(Boosted):
@@ -159,7 +173,7 @@ class LeastSquares(Learner):
             tol=1e-10,
             **self.penalty(rows, deviation),
         )
-        return [slicer, regression.fit(slicer.transform(examples))]
+        return [slicer, fit_iteratively(regression, slicer.transform(examples))]
 
 
 class Ridge(LeastSquares):
@@ -183,7 +197,8 @@ class Logistic(Learner):
     scale_matters = True
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        return [LogisticRegression(regParam=1 / examples.count(), standardization=False).fit(examples)]
+        regression = LogisticRegression(regParam=1 / examples.count(), standardization=False, maxIter=300)
+        return [fit_iteratively(regression, examples)]
 
 
 class LinearSvm(Learner):
@@ -192,4 +207,15 @@ class LinearSvm(Learner):
     scale_matters = True
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        return [LinearSVC(regParam=1 / examples.count(), standardization=False, maxIter=40).fit(examples)]
+        machine = LinearSVC(regParam=1 / examples.count(), standardization=False, maxIter=300)
+        return [fit_iteratively(machine, examples)]
+
+
+def fit_iteratively(estimator: Estimator, examples: DataFrame) -> Transformer:
+    """Fit, and warn if the solver ran out of iterations before it converged."""
+    model = estimator.fit(examples)
+    summary = model.summary() if callable(model.summary) else model.summary
+    if summary.totalIterations >= estimator.getMaxIter():
+        name = type(estimator).__name__
+        logging.getLogger(__name__).warning("%s has not converged in %d iterations", name, estimator.getMaxIter())
+    return model

@@ -18,9 +18,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_most: int | None = None
+) -> list[Result]:
     """`work` for each item, in order. The Spark jobs keep the caller's job group, so they can be cancelled."""
-    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))) as pool:
+    threads = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
+    with ThreadPoolExecutor(min(threads, at_most or threads)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [each.result() for each in running]
 

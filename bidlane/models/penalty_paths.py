@@ -5,6 +5,7 @@ their columns. Spark adds these up per fold; a fit then costs a small matrix com
 which turns the 240 fits of a typical cross-validation into a single scan.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -70,6 +71,8 @@ class Moments:
             weights, ahead = updated, updated + age / (age + 3) * (updated - weights)
             if converged:
                 break
+        else:
+            logging.getLogger(__name__).warning("The lasso path has not converged in %d steps", _LASSO_MAX_STEPS)
         return self._with_intercepts(weights * deviations[-1] / deviations[:-1])
 
     def mse(self, fits: np.ndarray) -> np.ndarray:

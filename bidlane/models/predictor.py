@@ -66,8 +66,8 @@ class Predictor:
         """Add the output columns to every row."""
         require_columns(rows, self.encoding.position_columns, f"the lines to score for {self.output.prediction}")
         if self._is_linear:
-            prediction = self.encoding.dot(self.weights()) + self.model.stages[-1].intercept
-            return rows.withColumn(self.output.prediction, prediction)
+            intercept = self.model.stages[-1].intercept
+            return self.encoding.with_linear_score(rows, self.output.prediction, self.weights(), intercept)
 
         set_aside = {name: f"_own_{name}" for name in rows.columns if name in _MLLIB_COLUMNS}
         scored = self.model.transform(self.encoding.transform(rows.withColumnsRenamed(set_aside)))
@@ -99,12 +99,13 @@ class Predictor:
 
     def save(self, folder: Folder) -> None:
         self.model.save(folder.path_of("model"))
-        folder.create_json("predictor.json", {"encoding": asdict(self.encoding), "output": asdict(self.output)})
+        self.encoding.save(folder)
+        folder.create_json("output.json", asdict(self.output))
 
     @classmethod
     def load(cls, folder: Folder) -> "Predictor":
-        saved, model = folder.read_json("predictor.json"), PipelineModel.load(folder.path_of("model"))
-        return cls(Encoding(**saved["encoding"]), model, Output(**saved["output"]))
+        model = PipelineModel.load(folder.path_of("model"))
+        return cls(Encoding.load(folder), model, Output(**folder.read_json("output.json")))
 
     @property
     def _is_linear(self) -> bool:

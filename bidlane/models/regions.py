@@ -40,12 +40,13 @@ class Regions:
     def nearest(self, x: str, y: str) -> Column:
         """The region of a point, also of one that the fit never saw."""
 
-        def candidate(center: Column, number: Column) -> Column:
-            east, north = F.col(x) - center[0], F.col(y) - center[1]
-            return F.struct((east * east + north * north).alias("distance"), number.alias("region"))
+        def distance(center_x: float, center_y: float) -> str:
+            east, north = f"({x} - {center_x!r}D)", f"({y} - {center_y!r}D)"
+            return f"{east} * {east} + {north} * {north}"
 
-        candidates = F.transform(constant_array(self.centers, "array<double>"), candidate)
-        return F.zeroifnull(F.array_min(candidates)["region"])
+        # Written out, the distances are compiled; a lambda over the centres would be interpreted for every line.
+        distances = F.expr(f"array({', '.join(distance(*center) for center in self.centers)})").cast("array<double>")
+        return F.zeroifnull(F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def center(self, cluster: Column) -> Column:
         """The centre of a region, as an array of x and y."""

@@ -51,7 +51,8 @@ IS_MINIMUM = Task(
             *("predicted_offer_count", "n_offer"),
         ),
     ),
-    learner=BoostedClassifier(),
+    # Only about one line in five is the cheapest. Unweighted, the model would pass over most of them.
+    learner=BoostedClassifier(positive_weight=1.5),
     output=Output("predicted_is_minimum", probability="probability"),
 )
 
@@ -115,9 +116,9 @@ IS_MINIMUM_BASELINE = Task(
 # Larger models by label, for when there is the time to fit them and the data to support them.
 LARGE_LEARNERS = {
     "offer_count": Tree(max_depth=30, min_leaf_lines=2),
-    "min_rate": BoostedRegressor(trees=500, max_depth=10),
-    "is_minimum": BoostedClassifier(trees=500, max_depth=10),
-    "is_pool": BoostedClassifier(trees=100, max_depth=7),
+    "min_rate": replace(MIN_RATE.learner, trees=500, max_depth=10, learning_rate=0.05),
+    "is_minimum": replace(IS_MINIMUM.learner, trees=500, max_depth=10, learning_rate=0.05),
+    "is_pool": replace(IS_POOL.learner, trees=100, max_depth=7, learning_rate=0.1),
 }
 
 

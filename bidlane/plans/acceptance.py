@@ -6,27 +6,43 @@ fits a chain without that hindsight.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlane.functions.times import month_start
+from bidlane.functions.columns import all_present
+from bidlane.functions.times import month_start, wall_clock
 from bidlane.models.chain import CHAIN, OfferChain, chain_inputs
 from bidlane.models.learners import Learner
 from bidlane.models.predictor import Task
 from bidlane.models.regions import REGION_COUNT, Regions
-from bidlane.operators.bidding import ARRIVAL_ORDER, LABELLED_ID, with_counts_so_far
+from bidlane.models.tasks import with_all_candidates
+from bidlane.operators.bidding import (
+    ARRIVAL_ORDER,
+    LABEL_INPUTS,
+    LABELLED_ID,
+    LABELS,
+    label_without_outliers,
+    with_counts_so_far,
+    with_offer_counts,
+)
 from bidlane.operators.geography import endpoints
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.metrics import as_metric_table, confusion_metrics, error_distribution, mean_squared_error
+from bidlane.operators.outliers import OUTLIER_INPUTS
 from bidlane.operators.sampling import SEED, holdout_side, training_side, with_holdout
 from bidlane.operators.statistics import labelled_rows
 from bidlane.plans.warehouse import Warehouse
+from bidlane.sources.folders import Folder
 from bidlane.sources.scratch import materialize, small_table
 
 ACCEPTANCE_RUN = "acceptance_run"
 HISTORY_CHAIN = "history_chain"
 LIVE_CHAIN = "live_chain"
+OFFER_CHAIN = "offer_chain"
+
+NEW_ORDERS_FROM = datetime(2022, 1, 1)
 
 Learners = Mapping[str, Learner] | None
 
@@ -169,6 +185,38 @@ def score_latest_month(
     return warehouse.table("latest_month_scores").replace(scores)
 
 
+def score_new_offers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime = NEW_ORDERS_FROM,
+    learners: Learners = None,
+    refit: bool = True,
+) -> DataFrame:
+    """Store `new_offer_scores`: every offer, outliers too, on the orders first placed on or after `cutoff`.
+
+    A chain is fitted on the earlier orders, saved as `offer_chain` and loaded for scoring. Without `refit`, the one
+    saved earlier is used, and the input needs no earlier orders.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    clean = warehouse.clean_lines(*_scoring_inputs(), *OUTLIER_INPUTS, "ordered_at")
+    earlier = materialize(clean.where(F.col("ordered_at") < wall_clock(cutoff)).select("order_ref").distinct())
+    saved = warehouse.publication(OFFER_CHAIN)
+    if refit:
+        labelled = label_without_outliers(clean).select("order_ref", *chain_inputs())
+        history = materialize(skew_safe_join(labelled, earlier, ["order_ref"], "left_semi"))
+        with saved.publish() as folder:
+            OfferChain.fit(history, Regions.fit(endpoints(history)), learners=learners).save(folder)
+    scores = _score_unlabelled(saved.current(), skew_safe_join(clean, earlier, ["order_ref"], "left_anti"))
+    return warehouse.table("new_offer_scores").replace(scores)
+
+
+def score_offers(saved_chain: Folder, warehouse: Warehouse) -> DataFrame:
+    """Score all raw offers and orders of a warehouse with any saved chain, without labels or fitting."""
+    return _score_unlabelled(saved_chain, warehouse.clean_lines(*_scoring_inputs()))
+
+
 def train_live_chain(spark: SparkSession, data_dir: str, output_dir: str, *, learners: Learners = None) -> None:
     """Save `live_chain`, fitted on all lines with only the offer counts that were known when each arrived."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -193,6 +241,22 @@ def scored_lines(warehouse: Warehouse, tasks: Sequence[Task], learners: Learners
     return OfferChain.fit(training_side(lines), regions, tasks, learners).score(lines)
 
 
+def _scoring_inputs() -> list[str]:
+    """The columns of the clean lines that any saved chain may need, also one with features chosen by a study."""
+    candidates = chain_inputs([with_all_candidates(task) for task in CHAIN])
+    return [name for name in (*LABEL_INPUTS, *candidates) if name not in LABELS]
+
+
+def _score_unlabelled(saved_chain: Folder, clean_lines: DataFrame) -> DataFrame:
+    """The verdicts on the lines that have a rate; none if the chain had nothing to learn from."""
+    chain = OfferChain.load(saved_chain)
+    lines = with_offer_counts(clean_lines.where(all_present("rate") & F.lit(bool(chain.regions.centers))))
+    return chain.score(lines).select(
+        *(*LABELLED_ID, "carrier_id", "created_at", "rate", "ftl_offer_count"),
+        *("predicted_offer_count", "predicted_min_rate", "probability", "predicted_is_minimum"),
+    )
+
+
 def _split_at_latest_month(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The lines of the earlier orders and of the latest month's, an order counting from when it was first placed."""
     lines = materialize(warehouse.labelled_lines(*LABELLED_ID, "ordered_at", *chain_inputs()))

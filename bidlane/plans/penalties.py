@@ -8,25 +8,26 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlane.models.cost import delivered_quotes
+from bidlane.models.cost import delivered_pools, delivered_quotes
 from bidlane.models.encoding import Encoding
 from bidlane.models.parallel import in_parallel
 from bidlane.models.penalty_paths import Moments, moments_by_part
 from bidlane.models.selection import ranking
-from bidlane.models.tasks import QUOTE_RATE
+from bidlane.models.tasks import POOLED_RATE, QUOTE_RATE
 from bidlane.operators.cleaning import COST_COLUMNS
 from bidlane.operators.lines import LINE_ID
-from bidlane.operators.sampling import fold_number, training_side, with_row_holdout
+from bidlane.operators.sampling import fold_number, training_side, with_holdout
 from bidlane.plans.baselines import SEGMENT_INPUTS, SEGMENT_TASKS, segment_lines
 from bidlane.plans.costs import COST_MODEL_SEED
 from bidlane.plans.warehouse import Warehouse
-from bidlane.sources.scratch import materialize, small_table
+from bidlane.sources.scratch import small_table
 
 SWEEP_ALPHAS = (0.001, 0.01, 0.1, 1.0, 10.0, 20.0, 30.0, 40.0)
 QUOTE_RATE_ALPHAS = {
     "ridge": tuple(tenths / 10 for tenths in range(340, 360)),
     "lasso": tuple(hundredths / 100 for hundredths in range(20, 30)),
 }
+POOLED_RATE_ALPHAS = {"lasso": {"tuned": 0.21, "default": 1.0}, "ridge": {"default": 1.0, "tuned": 2.88}}
 
 _SOLVERS = {"lasso": Moments.lasso, "ridge": Moments.ridge}
 
@@ -46,7 +47,7 @@ def tune_quote_rate_penalty(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     quotes = delivered_quotes(warehouse.cost_lines(*COST_COLUMNS))
-    lines = materialize(with_row_holdout(quotes, LINE_ID, COST_MODEL_SEED))
+    lines = with_holdout(quotes, LINE_ID, COST_MODEL_SEED)
     encoding = Encoding.fit(training_side(lines), QUOTE_RATE.features)
     part = F.when(F.col("is_test"), folds).otherwise(fold_number(folds))
     *by_fold, test = moments_by_part(lines, encoding, QUOTE_RATE.label, part, folds + 1)
@@ -67,6 +68,29 @@ def tune_quote_rate_penalty(
     return small_table(spark, rows, columns)
 
 
+def compare_pooled_rate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ridge against lasso for the pooled rate, each at its default and its tuned penalty, on one 30% holdout.
+
+    The lowest holdout error is best; ties go to the lasso, then to the lower penalty.
+    """
+    pools = delivered_pools(Warehouse(spark, data_dir, output_dir).cost_lines(*COST_COLUMNS))
+    lines = with_holdout(pools, LINE_ID, COST_MODEL_SEED)
+    encoding = Encoding.fit(training_side(lines), POOLED_RATE.features)
+    train, test = moments_by_part(lines, encoding, POOLED_RATE.label, F.col("is_test").cast("int"), 2)
+
+    settings = [(model, *setting) for model, alphas in POOLED_RATE_ALPHAS.items() for setting in alphas.items()]
+    fits = np.vstack([_SOLVERS[model](train, [alpha]) for model, _, alpha in settings])
+    train_mse, test_mse = (dict(zip(settings, _known(side.mse(fits)))) for side in (train, test))
+    (baseline,), best = _known(test.mse(train.baseline())), ranking(test_mse)[0]
+    sizes = (train.rows + test.rows, test.rows)
+    return small_table(
+        spark,
+        [(*each, *sizes, train_mse[each], test_mse[each], baseline, each == best) for each in settings],
+        "model string, setting string, alpha double, line_count bigint, test_lines bigint, "
+        "train_mse double, test_mse double, baseline_mse double, is_best boolean",
+    )
+
+
 def regularization_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, alphas: Sequence[float] = SWEEP_ALPHAS
 ) -> DataFrame:

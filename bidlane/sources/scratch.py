@@ -27,6 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits. A session that names its shared folder has that from the start."""
+    if not spark.sparkContext.getCheckpointDir():
+        folder = OwnFolder(Folder(spark, shared_folder(spark)), "bidlane")
+        folder.remove_at_exit()
+        spark.sparkContext.setCheckpointDir(folder.path)
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
     folder = OwnFolder(Folder(spark, shared_folder(spark)), "bidlane")

@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
+from bidlane.models import penalty_paths
 from bidlane.models.cost import blended_cost
 from bidlane.models.encoding import Encoding, Features
-from bidlane.models.learners import BoostedClassifier, BoostedRegressor, Lasso, Logistic, Ridge, Tree
+from bidlane.models.learners import BoostedClassifier, BoostedRegressor, Lasso, Logistic, Ridge, Tree, fit_iteratively
 from bidlane.models.penalty_paths import moments_by_part
 from bidlane.models.predictor import Output, Predictor, Task
 from bidlane.models.regions import Regions, elbow, fit_regions
@@ -22,12 +24,13 @@ from bidlane.models.selection import (
     cross_validate_tree,
     ranking,
 )
+from bidlane.operators.metrics import area_under_roc
 from bidlane.operators.sampling import fold_number, training_side, with_holdout
 from bidlane.plans.backtests import policy_costs
 from bidlane.sources.schemas import MissingColumnsError
 from bidlane.sources.scratch import small_table
 from tests.brute_force import design_matrix, fitted_values, lasso_weights, ridge_weights
-from tests.comparison import assert_same_rows, mse, to_pandas
+from tests.comparison import area_under_curve, assert_same_rows, mse, to_pandas
 
 FEATURES = Features(scaled=("size", "noise", "same"), ordinal=("week",), one_hot=("city",))
 PRICE = Task("price", FEATURES, Ridge(), Output("guess"))
@@ -65,13 +68,38 @@ def test_rare_categories_share_the_last_slot_and_unseen_ones_have_none(spark, ca
     names = [None, *(f"c{no:02}" for no in range(1, categories))]
     encoding = Encoding.fit(small_table(spark, zip([None, *names]), "city string"), Features(one_hot=("city",)))
     encoded = encoding.transform(small_table(spark, zip([*names, "unseen"]), "city string"))
-    vectors, positions = zip(*encoded.select("features", encoding.hot_positions()).collect())
+    vectors, positions = zip(*encoding.with_hot_positions(encoded, "ones").select("features", "ones").collect())
     slots = [min(rank, 29) for rank in range(categories)]
     assert list(positions) == [*([slot] for slot in slots), []]
     assert [list(np.flatnonzero(vector.toArray())) for vector in vectors] == list(positions)
     assert {len(vector) for vector in vectors} == {min(categories, 30)}
 
 
+def test_a_column_may_have_any_number_of_values(spark, folder):
+    train = spark.range(200_000).selectExpr("format_string('c%06d', id) AS city", "id * 2 AS week")
+    Encoding.fit(train, Features(ordinal=("week",), one_hot=("city",))).save(folder)
+    encoding = Encoding.load(folder)
+    others = small_table(spark, [("c000003", 6), ("c199999", 399_998), ("unseen", 399_997)], "city string, week long")
+    vectors = {row.city: row.features.toArray() for row in encoding.transform(others).collect()}
+    codes = {city: (vector[0], list(np.flatnonzero(vector[1:]))) for city, vector in vectors.items()}
+    assert codes == {"c000003": (3, [3]), "c199999": (199_999, [29]), "unseen": (-1, [])}
+    assert len(encoding.vocabularies["city"]) < 100 and encoding.slots().where("slot = 29").count() == 200_000 - 29
+
+
+def test_solvers_say_when_they_have_not_converged(rows, monkeypatch, caplog):
+    fit_iteratively(LinearSVC(maxIter=2), IS_DEAR.encode(rows, Logistic())[1])
+    monkeypatch.setattr(penalty_paths, "_LASSO_MAX_STEPS", 1)
+    moments_by_part(rows, Encoding.fit(rows, FEATURES), "price", F.lit(0), 1)[0].lasso([0.01])
+    assert "LinearSVC has not converged" in caplog.text and "lasso path has not converged" in caplog.text
+
+
+def test_the_area_under_the_curve_counts_ties_as_half(rows, table):
+    coarse = rows.withColumn("score", F.floor(F.col("size") / 30))
+    expected = area_under_curve(table.is_dear, table["size"] // 30)
+    assert area_under_roc(coarse, "is_dear", "score") == pytest.approx(expected)
+    assert area_under_roc(coarse.where("is_dear = 1"), "is_dear", "score") is None
+
+
 @pytest.mark.parametrize("learner, solve, margin", [(Ridge(7), ridge_weights, 1e-8), (Lasso(3), lasso_weights, 0.01)])
 def test_linear_models_minimise_their_stated_objective(rows, table, learner, solve, margin):
     matrix, price = design_matrix(table, FEATURES), table.price.to_numpy()
