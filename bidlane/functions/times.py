@@ -23,6 +23,11 @@ def epoch_seconds(time: Column) -> Column:
     return (time - wall_clock(EPOCH)).cast("long")
 
 
+def period_number(time: Column, days: int) -> Column:
+    """The number of the stretch of so many days in which the time lies, counted from 1970."""
+    return F.floor(F.unix_date(time.cast("date")) / days)
+
+
 def time_parts(time: Column, prefix: str, parts: Sequence[str]) -> dict[str, Column]:
     """Columns `<prefix>_<part>` for any of month, day of month, weekday (Monday is 0), ISO week and hour."""
     return {f"{prefix}_{part}": _EXTRACTORS[part](time) for part in parts}

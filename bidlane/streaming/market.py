@@ -7,15 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from bidlane.functions.columns import all_present, indicator, sort_key
 from bidlane.functions.freight import is_pool, is_quote
 from bidlane.functions.parsing import finite, parse_time
-from bidlane.functions.times import hour_start, month_start
+from bidlane.functions.times import hour_start
 from bidlane.operators.lines import offer_mentions
-from bidlane.streaming.live_table import LiveTable
+from bidlane.streaming.live_table import LiveTotals
 
 
-class BestQuotes(LiveTable):
+class BestQuotes(LiveTotals):
     """Each order's offer counts and its lowest full-truck quote so far."""
 
-    partition_by = "first_month"
+    keys = ("order_ref",)
+    rules = {"offer_count": F.sum, "quote_count": F.sum, "best": F.min, "last_offer_at": F.max}
 
     def follow(self, offers: DataFrame) -> StreamingQuery:
         """Follow a stream of raw offers. Orders never expire, so the stored table itself is the state."""
@@ -23,23 +24,15 @@ class BestQuotes(LiveTable):
         mentions = offer_mentions(offers).where(all_present("created_at"))
         changes = mentions.select(
             "order_ref",
-            month_start(F.col("created_at")).alias("first_month"),
             F.lit(1).alias("offer_count"),
             indicator(is_quote()).alias("quote_count"),
             F.when(is_usable_quote, sort_key("rate_usd", "created_at", "carrier_id")).alias("best"),
             F.col("created_at").alias("last_offer_at"),
         )
-        rules = {
-            "first_month": F.min,
-            "offer_count": F.sum,
-            "quote_count": F.sum,
-            "best": F.min,
-            "last_offer_at": F.max,
-        }
-        return self._upsert(changes, ["order_ref"], rules)
+        return self._append(changes)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
+        return super().read().select(
             *("order_ref", "offer_count", "quote_count"),
             F.col("best.rate_usd").alias("best_quote"),
             F.col("best.created_at").alias("best_quote_at"),
@@ -48,10 +41,11 @@ class BestQuotes(LiveTable):
         )
 
 
-class HourlyVolume(LiveTable):
+class HourlyVolume(LiveTotals):
     """The number and the price level of quotes and pools per hour of creation."""
 
-    partition_by = "year"
+    keys = ("hour_start", "offer_type")
+    rules = {"offer_count": F.sum, "rate_count": F.sum, "rate_total": F.sum, "min_rate": F.min, "max_rate": F.max}
 
     def follow(self, offers: DataFrame) -> StreamingQuery:
         """Follow a stream of raw offers. A late offer corrects its own hour, however long ago that was."""
@@ -59,21 +53,12 @@ class HourlyVolume(LiveTable):
         changes = offers.where(hour.isNotNull() & (is_quote() | is_pool())).select(
             hour.alias("hour_start"),
             "offer_type",
-            F.year(hour).alias("year"),
             F.lit(1).alias("offer_count"),
             indicator(rate.isNotNull()).alias("rate_count"),
             *(rate.alias(name) for name in ("rate_total", "min_rate", "max_rate")),
         )
-        rules = {
-            "year": F.min,
-            "offer_count": F.sum,
-            "rate_count": F.sum,
-            "rate_total": F.sum,
-            "min_rate": F.min,
-            "max_rate": F.max,
-        }
-        return self._upsert(changes, ["hour_start", "offer_type"], rules)
+        return self._append(changes)
 
     def read(self) -> DataFrame:
         mean_rate = F.try_divide("rate_total", "rate_count").alias("mean_rate")
-        return self.table.read().select("hour_start", "offer_type", "offer_count", mean_rate, "min_rate", "max_rate")
+        return super().read().select("hour_start", "offer_type", "offer_count", mean_rate, "min_rate", "max_rate")
