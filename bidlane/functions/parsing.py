@@ -11,6 +11,16 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 _VOTES = r"\A\[(\d{1,9}), (\d{1,9})\]\z"
 
+# Common ways to write a time, each with the exact shape of its text: Spark's parser ignores case and padding.
+TIME_STYLES = {
+    "yyyy-MM-dd HH:mm:ss": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+    "yyyy-MM-dd'T'HH:mm:ss": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d",
+    "yyyy/MM/dd HH:mm:ss": r"\d{4}/\d\d/\d\d \d\d:\d\d:\d\d",
+    "M/d/yyyy h:mm:ss a": r"[1-9]\d?/[1-9]\d?/\d{4} [1-9]\d?:\d\d:\d\d [AP]M",
+    "d MMM yyyy HH:mm": r"[1-9]\d? [A-Z][a-z][a-z] \d{4} \d\d:\d\d",
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+}
+
 
 def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """A wall-clock time from exactly `yyyy-MM-dd HH:mm:ss`, or from one of `other_formats`."""
@@ -18,6 +28,13 @@ def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(standard, *(_parse_formatted(text, pattern) for pattern in other_formats))
 
 
+def parse_styled_time(text: Column) -> tuple[Column, Column]:
+    """The number of the text's style in `TIME_STYLES` and its wall-clock time; both null if it is no real time."""
+    fits = [text.rlike(rf"\A(?!.*0000){shape}\z") for shape in TIME_STYLES.values()]
+    time = F.coalesce(*(F.when(fit, _parse_formatted(text, pattern)) for fit, pattern in zip(fits, TIME_STYLES)))
+    return F.when(time.isNotNull(), F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits)))), time
+
+
 def parse_number(text: Column) -> Column:
     """A number from a plain decimal: no exponent, separators, currency sign or padding."""
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
