@@ -47,7 +47,7 @@ class OfferChain:
         return cls(regions, predictors)
 
     def score(self, lines: DataFrame) -> DataFrame:
-        """Add the regions and every model's prediction, without a shuffle."""
+        """Add the regions and every model's prediction."""
         lines = self.regions.attach(lines)
         for predictor in self.predictors.values():
             lines = predictor.score(lines)
