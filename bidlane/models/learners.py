@@ -197,7 +197,7 @@ class Logistic(Learner):
     scale_matters = True
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        regression = LogisticRegression(regParam=1 / examples.count(), standardization=False, maxIter=300)
+        regression = LogisticRegression(regParam=1 / examples.count(), standardization=False)
         return [fit_iteratively(regression, examples)]
 
 
@@ -207,7 +207,7 @@ class LinearSvm(Learner):
     scale_matters = True
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        machine = LinearSVC(regParam=1 / examples.count(), standardization=False, maxIter=300)
+        machine = LinearSVC(regParam=1 / examples.count(), standardization=False)
         return [fit_iteratively(machine, examples)]
 
 

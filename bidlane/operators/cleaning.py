@@ -109,7 +109,9 @@ def with_clock_features(lines: DataFrame, calendar: WorkCalendar, legacy: bool =
     )
 
 
-def cost_features(filled_lines: DataFrame, calendar: WorkCalendar, legacy: bool = False) -> DataFrame:
+def cost_features(
+    filled_lines: DataFrame, calendar: WorkCalendar, legacy: bool = False, hot_offers: Sequence[int] | None = None
+) -> DataFrame:
     """Drop the lines whose miles stay unknown, prorate over the rest and add the time features."""
-    prorated = prorate(filled_lines.where(all_present("miles")))
+    prorated = prorate(filled_lines.where(all_present("miles")), hot_offers)
     return with_clock_features(prorated, calendar, legacy).selectExpr(*COST_COLUMNS)

@@ -30,6 +30,9 @@ SHORT_NAMES = {
 OFFER_KEY = ("carrier_id", "created_at")
 LINE_ID = ("order_ref", *OFFER_KEY)
 
+# Spark sorts fastest by a first column that seldom ties.
+_TIME_FIRST = OFFER_KEY[::-1]
+
 
 def offer_mentions(offers: DataFrame, outer: bool = False) -> DataFrame:
     """One typed row per order that a raw offer lists. With `outer`, an empty list gives one row without an order."""
@@ -82,7 +85,7 @@ def prorate(lines: DataFrame, hot_offers: Sequence[int] | None = None) -> DataFr
         .when(price.isNotNull(), 0.0)
     )
     return (
-        with_group_windows(lines, OFFER_KEY, whole=totals, hot_hashes=hot_offers)
+        with_group_windows(lines, _TIME_FIRST, whole=totals, hot_hashes=hot_offers)
         .withColumn("total_feet", F.when(all_present(*OFFER_KEY) & (F.col("_measured") > 0), F.col("total_feet")))
         .withColumn("rate", rate)
         .drop("_measured")
@@ -92,8 +95,8 @@ def prorate(lines: DataFrame, hot_offers: Sequence[int] | None = None) -> DataFr
 def hot_offer_hashes(offers: DataFrame, orders: DataFrame) -> list[int]:
     """The offers with very many lines. The raw offers tell, unless a much repeated order multiplies them."""
     if hot_group_hashes(orders, ["order_ref"], order_mentions):
-        return hot_group_hashes(offer_lines(offers, orders), OFFER_KEY)
-    return hot_group_hashes(offers, OFFER_KEY, offer_mentions)
+        return hot_group_hashes(offer_lines(offers, orders), _TIME_FIRST)
+    return hot_group_hashes(offers, _TIME_FIRST, offer_mentions)
 
 
 def traceable_lines(offers: DataFrame, orders: DataFrame) -> DataFrame:

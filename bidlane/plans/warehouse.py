@@ -134,7 +134,7 @@ class Warehouse:
         return self.with_clean_features(self.located_lines())
 
     def derive_cost_lines(self) -> DataFrame:
-        return cost_features(self.filled_lines(*COST_INPUTS), self.calendar(NATIONAL), self.legacy)
+        return cost_features(self.filled_lines(*COST_INPUTS), self.calendar(NATIONAL), self.legacy, self.hot_offers)
 
     def clean_lines(self, *columns: str) -> DataFrame:
         """Columns of the clean lines, cheap to read many times."""
