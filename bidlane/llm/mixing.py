@@ -19,6 +19,7 @@ from bidlane.sources.scratch import materialize
 
 # The knapsack gets the words of this many average documents, which is ample freedom for an exact fit.
 _FITTED_DOCUMENTS = 32
+_FEWEST_TO_SPLIT = 500
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -59,7 +60,9 @@ def mix_sources(
         plan_source, "key string, size long, source_size long, target double, passes long, quota long"
     )
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    placed = with_group_windows(drawn, ["key", "size"], ["draw", "doc_id"], preceding={"place": row_count()})
+    placed = with_group_windows(
+        drawn, ["key", "size"], ["draw", "doc_id"], preceding={"place": row_count()}, hot_hashes=_crowded(lengths)
+    )
     copies = F.col("passes") + (F.col("place") < F.col("quota")).cast("long")
     planned = skew_safe_join(placed, quotas, ["key", "size"])
     return planned.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
@@ -119,6 +122,14 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
 
 
+def _crowded(lengths: DataFrame) -> list[int]:
+    """The hashes of the lengths with more documents than one task's fair share; there are fewer than tasks."""
+    tasks = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = F.greatest(lengths.agg(F.sum("documents") / tasks).scalar(), F.lit(_FEWEST_TO_SPLIT))
+    crowded = lengths.where(F.col("documents") > fair_share).select(F.xxhash64("key", "size"))
+    return [key_hash for (key_hash,) in crowded.collect()]
+
+
 def _target(sources: DataFrame, budget_share: float, max_copies: int) -> Column:
     """Raise the words per unit of weight until what the full sources cannot take is all shared out."""
     weight, limit = F.col("weight").cast("double"), F.col("source_size") * float(max_copies)
