@@ -42,9 +42,8 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         return identified
     repeated = lookup_side(repeated)
     row = F.struct("*")
-    ranked = identified.join(repeated, "doc_id", "left_semi").select(
-        "doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank")
-    )
+    ranked = identified.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
+    ranked = ranked.join(repeated, "doc_id", "left_semi")
     chosen = ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
     return chosen.unionByName(identified.join(repeated, "doc_id", "left_anti"))
 

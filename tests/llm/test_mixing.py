@@ -38,9 +38,13 @@ def test_targets_stop_at_three_passes_and_odd_rows_are_defined(spark):
     weights = cyclic_weights(sizes, (5, 2, 1))
     assert dict(weights.collect()) == {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}
     mixed = mix_sources(with_clashing_columns(sizes), weights).groupBy("source", "source_size", F.round("target", 9))
-    assert bag(mixed.agg(F.sort_array(F.collect_list("copies")))) == bag(
-        [("B", 2, 6, [3]), ("a", 5, 15, [3]), ("b", 40, 13, [0, 0, 0, 0, 1]), ("é", 0, 0, [0]), (None, 13, 26, [2])]
-    )
+    assert mixed.agg(F.sort_array(F.collect_list("copies"))).orderBy("source").collect() == [
+        (None, 13, 26, [2]),
+        ("B", 2, 6, [3]),
+        ("a", 5, 15, [3]),
+        ("b", 40, 13, [0, 0, 0, 0, 1]),
+        ("é", 0, 0, [0]),
+    ]
     of_one_source = mix_sources(sizes, weights.where("source = 'a'"))
     assert of_one_source.where("copies > 0").select("doc_id", "copies").collect() == [(2, 3)]
     assert mix_sources(sizes.limit(0), cyclic_weights(sizes.limit(0), (1,))).collect() == []
