@@ -80,7 +80,7 @@ class Tree(Learner):
         )
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        classes = StringIndexer(inputCol=LABEL, outputCol=CLASS_INDEX).fit(examples)
+        classes = class_indexer().fit(examples)
         tree = self.estimator().setPredictionCol("predicted_index").fit(classes.transform(examples))
         return [tree, self._answer(f"array({', '.join(classes.labels)})[int(predicted_index)]")]
 
@@ -211,6 +211,11 @@ class LinearSvm(Learner):
         return [fit_iteratively(machine, examples)]
 
 
+def class_indexer() -> StringIndexer:
+    """Numbers the labels in a fixed order, so that the second probability is that of 1 even where 1 is commoner."""
+    return StringIndexer(inputCol=LABEL, outputCol=CLASS_INDEX, stringOrderType="alphabetAsc")
+
+
 def fit_iteratively(estimator: Estimator, examples: DataFrame) -> Transformer:
     """Fit, and warn if the solver ran out of iterations before it converged."""
     model = estimator.fit(examples)

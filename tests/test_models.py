@@ -138,6 +138,13 @@ def test_a_tree_answers_with_labels_seen_in_training_however_large(rows, table):
     assert next(iter(importances)) == "size" and sum(importances.values()) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("label", ["is_dear", "1 - is_dear"])
+def test_a_tree_gives_the_probability_of_one_whichever_label_is_commoner(rows, label):
+    relabelled = rows.withColumn("is_dear", F.expr(label))
+    scored = to_pandas(IS_DEAR.fit(relabelled, Tree()).score(relabelled))
+    assert (scored.guess == scored.is_dear).mean() > 0.85
+
+
 @pytest.mark.parametrize("task", [PRICE, BIDS, IS_DEAR], ids=lambda task: task.label)
 def test_a_saved_model_scores_as_before(rows, folder, task):
     predictor = task.fit(rows)
