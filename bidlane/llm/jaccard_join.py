@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bidlane.llm.components import lowest_connected
 from bidlane.llm.minhash import collision_chance, lower_case_words, shingles_of
-from bidlane.llm.tables import keyed_texts, lookup_side
+from bidlane.llm.tables import keyed_texts, lookup_side, prefer_small_batches
 from bidlane.llm.text_arrays import byte_rows, lists, scramble, text_slices
 from bidlane.llm.verification import BLOCK_SETS, verified_links
 from bidlane.operators.joins import skew_safe_join
@@ -57,6 +57,7 @@ def jaccard_classes(
     """
     if not 0 < threshold <= 1 or collision_chance(threshold, 1, forest.trees) < forest.recall:
         raise ValueError(f"{forest.trees} trees cannot reach a recall of {forest.recall} at similarity {threshold}")
+    prefer_small_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     signed = materialize(
         texts.mapInArrow(

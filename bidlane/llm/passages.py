@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bidlane.llm.components import lowest_connected
 from bidlane.llm.minhash import collision_chance, lower_case_words, shingles_of
 from bidlane.llm.spans import merged, no_spans, total_length
-from bidlane.llm.tables import keyed_texts, lookup_side
+from bidlane.llm.tables import keyed_texts, lookup_side, prefer_small_batches
 from bidlane.llm.text_arrays import (
     NOT_WHITE_SPACE,
     Words,
@@ -50,6 +50,7 @@ def remove_repeated_passages(
     A text without removals is unchanged, but null becomes empty. Documents are made unique as by
     `tables.one_row_per_id`.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     paragraphs = similar_paragraphs(texts, min_words, threshold, shingle_words, recall)
     repeats = paragraphs.unionByName(equal_windows(texts, min_words))

@@ -1,6 +1,6 @@
 """Selecting, sampling and annotating documents without moving their texts more than needed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.sources.scratch import materialize
@@ -8,12 +8,25 @@ from bidlane.sources.scratch import materialize
 # A side with at most this many numbers, some tens of megabytes as a hash table, is sent to every executor.
 BROADCAST_VALUES = 2_000_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as Python can decode it: null becomes empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of `BATCH_BYTES`, unless the session sets a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap. With long texts and Spark's default size, that
+    comes to hundreds of megabytes, for which executors are killed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def lookup_side(rows: DataFrame, values_per_row: Column | None = None) -> DataFrame:
     """Store a table of numbers that is about to be joined to texts, and broadcast it if it is counted as small.
 
