@@ -1,0 +1,202 @@
+"""Boosting with penalties on the leaf values, for ensembles of hundreds of deep trees.
+
+MLlib's boosting has no such penalties, and runs a Spark job per level of each tree. Its forests grow many trees in
+the same few jobs. So each Newton step here is a forest, whose leaf values are then set from sums over all rows.
+"""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from math import log
+from typing import ClassVar, NamedTuple
+
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bidlane.functions.columns import constant_array
+from bidlane.models.encoding import FEATURES
+from bidlane.models.learners import LABEL, Learner
+from bidlane.models.parallel import in_parallel
+from bidlane.operators.sampling import SEED
+from bidlane.sources.scratch import rolling_table
+
+_MARGIN = "_margin"
+_LEAVES = "_leaves"
+_LEAST_CURVATURE = 1e-6
+# The search for splits has as many tasks as the rows have partitions, and is much work even for few rows.
+_FEWEST_TASKS = 4
+
+
+class Step(NamedTuple):
+    """A forest, what each leaf of each of its trees adds to the margin, and the loss that this saved in training."""
+
+    forest: RandomForestRegressionModel
+    leaf_values: list[list[float]]
+    gain: float
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        by_tree = constant_array(self.leaf_values, "array<double>")
+        reached = F.zip_with(by_tree, vector_to_array(F.col(_LEAVES)), lambda values, leaf: values[leaf.cast("int")])
+        margin = F.aggregate(reached, F.col(_MARGIN), lambda total, value: total + value)
+        return self.forest.transform(rows).withColumn(_MARGIN, margin).drop(_LEAVES)
+
+
+class Ensemble(Transformer, MLWritable, MLReadable):
+    """Adds `prediction`, and `probability` if the margin is the log-odds of a 0/1 label."""
+
+    def __init__(self, start: float, steps: list[Step], is_log_odds: bool):
+        super().__init__()
+        self.start, self.steps, self.is_log_odds = start, steps, is_log_odds
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [tree for step in self.steps for tree in step.forest.trees]
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Each position's share of the gain, under the name that MLlib's tree models give it."""
+        gains = sum(step.gain * step.forest.featureImportances.toArray() for step in self.steps)
+        return DenseVector(gains / (gains.sum() or 1))
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows = dataset.withColumn(_MARGIN, F.lit(self.start))
+        for step in self.steps:
+            rows = step.apply(rows)
+        outputs = {"prediction": F.col(_MARGIN)}
+        if self.is_log_odds:
+            probability = array_to_vector(F.array(1 - _chance(), _chance()))
+            outputs = {"prediction": (F.col(_MARGIN) > 0).cast("double"), "probability": probability}
+        return rows.withColumns(outputs).drop(_MARGIN)
+
+
+@dataclass(frozen=True)
+class BoostedForests(Learner):
+    """`trees` in all, of which `trees_per_step` grow side by side and share one step. With 1, it is plain boosting.
+
+    Every tree sees all rows, and `feature_share` of the features at each split. Where the rows of a leaf have residuals
+    that sum to R and curvatures that sum to C, its value is R moved towards zero by `l1`, over C + `l2`.
+    """
+
+    is_log_odds: ClassVar[bool]
+
+    trees: int = 500
+    trees_per_step: int = 25
+    max_depth: int = 10
+    l1: float = 1.0
+    l2: float = 1.0
+    min_leaf_lines: int = 20
+    feature_share: float = 0.4
+    learning_rate: float = 0.3
+
+    @abstractmethod
+    def start(self, examples: DataFrame) -> float:
+        """The best constant margin."""
+
+    @abstractmethod
+    def derivatives(self) -> dict[str, Column]:
+        """Of a row's loss at its margin: the negative slope as `residual`, and the `curvature`."""
+
+    def fit(self, examples: DataFrame) -> list[Transformer]:
+        start, steps = self.start(examples), []
+        rows = examples.select(FEATURES, LABEL, F.lit(start).alias(_MARGIN))
+        if rows.rdd.getNumPartitions() < _FEWEST_TASKS:
+            rows = rows.repartition(_FEWEST_TASKS)
+        with rolling_table() as store:
+            for grown in range(0, self.trees, self.trees_per_step):
+                rows = store(rows)
+                steps.append(self._step(rows, min(self.trees_per_step, self.trees - grown), SEED + grown))
+                rows = steps[-1].apply(rows)
+        return [Ensemble(start, steps, self.is_log_odds)]
+
+    def _step(self, rows: DataFrame, trees: int, seed: int) -> Step:
+        rows = rows.withColumns(self.derivatives()).withColumn("target", F.col("residual") / F.col("curvature"))
+        forest = RandomForestRegressor(
+            labelCol="target",
+            weightCol="curvature",
+            predictionCol="",
+            leafCol=_LEAVES,
+            numTrees=trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_lines,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            bootstrap=False,
+            maxBins=64,
+            seed=seed,
+        ).fit(rows)
+
+        places = F.posexplode(vector_to_array(F.col(_LEAVES))).alias("tree", "leaf")
+        shrunk = F.signum(F.sum("residual")) * F.greatest(F.abs(F.sum("residual")) - self.l1, F.lit(0.0))
+        value = shrunk / (F.sum("curvature") + self.l2) * (self.learning_rate / trees)
+        by_leaf = forest.transform(rows).select(places, "residual", "curvature").groupBy("tree", "leaf")
+        # At most trees * 2 ** max_depth rows, however many the examples.
+        leaves = by_leaf.agg(value.alias("value"), (value * shrunk).alias("gain")).toArrow().to_pandas()
+        by_tree = leaves.sort_values("leaf").groupby("tree")["value"]
+        return Step(forest, [values.tolist() for _, values in by_tree], float(leaves["gain"].sum()))
+
+
+class BoostedForestRegressor(BoostedForests):
+    """Minimises half the squared error."""
+
+    is_log_odds = False
+
+    def start(self, examples: DataFrame) -> float:
+        return examples.agg(F.avg(LABEL)).first()[0]
+
+    def derivatives(self) -> dict[str, Column]:
+        return {"residual": F.col(LABEL) - F.col(_MARGIN), "curvature": F.lit(1.0)}
+
+
+@dataclass(frozen=True)
+class BoostedForestClassifier(BoostedForests):
+    """Minimises the log loss of a 0/1 label, in which a row with label 1 counts `positive_weight` times."""
+
+    is_log_odds: ClassVar[bool] = True
+
+    positive_weight: float = 1.0
+
+    def start(self, examples: DataFrame) -> float:
+        share = examples.agg(F.avg(LABEL)).first()[0]
+        return log(self.positive_weight * share / (1 - share))
+
+    def derivatives(self) -> dict[str, Column]:
+        weight, chance = F.when(F.col(LABEL) == 1, self.positive_weight).otherwise(1.0), _chance()
+        curvature = F.greatest(chance * (1 - chance), F.lit(_LEAST_CURVATURE))
+        return {"residual": weight * (F.col(LABEL) - chance), "curvature": weight * curvature}
+
+
+class _Writer(MLWriter):
+    def __init__(self, ensemble: Ensemble):
+        super().__init__()
+        self.ensemble = ensemble
+
+    def saveImpl(self, path: str) -> None:
+        spark, ensemble, steps = self.sparkSession, self.ensemble, self.ensemble.steps
+        numbers = {"start": ensemble.start, "steps": [step[1:] for step in steps], "is_log_odds": ensemble.is_log_odds}
+        DefaultParamsWriter.saveMetadata(ensemble, path, spark, numbers)
+        in_parallel(spark, lambda no: steps[no].forest.save(f"{path}/forests/{no}"), range(len(steps)))
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> Ensemble:
+        saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+
+        def step(no: int) -> Step:
+            return Step(RandomForestRegressionModel.load(f"{path}/forests/{no}"), *saved["steps"][no])
+
+        steps = in_parallel(self.sparkSession, step, range(len(saved["steps"])))
+        return Ensemble(saved["start"], steps, saved["is_log_odds"])
+
+
+def _chance() -> Column:
+    return 1 / (1 + F.exp(-F.col(_MARGIN)))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from bidlane.models.boosted_forests import BoostedForestClassifier, BoostedForestRegressor
 from bidlane.models.encoding import Features
 from bidlane.models.learners import BoostedClassifier, BoostedRegressor, Lasso, Logistic, Ridge, Tree
 from bidlane.models.predictor import Output, Task
@@ -116,9 +117,11 @@ IS_MINIMUM_BASELINE = Task(
 # Larger models by label, for when there is the time to fit them and the data to support them.
 LARGE_LEARNERS = {
     "offer_count": Tree(max_depth=30, min_leaf_lines=2),
-    "min_rate": replace(MIN_RATE.learner, trees=500, max_depth=10, learning_rate=0.05),
-    "is_minimum": replace(IS_MINIMUM.learner, trees=500, max_depth=10, learning_rate=0.05),
-    "is_pool": replace(IS_POOL.learner, trees=100, max_depth=7, learning_rate=0.1),
+    "min_rate": BoostedForestRegressor(trees=500, max_depth=10, l1=1, l2=1),
+    "is_minimum": BoostedForestClassifier(
+        trees=500, max_depth=10, l1=1, l2=1, positive_weight=IS_MINIMUM.learner.positive_weight
+    ),
+    "is_pool": BoostedForestClassifier(trees=100, trees_per_step=5, max_depth=7, l1=5, l2=0),
 }
 
 

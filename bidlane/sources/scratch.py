@@ -35,7 +35,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder.path)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
     folder = OwnFolder(Folder(spark, shared_folder(spark)), "bidlane")
     folder.remove_at_exit()
@@ -74,6 +74,25 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return _written(build(), path)
 
 
+@contextmanager
+def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops: each call frees the table of the call before, and the end of the block the last."""
+    folders: list[OwnFolder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(rows.sparkSession))
+        stored = _written(rows, folders[-1].path_of("rows"))
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,51 @@
+"""Boosted forests, on made-up rows whose leaves can be worked out by hand."""
+
+from dataclasses import replace
+from math import exp, log
+
+import pytest
+
+from bidlane.models.boosted_forests import BoostedForestClassifier, BoostedForestRegressor
+from bidlane.models.encoding import Features
+from bidlane.models.predictor import Output, Predictor, Task
+from bidlane.sources.scratch import rolling_table, small_table
+
+FEATURES = Features(plain=("is_long", "same"))
+STUMPS = {"max_depth": 1, "min_leaf_lines": 1, "feature_share": 1.0}
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    lines = [(0, 7, 10, int(no < 1)) for no in range(4)] + [(1, 7, 30, int(no < 3)) for no in range(4)]
+    return small_table(spark, lines, "is_long int, same int, price double, is_dear int")
+
+
+def answers(predictor: Predictor, rows, column: str) -> list[float]:
+    return [value for _, value in sorted(predictor.score(rows).select("is_long", column).distinct().collect())]
+
+
+def test_each_step_moves_by_the_penalised_residuals(rows):
+    learner = BoostedForestRegressor(trees=3, trees_per_step=2, l1=8, l2=4, learning_rate=0.5, **STUMPS)
+    task = Task("price", FEATURES, learner, Output("guess"))
+    predictor = task.fit(rows)
+    # From the mean of 20, by half of (40 - 8) / (4 + 4) and then by half of (32 - 8) / (4 + 4).
+    assert answers(predictor, rows, "guess") == pytest.approx([16.5, 23.5])
+    assert len(predictor.model.stages[0].trees) == 3
+    assert predictor.importances() == {"is_long": 1, "same": 0}
+    assert answers(task.fit(rows, replace(learner, trees=1, l1=40)), rows, "guess") == [20, 20]
+
+
+def test_a_saved_classifier_takes_a_weighted_newton_step(rows, folder):
+    learner = BoostedForestClassifier(trees=2, l1=0, l2=1, learning_rate=1, positive_weight=3, **STUMPS)
+    Task("is_dear", FEATURES, learner, Output("guess", "chance")).fit(rows).save(folder)
+    # All rows start at a chance of 3/4. The short ones weigh 6 together, and the long ones 10.
+    margins = [log(3) - 1.5 / (6 * 3 / 16 + 1), log(3) + 1.5 / (10 * 3 / 16 + 1)]
+    assert answers(Predictor.load(folder), rows, "chance") == pytest.approx([1 / (1 + exp(-each)) for each in margins])
+
+
+def test_a_rolling_table_keeps_only_its_latest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bidlane.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    with rolling_table() as store:
+        doubled = store(store(spark.range(3)).selectExpr("2 * id AS id"))
+        assert sorted(doubled.collect()) == [(0,), (2,), (4,)] and len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
