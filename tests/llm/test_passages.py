@@ -59,6 +59,10 @@ def test_overlapping_and_periodic_passages_equal_brute_force(spark):
     assert_equals_brute_force(remove_repeated_passages(documents(spark, texts.items()), min_words=20), texts, 20)
 
 
-def test_generated_documents_equal_brute_force(spark, small_data):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_generated_documents_equal_brute_force(spark, small_data, configure, monkeypatch, may_broadcast):
+    if not may_broadcast:
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+        monkeypatch.setattr("bidlane.llm.tables.BROADCAST_VALUES", 0)
     texts = dict(read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect())
     assert_equals_brute_force(deduplicated_passages(spark, small_data), texts, 50)

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bidlane.llm import tables
@@ -29,6 +30,18 @@ def test_only_a_side_that_is_counted_as_small_is_broadcast(spark, configure, mon
         assert ("Broadcast" in capsys.readouterr().out, kept.count()) == (is_broadcast, 10 - rejected)
 
 
+def test_long_texts_reach_python_in_small_batches_unless_the_session_sets_a_size(spark):
+    session = spark.newSession()
+    tables.prefer_small_batches(session)
+    texts = session.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n long")
+    assert max(size for (size,) in sizes.collect()) < 1.1 * tables.BATCH_BYTES
+
+    session.conf.set(tables.BATCH_BYTES_SETTING, "12345678")
+    tables.prefer_small_batches(session)
+    assert session.conf.get(tables.BATCH_BYTES_SETTING) == "12345678"
+
+
 def test_broken_utf8_is_made_readable(spark):
     assert spark.sql("SELECT string(X'61FF') AS text").select(tables.whole_text()).first().text == "a�"
 
