@@ -2,7 +2,8 @@
 
 The dimensions are the terms. A block is a short range of vectors with each term's extremes, which bound the score
 of all its vectors. A query visits blocks from the highest bound down and stops when the bounds fall below its k-th
-score (Mallia, Suel and Tonellotto, "Faster learned sparse retrieval with block-max pruning", 2024).
+score (Mallia, Suel and Tonellotto, "Faster learned sparse retrieval with block-max pruning", 2024). Queries advance
+side by side, so that all those that have come to a block are scored against it by one matrix product.
 """
 
 from math import ceil
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 # A small table is still cut into a shard per core, down to this size.
 _FEWEST_SHARD_ROWS = 256
+# So many bounds, one per query and block, are held together.
+_BOUNDS_AT_ONCE = 1 << 22
 _NO_SCORE = np.iinfo(np.int64).min
 # Single precision adds and multiplies whole numbers exactly up to here.
 _EXACT_IN_FLOAT32 = 2.0**24
@@ -71,37 +74,65 @@ def top_k_by_inner_product(
     return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class BestSoFar:
+    """The `ids` and `scores` of each query's `k` best candidates, in order. Empty places have `_NO_SCORE`."""
+
+    def __init__(self, own_ids: np.ndarray, k: int):
+        self.own_ids, self.k = own_ids, k
+        self.ids, self.scores = np.zeros((len(own_ids), k), np.int64), np.full((len(own_ids), k), _NO_SCORE)
+        self._waiting, self._waiting_count = [], 0
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Of `scores` by query and id, set aside those that beat the query's last place."""
+        rows, columns = np.divmod(np.flatnonzero(scores >= self.scores[queries, -1:]), len(ids))
+        queries, ids, scores = queries[rows], ids[columns], scores[rows, columns].astype(np.int64)
+        enters = ((scores > self.scores[queries, -1]) | (ids < self.ids[queries, -1])) & (ids != self.own_ids[queries])
+        self._waiting.append((queries[enters], ids[enters], scores[enters]))
+        self._waiting_count += np.count_nonzero(enters)
+        if self._waiting_count > self.scores.size:
+            self.settle()
+
+    def settle(self) -> None:
+        """Sort the candidates that were set aside into the lists."""
+        everyone = np.arange(len(self.own_ids))
+        listed = (everyone.repeat(self.k), self.ids.ravel(), self.scores.ravel())
+        queries, ids, scores = map(np.concatenate, zip(listed, *self._waiting))
+        order = np.lexsort((ids, ~scores, queries))
+        kept = order[np.searchsorted(queries[order], everyone)[:, None] + np.arange(self.k)]
+        self.ids, self.scores, self._waiting, self._waiting_count = ids[kept], scores[kept], [], 0
+
+
 class BlockIndex:
     """A shard's vectors in blocks: the forward index of each block, and the extremes of each term in it."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, block_size: int):
-        order = _similar_together(matrix, block_size)
-        slots = np.pad(order, (0, -len(order) % block_size), "edge").reshape(-1, block_size)
-        self.ids, self.forward = ids[slots], matrix[slots]
-        self.is_filled = np.arange(slots.size).reshape(slots.shape) < len(order)
-        self.highest, self.lowest = self.forward.max(axis=1).astype(float), self.forward.min(axis=1).astype(float)
-        self.largest = np.maximum(self.highest, -self.lowest).max(axis=0)
-
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the `k` best vectors, and how many blocks had to be scored."""
-        rounding_margin = 1e-12 * (self.largest @ np.abs(query))
-        bounds = self.highest @ np.maximum(query, 0) + self.lowest @ np.minimum(query, 0) + rounding_margin
-        order = np.argsort(-bounds)
-        ids = scores = np.empty(0, np.int64)
-        kth, visited = _NO_SCORE, 0
-        while visited < len(order) and bounds[order[visited]] >= kth:
-            # Ever longer stretches of blocks, which keeps the number of NumPy calls logarithmic.
-            blocks = order[visited : 4 * visited + 4]
-            blocks = blocks[bounds[blocks] >= kth]
-            visited += len(blocks)
-            new_scores = (self.forward[blocks].reshape(-1, len(query)) @ query).astype(np.int64)
-            new_ids = self.ids[blocks].ravel()
-            enters = (new_scores >= kth) & (new_ids != own_id) & self.is_filled[blocks].ravel()
-            ids, scores = np.append(ids, new_ids[enters]), np.append(scores, new_scores[enters])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            kth = scores[-1] if len(scores) == k else _NO_SCORE
-        return ids, scores, visited
+        order, starts = _similar_together(matrix, block_size), np.arange(0, len(matrix), block_size)
+        ids, matrix = ids[order], matrix[order]
+        self.ids, self.forward = np.split(ids, starts[1:]), np.split(matrix, starts[1:])
+        self.highest = np.maximum.reduceat(matrix, starts).astype(float)
+        self.lowest = np.minimum.reduceat(matrix, starts).astype(float)
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """By block and query, a score that none of the block's vectors exceeds."""
+        rounding_margin = 1e-12 * (np.abs(queries) @ np.maximum(self.highest, -self.lowest).max(axis=0))
+        signed_terms = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        return np.hstack([self.highest, self.lowest]) @ signed_terms.T + rounding_margin
+
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> tuple[BestSoFar, np.ndarray]:
+        """The `k` best vectors of each query, and how many blocks had to be scored for it."""
+        bounds, best, scored_blocks = self.bounds(queries), BestSoFar(own_ids, k), np.zeros(len(queries), np.int64)
+        descending, visited, ceilings = np.sort(bounds, axis=0)[::-1], 0, np.inf
+        while visited < len(bounds) and (descending[visited] >= best.scores[:, -1]).any():
+            # Each query takes the next stretch of its own order. Ever longer ones keep the number of passes low.
+            visited = min(8 * visited + 4, len(bounds))
+            floors = descending[visited - 1]
+            is_due = (bounds < ceilings) & (bounds >= np.maximum(floors, best.scores[:, -1]))
+            for block in np.flatnonzero(is_due.any(axis=1)):
+                asking = np.flatnonzero(is_due[block])
+                best.offer(asking, self.ids[block], queries.take(asking, axis=0) @ self.forward[block].T)
+            best.settle()
+            ceilings, scored_blocks = floors, scored_blocks + is_due.sum(axis=0)
+        return best, scored_blocks
 
 
 def _one_of(parts: int) -> Column:
@@ -120,9 +151,11 @@ def _search_shard(queries: pa.Table, vectors: pa.Table, k: int, block_size: int)
         if np.linalg.norm(asked, axis=1).max() * np.linalg.norm(stored, axis=1).max() < _EXACT_IN_FLOAT32:
             asked, stored = asked.astype(np.float32), stored.astype(np.float32)
         index = BlockIndex(vectors["vec_id"].to_numpy(), stored, block_size)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
-            ids, scores, _ = index.search(query, query_id, k)
-            found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
+        query_ids, step = queries["vec_id"].to_numpy(), max(_BOUNDS_AT_ONCE // len(index.ids), 1)
+        for first in range(0, len(asked), step):
+            best, _ = index.search(asked[first : first + step], query_ids[first : first + step], min(k, len(stored)))
+            rows, places = np.nonzero(best.scores != _NO_SCORE)
+            found.append(np.stack([best.own_ids[rows], best.ids[rows, places], best.scores[rows, places]]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 

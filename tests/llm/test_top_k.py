@@ -2,6 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 
 from bidlane.llm.top_k import BlockIndex, quantize, top_k_by_inner_product
 from bidlane.sources.scratch import small_table
@@ -26,9 +29,24 @@ def test_shards_and_batches_give_the_exact_ranking(spark, largest):
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     chance = np.random.default_rng(2)
     matrix = chance.integers(-500, 500, (40, 16))[chance.integers(0, 40, 4000)] + chance.integers(-9, 10, (4000, 16))
-    ids, scores, scored_blocks = BlockIndex(np.arange(4000), matrix, 16).search(matrix[0], 0, 10)
-    assert list(zip(ids, scores)) == [row[2:] for row in best_by_scoring_all(matrix, 0, 10)]
-    assert scored_blocks < 250 / 3
+    best, scored_blocks = BlockIndex(np.arange(4000), matrix, 16).search(matrix[:20], np.arange(20), 10)
+    for query, (ids, scores) in enumerate(zip(best.ids, best.scores)):
+        assert list(zip(ids, scores)) == [row[2:] for row in best_by_scoring_all(matrix, query, 10)]
+    assert max(scored_blocks[0], scored_blocks.mean()) < 250 / 3
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(
+    arrays(np.int64, st.tuples(st.integers(2, 70), st.integers(1, 4)), elements=st.integers(-3, 3)),
+    st.integers(1, 12),
+    st.integers(1, 9),
+)
+def test_queries_that_advance_together_each_get_their_own_ranking(matrix, k, block_size):
+    ids, k = np.arange(len(matrix)), min(k, len(matrix) - 1)
+    best, _ = BlockIndex(ids, matrix, block_size).search(matrix, ids, k)
+    for query in ids:
+        expected = [row[2:] for row in best_by_scoring_all(matrix, query, k)]
+        assert list(zip(best.ids[query], best.scores[query])) == expected
 
 
 def test_odd_rows_and_empty_tables(spark):
