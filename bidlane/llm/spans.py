@@ -15,19 +15,20 @@ def no_spans() -> Column:
 
 
 def merged(spans: Column) -> Column:
-    """The same positions as spans in order that neither overlap nor touch."""
+    """The same positions as spans in order that neither overlap nor touch, at the cost of sorting them.
 
-    def state(closed: Column, current: Column) -> Column:
-        return F.struct(closed.alias("closed"), current.alias("open"))
+    With starts and ends sorted on their own, a position is uncovered only between the i-th end and the start after
+    the i-th. The result is what lies between those gaps; the first and the last of them are open on one side.
+    """
+    ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(None).cast("long"))
+    neighbours = F.zip_with(ends, F.sort_array(spans["start"]), span)
+    gaps = F.filter(neighbours, lambda gap: F.coalesce(gap.start < gap.end, F.lit(True)))
 
-    def close(so_far: Column) -> Column:
-        return F.when(so_far.open.isNull(), so_far.closed).otherwise(F.array_append(so_far.closed, so_far.open))
+    def between(gaps: Column) -> Column:
+        return F.transform(F.slice(gaps, 2, F.size(gaps) - 1), lambda gap, last: span(gaps[last].end, gap.start))
 
-    def add(so_far: Column, each: Column) -> Column:
-        longer = span(so_far.open.start, F.greatest(so_far.open.end, each.end))
-        return F.when(each.start <= so_far.open.end, state(so_far.closed, longer)).otherwise(state(close(so_far), each))
-
-    return F.aggregate(F.sort_array(spans), state(no_spans(), F.get(no_spans(), 0)), add, close)
+    # As the argument of a lambda, the gaps are computed once and not again for each element.
+    return F.transform(F.array(gaps), between)[0]
 
 
 def total_length(spans: Column) -> Column:

@@ -52,6 +52,18 @@ def test_spans_are_merged_where_they_overlap_or_touch(spark):
     assert rows.select(union, total_length(union)).collect() == [([(0, 6), (8, 9)], 7), ([], 0)]
 
 
+def test_merged_spans_cover_the_same_positions_even_in_a_text_with_very_many(spark):
+    chance, texts = random.Random(2), []
+    for count in (*range(30), 100_000):
+        starts = [chance.randrange(6 * count) for _ in range(count)]
+        texts.append([(start, start + chance.randint(1, 9)) for start in starts])
+    rows = small_table(spark, [(spans,) for spans in texts], f"spans {SPANS}")
+    for spans, (union,) in zip(texts, rows.select(merged(F.col("spans"))).collect(), strict=True):
+        covered = sorted({place for each in spans for place in range(*each)})
+        assert [place for each in union for place in range(*each)] == covered
+        assert all(first.end < second.start for first, second in zip(union, union[1:]))
+
+
 def test_components_of_a_long_chain_a_hub_and_repeated_links(spark):
     chain = random.Random(1).sample(range(-30, 30), 60)
     pairs = [*zip(chain, chain[1:]), *((500, node) for node in range(100, 140)), (7000, 7001), (7000, 7001)]
