@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.llm.spans import merged, no_spans, span, total_length
-from bidlane.llm.tables import keyed_texts, whole_text
+from bidlane.llm.tables import keyed_texts, prefer_small_batches, whole_text
 from bidlane.llm.text_arrays import (
     NOT_ASCII_PUNCTUATION,
     Words,
@@ -54,6 +54,7 @@ def find_contamination(
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")
+    prefer_small_batches(documents.sparkSession)
     items = materialize(
         benchmark.select(whole_text("item_id"), whole_text())
         .distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidlane.llm.scripts import SCRIPT_CLASSES, ScriptRanges, script_ranges
 from bidlane.llm.switching import best_runs
-from bidlane.llm.tables import lookup_side, seeded_fraction, whole_text
+from bidlane.llm.tables import lookup_side, prefer_small_batches, seeded_fraction, whole_text
 from bidlane.llm.text_arrays import Words, bounds_of, concatenated_ranges, lists, split_words, text_slices
 
 UNDETERMINED = "und"
@@ -49,6 +49,7 @@ def fit_language_model(documents: DataFrame, documents_per_language: int = 50_00
     Rows without a `lang`, with `und` or without a letter teach nothing. Languages are ordered by their number of
     words, so that ties in a prediction go to the commoner one.
     """
+    prefer_small_batches(documents.sparkSession)
     labelled = documents.select("doc_id", F.col("lang").cast("string"), whole_text())
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     rates = labelled.groupBy("lang").agg((documents_per_language / F.count("*")).alias("rate"))
@@ -79,6 +80,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     discounted by the doubt about it, and letters of a script that no language uses counted as wrong.
     Null text, text without a letter and a model without languages give `und`, 0 and no spans.
     """
+    prefer_small_batches(documents.sparkSession)
     penalty = round(switch_penalty * _UNITS_PER_NAT)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

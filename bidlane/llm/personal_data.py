@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from bidlane.llm.tables import whole_text
+from bidlane.llm.tables import prefer_small_batches, whole_text
 
 # Words after which a number is probably about something else than a person.
 IMPERSONAL_WORDS = frozenset("build chapter commit invoice isbn order revision section serial sku version".split())
@@ -199,6 +199,7 @@ def find_personal_data(
     def find(texts: pa.Array) -> pa.Array:
         return pa.array(_spans(texts, recognizers, min_score), _SPANS)
 
+    prefer_small_batches(documents.sparkSession)
     return documents.select("doc_id", find(whole_text()).alias("spans"))
 
 
@@ -215,6 +216,7 @@ def redact_personal_data(
         found = zip(texts, _spans(texts, recognizers, min_score))
         return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
+    prefer_small_batches(documents.sparkSession)
     # Only the texts that change travel back from Python.
     return documents.withColumn("text", F.coalesce(redact(whole_text()), "text"))
 
