@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Listing and small JSON notes. Table data is always read and written by Spark itself."""
+    """Listing and small files such as JSON notes. Table data is always read and written by Spark itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -22,6 +22,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, for readers that do not know Hadoop's default one."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path_of(name)))
 
@@ -45,11 +49,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create_file(name, json.dumps(content).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Fails if the name is taken."""
         draft = self._hadoop_path(self.path_of(f".{uuid.uuid4().hex}"))
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path_of(name))):
