@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlane.functions.columns import constant_array
+from bidlane.llm.byte_bpe import Vocabulary
 from bidlane.llm.decontamination import find_contamination
 from bidlane.llm.html_extraction import extract_main_text, fit_extractor, label_pages
 from bidlane.llm.jaccard_join import jaccard_classes
@@ -11,10 +13,17 @@ from bidlane.llm.mixing import cyclic_weights, document_sizes, mix_sources
 from bidlane.llm.passages import remove_repeated_passages
 from bidlane.llm.personal_data import RECOGNIZERS, find_personal_data
 from bidlane.llm.tables import lookup_side
+from bidlane.llm.token_alignment import TokenizerPair, align_tokens, count_links
+from bidlane.llm.tokenization import build_lexicon, decode_ids, encode_texts
+from bidlane.llm.tokenizer_files import tokenizer_file
 from bidlane.llm.top_k import quantize, top_k_by_inner_product
 from bidlane.llm.toxicity import fit_toxicity_model, score_toxicity
+from bidlane.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
+from bidlane.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,6 +111,55 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding, taken on a grid of 1/64 that lies a million off centre.
+
+    Each row also has the number `n` of vectors, its component's share of the variance, and how far the covariance of
+    the result is from the identity. `deviation` is the vector's exact squared distance from the mean, times n squared;
+    it is null where that does not fit in 64 bits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 64) + 1_000_000)
+    vectors = materialize(embeddings.select("vec_id", on_grid.alias("vector")))
+    whitening = fit_whitening(vectors)
+    whitened, n = whiten(vectors, whitening, components=32), F.lit(whitening.centre.count).cast("long")
+    sums = constant_array(whitening.centre.sums, "long")
+    gaps = F.zip_with("vector", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(entry)), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    coordinates = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant_array(whitening.explained.tolist(), "double"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are in the whole corpus."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pair = TokenizerPair.load(*(tokenizer_file(name, tokenizer_dir) for name in (BYTE_BPE_FILE, SENTENCEPIECE_FILE)))
+    aligned = align_tokens(documents, pair, count_links(documents, pair))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of their ids and of the text decoded from them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    vocabulary = Vocabulary.load(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    decoded = decode_ids(encode_texts(documents, vocabulary, build_lexicon(documents, vocabulary)), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

@@ -38,6 +38,19 @@ def lookup_side(rows: DataFrame, values_per_row: Column | None = None) -> DataFr
     return F.broadcast(stored) if values <= BROADCAST_VALUES else stored
 
 
+def least_frequent_count(counted: DataFrame, most_rows: int) -> int:
+    """The lowest `count` that at most `most_rows` rows reach, so that those may be collected.
+
+    Only the distinct counts are fetched, of which there are fewer than the root of twice their sum.
+    """
+    rows = 0
+    for count, own_rows in sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        rows += own_rows
+        if rows > most_rows:
+            return count + 1
+    return 0
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `rejected`, with their columns in the same order."""
     ids = lookup_side(rejected.select("doc_id"))

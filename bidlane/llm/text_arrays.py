@@ -129,6 +129,38 @@ def lists(bounds: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def list_bounds(rows: pa.ListArray) -> np.ndarray:
+    """Where each list begins among the flattened values, followed by where the last one ends. Null is empty."""
+    return bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+
+
+def joined_lists(rows: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """One list for each group `bounds[i]:bounds[i + 1]` of consecutive lists."""
+    return lists(list_bounds(rows)[bounds], rows.flatten())
+
+
+def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each group of whole numbers; 0 for an empty one."""
+    return np.diff(bounds_of(values)[bounds])
+
+
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text or binary column without nulls, and the bounds of its values among them."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    bounds = bounds_of(pc.binary_length(strings).to_numpy())
+    if not bounds[-1]:
+        return np.empty(0, np.uint8), bounds
+    first = np.frombuffer(offsets, np.int64)[strings.offset]
+    return np.frombuffer(data, np.uint8, bounds[-1], first), bounds
+
+
+def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An Arrow column of the values `data[bounds[i]:bounds[i + 1]]`, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def byte_rows(matrix: np.ndarray) -> pa.Array:
     """An Arrow column with the bytes of each row of a matrix."""
     width = pa.binary(matrix.shape[1] * matrix.itemsize)
