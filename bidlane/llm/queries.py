@@ -124,7 +124,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     whitening = fit_whitening(vectors)
     whitened, n = whiten(vectors, whitening, components=32), F.lit(whitening.centre.count).cast("long")
     sums = constant_array(whitening.centre.sums, "long")
-    gaps = F.zip_with("vector", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(entry)), total))
+    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(x)), total))
     deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     coordinates = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
     return coordinates.select(

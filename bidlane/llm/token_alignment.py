@@ -228,7 +228,8 @@ def _map_aligned(
 
 def _with_rare_links(aligned: DataFrame, rare_table: DataFrame) -> DataFrame:
     """Add the figures of the `rare_pairs`. Only the documents that have any are shuffled."""
-    numbered, has_rare = materialize(aligned.withColumn("row", F.monotonically_increasing_id())), F.size("rare_pairs") > 0
+    numbered = materialize(aligned.withColumn("row", F.monotonically_increasing_id()))
+    has_rare = F.size("rare_pairs") > 0
     links = skew_safe_join(numbered.select("row", F.explode("rare_pairs").alias("pair")), rare_table, ["pair"])
     sums = links.groupBy("row").agg(F.sum("is_best").alias("more_n_best"), F.sum("count").alias("more_count_sum"))
     whole = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_best", "count_sum")}

@@ -6,6 +6,7 @@ The lexicon only saves time. Whichever words it lists, the ids are those that th
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,9 +48,8 @@ def build_lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int =
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            yield pa.record_batch(_words(batch["text"], {})[0].value_counts().flatten(), ["word", "count"]).cast(
-                pa.schema({"word": pa.binary(), "count": pa.int64()})
-            )
+            words, counts = _words(batch["text"], {})[0].value_counts().flatten()
+            yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "count"])
 
     counted = documents.select(whole_text()).mapInArrow(count_words, "word binary, count long")
     totals = counted.where(F.length("word") <= _LONGEST_LISTED_WORD).groupBy("word").agg(F.sum("count").alias("count"))
@@ -125,9 +125,9 @@ def encode(
 def _words(texts: pa.Array, special_ids: Mapping[bytes, int]) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and the bounds of each text's. A special token is one word."""
     data, bounds = flat_bytes(texts)
-    longest_first = b"|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
-    specials = [match.span() for match in re.finditer(longest_first, data.data)] if special_ids else []
-    starts, ends = np.array(specials, np.int64).reshape(-1, 2).T
+    special = re.compile(b"|".join(map(re.escape, sorted(special_ids, key=len, reverse=True))))
+    spans = [match.span() for text in pairwise(bounds) if special_ids for match in special.finditer(data.data, *text)]
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
     is_start = word_starts(data, np.concatenate([bounds, starts, ends]))
     is_start[concatenated_ranges(starts + 1, ends - starts - 1)] = False
     cuts = np.flatnonzero(is_start)

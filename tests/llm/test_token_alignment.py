@@ -93,7 +93,7 @@ def test_links_join_the_tokens_that_share_a_byte(spark, tokenizers, brute_force)
 
 
 @pytest.mark.parametrize("broadcast_pairs", [0, 100, 1_000_000])
-def test_odd_rows_get_the_same_figures_however_many_pairs_are_broadcast(spark, tokenizers, brute_force, broadcast_pairs):
+def test_odd_rows_are_scored_alike_however_many_pairs_are_broadcast(spark, tokenizers, brute_force, broadcast_pairs):
     table, (counts, expected) = documents(spark, ROWS), brute_force.report(ROWS)
     link_counts = count_links(table, tokenizers)
     assert {(row.id_a, row.id_b): row["count"] for row in link_counts.collect()} == counts

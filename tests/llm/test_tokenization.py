@@ -58,6 +58,12 @@ def test_any_batch_is_encoded_as_by_the_library(vocabulary, library, texts):
     assert ids.to_pylist() == [library.encode(text).ids for text in texts]
 
 
+def test_nothing_reaches_from_one_text_into_the_next(vocabulary, library):
+    texts = ["<|endof", "text|>", "we'", "ll ", "go", "on"]
+    ids = encode(pa.array(texts), vocabulary, Lexicon(compile_transducer({})), vocabulary.special_ids)
+    assert ids.to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_both_ways_of_merging_agree(vocabulary):
     chance = random.Random(3)
     words = pa.array(["".join(chance.choices("aet n=é", k=chance.randrange(90))).encode() for _ in range(500)])
@@ -74,7 +80,7 @@ def test_odd_rows_round_trip_whatever_the_lexicon_holds(spark, vocabulary, max_w
 
 
 def test_the_lexicon_lists_the_most_frequent_words_of_the_whole_corpus(spark, vocabulary, library):
-    table = documents(spark, [(no, " everywhere" + " clustered" * 3 * (no == 0) + " rare" * (no < 2)) for no in range(9)])
+    table = documents(spark, enumerate([" clustered" * 3, " rare" * 2, *[" everywhere"] * 9]))
     lexicon = build_lexicon(table, vocabulary, max_words=2).open()
     expected = [library.encode(" everywhere").ids, library.encode(" clustered").ids, None, None]
     assert listed_ids(lexicon, [b" everywhere", b" clustered", b" rare", b" every"]) == expected
