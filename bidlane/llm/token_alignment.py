@@ -13,7 +13,7 @@ side's tokens do not spell it. A very long text is aligned whole by one task, in
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,10 +39,16 @@ from bidlane.llm.text_arrays import (
     owners,
     text_slices,
 )
-from bidlane.llm.tokenization import SLICE_BYTES, encode
+from bidlane.llm.tokenization import encode
 from bidlane.operators.joins import skew_safe_join
 from bidlane.sources.scratch import materialize
 
+# The more text a batch has, the fewer of its stretches are distinct.
+_BATCH_BYTES = 12 << 20
+# Numbers of stretches whose work arrays, and whose dictionaries, stay in the processor's cache.
+_ENCODED_AT_ONCE = 8_192
+_CUT_AT_ONCE = 512
+
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _ALIGNMENT_COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
@@ -126,11 +132,11 @@ def align_tokens(
     return (aligned if rare_table.isEmpty() else _with_rare_links(aligned, rare_table)).drop("rare_pairs")
 
 
-def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> list[np.ndarray]:
-    """For each side, how many of its tokens lie before each offset at which both have an end, from offset 0 on."""
-    index_a, index_b = (dict(zip([0, *ends.tolist()], count())) for ends in (ends_a, ends_b))
+def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
+    """For each side, how many of its tokens lie before each offset at which both have an end."""
+    index_a, index_b = (dict(zip(ends.tolist(), count(1))) for ends in (ends_a, ends_b))
     common = sorted(index_a.keys() & index_b.keys())
-    return [np.fromiter(map(index.get, common), np.int64, len(common)) for index in (index_a, index_b)]
+    return np.array([np.fromiter(map(index.get, common), np.int64, len(common)) for index in (index_a, index_b)])
 
 
 def expand_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_b: np.ndarray) -> list[np.ndarray]:
@@ -153,11 +159,13 @@ class AlignedTexts:
         all_stretches, bounds = _stretches(texts)
         numbered = all_stretches.dictionary_encode()
         distinct, stretches = numbered.dictionary, numbered.indices.to_numpy()
-        unspaced = pc.utf8_slice_codeunits(distinct.cast(pa.large_string()), 1).to_pylist()
-        ids = [
-            encode(distinct, tokenizers.a, Lexicon(compile_transducer({})), special_ids={}),
-            pa.array(b.encode(unspaced, num_threads=1), pa.list_(pa.int32())),
-        ]
+        empty_lexicon, ids_a, ids_b = Lexicon(compile_transducer({})), [], []
+        for first in range(0, len(distinct) + 1, _ENCODED_AT_ONCE):
+            part = distinct.slice(first, _ENCODED_AT_ONCE)
+            unspaced = pc.utf8_slice_codeunits(part.cast(pa.large_string()), 1).to_numpy(zero_copy_only=False)
+            ids_a.append(encode(part, tokenizers.a, empty_lexicon, special_ids={}))
+            ids_b.append(pa.array(b.encode(unspaced.tolist(), num_threads=1), pa.list_(pa.int32())))
+        ids = [pa.concat_arrays(ids_a), pa.concat_arrays(ids_b)]
 
         spellings = (tokenizers.a.spelling, tokenizers.b_spelling)
         is_spelt = np.all([pc.equal(side.spell(own)[0], distinct) for side, own in zip(spellings, ids)], axis=0)
@@ -166,7 +174,12 @@ class AlignedTexts:
         self.ids = [joined_lists(own.filter(is_spelt), bounds_of(is_spelt)) for own in ids]
 
         ends = [side.spell(own)[1] for side, own in zip(spellings, self.ids)]
-        self.cuts = common_cuts(*ends)
+        firsts = np.array([[*list_bounds(own)[:-1:_CUT_AT_ONCE], len(own.flatten())] for own in self.ids]).T
+        parts = (
+            first[:, None] + common_cuts(*(own[start:end] for own, start, end in zip(ends, first, last)))
+            for first, last in pairwise(firsts)
+        )
+        self.cuts = np.hstack([[[0], [0]], *parts])
         self.links = expand_links(*ends, self.cuts[1])
         self.group_bounds = np.searchsorted(self.cuts[0], list_bounds(self.ids[0]))
         self.link_bounds = np.searchsorted(self.links[0], list_bounds(self.ids[0]))
@@ -218,14 +231,26 @@ def _map_aligned(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         b = SentencePieceProcessor(model_proto=tokenizers.b_model)
-        for batch in text_slices(batches, SLICE_BYTES):
-            yield pa.record_batch(describe(batch["doc_id"], AlignedTexts(batch["text"], tokenizers, b)), names)
+        for batch in _gathered(text_slices(batches)):
+            rows = pa.table(describe(batch["doc_id"], AlignedTexts(batch["text"], tokenizers, b)), names)
+            yield from rows.to_batches(max_chunksize=len(rows) // 16 + 1)
 
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text", spaced)
     return texts.mapInArrow(described, columns)
 
 
+def _gathered(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for piece in slices:
+        waiting, size = [*waiting, piece], size + piece.nbytes
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _with_rare_links(aligned: DataFrame, rare_table: DataFrame) -> DataFrame:
     """Add the figures of the `rare_pairs`. Only the documents that have any are shuffled."""
     numbered = materialize(aligned.withColumn("row", F.monotonically_increasing_id()))

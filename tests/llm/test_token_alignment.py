@@ -75,8 +75,9 @@ def test_a_case_worked_by_hand():
     # ab|cd|e|fgh against a|bc|de|fgh
     ends_a, ends_b = np.array([2, 4, 5, 8]), np.array([1, 3, 5, 8])
     cuts_a, cuts_b = common_cuts(ends_a, ends_b)
-    assert cuts_a.tolist() == cuts_b.tolist() == [0, 3, 4]
-    assert list(zip(*expand_links(ends_a, ends_b, cuts_b))) == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (3, 3)]
+    assert cuts_a.tolist() == cuts_b.tolist() == [3, 4]
+    links = expand_links(ends_a, ends_b, np.array([0, *cuts_b]))
+    assert list(zip(*links)) == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (3, 3)]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
