@@ -58,7 +58,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
             large = {"dest": "learners", "action": "store_const", "const": LARGE_LEARNERS}
             command.add_argument("--large-models", help="fit many more and deeper trees", **large)
         if "refit" in parameters:
-            command.add_argument("--saved-model", dest="refit", action="store_false", help="score without fitting")
+            either = {"action": argparse.BooleanOptionalAction, "default": parameters["refit"].default}
+            command.add_argument("--refit", help="fit a new model in place of the saved one", **either)
         if "cutoff" in parameters:
             first_new = {"type": datetime.fromisoformat, "default": parameters["cutoff"].default}
             command.add_argument("--cutoff", help="the time from which orders count as new", **first_new)

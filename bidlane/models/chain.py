@@ -12,6 +12,7 @@ from bidlane.models.regions import REGION_COLUMNS, Regions
 from bidlane.models.tasks import IS_MINIMUM, MIN_RATE, OFFER_COUNT
 from bidlane.operators.cleaning import COORDINATES, ZONES
 from bidlane.sources.folders import Folder
+from bidlane.sources.scratch import materialize
 
 CHAIN = (OFFER_COUNT, MIN_RATE, IS_MINIMUM)
 
@@ -43,7 +44,8 @@ class OfferChain:
         train, predictors = regions.attach(train), {}
         for task in tasks:
             predictors[task.label] = task.fit(train, (learners or {}).get(task.label))
-            train = predictors[task.label].score(train)
+            if task is not tasks[-1]:
+                train = materialize(predictors[task.label].score(train))
         return cls(regions, predictors)
 
     def score(self, lines: DataFrame) -> DataFrame:

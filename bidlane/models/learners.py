@@ -28,10 +28,11 @@ from bidlane.operators.sampling import SEED
 from bidlane.sources.scratch import enable_checkpoints
 
 LABEL = "label"
-CLASS_INDEX = "class_index"
 
 # Each boosted tree lengthens the lineage of the next one's tasks, until they overflow the stack.
 _MOST_TREES_WITHOUT_CHECKPOINTS = 50
+# The solvers stop long before, when they have converged.
+_MOST_ITERATIONS = 2_000
 
 
 class Learner(ABC):
@@ -42,6 +43,10 @@ class Learner(ABC):
     def fit(self, examples: DataFrame) -> list[Transformer]:
         """Fit examples whose label takes at least two values."""
 
+    def resumable(self, progress_dir: str) -> "Learner":
+        """The learner that saves its progress in this folder, if it is of a kind that can go on after a stop."""
+        return self
+
     def constant(self, value: float) -> list[Transformer]:
         """Stages that always give the same answer."""
         return [self._answer(f"{float(value)!r}D")]
@@ -74,14 +79,16 @@ class Tree(Learner):
     max_depth: int = 8
     min_leaf_lines: int = 20
 
-    def estimator(self) -> DecisionTreeClassifier:
-        return DecisionTreeClassifier(
-            labelCol=CLASS_INDEX, maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_lines, seed=SEED
-        )
-
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        classes = class_indexer().fit(examples)
-        tree = self.estimator().setPredictionCol("predicted_index").fit(classes.transform(examples))
+        # A fixed order of the labels, so that the second probability is that of 1 even where 1 is commoner.
+        classes = StringIndexer(inputCol=LABEL, outputCol="class_index", stringOrderType="alphabetAsc").fit(examples)
+        tree = DecisionTreeClassifier(
+            labelCol="class_index",
+            predictionCol="predicted_index",
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_lines,
+            seed=SEED,
+        ).fit(classes.transform(examples))
         return [tree, self._answer(f"array({', '.join(classes.labels)})[int(predicted_index)]")]
 
 
@@ -98,17 +105,15 @@ class Forest(Learner):
 
 @dataclass(frozen=True)
 class Boosted(Learner):
-    """Gradient-boosted trees.
+    """MLlib's gradient-boosted trees, for small and quick models; `trees.boosting` has penalties and can resume.
 
-    MLlib has no L1 or L2 penalty on leaf values. `split_penalty` takes their place: a split must lower the
-    variance of its rows by this share of the label's variance. A row with label 1 counts `positive_weight` times.
+    A row with label 1 counts `positive_weight` times.
     """
 
     family: ClassVar[type[GBTRegressor] | type[GBTClassifier]]
 
     trees: int = 15
     max_depth: int = 4
-    split_penalty: float = 0.0
     min_leaf_lines: int = 10
     learning_rate: float = 0.3
     positive_weight: float = 1.0
@@ -120,11 +125,9 @@ class Boosted(Learner):
         is_long = self.trees > _MOST_TREES_WITHOUT_CHECKPOINTS
         if is_long:
             enable_checkpoints(examples.sparkSession)
-        variance = examples.agg(F.var_pop(LABEL)).first()[0] if self.split_penalty else 0.0
         estimator = self.family(
             maxIter=self.trees,
             maxDepth=self.max_depth,
-            minInfoGain=self.split_penalty * variance,
             minInstancesPerNode=self.min_leaf_lines,
             stepSize=self.learning_rate,
             maxBins=64,
@@ -169,7 +172,7 @@ class LeastSquares(Learner):
             featuresCol="varying",
             solver="normal",
             standardization=False,
-            maxIter=2000,
+            maxIter=_MOST_ITERATIONS,
             tol=1e-10,
             **self.penalty(rows, deviation),
         )
@@ -197,7 +200,7 @@ class Logistic(Learner):
     scale_matters = True
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        regression = LogisticRegression(regParam=1 / examples.count(), standardization=False)
+        regression = LogisticRegression(regParam=1 / examples.count(), standardization=False, maxIter=_MOST_ITERATIONS)
         return [fit_iteratively(regression, examples)]
 
 
@@ -207,15 +210,10 @@ class LinearSvm(Learner):
     scale_matters = True
 
     def fit(self, examples: DataFrame) -> list[Transformer]:
-        machine = LinearSVC(regParam=1 / examples.count(), standardization=False)
+        machine = LinearSVC(regParam=1 / examples.count(), standardization=False, maxIter=_MOST_ITERATIONS)
         return [fit_iteratively(machine, examples)]
 
 
-def class_indexer() -> StringIndexer:
-    """Numbers the labels in a fixed order, so that the second probability is that of 1 even where 1 is commoner."""
-    return StringIndexer(inputCol=LABEL, outputCol=CLASS_INDEX, stringOrderType="alphabetAsc")
-
-
 def fit_iteratively(estimator: Estimator, examples: DataFrame) -> Transformer:
     """Fit, and warn if the solver ran out of iterations before it converged."""
     model = estimator.fit(examples)

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
-from bidlane.models.boosted_forests import BoostedForestClassifier, BoostedForestRegressor
 from bidlane.models.encoding import Features
 from bidlane.models.learners import BoostedClassifier, BoostedRegressor, Lasso, Logistic, Ridge, Tree
 from bidlane.models.predictor import Output, Task
 from bidlane.models.regions import REGION_COLUMNS
+from bidlane.models.trees.boosting import PenalisedClassifier, PenalisedRegressor
+from bidlane.models.trees.deep_tree import DeepTree
 from bidlane.operators.cleaning import CLOCK_COLUMNS, COORDINATES, DATE_COLUMNS, ORDER_OPTIONS
 
 # Is this offer the cheapest that its order will get? Three models, each using the earlier predictions.
@@ -114,14 +115,12 @@ IS_MINIMUM_BASELINE = Task(
     output=IS_MINIMUM.output,
 )
 
-# Larger models by label, for when there is the time to fit them and the data to support them.
+# The production models by label, for when there is the time to fit them and the data to support them.
 LARGE_LEARNERS = {
-    "offer_count": Tree(max_depth=30, min_leaf_lines=2),
-    "min_rate": BoostedForestRegressor(trees=500, max_depth=10, l1=1, l2=1),
-    "is_minimum": BoostedForestClassifier(
-        trees=500, max_depth=10, l1=1, l2=1, positive_weight=IS_MINIMUM.learner.positive_weight
-    ),
-    "is_pool": BoostedForestClassifier(trees=100, trees_per_step=5, max_depth=7, l1=5, l2=0),
+    "offer_count": DeepTree(max_depth=40, min_leaf_lines=2),
+    "min_rate": PenalisedRegressor(trees=500, max_depth=10, l1=1.0, l2=1.0),
+    "is_minimum": PenalisedClassifier(trees=500, max_depth=10, l1=1.0, l2=1.0),
+    "is_pool": PenalisedClassifier(trees=100, max_depth=7, l1=5.0, l2=0.0),
 }
 
 

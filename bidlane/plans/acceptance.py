@@ -192,18 +192,18 @@ def score_new_offers(
     *,
     cutoff: datetime = NEW_ORDERS_FROM,
     learners: Learners = None,
-    refit: bool = True,
+    refit: bool = False,
 ) -> DataFrame:
     """Store `new_offer_scores`: every offer, outliers too, on the orders first placed on or after `cutoff`.
 
-    A chain is fitted on the earlier orders, saved as `offer_chain` and loaded for scoring. Without `refit`, the one
-    saved earlier is used, and the input needs no earlier orders.
+    The chain saved as `offer_chain` scores them, and then the input needs no earlier orders. Only if none is saved, or
+    with `refit`, is one fitted with `learners` on the earlier orders and saved in its place.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     clean = warehouse.clean_lines(*_scoring_inputs(), *OUTLIER_INPUTS, "ordered_at")
     earlier = materialize(clean.where(F.col("ordered_at") < wall_clock(cutoff)).select("order_ref").distinct())
     saved = warehouse.publication(OFFER_CHAIN)
-    if refit:
+    if refit or not saved.exists():
         labelled = label_without_outliers(clean).select("order_ref", *chain_inputs())
         history = materialize(skew_safe_join(labelled, earlier, ["order_ref"], "left_semi"))
         with saved.publish() as folder:

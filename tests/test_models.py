@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidlane.models import penalty_paths
 from bidlane.models.cost import blended_cost
 from bidlane.models.encoding import Encoding, Features
-from bidlane.models.learners import BoostedClassifier, BoostedRegressor, Lasso, Logistic, Ridge, Tree, fit_iteratively
+from bidlane.models.learners import BoostedClassifier, Lasso, Logistic, Ridge, Tree, fit_iteratively
 from bidlane.models.penalty_paths import moments_by_part
 from bidlane.models.predictor import Output, Predictor, Task
 from bidlane.models.regions import Regions, elbow, fit_regions
@@ -24,6 +24,7 @@ from bidlane.models.selection import (
     cross_validate_tree,
     ranking,
 )
+from bidlane.models.trees.boosting import PenalisedRegressor
 from bidlane.operators.metrics import area_under_roc
 from bidlane.operators.sampling import fold_number, training_side, with_holdout
 from bidlane.plans.backtests import policy_costs
@@ -178,14 +179,16 @@ def scores_by_fitting_each(task: Task, lines, learners, metric: str) -> dict:
 
 def test_cutting_off_a_deep_tree_equals_growing_a_shallow_one(rows):
     lines = with_holdout(rows, ["id"])
-    scores = cross_validate_tree(BIDS, lines, TreeGrid(max_depths=(1, 3, 7), min_leaf_lines=(2,), folds=2))
+    grid = TreeGrid(max_depths=(1, 3, 7), min_leaf_lines=(2,), min_split_lines=(2, 30), folds=2)
+    scores = cross_validate_tree(BIDS, lines, grid)
+    assert len(set(scores.values())) > 3
     assert scores == pytest.approx(scores_by_fitting_each(BIDS, lines, scores, "accuracy"))
 
 
 def test_the_start_of_a_long_ensemble_equals_a_short_one(rows):
-    lines, task = with_holdout(rows, ["id"]), replace(PRICE, learner=BoostedRegressor())
-    grid = BoostingGrid(max_depths=(2,), trees=(1, 4), split_penalties=(0.0, 0.05), folds=2)
-    scores = cross_validate_boosting(task, lines, grid)
+    lines, task = with_holdout(rows, ["id"]), replace(PRICE, learner=PenalisedRegressor())
+    grid = BoostingGrid(max_depths=(2,), trees=(1, 4), l1=(0.0, 500.0), l2=(1.0,), folds=2)
+    scores = {learner: score.error for learner, score in cross_validate_boosting(task, lines, grid).items()}
     assert scores == pytest.approx(scores_by_fitting_each(task, lines, scores, "mse"))
     assert len(set(scores.values())) > 2
 
