@@ -12,15 +12,17 @@ from bidlane import plans
 from bidlane.models.tasks import LARGE_LEARNERS
 from bidlane.session import create_session
 
+_JOB_PARAMETERS = (["spark", "data_dir"], ["spark", "landing_dir"])
+
 
 def find_jobs() -> dict[str, Callable]:
-    """The functions of `bidlane.plans` that start from a session and a data folder, by name."""
+    """The functions of `bidlane.plans` that start from a session and a data or landing folder, by name."""
     modules = (importlib.import_module(each.name) for each in pkgutil.iter_modules(plans.__path__, "bidlane.plans."))
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and _parameters(function)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and _parameters(function)[:2] in _JOB_PARAMETERS
     }
 
 
@@ -48,9 +50,16 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result", help="write the result to this new folder instead of showing its first rows")
         parameters = inspect.signature(job).parameters
+        if "landing_dir" in parameters:
+            command.add_argument("landing_dir", help="the folder with the CSV files, below offers/ and orders/")
+            command.add_argument("--lookup-dir", required=True, help="the folder of the zones, places and holidays")
+            command.add_argument("--late-days", type=int, help="skip dated folders so much older than the newest")
+        else:
+            command.add_argument("data_dir", help="the folder of the input tables")
+        if "infer_times" in parameters:
+            command.add_argument("--infer-times", action="store_true", help="settle each file's time formats by vote")
         if "output_dir" in parameters:
             is_needed = parameters["output_dir"].default is not None
             command.add_argument("--output-dir", required=is_needed, help="the folder of the stored tables and models")

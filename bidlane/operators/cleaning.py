@@ -10,7 +10,7 @@ from bidlane.functions.freight import is_quote
 from bidlane.functions.times import CLOCK_PARTS, DATE_PARTS, in_business_hours, time_parts
 from bidlane.functions.work_calendar import WorkCalendar
 from bidlane.operators.geography import with_coordinates
-from bidlane.operators.lines import is_complete, prorate, timely
+from bidlane.operators.lines import is_complete, prorate, source_file_columns, timely
 
 LINE_TIMES = {"order": "ordered_at", "deadline": "deadline_at", "offer": "created_at"}
 DATE_COLUMNS = tuple(f"{prefix}_{part}" for prefix in LINE_TIMES for part in DATE_PARTS)
@@ -69,7 +69,8 @@ def located_lines(lines: DataFrame, zones: DataFrame, hot_offers: Sequence[int]
     The order of the steps matters: a pool's price is shared among its complete and timely lines, including
     those that are dropped afterwards for lying off the map.
     """
-    return with_coordinates(prorate(usable(lines), hot_offers), zones).selectExpr(*CLEAN_INPUTS)
+    located = with_coordinates(prorate(usable(lines), hot_offers), zones)
+    return located.selectExpr(*CLEAN_INPUTS, *source_file_columns(lines))
 
 
 def with_clean_features(located: DataFrame, calendar: WorkCalendar, legacy: bool = False) -> DataFrame:

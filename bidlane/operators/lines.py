@@ -30,6 +30,9 @@ SHORT_NAMES = {
 OFFER_KEY = ("carrier_id", "created_at")
 LINE_ID = ("order_ref", *OFFER_KEY)
 
+# A feed may name the export that each row came from. Its lines then keep that column, up to the clean lines.
+SOURCE_FILES = {OFFERS.dataset: "offer_file", ORDERS.dataset: "order_file"}
+
 # Spark sorts fastest by a first column that seldom ties.
 _TIME_FIRST = OFFER_KEY[::-1]
 
@@ -100,24 +103,26 @@ def hot_offer_hashes(offers: DataFrame, orders: DataFrame) -> list[int]:
 
 
 def traceable_lines(offers: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of feeds as read from Parquet, with an `offer_place` and an `order_place` that tell copies apart.
+    """The lines of feeds that have a `source_row`, with an `offer_place` and an `order_place` that tell copies apart.
 
     A place is a file, a row in it and a position in that row's list. No partitioning or repeated task changes it.
     """
 
     def placed(rows: DataFrame, feed: Feed, name: str) -> DataFrame:
-        source = rows.metadataColumn("_metadata")
-        listed = rows.withColumn("_row", F.struct(source.file_name, source.row_index)).select(
-            "*", F.posexplode(references(F.col("reference_number"))).alias("_position", "_reference")
-        )
-        return _typed(listed, feed, F.col("_reference"), F.struct("_row", "_position").alias(name))
+        listed = rows.select("*", F.posexplode(references(F.col("reference_number"))).alias("_position", "_reference"))
+        return _typed(listed, feed, F.col("_reference"), F.struct("source_row", "_position").alias(name))
 
     return join_mentions(placed(offers, OFFERS, "offer_place"), placed(orders, ORDERS, "order_place"))
 
 
+def source_file_columns(rows: DataFrame) -> list[str]:
+    return [name for name in SOURCE_FILES.values() if name in rows.columns]
+
+
 def _mentions(rows: DataFrame, feed: Feed, outer: bool) -> DataFrame:
     explode = F.explode_outer if outer else F.explode
-    return _typed(rows, feed, explode(references(F.col("reference_number"))))
+    carried = (F.col(name) for name in source_file_columns(rows))
+    return _typed(rows, feed, explode(references(F.col("reference_number"))), *carried)
 
 
 def _typed(rows: DataFrame, feed: Feed, reference: Column, *others: Column) -> DataFrame:

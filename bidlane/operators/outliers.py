@@ -83,11 +83,15 @@ def normal_lines(lines: DataFrame, deviations: float = DEVIATIONS, legacy: bool
     return rated if legacy else rated.where(~normal_bounds(lines, ["rate"], deviations)["rate"].broken_by("rate"))
 
 
-def drop_outliers(lines: DataFrame, deviations: float = DEVIATIONS, legacy: bool = False) -> DataFrame:
+def drop_outliers(
+    lines: DataFrame, deviations: float = DEVIATIONS, legacy: bool = False, is_bucketed: bool = False
+) -> DataFrame:
     """Drop lines without a rate or with an abnormal one, and all lines of abnormal orders.
 
     All bounds come from the lines as given, which are read three times. With `legacy`, a line with an abnormal
-    rate stays as long as its order is normal.
+    rate stays as long as its order is normal. A table that `is_bucketed` by order has no hot one to split, and is
+    joined where it lies.
     """
+    join = DataFrame.join if is_bucketed else skew_safe_join
     dropped_orders = abnormal_orders(lines, deviations).select("order_ref")
-    return skew_safe_join(normal_lines(lines, deviations, legacy), dropped_orders, ["order_ref"], "left_anti")
+    return join(normal_lines(lines, deviations, legacy), dropped_orders, ["order_ref"], "left_anti")

@@ -1,47 +1,116 @@
 """From files as they are delivered to tables that the other jobs can rely on."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.functions.parsing import parse_styled_time
+from bidlane.operators.lines import SHORT_NAMES, SOURCE_FILES
+from bidlane.operators.time_formats import time_formats, with_settled_times
 from bidlane.plans.ingestion import ExportTable
-from bidlane.plans.preparation import current_order_table
+from bidlane.plans.preparation import current_clean_lines, current_order_table
 from bidlane.plans.warehouse import LOOKUP_TABLES, Warehouse
 from bidlane.sources.folders import Folder
 from bidlane.sources.inputs import fingerprint
 from bidlane.sources.schemas import OFFERS, ORDERS, Feed, Table, require_columns
 from bidlane.sources.scratch import scratch_scope
+from bidlane.sources.stored import Publication
+
+TIME_FORMATS = "time_formats"
+
+_FEEDS = (OFFERS, ORDERS)
 
 
+@dataclass(eq=False)
 class ExportWarehouse(Warehouse):
-    """A warehouse whose offers and orders are the exports loaded so far. `data_dir` holds only the lookups."""
+    """A warehouse whose offers and orders are the exports loaded so far. `data_dir` holds only the lookups.
+
+    Its clean lines name their `offer_file` and `order_file`. With `infer_times`, each file's times are read in the
+    format that its own values vote for; without, only `yyyy-MM-dd HH:mm:ss` is a time.
+    """
+
+    infer_times: bool = False
 
     def exports(self, feed: Feed) -> ExportTable:
         return ExportTable(self.output / feed.dataset, feed)
 
+    def ingest(self, landing_dir: str, late_days: int | None = None) -> None:
+        """Load the new CSV files below `offers/` and `orders/` of the landing folder; see `ExportTable.ingest`."""
+        landing = Folder(self.spark, landing_dir)
+        for feed in _FEEDS:
+            if landing.has(feed.dataset):
+                self.exports(feed).ingest(landing.path_of(feed.dataset), late_days)
+
     def read(self, table: Table) -> DataFrame:
-        return self.exports(table).raw_records().drop("file_name") if isinstance(table, Feed) else super().read(table)
+        if not isinstance(table, Feed):
+            return super().read(table)
+        records, names = self._records(table), _time_names(table)
+        if self.infer_times:
+            records = with_settled_times(records, self.time_formats().where(F.col("dataset") == table.dataset), names)
+        return records.withColumnsRenamed(names | {"file_name": SOURCE_FILES[table.dataset]})
+
+    def time_formats(self) -> DataFrame:
+        """The stored `operators.time_formats.time_formats` of all files so far, with their `dataset`."""
+
+        def of(feed: Feed) -> DataFrame:
+            return time_formats(self._records(feed), _time_names(feed)).withColumn("dataset", F.lit(feed.dataset))
+
+        if self.has(TIME_FORMATS):
+            return self.table(TIME_FORMATS).read()
+        return self.store(TIME_FORMATS, lambda: of(OFFERS).union(of(ORDERS)))
 
     def origin(self) -> str:
-        versions = [self.exports(feed).version() for feed in (OFFERS, ORDERS)]
-        return f"exports {versions}, lookups {fingerprint(self.spark, self.data_dir, LOOKUP_TABLES)}"
+        return f"offers {self.exports(OFFERS).version()}, {self.order_origin()}"
 
+    def order_origin(self) -> str:
+        lookups = fingerprint(self.spark, self.data_dir, LOOKUP_TABLES)
+        return f"orders {self.exports(ORDERS).version()}, lookups {lookups}, infer_times {self.infer_times}"
 
-def refresh_tables(spark: SparkSession, landing_dir: str, output_dir: str, lookup_dir: str) -> DataFrame:
+    def _records(self, feed: Feed) -> DataFrame:
+        return self.exports(feed).raw_records().withColumnsRenamed({name: SHORT_NAMES[name] for name in feed.times})
+
+
+def refresh_tables(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    lookup_dir: str,
+    *,
+    infer_times: bool = False,
+    late_days: int | None = None,
+) -> DataFrame:
     """Load the new CSV files in `offers/` and `orders/` of the landing folder, and give the current order table.
 
     New records can change pool shares, ids and outlier bounds of earlier lines, so `clean_lines`, `kept_lines` and
     `order_table` are rebuilt from all records. A run without new files changes nothing, and a run after a stop
     rebuilds just the tables that are still stale.
     """
-    warehouse, landing = ExportWarehouse(spark, lookup_dir, output_dir), Folder(spark, landing_dir)
-    for feed in (OFFERS, ORDERS):
-        if landing.has(feed.dataset):
-            warehouse.exports(feed).ingest(landing.path_of(feed.dataset))
+    warehouse = ExportWarehouse(spark, lookup_dir, output_dir, infer_times=infer_times)
+    warehouse.ingest(landing_dir, late_days)
     with scratch_scope():
         return current_order_table(warehouse)
 
 
+def clean_exports(
+    spark: SparkSession, landing_dir: str, output_dir: str, lookup_dir: str, *, late_days: int | None = None
+) -> DataFrame:
+    """From landed CSV files with times in undeclared formats to `clean_lines`; reports how each column was read.
+
+    The formats are stored as `time_formats`, and the report adds how many `clean_lines` use each file. Ask the senders
+    of the files with an `ambiguous` column. Reruns are as in `refresh_tables`, which with `infer_times` goes on from
+    the clean lines that are stored here.
+    """
+    warehouse = ExportWarehouse(spark, lookup_dir, output_dir, infer_times=True)
+    warehouse.ingest(landing_dir, late_days)
+    with scratch_scope():
+        clean = current_clean_lines(warehouse)
+    sources = [F.col(name).alias(dataset) for dataset, name in SOURCE_FILES.items()]
+    uses = clean.unpivot([], sources, "dataset", "file_name").groupBy("dataset", "file_name").count()
+    report = warehouse.time_formats().join(uses, ["dataset", "file_name"], "left")
+    return report.withColumn("clean_lines", F.zeroifnull("count")).drop("count")
+
+
 def with_standard_times(rows: DataFrame, feed: Feed) -> DataFrame:
     """Rewrite the feed's times of any of the `TIME_STYLES` as `yyyy-MM-dd HH:mm:ss`. All other text stays."""
     require_columns(rows, feed.columns, feed.name)
@@ -50,13 +119,22 @@ def with_standard_times(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def store_with_standard_times(offers: DataFrame, orders: DataFrame, data: Folder) -> DataFrame:
-    """Write both feeds `with_standard_times` to a data folder that has none yet, so that cleaning keeps their rows.
+    """Publish both feeds `with_standard_times` in a data folder that holds the lookups, so that cleaning keeps them.
 
+    They replace those of an earlier run together, or not at all.
     Gives a row per source row and time column: `column_name`, `feed_text`, its `style_no` and `parsed_at`.
     """
     feeds = ((offers, OFFERS), (orders, ORDERS))
-    for rows, feed in [(with_standard_times(rows, feed), feed) for rows, feed in feeds]:
-        rows.write.parquet(data.path_of(f"{feed.name}.parquet"))
+    if any(data.has(f"{feed.name}.{kind}") for feed in _FEEDS for kind in ("parquet", "csv")):
+        raise FileExistsError(f"{data.path} has feeds of its own, which jobs would read instead")
+    with Publication(data).publish() as version:
+        for rows, feed in feeds:
+            with_standard_times(rows, feed).write.parquet(version.path_of(f"{feed.name}.parquet"))
     offer_times, order_times = (rows.unpivot([], list(feed.times), "column_name", "feed_text") for rows, feed in feeds)
     style_no, parsed_at = parse_styled_time(F.col("feed_text"))
     return offer_times.unionByName(order_times).withColumns({"style_no": style_no, "parsed_at": parsed_at})
+
+
+def _time_names(feed: Feed) -> dict[str, str]:
+    """The feed's own name for each short name of a time."""
+    return {SHORT_NAMES[name]: name for name in feed.times}

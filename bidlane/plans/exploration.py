@@ -8,6 +8,8 @@ from bidlane.operators.quantiles import quartile_fences, within_fences
 from bidlane.operators.sampling import SEED, sample_exactly, sample_fraction
 from bidlane.operators.statistics import correlations, describe, histogram
 from bidlane.plans.warehouse import Warehouse
+from bidlane.sources.inputs import read_table
+from bidlane.sources.schemas import OFFERS, ORDERS
 from bidlane.sources.scratch import materialize
 
 _PRICE_FACTORS = ("rate_usd", "miles", "feet", "remaining_hours", "business_hours")
@@ -57,7 +59,6 @@ def sample_plot_lines(
 
 def sample_line_fraction(spark: SparkSession, data_dir: str, *, fraction: float = 0.005, seed: int = SEED) -> DataFrame:
     """A random share of all lines, dirt included, for trying out ideas."""
-    warehouse = Warehouse(spark, data_dir)
-    lines = traceable_lines(warehouse.offers, warehouse.orders)
+    lines = traceable_lines(*(read_table(spark, data_dir, feed, traceable=True) for feed in (OFFERS, ORDERS)))
     sample = sample_fraction(lines, ["offer_place", "order_place"], fraction, seed)
     return sample.select(*LINE_ID, "offer_type", "rate_usd", "miles", "feet")

@@ -1,6 +1,10 @@
 """Jobs that check the CSV exports and load them into typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from contextlib import suppress
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.functions.parsing import parse_time, references
@@ -15,14 +19,16 @@ from bidlane.sources.csv_exports import (
     VERDICT_COLUMNS,
     check_export_texts,
     good_records,
-    list_exports,
     read_exports,
 )
 from bidlane.sources.folders import Folder
+from bidlane.sources.landing import date_stamp, list_exports
 from bidlane.sources.schemas import EXPORT_FILES, OFFERS, ORDERS, Feed
 from bidlane.sources.scratch import scratch_scope
 from bidlane.sources.stored import StoredTable
 
+_REGISTER = "files_"
+
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived export: whether it would be accepted, what it lacks, and its good and bad records."""
@@ -48,25 +54,43 @@ class ExportTable:
     """The stored records of one feed, with a quarantine and a register of the files seen.
 
     All three are partitions of one stored table, so a file is either loaded, quarantined and registered, or
-    none of these. A file is known by its name and is loaded once.
+    none of these. A file is known by its path below the landing folder and is loaded once. The register is divided by
+    the dates of the files' folders, so a load reads only the part that concerns it.
     """
 
     def __init__(self, folder: Folder, feed: Feed):
         self.feed = feed
         self.folder = folder
-        self._table = StoredTable(folder, partition_by="outcome")
+        self._table = StoredTable(folder, partition_by="shelf")
         times = "".join(f"{SHORT_NAMES[name]} timestamp_ntz, " for name in feed.times)
-        self._table.create(f"{VERDICT_COLUMNS}, {feed.ddl}, {times}order_refs array<string>")
+        self._table.create(f"{VERDICT_COLUMNS}, {feed.ddl}, {times}order_refs array<string>, shelf string")
 
-    def ingest(self, landing_dir: str, files: DataFrame | None = None) -> None:
-        """Load the files in `landing_dir` that have not been seen; with `files`, only those rows of `list_exports`."""
-        spark = self.folder.spark
-        seen = self._table.read([ACCEPTED_FILE, REJECTED_FILE])
-        new = (list_exports(spark, landing_dir) if files is None else files).join(seen, "file_name", "left_anti")
-        times = {SHORT_NAMES[name]: parse_time(F.col(name)) for name in self.feed.times}
-        parsed = {**times, "order_refs": references(F.col("reference_number"))}
+    def ingest(self, landing_dir: str, late_days: int | None = None) -> None:
+        """Load the files below `landing_dir` that have not been seen.
+
+        With `late_days`, dated folders that lie more days before the newest one loaded are taken to be closed and are
+        not even listed, so the cost follows the new files. A call without it still finds any file that came later.
+        """
         with scratch_scope():
-            self._table.append(read_exports(spark, landing_dir, self.feed, new).withColumns(parsed))
+            self.load(landing_dir, self.discover(landing_dir, late_days))
+
+    def discover(self, landing_dir: str, late_days: int | None = None) -> DataFrame:
+        """The rows of `list_exports` that `ingest` looks at."""
+        newest = None if late_days is None else self._newest_day()
+        return list_exports(self.folder.spark, landing_dir, newest and newest - timedelta(late_days))
+
+    def load(self, landing_dir: str, files: DataFrame) -> None:
+        """Load those of these rows of `list_exports` that have not been seen."""
+        seen = self._table.read(self._table.partitions_of(files.withColumn("shelf", _register_shelf())))
+        checked = read_exports(self.folder.spark, landing_dir, self.feed, files.join(seen, "file_name", "left_anti"))
+        times = {SHORT_NAMES[name]: parse_time(F.col(name)) for name in self.feed.times}
+        shelf = F.when(F.col("record_no") == 0, _register_shelf()).otherwise(F.col("outcome"))
+        added = {**times, "order_refs": references(F.col("reference_number")), "shelf": shelf}
+        self._table.append(checked.withColumns(added))
+
+    def compact(self) -> None:
+        """Merge the small parts that many loads leave."""
+        self._table.compact()
 
     def version(self) -> int:
         """A number that rises whenever files are loaded."""
@@ -86,4 +110,18 @@ class ExportTable:
 
     def quarantine(self) -> DataFrame:
         """Rejected files and bad records, each with its file's name, the reason and the offending text."""
-        return self._table.read([REJECTED_FILE, BAD_RECORD]).select("file_name", "outcome", "reason", "record")
+        refused = self._table.read(self._table.partitions() - {GOOD_RECORD}).where(F.col("outcome") != ACCEPTED_FILE)
+        return refused.select("file_name", "outcome", "reason", "record", "record_no", "part_no")
+
+    def _newest_day(self) -> date | None:
+        """Where the latest dated folder begins. One that is misdated, or lies in the future, closes no other."""
+        days = []
+        for shelf in self._table.partitions():
+            if dated := re.fullmatch(rf"{_REGISTER}(\d{{4}})(\d\d)?(\d\d)?", shelf):
+                with suppress(ValueError):
+                    days.append(date(*map(int, dated.groups(default="1"))))
+        return max((day for day in days if day <= date.today()), default=None)
+
+
+def _register_shelf() -> Column:
+    return F.concat(F.lit(_REGISTER), date_stamp(F.col("file_name")))

@@ -7,6 +7,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from bidlane.operators.geography import CITY_PAIR, centroids, fill_miles, with_c
 from bidlane.operators.lines import hot_offer_hashes, offer_lines, order_mentions, prorate, timely
 from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
+from bidlane.sources.buckets import Buckets
 from bidlane.sources.folders import Folder
 from bidlane.sources.inputs import fingerprint, read_table
 from bidlane.sources.scratch import materialize, scratch_folder, small_table
@@ -33,6 +35,7 @@ ORDER_TABLE = "order_table"
 LOOKUP_TABLES = (schemas.ZONE_VERTICES, schemas.HOLIDAYS, schemas.US_PLACES, schemas.CA_PLACES)
 
 
+@dataclass(eq=False)
 class Warehouse:
     """The input tables in `data_dir` and the results in `output_dir`, which is a scratch folder if not given.
 
@@ -41,11 +44,14 @@ class Warehouse:
     older cleaning rules, and keeps their results in a subfolder so that the two kinds never mix.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy: bool = False):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.output_dir = output_dir
-        self.legacy = legacy
+    spark: SparkSession
+    data_dir: str
+    output_dir: str | None = None
+    legacy: bool = False
+
+    def reopened(self) -> "Warehouse":
+        """The warehouse with the input files as they are now; this one keeps to those that it first listed."""
+        return replace(self)
 
     @cached_property
     def output(self) -> Folder:
@@ -59,6 +65,10 @@ class Warehouse:
         """Stands for the input as it is now. A derived table is stored with it, and is stale once it differs."""
         return fingerprint(self.spark, self.data_dir, (schemas.OFFERS, schemas.ORDERS, *LOOKUP_TABLES))
 
+    def order_origin(self) -> str:
+        """Like `origin`, for what derives from the orders and the lookups alone."""
+        return fingerprint(self.spark, self.data_dir, (schemas.ORDERS, *LOOKUP_TABLES))
+
     def has(self, name: str) -> bool:
         """Whether this derived table is stored, and was made from the input as it is now."""
         if not self.output_dir or not self.table(name).exists():
@@ -68,10 +78,15 @@ class Warehouse:
             logging.getLogger(__name__).warning("%s is stale, since its input has changed; deriving it anew", name)
         return is_current
 
-    def store(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a derived table. The origin is taken first, so input that changes meanwhile makes it stale."""
-        origin = self.origin() if self.output_dir else None
-        return self.table(name).replace(derive(), origin)
+    def store(
+        self, name: str, derive: Callable[[], DataFrame], layout: Callable[[], Buckets | None] = lambda: None
+    ) -> DataFrame:
+        """Replace a derived table. The origin is taken first, so input that changes meanwhile makes it stale.
+
+        Both the origin and the `layout` only serve later jobs, and are spared where no output is kept.
+        """
+        origin, buckets = (self.origin(), layout()) if self.output_dir else (None, None)
+        return self.table(name).replace(derive(), origin, buckets)
 
     def publication(self, name: str) -> Publication:
         return Publication(self.output / name)

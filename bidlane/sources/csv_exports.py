@@ -6,20 +6,23 @@ inside quotes it reads each file in one task, however large. So the files are re
 fields are cut with column expressions.
 
 Checking gives rows of `VERDICT_COLUMNS` and the feed's declared columns: one for each file's header, and one per
-record if the header is accepted.
+record if the header is accepted. `record_no` counts a file's records from its header, 0. No record is judged or cut by
+its length, but a bad one that is too long for one task comes in several rows: joined by line breaks in the order of
+`part_no`, they are its text. In all other rows `part_no` is 0.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.functions.parsing import parse_flag, parse_number
 from bidlane.operators.joins import skew_safe_join
 from bidlane.sources.folders import Folder
-from bidlane.sources.quoted_lines import QUOTED, RECORD, records_of_lines
+from bidlane.sources.landing import list_exports, read_texts
+from bidlane.sources.quoted_lines import FIELD, RECORD, record_pieces, whole_records
 from bidlane.sources.schemas import Feed
-from bidlane.sources.scratch import materialize, small_table
+from bidlane.sources.scratch import materialize
 
-VERDICT_COLUMNS = "file_name string, outcome string, reason string, record string"
+VERDICT_COLUMNS = "file_name string, outcome string, reason string, record string, record_no long, part_no int"
 
 ACCEPTED_FILE = "accepted_file"
 REJECTED_FILE = "rejected_file"
@@ -30,47 +33,28 @@ MISSING_COLUMNS = "missing columns: "
 
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
-# A record of more characters is bad. It comes from a quote that was left open and swallowed what follows.
-LONGEST_RECORD = 8_000_000
-
-_FIELD = rf"({QUOTED}[^,]*+),"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _PARSERS = {"double": parse_number, "boolean": parse_flag}
 
 
-def list_exports(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `size` and time `modified` of the file at `path` or of those in that folder, without opening any."""
-    # Spark's own listing leaves out files of zero bytes.
-    names = small_table(spark, zip(Folder(spark, path).names()), "file_name string")
-    listed = spark.read.format("binaryFile").load(path).select(last_segment("path"), "length", "modificationTime")
-    return names.join(listed, "file_name", "left").select(
-        "file_name", F.zeroifnull("length").alias("size"), F.unix_millis("modificationTime").alias("modified")
-    )
-
-
-def last_segment(path: str) -> Column:
-    return F.substring_index(path, "/", -1).alias("file_name")
-
-
 def read_exports(
     spark: SparkSession, path: str, feed: Feed, files: DataFrame | None = None, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
-    """Check the CSV file at `path` or the files of that folder; with `files`, only those rows of `list_exports`.
+    """Check the CSV file at `path` or the files below that folder; with `files`, only those rows of `list_exports`.
 
     Small files are read whole, and larger ones in chunks on many tasks. The records are the same either way.
     """
     is_large = F.col("size") > large_file_bytes
     files = materialize(list_exports(spark, path) if files is None else files)
-    extremes = (F.array(F.min(name), F.max(name)).alias(name) for name in ("size", "modified"))
     records = _records_of_texts(files.where(F.col("size") == 0).withColumn("csv_text", F.lit("")), feed)
-    for ranges in files.where(F.col("size") > 0).groupBy(is_large.alias("is_large")).agg(*extremes).collect():
-        if ranges.is_large:
-            more = _records_of_lines(_read_text(path, files, ranges, lineSep="\n"), feed)
-        else:
-            texts = _read_text(path, files, ranges, wholetext=True)
-            more = _records_of_texts(texts.withColumnRenamed("value", "csv_text"), feed)
-        records = records.unionByName(more)
+    landing, small, large = Folder(spark, path), files.where((F.col("size") > 0) & ~is_large), files.where(is_large)
+    if not small.isEmpty():
+        texts = read_texts(landing, small, wholetext=True).withColumnRenamed("value", "csv_text")
+        records = records.unionByName(_records_of_texts(texts, feed))
+    if not large.isEmpty():
+        lines = read_texts(landing, large, lineSep="\n")
+        records = records.unionByName(_records_of_lines(lines, feed, large_file_bytes))
     return _check(records, feed)
 
 
@@ -81,25 +65,9 @@ def check_export_texts(files: DataFrame, feed: Feed, large_file_bytes: int = LAR
     return _check(_records_of_texts(files.where(~is_large), feed).unionByName(spread), feed)
 
 
-def good_records(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The readable records: `file_name` and the feed's declared columns."""
-    return checked.where(F.col("outcome") == GOOD_RECORD).select("file_name", *feed.columns)
-
-
-def _read_text(path: str, files: DataFrame, ranges: Row, **options) -> DataFrame:
-    """The listed `files` whose size and time lie in the given `ranges`.
-
-    Spark applies the ranges to its listing, so the files of earlier deliveries stay closed.
-    """
-    # The names are URL-encoded, except that a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-    return (
-        files.sparkSession.read.text(path, **options)
-        .where(F.col("_metadata.file_size").between(*ranges.size))
-        .where(F.unix_millis("_metadata.file_modification_time").between(*ranges.modified))
-        .select(file_name, F.col("_metadata.file_block_start").alias("block"), "value")
-        .transform(skew_safe_join, files.select("file_name"), ["file_name"], "left_semi")
-    )
+def good_records(checked: DataFrame, feed: Feed, *columns: str) -> DataFrame:
+    """The readable records: `file_name`, any further `columns` of the verdict, and the feed's declared ones."""
+    return checked.where(F.col("outcome") == GOOD_RECORD).select("file_name", *columns, *feed.columns)
 
 
 def _records_of_texts(files: DataFrame, feed: Feed) -> DataFrame:
@@ -109,28 +77,40 @@ def _records_of_texts(files: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("header", _fields(F.get("records", 0)))
         .withColumns(_layout(feed))
         .select("file_name", "width", "positions", "missing", F.posexplode_outer("records").alias("number", "record"))
-        .withColumn("is_header", F.coalesce("number", F.lit(0)) == 0)
+        .withColumns({"record_no": F.zeroifnull("number").cast("long"), **_in_one_part()})
         .drop("number")
     )
 
 
-def _records_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    records = records_of_lines(lines, LONGEST_RECORD)
-    headers = (
-        records.groupBy("file_name")
-        .agg(F.min("place").alias("header_place"), _fields(F.min_by("record", "place")).alias("header"))
-        .withColumns(_layout(feed))
-    )
-    is_header = F.col("place") == F.col("header_place")
-    return skew_safe_join(records, headers, ["file_name"]).select(
-        "file_name", "width", "positions", "missing", "record", is_header.alias("is_header")
+def _records_of_lines(lines: DataFrame, feed: Feed, task_chars: int) -> DataFrame:
+    """A quote that is left open can swallow most of a file. So the fields of a record are counted in its pieces, and
+    one of more than `task_chars` is put together only if their number gives it a chance to be good.
+    """
+    pieces, key = materialize(record_pieces(lines)), ["file_name", "record_no"]
+    headers = whole_records(pieces.where("record_no = 0")).withColumn("header", _fields(F.col("record")))
+    layouts = materialize(headers.withColumns(_layout(feed)).select("file_name", *_layout(feed)))
+    crossing = pieces.where("chunk_no IS NOT NULL")
+    sizes = crossing.groupBy(key).agg(
+        F.sum(F.length("record")).alias("length"),
+        (F.sum("separators") + 1).alias("field_count"),
+        F.min("chunk_no").alias("first_chunk"),
     )
+    overlong = sizes.where(F.col("length") > task_chars).join(layouts, "file_name")
+    runaways = materialize(overlong.where("field_count != width").select(*key, "field_count", "first_chunk"))
+    part_no = (F.col("chunk_no") - F.col("first_chunk")).alias("part_no")
+    parts = skew_safe_join(crossing, runaways, key).select(*key, "record", "field_count", part_no)
+    others = pieces.where("chunk_no IS NULL").unionByName(skew_safe_join(crossing, runaways, key, "left_anti"))
+    return skew_safe_join(whole_records(others).withColumns(_in_one_part()).unionByName(parts), layouts, ["file_name"])
+
+
+def _in_one_part() -> dict[str, Column]:
+    return {"field_count": F.lit(None).cast("long"), "part_no": F.lit(0)}
 
 
 def _fields(record: Column) -> Column:
     """The texts of one record's fields, null where empty."""
     line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1), _unquote)
 
 
 def _unquote(field: Column) -> Column:
@@ -151,16 +131,16 @@ def _layout(feed: Feed) -> dict[str, Column]:
 
 
 def _check(records: DataFrame, feed: Feed) -> DataFrame:
-    fields, kept_text = F.col("fields"), F.substring("record", 1, LONGEST_RECORD)
+    fields, record = F.col("fields"), F.col("record")
     texts = {name: F.get(fields, F.get("positions", index)) for index, name in enumerate(feed.columns)}
     values = {name: _PARSERS[kind](texts[name]) for name, kind in feed.columns.items() if kind in _PARSERS}
     unreadable = (
         F.when(texts[name].isNotNull() & value.isNull(), f"unreadable {name.upper()}") for name, value in values.items()
     )
-    wrong_width = F.format_string("%d fields instead of %d", F.size(fields), "width")
-    too_long = F.when(F.length("record") > LONGEST_RECORD, f"longer than {LONGEST_RECORD} characters")
-    faults = F.array_compact(F.array(too_long, F.when(F.size(fields) != F.col("width"), wrong_width), *unreadable))
-    is_header, is_rejected, is_sound = F.col("is_header"), F.col("missing") != "", F.isnull("reason")
+    field_count = F.coalesce("field_count", F.size(fields))
+    wrong_width = F.format_string("%d fields instead of %d", field_count, "width")
+    faults = F.array_compact(F.array(F.when(field_count != F.col("width"), wrong_width), *unreadable))
+    is_header, is_rejected, is_sound = F.col("record_no") == 0, F.col("missing") != "", F.isnull("reason")
     rejection = F.when(is_rejected, F.concat(F.lit(MISSING_COLUMNS), "missing"))
     reason = F.when(is_header, rejection).otherwise(F.get(faults, 0))
     outcome = (
@@ -169,11 +149,12 @@ def _check(records: DataFrame, feed: Feed) -> DataFrame:
         .when(is_sound, GOOD_RECORD)
         .otherwise(BAD_RECORD)
     )
+    of_good_records = (F.when(is_sound & ~is_header, F.col(name)).alias(name) for name in feed.columns)
     return (
         records.where(is_header | ~is_rejected)
         # As a generator's output, the fields are cut once even when a later filter refers to them many times.
-        .withColumn("fields", F.explode(F.array(_fields(kept_text))))
+        .withColumn("fields", F.explode(F.array(_fields(record))))
         .withColumns({**texts, **values, "reason": reason})
-        .withColumns({"outcome": outcome, "record": F.when(~is_sound, kept_text)})
-        .selectExpr("file_name", "outcome", "reason", "record", *feed.columns)
+        .withColumns({"outcome": outcome, "record": F.when(~is_sound, record)})
+        .select("file_name", "outcome", "reason", "record", "record_no", "part_no", *of_good_records)
     )

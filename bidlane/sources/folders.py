@@ -26,6 +26,9 @@ class Folder:
         """The absolute path with its file system's scheme, for readers that do not know Hadoop's default one."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path_of(name)))
 
@@ -35,7 +38,7 @@ class Folder:
         statuses = self._files.listStatus(path) if self._files.exists(path) else []
         if not statuses:
             return []
-        # Fetched as one text, "{path,path,...}": a call to the JVM per entry takes seconds for a full landing folder.
+        # Fetched as one text, "{path,path,...}": a call to the JVM per entry takes seconds for thousands of them.
         entries = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(entries)
         names = f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")[1:]

@@ -10,28 +10,30 @@ from bidlane.sources.csv_exports import BAD_RECORD, MISSING_COLUMNS, REJECTED_FI
 from bidlane.sources.folders import Folder
 from bidlane.sources.schemas import Feed, MissingColumnsError, Table, require_columns
 from bidlane.sources.scratch import materialize
+from bidlane.sources.stored import Publication
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: Table, traceable: bool = False) -> DataFrame:
     """Read `<name>.parquet` with the declared types, failing if a declared column is absent.
 
     Offers and orders may instead be given as `<name>.csv`, a file or a folder of files. Unreadable records are
-    then only counted in a warning; `plans.ingestion.ExportTable` keeps them for inspection.
+    then only counted in a warning; `plans.ingestion.ExportTable` keeps them for inspection. With `traceable`, the
+    column `source_row` has each row's input file and its position there, which are the same in every run.
     """
-    folder = Folder(spark, data_dir)
-    parquet, csv = f"{table.name}.parquet", f"{table.name}.csv"
-    if isinstance(table, Feed) and folder.has(csv) and not folder.has(parquet):
-        return _read_csv_feed(spark, folder.path_of(csv), table)
-    rows = spark.read.parquet(folder.path_of(parquet))
+    path = _path_of(Folder(spark, data_dir), table) or f"{data_dir}/{table.name}.parquet"
+    if path.endswith(".csv"):
+        rows, source = _read_csv_feed(spark, path, table), "file_name, record_no"
+    else:
+        rows, source = spark.read.parquet(path), "_metadata.file_name, _metadata.row_index"
     require_columns(rows, table.columns, table.name)
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    return rows.selectExpr(*typed, *([f"struct({source}) AS source_row"] if traceable else []))
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
     """A text that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
     folder = Folder(spark, data_dir)
-    names = (f"{table.name}.{kind}" for table in tables for kind in ("parquet", "csv"))
-    paths = [folder.path_of(name) for name in names if folder.has(name)]
+    paths = [path for table in tables if (path := _path_of(folder, table))]
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
@@ -47,13 +49,22 @@ def arrival_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
 
 
+def _path_of(folder: Folder, table: Table) -> str | None:
+    """Where the data folder has the table: in itself, or in the set of tables that was last published in it."""
+    for kind in ("parquet", "csv") if isinstance(table, Feed) else ("parquet",):
+        if folder.has(f"{table.name}.{kind}"):
+            return folder.path_of(f"{table.name}.{kind}")
+    published = Publication(folder)
+    return _path_of(published.current(), table) if published.exists() else None
+
+
 def _read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     checked = materialize(read_exports(spark, path, feed))
     rejected = checked.where(checked["outcome"] == REJECTED_FILE).first()
     if rejected:
         missing = rejected.reason.removeprefix(MISSING_COLUMNS)
         raise MissingColumnsError(f"Missing columns in {rejected.file_name}: {missing}")
-    bad_records = checked.where(checked["outcome"] == BAD_RECORD).count()
+    bad_records = checked.where((checked["outcome"] == BAD_RECORD) & (checked["part_no"] == 0)).count()
     if bad_records:
         logging.getLogger(__name__).warning("Left out %d unreadable records of %s", bad_records, path)
-    return good_records(checked, feed).drop("file_name")
+    return good_records(checked, feed, "record_no")

@@ -17,85 +17,81 @@ CHUNK_LINES = 2_000
 
 # A doubled quote reads as two quoted runs in a row. Possessive matching keeps the cost linear.
 QUOTED = r'(?:"[^"]*+")*+'
+FIELD = rf"({QUOTED}[^,]*+),"
 RECORD = rf"(?!\r?\n|\r?\z){QUOTED}[^,\n]*+(?:,{QUOTED}[^,\n]*+)*+"
 
 _CHUNK = ("file_name", "block", "line")
 
 
-def records_of_lines(lines: DataFrame, longest_record: int) -> DataFrame:
-    """From `file_name`, `block` and `value` as scanned to `file_name`, `record` and its sortable `place`.
+def record_pieces(lines: DataFrame) -> DataFrame:
+    """From `file_name`, `block` and `value` as scanned to the records that `RECORD` finds in each whole file.
 
-    The records are those that `RECORD` finds in the whole file, except that one of more than `longest_record`
-    characters may lose some of the excess. That bounds what a run of any length can bring into one task.
+    They have `file_name`, `record_no` from 0, and the text `record`. One that crosses chunks comes in several rows,
+    each with its `chunk_no` and its number of `separators` between fields; in all other rows those two are null.
     """
     chunks = materialize(_chunks(lines))
-    starts_open, ends_open = F.col("starts_open"), F.col("ends_open")
+    starts_open, ends_open, piece = F.col("starts_open"), F.col("ends_open"), F.col("piece")
     # With a quote added at each open end, a chunk is a CSV text of its own.
     closed = F.concat(F.when(starts_open, '"').otherwise(""), "text", F.when(ends_open, '"').otherwise(""))
-    cut = (
-        skew_safe_join(chunks, _chunk_states(chunks, longest_record), _CHUNK)
-        .withColumn("pieces", F.regexp_extract_all(closed, F.lit(RECORD), 0))
-        .withColumn("last", F.size("pieces") - 1)
-        .select("*", F.posexplode("pieces").alias("number", "piece"))
+    cut = skew_safe_join(chunks, _chunk_states(chunks), _CHUNK).select(
+        "file_name", "chunk_no", starts_open, ends_open, F.regexp_extract_all(closed, F.lit(RECORD), 0).alias("pieces")
     )
+    cut = materialize(cut.withColumn("last", F.size("pieces") - 1))
+    begun = F.sum(F.col("last") + 1 - starts_open.cast("int")).over(Window.partitionBy("file_name").orderBy("chunk_no"))
+    firsts = cut.select("file_name", "chunk_no", (begun - F.col("last") - 1).alias("first_no"))
+
+    pieces = skew_safe_join(cut, firsts, ["file_name", "chunk_no"])
     continues, goes_on = starts_open & (F.col("number") == 0), ends_open & (F.col("number") == F.col("last"))
-    own_length = F.length("piece") - continues.cast("int") - goes_on.cast("int")
-    origin = F.when(continues, F.col("opened_in")).otherwise(F.struct("block", "line"))
-    # A record that crosses chunks comes after all others of the chunk in which it begins.
-    number = F.when(continues | goes_on, CHUNK_LINES).otherwise(F.col("number"))
-    pieces = materialize(
-        cut.select(
-            "file_name",
-            F.struct(origin.alias("chunk"), number.alias("number")).alias("place"),
-            F.substring("piece", 1 + continues.cast("int"), own_length).alias("record"),
-            F.when(continues | goes_on, F.struct("block", "line")).alias("part"),
-        )
+    own_length = F.length(piece) - continues.cast("int") - goes_on.cast("int")
+    return pieces.select("*", F.posexplode("pieces").alias("number", "piece")).select(
+        "file_name",
+        (F.col("first_no") + F.col("number")).alias("record_no"),
+        F.substring(piece, 1 + continues.cast("int"), own_length).alias("record"),
+        F.when(continues | goes_on, F.col("chunk_no")).alias("chunk_no"),
+        F.when(continues | goes_on, F.regexp_count(F.concat(piece, F.lit(",")), F.lit(FIELD)) - 1).alias("separators"),
     )
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("part", "record")))["record"], "\n")
-    rejoined = pieces.where("part IS NOT NULL").groupBy("file_name", "place").agg(in_order.alias("record"))
-    return pieces.where("part IS NULL").drop("part").unionByName(rejoined)
+
+
+def whole_records(pieces: DataFrame) -> DataFrame:
+    """`file_name`, `record_no` and `record`, with the `record_pieces` of each put together."""
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("chunk_no", "record")))["record"], "\n")
+    rejoined = pieces.where("chunk_no IS NOT NULL").groupBy("file_name", "record_no").agg(in_order.alias("record"))
+    return pieces.where("chunk_no IS NULL").select(rejoined.columns).union(rejoined)
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
     """Consecutive lines of a block as one `text`, with what it does to a run that is or is not open before it."""
 
-    def leaves_open(text: Column, separators: str) -> Column:
-        return text.rlike(rf'\A(?:{QUOTED}(?!")[^,\n]*+[{separators}])*+{QUOTED}"')
+    def leaves_open(text: Column) -> Column:
+        return text.rlike(rf'\A(?:{QUOTED}(?!")[^,\n]*+[,\n])*+{QUOTED}"')
 
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
     chunks = numbered.groupBy("file_name", "block", F.expr(f"line DIV {CHUNK_LINES}").alias("chunk"))
-    continued = F.concat(F.lit('"'), "text")
     return chunks.agg(F.min("line").alias("line"), text.alias("text")).withColumns(
         {
-            "length": F.length("text"),
             "has_quote": F.col("text").contains('"'),
-            "opens": leaves_open(F.col("text"), r",\n"),
-            "keeps_open": leaves_open(continued, r",\n"),
-            "stays_in_record": leaves_open(continued, ","),
+            "opens": leaves_open(F.col("text")),
+            "keeps_open": leaves_open(F.concat(F.lit('"'), "text")),
         }
     )
 
 
-def _chunk_states(chunks: DataFrame, longest_record: int) -> DataFrame:
-    """Whether each chunk starts and ends in a quoted run, and in which chunk the record at its start was opened.
+def _chunk_states(chunks: DataFrame) -> DataFrame:
+    """Each chunk's number in its file, and whether it starts and ends in a quoted run.
 
     A chunk either settles the state whatever it was, or keeps it, or flips it. So the state is the one settled
-    last, flipped as often as it has been since. Chunks that only add to an overlong record are left out.
+    last, flipped as often as it has been since.
     """
     in_order = Window.partitionBy("file_name").orderBy("block", "line")
-    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opens, keeps_open, here = F.col("opens"), F.col("keeps_open"), F.struct("block", "line")
     settled = F.last(F.when(opens == keeps_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(so_far)
     last_quote = F.max(F.when(F.col("has_quote"), here)).over(Window.partitionBy("file_name"))
     ends_open = ((F.zeroifnull(settled) + F.col("flips")) % 2 == 1) & (here < last_quote)
-    is_inside = F.col("starts_open") & F.col("ends_open") & F.col("stays_in_record")
-    opening = F.when(~is_inside, F.struct(here.alias("chunk"), "end"))
     return (
         chunks.withColumn("flips", F.count_if(opens & ~keeps_open).over(so_far))
-        .withColumns({"ends_open": ends_open, "end": F.sum("length").over(so_far)})
+        .withColumns({"ends_open": ends_open, "chunk_no": F.row_number().over(in_order)})
         .withColumn("starts_open", F.lag("ends_open", default=False).over(in_order))
-        .withColumn("opening", F.last(opening, ignorenulls=True).over(before))
-        .where(~is_inside | (F.col("end") - F.col("length") - F.col("opening.end") <= longest_record))
-        .select(*_CHUNK, "starts_open", "ends_open", F.col("opening.chunk").alias("opened_in"))
+        .select(*_CHUNK, "chunk_no", "starts_open", "ends_open")
     )

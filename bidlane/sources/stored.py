@@ -5,6 +5,7 @@ load from a new one. Here data always goes to a new folder, and a small numbered
 which folders make up the result. Readers follow the newest note. One writer at a time is supported.
 """
 
+import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -15,10 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bidlane.sources.buckets import Buckets
 from bidlane.sources.folders import Folder, OwnFolder
 
 COMPACTED_PARTS = 8
 
+# How long a writer keeps data that it has replaced, for the readers that began before.
+RETENTION_SETTING = "spark.bidlane.retentionHours"
+DEFAULT_RETENTION_HOURS = 24
+
 _PARTITION = "partition"
 
 
@@ -87,7 +93,7 @@ class StoredTable(_Committed):
     def __init__(self, folder: Folder, partition_by: str | None = None):
         super().__init__(folder)
         self.partition_by = partition_by
-        self._own_folders: list[OwnFolder] = []
+        self._last_needed: dict[OwnFolder, float] = {}
 
     def create(self, columns: str) -> None:
         """Start as an empty table with these SQL column definitions, unless the table exists."""
@@ -100,8 +106,16 @@ class StoredTable(_Committed):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named partitions."""
-        parts = self._required()["parts"]
-        return self._read_paths([path for partition, path in parts if partitions is None or partition in partitions])
+        note = self._required()
+        paths = [path for partition, path in note["parts"] if partitions is None or partition in partitions]
+        if note.get("buckets") and paths:
+            return Buckets(*note["buckets"]).read(self.folder / paths[0], StructType.fromJson(note["schema"]))
+        return self._read_paths(paths)
+
+    def buckets(self) -> Buckets | None:
+        """The layout that `replace` was given. Any later write gives it up."""
+        layout = self._newest().get("buckets")
+        return layout and Buckets(*layout)
 
     def has_load(self, load: Load) -> bool:
         return self._newest().get("loads", {}).get(load.name, -1) >= load.number
@@ -117,9 +131,9 @@ class StoredTable(_Committed):
         """The names of the partitions to which `rows` belong."""
         return {name for (name,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
-    def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self._write(rows, lambda *_: True, origin=origin)
+    def replace(self, rows: DataFrame, origin: str | None = None, buckets: Buckets | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored. Only an undivided table can have `buckets`."""
+        self._write(rows, lambda *_: True, origin=origin, buckets=buckets)
         return self.read()
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
@@ -158,6 +172,7 @@ class StoredTable(_Committed):
         load: Load | None = None,
         generation: int = 0,
         origin: str | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         if load and self.has_load(load):
             return
@@ -165,29 +180,39 @@ class StoredTable(_Committed):
         old_parts = previous.get("parts", [])
         if not self.partition_by and any(partition for partition, _ in old_parts):
             raise ValueError(f"{self.folder.path} is divided into partitions; writing to it needs partition_by")
-        parts = [part for part in old_parts if not is_replaced(*part)] + self._write_parts(rows, generation)
+        parts = [part for part in old_parts if not is_replaced(*part)] + self._write_parts(rows, generation, buckets)
         loads = previous.get("loads", {}) | ({load.name: load.number} if load else {})
         if load or parts != previous.get("parts"):
-            self._commit(previous, schema=rows.schema.jsonValue(), parts=parts, loads=loads, origin=origin)
+            schema = rows.schema.jsonValue()
+            self._commit(previous, schema=schema, parts=parts, loads=loads, origin=origin, buckets=buckets)
         self._remove_own_folders_outside(old_parts + parts)
 
-    def _write_parts(self, rows: DataFrame, generation: int) -> list[tuple[str, str]]:
+    def _write_parts(self, rows: DataFrame, generation: int, buckets: Buckets | None) -> list[tuple[str, str]]:
         """Write to a new folder; gives each partition's name and its path inside the table's folder."""
         data = OwnFolder(self.folder, f"data{generation or ''}")
-        self._own_folders.append(data)
+        self._last_needed[data] = time.monotonic()
+        if buckets:
+            buckets.write(rows, data)
+            return [("", data.name)]
         if not self.partition_by:
             rows.write.mode("append").parquet(data.path)
             return [("", data.name)]
         divided = rows.withColumn(_PARTITION, F.col(self.partition_by).cast("string"))
         divided.write.mode("append").partitionBy(_PARTITION).parquet(data.path)
-        return [(unquote(name.removeprefix(f"{_PARTITION}=")), f"{data.name}/{name}") for name in data.names()]
+        if not (names := data.names()):
+            data.remove()
+        return [(unquote(name.removeprefix(f"{_PARTITION}=")), f"{data.name}/{name}") for name in names]
 
     def _remove_own_folders_outside(self, parts: list) -> None:
         """Keep a long-running writer from piling up copies. Data of other runs is never removed."""
-        needed = _folder_names(parts)
-        for data in [data for data in self._own_folders if data.name not in needed]:
-            data.remove()
-            self._own_folders.remove(data)
+        needed, now = _folder_names(parts), time.monotonic()
+        retention = 3600 * float(self.folder.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_HOURS)))
+        for data, last_needed in list(self._last_needed.items()):
+            if data.name in needed:
+                self._last_needed[data] = now
+            elif now - last_needed >= retention:
+                data.remove()
+                del self._last_needed[data]
 
 
 def _generation(path: str) -> int:

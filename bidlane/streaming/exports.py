@@ -1,14 +1,17 @@
 """Loading CSV exports as they land."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidlane.plans.ingestion import ExportTable
-from bidlane.sources.csv_exports import last_segment, list_exports
 from bidlane.sources.folders import Folder
 from bidlane.sources.inputs import arrival_options
+from bidlane.sources.landing import described_files
 from bidlane.sources.schemas import OFFERS, Feed
+from bidlane.sources.scratch import scratch_scope
 from bidlane.sources.stored import Load
 from bidlane.streaming.live_table import LiveTable
 
@@ -20,27 +23,37 @@ class LiveExports(LiveTable):
         super().__init__(folder, every)
         self.exports = ExportTable(self.table.folder, feed)
 
-    def follow(self, landing_dir: str, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Watch a folder into which finished files are moved.
+    def follow(
+        self, landing_dir: str, files_per_batch: int = 10_000, sweep_seconds: float = 3600, late_days: int | None = None
+    ) -> StreamingQuery:
+        """Watch a folder and its subfolders, into which finished files are moved.
 
-        The stream carries only their names. Each batch then reads them with the feed's declared columns, a large
-        file on many tasks.
+        The stream carries only their names and sizes. Each batch then reads them with the feed's declared columns, a
+        large file on many tasks. Spark's stream shows no files of zero bytes, though they belong in the quarantine. A
+        sweep looks for them at the start and then at most every `sweep_seconds`, back to `late_days` as in `ingest`.
         """
         spark = self.folder.spark
         arrivals = (
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(**arrival_options(files_per_batch))
+            .options(**arrival_options(files_per_batch), recursiveFileLookup=True)
             .load(landing_dir)
-            .select(last_segment("path"))
         )
 
+        def sweep() -> float:
+            with scratch_scope():
+                self.exports.load(landing_dir, self.exports.discover(landing_dir, late_days).where(F.col("size") == 0))
+            return time.monotonic() + sweep_seconds
+
         def ingest(batch: DataFrame, _: Load) -> None:
-            # The stream shows no files of zero bytes, but they belong in the quarantine.
-            files = list_exports(spark, landing_dir).join(batch.withColumn("is_due", F.lit(True)), "file_name", "left")
-            self.exports.ingest(landing_dir, files.where(F.col("is_due") | (F.col("size") == 0)))
+            nonlocal next_sweep
+            self.exports.load(landing_dir, batch)
+            if time.monotonic() >= next_sweep:
+                next_sweep = sweep()
+            self.exports.compact()
 
-        return self._start(arrivals, ingest)
+        next_sweep = sweep()
+        return self._start(described_files(arrivals, Folder(spark, landing_dir)), ingest)
 
     def read(self) -> DataFrame:
         return self.exports.read()

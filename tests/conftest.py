@@ -15,8 +15,9 @@ from tests.builders import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
         # A zone with daylight saving, which must not affect any wall-clock time.

@@ -4,11 +4,15 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
-from bidlane.plans.deliveries import ExportWarehouse, refresh_tables, store_with_standard_times
+import pytest
+
+from bidlane.__main__ import main
+from bidlane.plans.deliveries import TIME_FORMATS, ExportWarehouse, clean_exports, refresh_tables, store_with_standard_times
 from bidlane.plans.preparation import clean_offer_lines
 from bidlane.plans.warehouse import CLEAN_LINES, KEPT_LINES
 from bidlane.sources.folders import Folder
-from bidlane.sources.schemas import OFFERS, ORDERS
+from bidlane.sources.inputs import read_table
+from bidlane.sources.schemas import OFFERS, ORDERS, MissingColumnsError
 from tests.builders import frame, offer, order, write_tables
 from tests.comparison import bag
 
@@ -66,7 +70,47 @@ def test_times_of_every_style_survive_cleaning(spark, tmp_path):
     assert found == TIMES | dict.fromkeys(NO_TIMES, (None, None)) and read.count() == len(found) + 2
 
     expected = [offer(["a"], text) for text in [*(str(time) for _, time in TIMES.values()), *NO_TIMES]]
-    assert bag(spark.read.parquet(str(data / "freight_offers.parquet"))) == bag(frame(spark, OFFERS, expected))
+    assert bag(read_table(spark, str(data), OFFERS)) == bag(frame(spark, OFFERS, expected))
     for name in ("zone_vertices.parquet", "holidays.parquet"):
         (data / name).symlink_to(Path(write_tables(tmp_path / "lookups", [], []), name))
     assert clean_offer_lines(spark, str(data)).count() == len(TIMES)
+
+
+def test_standard_feeds_are_replaced_together_or_not_at_all(spark, folder):
+    def store(rows: int, lost_column: str = "") -> None:
+        orders = frame(spark, ORDERS, [order("a")] * rows).drop(lost_column)
+        store_with_standard_times(frame(spark, OFFERS, [offer(["a"])] * rows), orders, folder)
+
+    def sizes() -> list[int]:
+        return [read_table(spark, folder.path, feed).count() for feed in (OFFERS, ORDERS)]
+
+    store(1)
+    with pytest.raises(MissingColumnsError):
+        store(2, lost_column="hazardous")
+    assert sizes() == [1, 1]
+    store(3)
+    assert sizes() == [3, 3]
+
+
+def test_exports_in_undeclared_formats_are_cleaned_also_after_a_stop(spark, tmp_path, stop_before_commit, capsys):
+    landing, output, lookup_dir = tmp_path / "landing", str(tmp_path / "output"), write_tables(tmp_path / "data", [], [])
+    export(landing / "offers/east/1.csv", [offer(["a"], "02/03/2021 10:00"), offer(["a"], "13/03/2021 10:00")])
+    export(landing / "offers/west/1.csv", [offer(["a"], "03/04/2021 10:00"), offer(["a"], "TBD"), offer([], rate="ask")])
+    export(landing / "offers/unmatched.csv", [offer(["b"], "2021-03-14T02:30:09.750-08:00")])
+    export(landing / "orders/east/1.csv", [order("a", "02/28/2021 09:00", "20.03.2021 12:00")])
+    with stop_before_commit(5):
+        clean_exports(spark, str(landing), output, lookup_dir)
+    report = clean_exports(spark, str(landing), output, lookup_dir)
+    assert sorted(report.select("file_name", "column_name", "date_order", "ambiguous", "clean_lines").collect()) == [
+        ("east/1.csv", "created_at", "dmy", False, 2),
+        ("east/1.csv", "deadline_at", "dmy", False, 3),
+        ("east/1.csv", "ordered_at", "mdy", False, 3),
+        ("unmatched.csv", "created_at", None, False, 0),
+        ("west/1.csv", "created_at", "mdy", True, 1),
+    ]
+    warehouse = ExportWarehouse(spark, lookup_dir, output, infer_times=True)
+    assert bag(warehouse.clean_lines("created_at")) == bag([datetime(2021, 3, day, 10)] for day in (2, 13, 4))
+
+    main(["refresh_tables", str(landing), "--output-dir", output, "--lookup-dir", lookup_dir, "--infer-times"])
+    assert "2021-03-02 10:00:00" in capsys.readouterr().out
+    assert [warehouse.table(name).version() for name in (TIME_FORMATS, CLEAN_LINES, KEPT_LINES)] == [1, 1, 1]

@@ -7,10 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bidlane.plans.exploration import sample_line_fraction
 from bidlane.plans.ingestion import ExportTable, export_file_audit
 from bidlane.sources import csv_exports, quoted_lines
-from bidlane.sources.csv_exports import check_export_texts, good_records, list_exports, read_exports
+from bidlane.sources.csv_exports import check_export_texts, good_records, read_exports
 from bidlane.sources.inputs import read_table
+from bidlane.sources.landing import list_exports
 from bidlane.sources.schemas import OFFERS, ORDERS, MissingColumnsError
 from bidlane.sources.scratch import small_table
 from bidlane.streaming.exports import LiveExports, offer_file_totals
@@ -46,6 +48,7 @@ QUARANTINE = [
 def land(folder: Path, files: dict[str, str]) -> str:
     folder.mkdir(exist_ok=True)
     for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 
@@ -55,6 +58,16 @@ def archived_files(data_dir: str, dataset: str) -> dict[str, str]:
     return {row["file_name"]: row["csv_text"] for row in rows if row["dataset"] == dataset}
 
 
+def verdicts_of(checked) -> dict[tuple, tuple]:
+    """The rows by file and record number, with the parts of a bad record put together."""
+    verdicts = {}
+    for row in sorted(checked.collect(), key=lambda row: row.part_no):
+        key = row.file_name, row.record_no
+        assert (key in verdicts) == (row.part_no > 0)
+        verdicts[key] = (*row[:3], f"{verdicts[key][3]}\n{row.record}" if row.part_no else row.record, *row[6:])
+    return verdicts
+
+
 def test_each_file_is_loaded_once_and_faults_are_quarantined(folder, tmp_path):
     landing_dir = land(tmp_path / "landing", {})
     for count in (0, 3, len(FILES), len(FILES)):
@@ -78,10 +91,10 @@ def test_large_files_are_read_in_blocks_that_cut_through_records(spark, configur
     long_list = ",\n".join(f'  ""order-{no}""' for no in range(40))
     files = FILES | {"long.csv": f'{HEADER}\n{RECORD}\nc9,"[\n{long_list}\n]",,1,pool,False\n' + f"{RECORD}\r\n" * 9}
     landing_dir = land(tmp_path / "landing", files | {"unclosed.csv": f'{HEADER}\n{RECORD}\nc1,"[\n'})
-    whole = bag(read_exports(spark, landing_dir, OFFERS))
+    whole = verdicts_of(read_exports(spark, landing_dir, OFFERS))
     configure({"spark.sql.files.maxPartitionBytes": 97})
     in_blocks = read_exports(spark, landing_dir, OFFERS, large_file_bytes=10)
-    assert bag(in_blocks) == whole
+    assert verdicts_of(in_blocks) == whole
     expected = [("long.csv", *record.values()) for record in parse_export(files["long.csv"], OFFERS).records]
     assert bag(good_records(in_blocks, OFFERS).where("file_name = 'long.csv'")) == bag(expected)
 
@@ -96,25 +109,34 @@ def test_stray_and_unclosed_quotes_read_alike_at_every_size(
     files["unclosed.csv"] = f'{HEADER}\n{RECORD}\nc1,"[\n' + "c2,[],,1,pool,True\n" * 20
     files["swallowed.csv"] = f'{HEADER}\nc1,"[\n' + "c2,[],,1,pool,True\n" * 200 + f'"\n{RECORD}'
     landing_dir = land(tmp_path, files)
-    monkeypatch.setattr(csv_exports, "LONGEST_RECORD", 500)
     monkeypatch.setattr(quoted_lines, "CHUNK_LINES", chunk_lines)
-    whole = bag(read_exports(spark, landing_dir, OFFERS))
+    whole = verdicts_of(read_exports(spark, landing_dir, OFFERS))
     archived = small_table(spark, files.items(), "file_name string, csv_text string")
-    assert bag(check_export_texts(archived, OFFERS)) == whole
+    assert verdicts_of(check_export_texts(archived, OFFERS)) == whole
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
-    assert bag(read_exports(spark, landing_dir, OFFERS, large_file_bytes=10)) == whole
+    assert verdicts_of(read_exports(spark, landing_dir, OFFERS, large_file_bytes=10)) == whole
 
-    verdicts = bag(row[:3] for row in whole.elements())
+    verdicts = bag(row[:3] for row in whole.values())
     assert [verdicts[f"{name}.csv", "good_record", None] for name in ("stray", "unclosed", "swallowed")] == [4, 21, 1]
-    assert verdicts["swallowed.csv", "bad_record", "longer than 500 characters"] == 1
+    assert verdicts["swallowed.csv", "bad_record", "2 fields instead of 6"] == 1
+
+
+def test_an_open_quote_cannot_gather_a_whole_file_and_loses_no_text(spark, tmp_path):
+    runaway = '"\n' + "text\n" * 60_000 + '"'
+    landing_dir = land(tmp_path, {"open.csv": f"{HEADER}\n{runaway}\n{RECORD}"})
+    checked = read_exports(spark, landing_dir, OFFERS, large_file_bytes=100_000).collect()
+    parts = sorted((row.part_no, row.record) for row in checked if row.reason == "1 fields instead of 6")
+    assert max(len(text) for _, text in parts) <= quoted_lines.CHUNK_LINES * len("text\n")
+    assert "\n".join(text for _, text in parts) == runaway
+    assert [row.record_no for row in checked if row.outcome == "good_record"] == [2]
 
 
-def test_an_open_quote_cannot_gather_a_whole_file(spark):
-    lines = spark.range(0, 60_000, numPartitions=6).selectExpr(
-        "'open.csv' AS file_name", "id DIV 10000 AS block", """if(id IN (0, 59999), '"', 'text') AS value"""
-    )
-    (record,) = quoted_lines.records_of_lines(lines, longest_record=100).collect()
-    assert 100 < len(record.record) <= 3 * quoted_lines.CHUNK_LINES * len("text\n")
+def test_a_record_is_not_judged_by_its_length(spark, tmp_path):
+    listed = f'""{"x" * 395}"",\n' * 20_300
+    landing_dir = land(tmp_path, {"long.csv": f'{HEADER}\nc1,"{listed}",,1,pool,True'})
+    (record,) = good_records(read_exports(spark, landing_dir, OFFERS), OFFERS).collect()
+    assert len(listed) > 8_100_000 and record.reference_number == listed.replace('""', '"')
+    assert good_records(read_exports(spark, landing_dir, OFFERS, large_file_bytes=10**6), OFFERS).collect() == [record]
 
 
 def test_a_stray_quote_in_a_large_file_costs_no_record(folder, tmp_path):
@@ -179,3 +201,11 @@ def test_a_watched_folder_resumes_with_the_files_that_landed_meanwhile(folder, t
     assert bag(live.read()) == bag(ingested_rows(FILES, OFFERS))
     assert sorted(live.exports.quarantine().select("file_name", "reason").collect()) == QUARANTINE
     assert ("plain.csv", 2, 25) in bag(offer_file_totals(live.read()).select("file_name", "record_count", "rate_total"))
+
+
+def test_two_runs_on_a_csv_feed_draw_the_same_sample(spark, tmp_path, medium_data):
+    for feed in (OFFERS, ORDERS):
+        files = archived_files(medium_data, feed.dataset).items()
+        land(tmp_path / f"{feed.name}.csv", {name: text for name, text in files if parse_export(text, feed).records})
+    first, second = (bag(sample_line_fraction(spark, str(tmp_path), fraction=0.05)) for _ in range(2))
+    assert len(first) > 20 and first == second

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlane.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder, small_table
-from bidlane.sources.stored import Load, Publication, StoredTable
+from bidlane.sources.stored import RETENTION_SETTING, Load, Publication, StoredTable
 
 
 def ids(rows) -> list[int]:
@@ -58,7 +58,18 @@ def test_only_the_named_partitions_are_replaced(spark, folder):
         StoredTable(folder).replace(table.read())
 
 
-def test_a_writer_removes_only_its_own_outdated_data(spark, folder):
+def test_a_reader_outlasts_appends_and_compactions(spark, folder, monkeypatch):
+    monkeypatch.setattr("bidlane.sources.stored.COMPACTED_PARTS", 2)
+    table = StoredTable(folder)
+    reader = table.replace(spark.range(1))
+    for number in range(1, 6):
+        table.append(spark.range(number, number + 1))
+        table.compact()
+    assert ids(reader) == [0] and ids(table.read()) == list(range(6))
+
+
+def test_a_writer_removes_only_its_own_outdated_data(spark, folder, configure):
+    configure({RETENTION_SETTING: 0})
     earlier_run = StoredTable(folder).replace(spark.range(1))
     table = StoredTable(folder)
     for size in range(2, 6):
