@@ -3,7 +3,10 @@
 Of the k-gram hashes in each window of words, only the lowest is kept as a fingerprint. Texts that share a window
 choose the same one, so joining fingerprints misses no shared span of a window's length (Schleimer, Wilkerson and
 Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). Each hit is then extended over the words
-themselves, so hashes never decide a result.
+themselves, to every window around it, and those are looked up among the benchmark's distinct windows.
+
+Items often share a prompt. So a document is never paired with items, only with windows, each of which names the set
+of items that have it. Those sets are spelt out last, once for all documents that hit the same ones.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.llm.spans import merged, no_spans, span, total_length
@@ -36,6 +39,7 @@ from bidlane.sources.scratch import materialize
 _FINGERPRINTS = (
     "fingerprint long, width long, position long, before array<string>, core array<string>, after array<string>"
 )
+_WINDOW_KEY = ["fingerprint", "window"]
 _FILTER_BITS_PER_FINGERPRINT = 1024
 _MOST_FILTER_BITS = 1 << 28
 
@@ -43,14 +47,16 @@ _MOST_FILTER_BITS = 1 << 28
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = 13, gram: int = 8, min_percent: int = 5
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_words`, `n_hit`, `spans`, `item_ids` and `contaminated`.
+    """One row per document: `doc_id`, `n_words`, `n_hit`, `spans`, `item_ids`, `contaminated` and two more.
 
     Words are runs of ASCII letters, digits and any other characters beyond ASCII, with A-Z in lower case. A word is
     hit if it lies in an occurrence of `window` consecutive words of a `benchmark` item, or of a whole shorter item.
     `spans` are the hit word positions, and `item_ids` the distinct ids of those items as sorted text, null as empty.
-    A document is contaminated if some words are hit, and at least `min_percent` of all.
+    A document is contaminated if some words are hit, and at least `min_percent` of all. `n_items` and `items_sha256`
+    count and digest the ids, joined by commas; selecting only those spares copying a long list to every document.
 
-    Null texts have no words. Documents are made unique as by `tables.one_row_per_id`.
+    Null texts have no words, and a very long one is scanned whole by one task. Documents are made unique as by
+    `tables.one_row_per_id`.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")
@@ -68,37 +74,69 @@ def find_contamination(
             f"doc_id long, n_words long, candidates array<struct<{_FINGERPRINTS}>>",
         )
     )
-    hits = _extended_hits(scanned.select("doc_id", F.inline("candidates")), items)
-    found = hits.groupBy("doc_id").agg(
-        merged(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
-    spans, n_hit = F.coalesce("spans", no_spans()), F.col("n_hit")
+    windows, members = _item_sets(items)
+    candidates = scanned.select("doc_id", F.inline("candidates"))
+    matched = skew_safe_join(candidates, items.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    hits = skew_safe_join(_extended(matched), windows, _WINDOW_KEY)
+    found = hits.groupBy("doc_id").agg(merged(F.collect_set("span")).alias("spans"), F.collect_set("set").alias("sets"))
+    found = materialize(found)
+    listed = _listed_items(found.select("doc_id", "sets"), members)
+
+    spans = F.coalesce("spans", no_spans())
+    n_hit = total_length(spans)
     return (
         scanned.select("doc_id", "n_words")
         .join(found, "doc_id", "left")
+        .join(listed, "doc_id", "left")
         .select(
             "doc_id",
             "n_words",
-            total_length(spans).alias("n_hit"),
+            n_hit.alias("n_hit"),
             spans.alias("spans"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
+            ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
+            F.zeroifnull("n_items").alias("n_items"),
+            F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         )
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
     )
 
 
-def _extended_hits(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Join equal k-grams, grow each pair while the words agree, and keep those that fill a window."""
-    others = items.drop("position").withColumnsRenamed({"before": "item_before", "after": "item_after"}).distinct()
-    pairs = skew_safe_join(candidates, others, ["fingerprint", "width", "core"])
-    start = F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before"))
-    end = F.col("position") + F.size("core") + _common_prefix(F.col("after"), F.col("item_after"))
-    return pairs.where(end - start >= F.col("width")).select("doc_id", "item_id", span(start, end).alias("span"))
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """A row for each `window` of words that contains a fingerprint's k-gram, with its `span`."""
+    words, width = F.concat("before", "core", "after"), F.col("width").cast("int")
+    start = F.col("position") - F.size("before") + F.col("offset")
+    shifted = fingerprints.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(words) - width)))
+    window = F.array_join(F.slice(words, F.col("offset") + 1, width), " ")
+    return shifted.withColumns({"window": window, "span": span(start, start + width)})
+
 
+def _item_sets(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct windows with their `set` of items, and each set's members. A set is its size and a 128-bit hash."""
+    held = materialize(_extended(items).select(*_WINDOW_KEY, "item_id").distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"hash_{seed}") for seed in (1, 2))
+    windows = materialize(held.groupBy(_WINDOW_KEY).agg(F.struct(F.count("*").alias("size"), *halves).alias("set")))
+    return windows, skew_safe_join(held, windows, _WINDOW_KEY).select("set", "item_id").distinct()
 
-def _common_prefix(first: Column, second: Column) -> Column:
-    agreements = F.zip_with(first, second, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(agreements, False), False) - 1
+
+def _listed_items(found: DataFrame, members: DataFrame) -> DataFrame:
+    """From each document's `sets` to the ids in any of them.
+
+    Sets within the document's largest add nothing. Without them, documents that quote different items after one
+    prompt have the same sets left, and share the work of one list.
+    """
+    each = found.select("doc_id", F.array_max("sets").alias("largest"), F.explode("sets").alias("set"))
+    lesser = skew_safe_join(each.drop("doc_id").where("set != largest").distinct(), members, ["set"])
+    outside = skew_safe_join(lesser, members.toDF("largest", "item_id"), ["largest", "item_id"], "left_anti")
+    adding = skew_safe_join(each, outside.drop("item_id").distinct(), ["largest", "set"], "left_semi")
+    needed = adding.unionByName(each.where("set = largest")).groupBy("doc_id")
+    needed = needed.agg(F.sort_array(F.collect_list("set")).alias("sets"))
+    needed = materialize(needed.withColumn("union", F.sha2(F.to_json("sets"), 256)))
+
+    unions = needed.dropDuplicates(["union"]).select("union", F.explode("sets").alias("set"))
+    ids = F.sort_array(F.collect_set("item_id"))
+    described = (F.size(ids).cast("long").alias("n_items"), F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"))
+    lists_of_ids = skew_safe_join(unions, members, ["set"]).groupBy("union").agg(ids.alias("item_ids"), *described)
+    return skew_safe_join(needed.drop("sets"), lists_of_ids, ["union"])
 
 
 def _bit_filter(items: DataFrame, fingerprints: int) -> np.ndarray:

@@ -12,13 +12,13 @@ from bidlane.llm.language import fit_language_model, identify_languages
 from bidlane.llm.mixing import cyclic_weights, document_sizes, mix_sources
 from bidlane.llm.passages import remove_repeated_passages
 from bidlane.llm.personal_data import RECOGNIZERS, find_personal_data
-from bidlane.llm.tables import lookup_side
+from bidlane.llm.tables import is_finite_vector, lookup_side
 from bidlane.llm.token_alignment import TokenizerPair, align_tokens, count_links
 from bidlane.llm.tokenization import build_lexicon, decode_ids, encode_texts
 from bidlane.llm.tokenizer_files import tokenizer_file
 from bidlane.llm.top_k import quantize, top_k_by_inner_product
 from bidlane.llm.toxicity import fit_toxicity_model, score_toxicity
-from bidlane.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
+from bidlane.llm.whitening import fit_whitening, identity_error, whiten
 from bidlane.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -77,14 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in 13-word windows of benchmark items, and a digest of those items."""
     found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
-    return found.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
-    )
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

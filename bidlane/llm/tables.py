@@ -17,6 +17,11 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def is_finite_vector(name: str = "vector") -> Column:
+    """Not true for a null array, nor for one with a null, NaN or infinite entry."""
+    return F.forall(name, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+
+
 def prefer_small_batches(spark: SparkSession) -> None:
     """Send rows to Python in batches of `BATCH_BYTES`, unless the session sets a size of its own.
 

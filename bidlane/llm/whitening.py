@@ -16,10 +16,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlane.llm.tables import prefer_small_batches
+from bidlane.llm.tables import is_finite_vector, prefer_small_batches
 from bidlane.llm.text_arrays import lists
 
 # A shifted pass gains about six digits of condition, so these exhaust double precision even for singular data.
@@ -65,10 +65,6 @@ class Whitening:
         return self.variances / self.variances.sum()
 
 
-def is_finite_vector(name: str = "vector") -> Column:
-    return F.forall(name, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-
-
 def fit_whitening(vectors: DataFrame) -> Whitening:
     """Fit on all rows, which are read three to five times. Fewer than two different vectors give no components."""
     vectors = vectors.select("vector").where(is_finite_vector())

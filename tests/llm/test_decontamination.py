@@ -1,5 +1,6 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -48,7 +49,7 @@ def test_the_share_decides_and_odd_rows_are_defined(spark):
     items = benchmark(spark, [*[(10, " ".join(item))] * 2, (9, passage), (None, "Lone"), (3, None), (4, "?!")])
     rows = [(1, f"{prose(247, 2)} {passage}"), (2, f"{passage} {prose(248, 2)}"), (3, nearly), (4, item[15]), (5, None)]
     rows += [(6, ""), (7, "a"), (7, "lone"), (7, "lone"), (None, passage), (8, f"{prose(200_000, 3)} {passage}")]
-    found = by_id(find_contamination(documents(spark, rows), items).drop("spans"))
+    found = by_id(find_contamination(documents(spark, rows), items).drop("spans", "n_items", "items_sha256"))
     assert sorted(found.values()) == [
         (1, 260, 13, ["10", "9"], True),
         (2, 261, 13, ["10", "9"], False),
@@ -64,4 +65,16 @@ def test_the_share_decides_and_odd_rows_are_defined(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     untested = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
-    assert untested.collect() == [(1, 1, 0, [], [], False)]
+    assert untested.collect() == [(1, 1, 0, [], [], False, 0, sha256().hexdigest())]
+
+
+@pytest.mark.parametrize("prompt_words", [12, 20], ids=["without hits", "with hits"])
+def test_a_prompt_that_all_items_share_pairs_no_document_with_them(spark, prompt_words):
+    # Were each document paired with each item, there would be 400 million pairs.
+    size, prompt = 20_000, prose(prompt_words, -1)
+    items = [(number, f"{prompt} {prose(4, number)}") for number in range(size)]
+    texts = items if prompt_words > 12 else [(number, f"{prompt} {prose(4, size + number)}") for number in range(size)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    ids = sorted(map(str, range(size))) if prompt_words > 12 else []
+    expected = (24 if ids else 0, len(ids), sha256(",".join(ids).encode()).hexdigest(), size)
+    assert found.groupBy("n_hit", "n_items", "items_sha256").count().collect() == [expected]
