@@ -14,11 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from bidlane.llm.tables import is_finite_vector
+
 # A small table is still cut into a shard per core, down to this size.
 _FEWEST_SHARD_ROWS = 256
 # So many bounds, one per query and block, are held together.
 _BOUNDS_AT_ONCE = 1 << 22
 _NO_SCORE = np.iinfo(np.int64).min
+_OVERFLOW = np.iinfo(np.int64).max
 # Single precision adds and multiplies whole numbers exactly up to here.
 _EXACT_IN_FLOAT32 = 2.0**24
 
@@ -26,13 +29,17 @@ _EXACT_IN_FLOAT32 = 2.0**24
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """`vec_id` and the integer `vector` with floor(scale * x) for each component x of `embedding`.
 
-    Rows take no part if their id or embedding is null, if a component is null or not finite, or if the vector is so
-    long that its scores might not fit in 64 bits.
+    Rows take no part if their id or embedding is null, or if a component is null or not finite. No vector is left out
+    for its size: a component that does not fit in 64 bits is an error, as is later such a score in a ranking.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, each: total + (F.abs(each) + 1) * (F.abs(each) + 1))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda each: F.floor(each)).alias("vector"))
+
+    def on_grid(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        overflow = F.raise_error(F.format_string("A component of vector %s overflows 64 bits", "vec_id"))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(overflow)
+
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite_vector("embedding"))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", on_grid).alias("vector"))
 
 
 def top_k_by_inner_product(
@@ -71,7 +78,9 @@ def top_k_by_inner_product(
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("The score of %s and %s overflows 64 bits", "query_id", "vec_id"))
+    return ranked.withColumn("score", F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(overflow))
 
 
 class BestSoFar:
@@ -129,12 +138,19 @@ class BlockIndex:
             is_due = (bounds < ceilings) & (bounds >= np.maximum(floors, best.scores[:, -1]))
             for block in np.flatnonzero(is_due.any(axis=1)):
                 asking = np.flatnonzero(is_due[block])
-                best.offer(asking, self.ids[block], queries.take(asking, axis=0) @ self.forward[block].T)
+                best.offer(asking, self.ids[block], _scores(queries.take(asking, axis=0), self.forward[block]))
             best.settle()
             ceilings, scored_blocks = floors, scored_blocks + is_due.sum(axis=0)
         return best, scored_blocks
 
 
+def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """NumPy's integers wrap around in silence. Where they might, Python's are used and held at `_OVERFLOW`."""
+    if queries.dtype == np.int64 and (np.abs(queries, dtype=float) @ np.abs(vectors, dtype=float).T).max() >= 2.0**62:
+        return (queries.astype(object) @ vectors.astype(object).T).clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
+    return queries @ vectors.T
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
 

@@ -51,9 +51,22 @@ def test_queries_that_advance_together_each_get_their_own_ranking(matrix, k, blo
 
 def test_odd_rows_and_empty_tables(spark):
     rows = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), (None, [1.0]), (4, None)]
-    rows += [(5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30])]
+    rows += [(5, [1.0, None]), (6, [math.nan]), (7, [-math.inf])]
     vectors = with_clashing_columns(quantize(small_table(spark, rows, "vec_id long, embedding array<float>")))
     found = top_k_by_inner_product(vectors.where("vec_id = 0"), vectors)
     assert sorted(found.collect()) == [(0, 1, 1, 524_288), (0, 2, 1, 524_288), (0, 3, 2, 0), (0, 4, 3, -1024)]
     assert top_k_by_inner_product(vectors, vectors.limit(0)).collect() == []
     assert top_k_by_inner_product(vectors.limit(0), vectors).collect() == []
+
+
+def test_very_long_vectors_are_ranked_and_only_a_real_overflow_fails(spark):
+    def best_for(query: int, *more: list) -> list[tuple]:
+        rows = enumerate([[1.0, 0.0], [4e6, 0.0], [0.0, 4e6], *more])
+        vectors = quantize(small_table(spark, rows, "vec_id long, embedding array<float>"))
+        found = top_k_by_inner_product(vectors.where(f"vec_id = {query}"), vectors)
+        return [row[2:] for row in sorted(found.collect())]
+
+    assert best_for(0) == [(1, 4_000_000 << 20), (2, 0)] and best_for(1) == [(0, 4_000_000 << 20), (2, 0)]
+    for query, vector in [(1, [4e6, 0.0]), (0, [1e30])]:
+        with pytest.raises(Exception, match="(?i)overflow"):
+            best_for(query, vector)
