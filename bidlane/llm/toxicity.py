@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from bidlane.llm.descent import minimize, sigmoid
 from bidlane.llm.scripts import ScriptRanges, script_ranges
-from bidlane.llm.tables import training_sample, whole_text
+from bidlane.llm.tables import lookup_side, prefer_small_batches, training_sample, whole_text
 from bidlane.llm.text_arrays import bounds_of, lists, owners, range_hashes, split_words, text_slices
 from bidlane.sources.scratch import materialize
 
 # Besides each whole word, its first so many letters are terms, which lets inflected forms share their evidence.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# Of the toxic sample's terms, so many of the most frequent are tested; one needs this many nats to be chosen.
-_CANDIDATE_TERMS = 100_000
+# Every term whose counts speak for it by this many nats is learnt.
 _LEAST_EVIDENCE = 4.0
 
 
@@ -67,20 +66,21 @@ def fit_toxicity_model(
     prior: float,
     max_toxic: int = 5_000,
     max_unlabelled: int = 40_000,
-    max_terms: int = 500,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on about `max_toxic` and `max_unlabelled` rows at most, drawn by `doc_id`.
 
     `prior` is the share of toxic texts among the unlabelled ones, which should be the whole corpus, toxic examples
-    included. Null texts are empty. With no rows on either side, every text gets the prior as its score.
+    included. Null texts are empty, and very long ones count whole. Repeated rows each count in the risk, but copies
+    of one toxic text cannot make its words telling. With no rows on either side, every text gets the prior.
     """
+    prefer_small_batches(toxic.sparkSession)
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1")
     toxic = training_sample(toxic.select("doc_id", whole_text()), "doc_id", max_toxic, seed)
     unlabelled = training_sample(unlabelled.select("doc_id", whole_text()), "doc_id", max_unlabelled, seed)
     scripts = script_ranges()
-    terms = _telling_terms(toxic, unlabelled, prior, max_terms, scripts)
+    terms = _telling_terms(toxic, unlabelled, prior, scripts)
     sides = (_collect(side, terms, scripts) for side in (toxic, unlabelled))
     weights = fit_positive_unlabelled(*sides, len(terms), prior)
     return ToxicityModel(terms, weights, scripts)
@@ -89,8 +89,10 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of `documents`, repeats and null ids included: `doc_id` and a `score` from 0 to 1.
 
-    Null and empty texts score like any text without a telling word.
+    Null and empty texts score like any text without a telling word. A very long text is scored whole, and needs
+    more such words than a short one.
     """
+    prefer_small_batches(documents.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, examples in _examples(batches, model.terms, model.scripts):
@@ -167,9 +169,7 @@ def _collect(sample: DataFrame, terms: np.ndarray, scripts: ScriptRanges) -> Exa
     return Examples(rows, columns, counts, table["words"].to_numpy())
 
 
-def _telling_terms(
-    toxic: DataFrame, unlabelled: DataFrame, prior: float, most: int, scripts: ScriptRanges
-) -> np.ndarray:
+def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, prior: float, scripts: ScriptRanges) -> np.ndarray:
     """The terms that more toxic texts have than their share of the unlabelled ones explains. Copies count once."""
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,23 +179,14 @@ def _telling_terms(
             present = pa.table({"row": rows, "term": hashes}).group_by(["row", "term"], use_threads=False).aggregate([])
             yield pa.RecordBatch.from_struct_array(pc.value_counts(present["term"])).rename_columns(["term", "texts"])
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(len(terms), np.int64)
-        for _, found in _examples(batches, terms, scripts):
-            texts += np.bincount(found.columns, minlength=len(terms))
-        yield pa.record_batch({"column": np.flatnonzero(texts), "texts": texts[texts > 0]})
-
     toxic = materialize(toxic.select("text").distinct())
-    by_slice = toxic.mapInArrow(distinct_terms, "term long, texts long")
-    counted = by_slice.groupBy("term").agg(F.sum("texts").alias("texts"))
-    candidates = counted.where(F.col("texts") > 1).orderBy(F.desc("texts"), "term").limit(_CANDIDATE_TERMS).toArrow()
-    terms, seen = candidates["term"].to_numpy(), candidates["texts"].to_numpy()
-    totals = unlabelled.mapInArrow(frequencies, "column long, texts long").groupBy("column").sum("texts").toArrow()
-    everywhere = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(terms))
+    in_toxic, in_all = (side.mapInArrow(distinct_terms, "term long, texts long") for side in (toxic, unlabelled))
+    candidates = lookup_side(in_toxic.groupBy("term").agg(F.sum("texts").alias("seen")).where(F.col("seen") > 1))
+    everywhere = in_all.join(candidates, "term", "left_semi").groupBy("term").agg(F.sum("texts").alias("everywhere"))
 
     # A Poisson likelihood ratio. Even a term of toxic texts alone is only 1 / prior times as frequent in them.
-    expected = (everywhere + 0.5) * max(toxic.count(), 1) / max(unlabelled.count(), 1)
-    lift = np.clip(seen / expected, 1, 1 / prior)
-    evidence = seen * np.log(lift) - expected * (lift - 1)
-    best = np.argsort(-evidence, kind="stable")[:most]
-    return terms[best[evidence[best] >= _LEAST_EVIDENCE]]
+    expected = (F.zeroifnull("everywhere") + 0.5) * max(toxic.count(), 1) / max(unlabelled.count(), 1)
+    lift = F.least(F.greatest(F.col("seen") / expected, F.lit(1.0)), F.lit(1 / prior))
+    evidence = F.col("seen") * F.log(lift) - expected * (lift - 1)
+    telling = candidates.join(everywhere, "term", "left").where(evidence >= _LEAST_EVIDENCE)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())

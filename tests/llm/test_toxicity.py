@@ -41,6 +41,35 @@ def test_the_prior_decides_whether_a_term_is_mostly_toxic(prior, verdicts):
     assert list(ToxicityModel(np.zeros(1), weights, None).score(examples(1, 2)) >= 0.5) == verdicts
 
 
+def test_every_telling_term_is_learnt_and_copies_make_none(spark):
+    insults = words(700, 9)
+    rows = [(no, " ".join(insults[no % 10 :: 10] + words(1, -no - 10))) for no in range(100)]
+    corpus = documents(spark, rows + [(no, text_of(5 * no + 1)) for no in range(100, 1_000)])
+    taught = fit_toxicity_model(corpus.where("doc_id < 100"), corpus, prior=0.1)
+    assert len(taught.terms) > len(insults) and (taught.weights[:-2] > 0).sum() > len(insults)
+    assert not len(fit_toxicity_model(documents(spark, rows[:1] * 50), corpus, prior=0.1).terms)
+
+
+@pytest.mark.parametrize("weights, is_overfitted", [([0.3, 0.1, 0.2, -1.0], False), ([9.0, 0.0, 0.0, -5.0], True)])
+def test_the_step_follows_the_plainly_computed_risk(monkeypatch, weights, is_overfitted):
+    toxic, unlabelled = np.array([[2, 0], [1, 1], [3, 0]]), np.array([[1, 0]] + [[0, 1], [0, 0], [0, 2]] * 3)
+    prior = 0.4
+
+    def loss(counts: np.ndarray, weights: np.ndarray, label: int) -> float:
+        margins = [np.log2(1 + own) @ weights[:2] - np.log2(1 + 100 / 500) * weights[2] + weights[3] for own in counts]
+        return np.mean([1 / (1 + np.exp(label * margin)) for margin in margins])
+
+    def objective(weights: np.ndarray) -> float:
+        on_clean = loss(unlabelled, weights, -1) - prior * loss(toxic, weights, -1)
+        assert (on_clean < 0) == is_overfitted
+        return -on_clean if is_overfitted else prior * loss(toxic, weights, 1) + on_clean
+
+    monkeypatch.setattr("bidlane.llm.toxicity.minimize", lambda gradient, *_, **__: gradient(np.array(weights)))
+    sides = (Examples(*own.nonzero(), own[own > 0], np.full(len(own), 100)) for own in (toxic, unlabelled))
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert fit_positive_unlabelled(*sides, 2, prior, penalty=0) == pytest.approx(slopes, abs=1e-8)
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), *[(None, text_of(5))] * 2, (3, text_of(1, 200_000)), (4, text_of(5, 200_000))]
     verdicts = bag(score_toxicity(documents(spark, rows), model).selectExpr("doc_id", "score >= 0.5"))
