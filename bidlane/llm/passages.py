@@ -19,6 +19,7 @@ from bidlane.llm.tables import keyed_texts, lookup_side, prefer_small_batches
 from bidlane.llm.text_arrays import (
     NOT_WHITE_SPACE,
     Words,
+    byte_rows,
     concatenated_ranges,
     gram_hashes,
     lists,
@@ -46,18 +47,26 @@ def remove_repeated_passages(
     document by similarities of `threshold` or more, or `min_words` consecutive words that another document has too.
     The document with the lowest id keeps it, and the others lose it; repeats within one document stay. Words lie
     between white space and are compared in lower case, and spans count words. `repeated_words` includes those kept.
+    Two last columns count the removed words that each search finds, `by_paragraphs` and `by_windows`; they overlap.
 
-    A text without removals is unchanged, but null becomes empty. Documents are made unique as by
-    `tables.one_row_per_id`.
+    A text without removals is unchanged, but null becomes empty. A very long text is searched whole by one task.
+    Documents are made unique as by `tables.one_row_per_id`.
     """
     prefer_small_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     paragraphs = similar_paragraphs(texts, min_words, threshold, shingle_words, recall)
-    repeats = paragraphs.unionByName(equal_windows(texts, min_words))
-    place = F.struct("start", "end")
+    windows = equal_windows(texts, min_words).withColumn("is_window", F.lit(True))
+    repeats = paragraphs.withColumn("is_window", F.lit(False)).unionByName(windows)
+    is_later, is_window = F.col("doc_id") > F.col("first"), F.col("is_window")
+
+    def covered(condition: Column) -> Column:
+        return merged(F.collect_list(F.when(condition, F.struct("start", "end"))))
+
     edits = repeats.groupBy("doc_id").agg(
-        total_length(merged(F.collect_list(place))).alias("repeated_words"),
-        merged(F.collect_list(F.when(F.col("doc_id") > F.col("first"), place))).alias("spans"),
+        total_length(covered(F.lit(True))).alias("repeated_words"),
+        total_length(covered(is_later & ~is_window)).alias("by_paragraphs"),
+        total_length(covered(is_later & is_window)).alias("by_windows"),
+        covered(is_later).alias("spans"),
     )
     spans = F.coalesce("spans", no_spans())
     # Only the texts that change travel to Python and back.
@@ -68,6 +77,7 @@ def remove_repeated_passages(
         F.coalesce("repeated_words", F.lit(0)).alias("repeated_words"),
         total_length(spans).alias("removed_words"),
         spans.alias("removed_spans"),
+        *(F.zeroifnull(name).alias(name) for name in ("by_paragraphs", "by_windows")),
     )
 
 
@@ -113,9 +123,9 @@ def equal_windows(texts: DataFrame, width: int) -> DataFrame:
 
     Consecutive windows with the same lowest k-gram, their anchor, form a piece. Equal windows have equal anchors, so
     most pieces are cleared by their anchor, and most others match as a whole. Only pieces that share an anchor but
-    differ, at the edges of a passage, are taken apart into windows.
+    differ, at the edges of a passage, are taken apart into windows. Both match by a 128-bit hash of their words.
     """
-    columns = f"{_PLACE}, anchor long, piece long"
+    columns = f"{_PLACE}, anchor long, piece binary"
     pieces = materialize(texts.mapInArrow(lambda batches: _pieces(batches, width), columns))
     suspects = materialize(_in_several_documents(pieces, "anchor").drop("first"))
     whole = materialize(_in_several_documents(suspects, "piece").drop("piece", "anchor"))
@@ -123,7 +133,7 @@ def equal_windows(texts: DataFrame, width: int) -> DataFrame:
     varied = suspects.groupBy("anchor").agg((F.min("piece") < F.max("piece")).alias("varies")).where("varies")
     unsettled = suspects.join(whole.where("doc_id > first"), ["doc_id", "start"], "left_anti")
     edges = _with_spans(texts, skew_safe_join(unsettled, varied, ["anchor"], "left_semi"))
-    windows = materialize(edges.mapInArrow(lambda batches: _windows(batches, width), f"{_PLACE}, window long"))
+    windows = materialize(edges.mapInArrow(lambda batches: _windows(batches, width), f"{_PLACE}, window binary"))
     return whole.unionByName(_in_several_documents(windows, "window").drop("window"))
 
 
@@ -134,7 +144,7 @@ def _in_several_documents(places: DataFrame, key: str) -> DataFrame:
 
 
 def _numbers_in_row() -> Column:
-    return 2 + 2 * F.size("spans")
+    return 4 + 2 * F.size("spans")
 
 
 def _with_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -194,9 +204,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         anchors = window_minima(grams, width - gram + 1)[windows]
         runs = run_bounds(anchors)
         starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + width
-        keys = {"anchor": grams[anchors[runs[:-1]]], "piece": range_hashes(hashes, starts, ends)}
-        signed_keys = {name: values.view(np.int64) for name, values in keys.items()}
-        yield pa.record_batch(_places(batch, words, starts, ends) | signed_keys)
+        keys = {"anchor": grams[anchors[runs[:-1]]].view(np.int64), "piece": _wide_hashes(hashes, starts, ends)}
+        yield pa.record_batch(_places(batch, words, starts, ends) | keys)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -204,10 +213,15 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         words = lower_case_words(batch["text"])
         firsts, ends = _spans_in(batch, words)
         starts = concatenated_ranges(firsts, ends - firsts - width + 1)
-        windows = range_hashes(words.hashes(), starts, starts + width).view(np.int64)
+        windows = _wide_hashes(words.hashes(), starts, starts + width)
         yield pa.record_batch(_places(batch, words, starts, starts + width) | {"window": windows})
 
 
+def _wide_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Among the trillions of windows of a large corpus, 64 bits would collide and cost innocent text."""
+    return byte_rows(np.column_stack([range_hashes(own, starts, ends) for own in (hashes, scramble(hashes))]))
+
+
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Cut spans of words out of each non-null text. The gap keeps a line break if the span bordered on one."""
     results = [None] * len(texts)

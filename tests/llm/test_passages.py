@@ -44,7 +44,9 @@ def test_copies_by_hand_and_odd_rows(spark):
     found = by_id(remove_repeated_passages(documents(spark, [*unchanged.items(), *rows])))
     changed = {2: "before\n\nafter", 3: "🙂 rest", 7: "", 8: "", 9: long_text}
     assert {key: row.text for key, row in found.items()} == unchanged | changed
-    assert (found[1][2:], found[2][2:]) == ((130, 0, []), (80, 80, [(1, 81)]))
+    assert (found[1][2:], found[2][2:]) == ((130, 0, [], 0, 0), (80, 80, [(1, 81)], 80, 0))
+    # Its whole line of 52 words is the first of two near copies, so only the windows take anything from it.
+    assert found[3][2:] == (52, 50, [(1, 51)], 0, 50)
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
