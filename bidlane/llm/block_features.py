@@ -4,7 +4,7 @@ import re
 from bisect import bisect
 from collections import Counter
 
-from bidlane.llm.page_blocks import Block, Element, Page
+from bidlane.llm.page_blocks import Block, Element, Page, name_words
 
 # Tags, and words in class names, ids and roles, that announce either the surroundings of an article or the article.
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -20,6 +20,7 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _GROUPING_TAGS = BOILERPLATE_TAGS | CONTENT_TAGS | {"blockquote", "figure", "ol", "table", "ul"}
 _SECTION_TAGS = BOILERPLATE_TAGS | CONTENT_TAGS | {"body", "center", "div", "html", "section", "td"}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NOTICE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of|newsletter|subscribe|sign up|log in|sponsored|advertisement"
 )
@@ -57,6 +58,8 @@ def block_features(page: Page) -> list[list[str]]:
             f"section_links={bisect(_LINK_SHARES, 1 - outline.prose[section] / outline.length[section])},{is_core}",
             f"sentence={block.text[-1] in '.!?。'}",
         ]
+        if "unclear_id" in marks:
+            names += [f"unclear_id={region},{kinship}", f"unclear_id,{links}"]
         if len(block.text) <= _NOTICE_CHARACTERS and (notice := _NOTICE.search(block.text.lower())):
             names += ["notice", f"notice={notice[0]}"]
         if side == "after" and len(block.text) <= _HEADING_CHARACTERS:
@@ -66,12 +69,13 @@ def block_features(page: Page) -> list[list[str]]:
 
 
 def marked_main_text(page: Page) -> list[str]:
-    """The blocks that a page itself declares as content: in `article` or `main`, and in no boilerplate."""
-    return [
-        block.text
-        for block, names in zip(page.blocks, block_features(page))
-        if ("in=article" in names or "in=main" in names) and "boilerplate" not in names
-    ]
+    """The blocks that a page itself declares as content: in `article` or `main`, and in no boilerplate.
+
+    There are none if an id leaves that open for any of them, since a guess would teach the model that guess.
+    """
+    described = zip(page.blocks, block_features(page))
+    marked = [each for each in described if {"in=article", "in=main"} & set(each[1]) and "boilerplate" not in each[1]]
+    return [] if any("unclear_id" in names for _, names in marked) else [block.text for block, _ in marked]
 
 
 class _Outline:
@@ -181,22 +185,55 @@ def _descendants(page: Page, top: Element | None) -> set[Element]:
 
 
 def _ancestor_marks(page: Page, wrappers: set[Element]) -> dict[Element, frozenset[str]]:
-    """For each element, the features that it and its ancestors give to the blocks in it."""
-    marks = {None: frozenset()}
+    """For each element, the features that it and its ancestors give to the blocks in it.
+
+    A class says what an element is. An id may as well say what it is about, as in `side-effects`: many sites make ids
+    of their headings. Unless it is plainly a role, it is only described, and the model learns what that amounts to.
+    """
+    marks, openings = {None: frozenset()}, _opening_blocks(page)
     for element in page.elements:
-        inherited, own = marks[element.parent], set()
-        if element.tag not in ("html", "body") and (element.names or element.tag in _GROUPING_TAGS):
-            if element.tag in CONTENT_TAGS or CONTENT_NAMES.intersection(element.names):
+        inherited, own, names = marks[element.parent], set(), element.names + element.id_names
+        if element.tag not in ("html", "body") and (names or element.tag in _GROUPING_TAGS):
+            if element.tag in CONTENT_TAGS or CONTENT_NAMES.intersection(names):
                 own.add("content")
             if element.tag in _GROUPING_TAGS and (element not in wrappers or element.tag not in BOILERPLATE_TAGS):
                 own.add(f"in={element.tag}")
             signs = BOILERPLATE_TAGS.intersection([element.tag]) | BOILERPLATE_NAMES.intersection(element.names)
-            if signs and element not in wrappers:
-                own.add("article_header" if signs == {"header"} and "content" in inherited else "boilerplate")
+            id_signs = BOILERPLATE_NAMES.intersection(element.id_names)
+            if (signs or id_signs) and element not in wrappers:
+                own.update(f"id={name}" for name in id_signs)
+                own.update(f"class={name}" for name in signs.intersection(element.names))
+                if not signs and (doubts := _id_doubts(element, openings.get(element))):
+                    own.update(["unclear_id", f"unclear_id_on={element.tag}", *doubts])
+                elif signs | id_signs == {"header"} and "content" in inherited:
+                    own.add("article_header")
+                else:
+                    own.add("boilerplate")
         marks[element] = inherited | own if own else inherited
     return marks
 
 
+def _id_doubts(element: Element, opening: Block | None) -> list[str]:
+    """The reasons to think that an id with a word of boilerplate is about a topic."""
+    has_heading = opening is not None and opening.box.tag in _HEADINGS
+    doubts = {
+        "id_has_other_words": not BOILERPLATE_NAMES.issuperset(element.id_names),
+        "id_repeats_heading": has_heading and name_words(opening.text) == element.id_names,
+        "id_of_heading": element.tag in _HEADINGS or element.box.tag in _HEADINGS,
+    }
+    found = [name for name, holds in doubts.items() if holds]
+    return found and [*found, f"id_opens_with_heading={has_heading}"]
+
+
+def _opening_blocks(page: Page) -> dict[Element, Block]:
+    openings = {}
+    for block in page.blocks:
+        element = block.element
+        while element and element not in openings:
+            openings[element], element = block, element.parent
+    return openings
+
+
 def _sections(page: Page, blocks: Counter) -> dict[Element, Element]:
     """For each element, the nearest container that groups several blocks."""
     sections = {}

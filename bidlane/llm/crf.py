@@ -9,9 +9,6 @@ import pyarrow as pa
 from bidlane.llm.descent import minimize, sigmoid
 from bidlane.llm.text_arrays import bounds_of, concatenated_ranges, owners
 
-# Training treats a longer chain as several of this length, so that one long page cannot slow every step.
-_TRAINING_CHAIN = 64
-
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -44,7 +41,7 @@ def fit_chain_model(features: pa.ListArray, labels: pa.ListArray, l2: float = 1.
     encoded = items.flatten().dictionary_encode()
     columns, rows = encoded.indices.to_numpy().astype(np.intp), owners(bounds_of(items.value_lengths().to_numpy()))
     truth = labels.flatten().to_numpy(zero_copy_only=False).astype(int)
-    places = concatenated_ranges(np.zeros_like(lengths), lengths) % _TRAINING_CHAIN
+    places = concatenated_ranges(np.zeros_like(lengths), lengths)
     followers = np.flatnonzero(places)
     seen_pairs = np.bincount(2 * truth[followers - 1] + truth[followers], minlength=4)
 
@@ -67,7 +64,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, places: np.ndarray) -
     def passed(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
         return np.logaddexp(moves[0, 1], odds + moves[1, 1]) - np.logaddexp(moves[0, 0], odds + moves[1, 0])
 
-    at_place = [np.flatnonzero(places == place) for place in range(1, places.max(initial=0) + 1)]
+    at_place = np.split(np.argsort(places), np.cumsum(np.bincount(places)))[1:]
     forward, backward = scores.astype(float), scores.astype(float)
     for items in at_place:
         forward[items] += passed(forward[items - 1], transitions)

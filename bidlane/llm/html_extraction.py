@@ -12,7 +12,7 @@ from bidlane.llm.block_features import block_features, marked_main_text
 from bidlane.llm.crf import ChainModel, fit_chain_model
 from bidlane.llm.page_blocks import Page
 from bidlane.llm.page_layouts import ComposedPage
-from bidlane.llm.tables import training_sample, whole_text
+from bidlane.llm.tables import prefer_small_batches, training_sample, whole_text
 from bidlane.sources.scratch import materialize
 
 _LABELLED = pa.schema({"html": pa.string(), "main_text": pa.string()})
@@ -24,7 +24,8 @@ def label_pages(pages: DataFrame, sample_pages: int = 400, layouts_per_page: int
 
     Of about `sample_pages` pages, each that marks its article with `article` or `main` is labelled by that markup.
     The words of each are also set in new layouts, whose main text is known by construction: `layouts_per_page` of
-    them, or more where the crawl is smaller than the sample.
+    them, or more where the crawl is smaller than the sample. Repeated pages count once. Null pages, pages without
+    words and an empty table give no rows.
     """
     sources = pages.select("page_id", whole_text("html"))
     sample = materialize(training_sample(sources, "page_id", sample_pages, seed).select("html").distinct())
@@ -44,7 +45,10 @@ def label_pages(pages: DataFrame, sample_pages: int = 400, layouts_per_page: int
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, seed: int = 0) -> ChainModel:
-    """Train on about `max_pages` pages at most. `main_text` has the article's blocks in `html`, one per line."""
+    """Train on about `max_pages` pages at most. `main_text` has the article's blocks in `html`, one per line.
+
+    Null is an empty page or article, and a very long page is one chain. A model of no pages finds no article.
+    """
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,8 +66,10 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """The same rows, with the main `text` in place of `html`: the article's blocks in order, one per line.
 
     Character references are decoded, and white space in a block, `<br>` included, becomes one space. Null pages and
-    pages without an article give an empty text. An existing column `text` is replaced.
+    pages without an article give an empty text. A very long page is read whole by one task, in time linear in its
+    size. An existing column `text` is replaced.
     """
+    prefer_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array) -> pa.Array:

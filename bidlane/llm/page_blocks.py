@@ -17,6 +17,9 @@ NO_PROSE_TAGS = frozenset("audio button canvas datalist object select svg templa
 IMPLIED_ENDS = {tag: kin for kin in (("li",), ("dd", "dt"), ("td", "th"), ("tr",)) for tag in kin}
 CONTAINER_TAGS = ("dl", "menu", "ol", "table", "ul")
 
+# An advert inside a line is no block that could be labelled. With one of these class words, it counts as hidden.
+ADVERT_NAMES = frozenset("ad ads adsense advert advertisement adverts sponsored".split())
+
 # A comment, a declaration or a tag. Each may run to the end of a broken page, so nothing is scanned twice.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -33,7 +36,10 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for ta
 
 @dataclass(eq=False)
 class Element:
-    """`label` is its class, id and role, and `names` their words; `box` is the nearest block-level ancestor."""
+    """`label` is its class, id and role; `id_names` are the words of its id, and `names` those of the others.
+
+    `box` is the nearest block-level ancestor.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -42,6 +48,7 @@ class Element:
     is_hidden: bool = False
     is_link: bool = False
     label: str = ""
+    id_names: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -98,7 +105,9 @@ class Page:
         if attributes:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             element.label = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-            element.names = [part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", element.label))]
+            element.names = name_words(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+            element.id_names = name_words(values.get("id", ""))
+            element.is_hidden |= tag not in BLOCK_TAGS and not ADVERT_NAMES.isdisjoint(element.names)
             element.is_link |= tag == "a" and "href" in values
             if tag not in ("html", "body"):
                 element.is_hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -140,6 +149,10 @@ class Page:
         self._pieces = []
 
 
+def name_words(names: str) -> list[str]:
+    return [part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", names))]
+
+
 def _decoded(raw: str) -> str:
     """Resolve character references. Python refuses to read numbers of thousands of digits, so those are cut."""
     return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw

@@ -1,12 +1,14 @@
 """Labelled training pages, made by setting a crawl's own prose in the layouts that web sites commonly use.
 
 Pages that mark their article teach only their own markup. These layouts also show the extractor sites that name their
-parts by class, or not at all.
+parts by class, by id or not at all, and articles whose sections have ids that only sound like boilerplate.
 """
 
 import html
 from random import Random
 
+from bidlane.llm.block_features import BOILERPLATE_NAMES
+
 # For each part of a page, its element in semantic markup and the class names that other sites give it.
 PARTS = {
     "header": ("header", ("header", "site-header", "masthead", "topbar")),
@@ -40,6 +42,7 @@ class ComposedPage:
         self._random, self._words, self._main = Random(seed), words, []
         self._style = self._random.choice(["tags", "tags and names", "names", "mixed", "bare", "bare"])
         self._has_codes = self._random.random() < 0.6
+        self._attribute = self._random.choice(["class", "class", "id"])
         headline = self._phrase(2, 10)
         middle = [self._article(headline), self._maybe(0.3, self._form), self._maybe(0.5, self._comments)]
         middle.insert(self._random.choice([0, 1, 3]), self._maybe(0.6, self._sidebar))
@@ -72,7 +75,7 @@ class ComposedPage:
         tag = tag if "tags" in style else "div"
         # Other sites have generated class names, which mean nothing but tell the parts apart.
         name = self._random.choice(names) if is_named else f"x{list(PARTS).index(kind)}" * self._has_codes
-        return f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
+        return f'<{tag} {self._attribute}="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
 
     def _kept(self, tag: str, text: str) -> str:
         """An element of the article, now and then with a link in its text."""
@@ -103,6 +106,7 @@ class ComposedPage:
         paragraph = self._random.choice(["p", "p", "p", "div"])
         body = self._kept(paragraph, self._sentence(90))
         body += self._several(0, self._random.choice([2, 12]), lambda: self._passage(paragraph))
+        body += self._maybe(0.3, lambda: self._several(1, 3, self._anchored_section))
         if self._random.random() < 0.4:
             title, body = self._random.choice([title, self._part("title", title)]), self._part("body", body)
             body += self._maybe(0.2, lambda: self._advert() + self._part("body", self._paragraphs(2, 4)))
@@ -112,6 +116,25 @@ class ComposedPage:
     def _paragraphs(self, fewest: int, most: int) -> str:
         return self._several(fewest, most, lambda: self._kept("p", self._sentence(90)))
 
+    def _anchored_section(self) -> str:
+        """A part of the article whose id is made of its topic, one word of which other sites use for boilerplate."""
+        topic = [self._random.choice(sorted(BOILERPLATE_NAMES)), *["topic"] * self._random.choice([0, 1, 1, 2])]
+        self._random.shuffle(topic)
+        anchor = f' id="{self._random.choice("-_").join(topic)}"'
+        title = self._phrase(1, 6) if len(topic) > 1 and self._random.random() < 0.4 else " ".join(topic).capitalize()
+        self._main.append(title)
+        level, title, body = self._random.choice(["h2", "h3"]), html.escape(title), self._paragraphs(1, 3)
+        if self._random.random() < 0.3:
+            body += f"<ul>{self._several(2, 4, lambda: self._kept('li', self._sentence(15)))}</ul>"
+        return self._random.choice(
+            [
+                *(f"<{tag}{anchor}><{level}>{title}</{level}>{body}</{tag}>" for tag in ("section", "section", "div")),
+                f"<{level}{anchor}>{title}</{level}>{body}",
+                f"<{level}><span{anchor}>{title}</span></{level}>{body}",
+                f"<{level}>{title}</{level}>{body.replace('<p>', f'<p{anchor}>', 1)}",
+            ]
+        )
+
     def _passage(self, paragraph: str) -> str:
         def row() -> str:
             return f"<tr>{self._several(2, 3, lambda: self._kept('td', self._phrase(1, 4)))}</tr>"

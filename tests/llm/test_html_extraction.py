@@ -15,6 +15,7 @@ from bidlane.llm.queries import page_main_texts, read_corpus_table
 from bidlane.sources.scratch import small_table
 from tests.comparison import bag
 from tests.llm.corpus import prose, with_clashing_columns, words
+from tests.llm.hand_labelled_pages import HAND_LABELLED, article_lines
 
 TITLE = "Harbour bridge reopens"
 FIRST = "The old bridge carried its first trucks on Monday, after two years of work that cost far more than planned."
@@ -75,6 +76,22 @@ def test_the_article_is_found_in_other_layouts(model, layout):
     assert main_text(f"<title>{TITLE} - Daily Road</title>{LAYOUTS[layout]}", model) == f"{TITLE}\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("anchor", ["methods", "side-effects", "binary-search", "related-work", "social_costs"])
+@pytest.mark.parametrize("repeats_heading", [True, False])
+def test_an_id_about_a_topic_costs_no_text(model, anchor, repeats_heading):
+    heading = re.sub("[-_]", " ", anchor).capitalize() if repeats_heading else "What we found"
+    rest = f"{heading}</h2><p>{SECOND}</p><p>{OTHER}</p>"
+    for part in (f'<section id="{anchor}"><h2>{rest}</section>', f'<h2 id="{anchor}">{rest}'):
+        source = f"<nav>{MENU}</nav><main><article><h1>{TITLE}</h1><p>{FIRST}</p>{part}</article></main>"
+        assert main_text(source, model).split("\n") == [TITLE, FIRST, heading, SECOND, OTHER]
+
+
+def test_pages_labelled_by_hand(model):
+    found = {(name, line) for name, source in HAND_LABELLED.items() for line in main_text(source, model).split("\n")}
+    truth = {(name, line) for name, source in HAND_LABELLED.items() for line in article_lines(source)}
+    assert (truth - found, found - truth) == (set(), set())
+
+
 def test_held_out_layouts_are_labelled_well(model):
     pages = [ComposedPage(words(400, seed), seed) for seed in range(300)]
     found, truth = (
