@@ -9,6 +9,7 @@ import base64
 import re
 from functools import cached_property
 
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,12 +23,12 @@ BEGIN = "<s>"
 CONTROL_STRINGS = (BEGIN, *(mark for pair in MARKS.values() for mark in pair), *OTHER_MARKS)
 
 # How byte-level BPE vocabularies cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _TO_ESCAPE = re.compile(rf"\\|(?={_CONTROL}).")
-# Merging takes quadratic time in a run without spaces, so texts are encoded in stretches, cut before a space if any.
-_STRETCH = re.compile(r".{1,4096}(?= |\Z)|.{4096}", re.DOTALL)
+# The pattern's lookahead overflows the stack in a very long run of white space. Such a word is encoded on its own.
+_LONG_BLANK_WORD = regex.compile(r"(?<!\s)(\s{4096,})(?!\S)")
 
 
 def escape(text: str) -> str:
@@ -70,7 +71,8 @@ class ChatTokenizer:
 
     def content(self, text: str) -> tuple[str, list[int]]:
         escaped = escape(text)
-        return escaped, [token for part in _STRETCH.findall(escaped) for token in self.encoding.encode_ordinary(part)]
+        parts = _LONG_BLANK_WORD.split(escaped)
+        return escaped, [token for part in parts for token in self.encoding.encode_ordinary(part)]
 
     def turn(self, role: str, text: str) -> tuple[str, list[int]]:
         """One turn as formatted text and as token ids."""

@@ -1,6 +1,5 @@
 """Conversations as training examples that fit a token budget and are cut only between turns."""
 
-import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from bidlane.llm.chat_template import ASSISTANT, BEGIN, MARKS, SYSTEM, ChatTokenizer
 from bidlane.llm.tables import whole_text
+from bidlane.llm.tokenizer_files import tokenizer_file
 from bidlane.operators.windows import Min, row_count, with_group_windows
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -61,8 +61,7 @@ def chat_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), rank_f
     """
     if budget.history_turns > budget.section_turns:
         raise ValueError("history_turns must not exceed section_turns")
-    path = Path(rank_file) if rank_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
-    tokenizer = ChatTokenizer(path.read_bytes())
+    tokenizer = ChatTokenizer(Path(rank_file or tokenizer_file(DEFAULT_RANK_FILE)).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -97,3 +97,11 @@ def test_odd_rows_and_empty_tables(spark):
 def test_generated_conversations_survive_the_round_trip(spark, medium_data):
     turns = read_corpus_table(spark, medium_data, "conversations")
     assert audited(chat_windows(turns)) == bag(expected_audit(turns.collect()))
+
+
+def test_long_texts_get_the_ids_of_encoding_them_at_once():
+    tokenizer = ChatTokenizer(Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE).read_bytes())
+    text = f"{'abc' * 5_000}{' ' * 9_001}end\n\n\n" + "\n" * 9_000 + "\x1c" * 5_000 + " " * 5_000
+    assert tokenizer.content(text)[1] == tokenizer.encoding.encode_ordinary(text)
+    endless_blank = " " * 2_000_000 + "end"
+    assert tokenizer.encoding.decode(tokenizer.content(endless_blank)[1]) == endless_blank
