@@ -53,7 +53,8 @@ def jaccard_classes(
     the other documents that one is linked to, `class_id` is the lowest id that links lead to from it, and `copy_of`
     the lowest id with the very same words. Such copies are joined as one document.
 
-    Null texts and texts without words are linked to nothing. Documents are made unique as by `tables.one_row_per_id`.
+    Null texts and texts without words are linked to nothing. A very long text is signed and verified on all its
+    shingles. Documents are made unique as by `tables.one_row_per_id`.
     """
     if not 0 < threshold <= 1 or collision_chance(threshold, 1, forest.trees) < forest.recall:
         raise ValueError(f"{forest.trees} trees cannot reach a recall of {forest.recall} at similarity {threshold}")

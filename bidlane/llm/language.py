@@ -78,7 +78,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     A span has the code points `start` to `end` (exclusive) and a `lang`; a new one costs `switch_penalty` nats.
     `lang_pred` is the language whose spans hold the most letters. `score` is their share of all letters, each span
     discounted by the doubt about it, and letters of a script that no language uses counted as wrong.
-    Null text, text without a letter and a model without languages give `und`, 0 and no spans.
+    Null text, text without a letter and a model without languages give `und`, 0 and no spans. A very long text is
+    labelled whole by one task, in time and memory linear in its words.
     """
     prefer_small_batches(documents.sparkSession)
     penalty = round(switch_penalty * _UNITS_PER_NAT)

@@ -43,7 +43,8 @@ def mix_sources(
     The sources share `budget_share` of all sizes by their `weight`. A target stops at `max_copies` times its
     source's size, and the excess is shared anew. The sizes taken add up to the rounded target, or come as near as
     the documents' lengths allow. Null is a source like any other, and a source without a weight gets nothing.
-    Repeated rows are documents of their own. Those of size 0 or null are never taken.
+    Repeated rows are documents of their own. Those of size 0 or null are never taken. A very long one is taken whole
+    or not at all, whichever leaves its source nearer the target.
     """
     sized = sizes.select("doc_id", "source", _source_key(), F.coalesce("size", F.lit(0)).cast("long").alias("size"))
     lengths = materialize(sized.groupBy("key", "size").agg(F.count("*").alias("documents")))
@@ -69,10 +70,15 @@ def mix_sources(
 
 
 def take_copies(documents: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Each of the documents, whose ids must be unique, once per copy. `copy_no` is set to number them from 1."""
-    counts = mixed.where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("copy_no"))
-    counted = documents.drop("copy_no").join(lookup_side(counts), "doc_id")
-    return counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copy_no")))
+    """Each of the documents, whose ids must be unique, once per copy, numbered from 1 by `copy_no`.
+
+    If they have such a column already, it stays, and the new name gets as many underscores after it as make it free.
+    """
+    name = "copy_no"
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    counts = mixed.where(F.col("copies") > 0).select("doc_id", F.col("copies").alias(name))
+    return documents.join(lookup_side(counts), "doc_id").withColumn(name, F.explode(F.sequence(F.lit(1), name)))
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:

@@ -192,7 +192,8 @@ def find_personal_data(
 
     A span has a `kind`, the code points `start` to `end` (exclusive) and a `score` from 0 to 1. Spans are ordered
     by recognizer, then by start. Those of certain kinds all stay and may overlap. Others must reach `min_score`
-    and cover something that no earlier span does. Null and empty texts have no spans.
+    and cover something that no earlier span does. Null and empty texts have no spans. A very long text is searched
+    whole by one task.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -208,7 +209,7 @@ def redact_personal_data(
 ) -> DataFrame:
     """The same rows and columns, with each span of `find_personal_data` in `text` replaced as in `[EMAIL]`.
 
-    Spans that overlap become one mark, named after the first. Null stays null.
+    Spans that overlap become one mark, named after the first. Null stays null, and no text is cut for its length.
     """
 
     @F.arrow_udf("string")

@@ -1,7 +1,11 @@
 """The three languages here are made up from syllables."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import pairwise, product
+from math import log
+from operator import ne
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -55,6 +59,35 @@ def test_spans_follow_switches_but_not_a_single_foreign_word(spark, model):
     assert [span.lang for span in found[2].spans] == ["aa", "cc", "aa"]
 
 
+def test_spans_equal_plain_naive_bayes_and_the_best_of_all_labellings(spark):
+    def grams(text: str) -> Counter:
+        framed = [f" {word} " for word in text.split()]
+        return Counter(own[at : at + n] for own in framed for n in range(1, 5) for at in range(len(own) - n + 1))
+
+    training = {lang: f"{speak(lang, 300)} {speak(other, 20)}" for lang, other in (("aa", "bb"), ("bb", "aa"))}
+    counts = {lang: grams(text) for lang, text in training.items()}
+    shares = {lang: Counter({gram: count / own.total() for gram, count in own.items()}) for lang, own in counts.items()}
+
+    def nats(word: str) -> dict[str, float]:
+        def chance(gram: str, lang: str) -> float:
+            return 0.99 * shares[lang][gram] + 0.01 * fmean(own[gram] for own in shares.values()) + 1e-9
+
+        logs = {lang: sum(log(chance(gram, lang)) for gram in grams(word).elements()) / 4 for lang in shares}
+        return {lang: max(own - max(logs.values()), -6) for lang, own in logs.items()}
+
+    rows = small_table(spark, [(0, *item) for item in training.items()], "doc_id long, lang string, text string")
+    chosen = random.Random(8)
+    texts = [" ".join(speak(chosen.choice(["aa", "bb"]), 1, 9 * no + own) for own in range(8)) for no in range(40)]
+    for row in identify_languages(documents(spark, enumerate(texts)), fit_language_model(rows)).collect():
+        text = texts[row.doc_id]
+        scores, labellings = list(map(nats, text.split())), product(shares, repeat=8)
+        totals = {own: sum(map(dict.get, scores, own)) - 10 * sum(map(ne, own, own[1:])) for own in labellings}
+        labels = tuple(lang for start, end, lang in row.spans for _ in text[start:end].split())
+        assert totals[labels] == pytest.approx(max(totals.values()), abs=0.1)
+        letters = Counter(lang for word, lang in zip(text.split(), labels) for _ in word)
+        assert letters[row.lang_pred] == max(letters.values())
+
+
 def test_odd_rows(spark, model):
     long_text = f"{speak('aa', 100_000)} {speak('bb', 150_000)}"
     rows = [(1, None), (2, ""), (3, "12 + 3 🙂"), (None, speak("cc", 5)), (4, long_text), *[(5, speak("aa", 20))] * 2]

@@ -41,6 +41,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus, data_dir):
     assert sorted(row.copy_no for row in mixed.where("doc_id = 9").collect()) == [1, 2, 3]
 
 
+def test_mixing_keeps_a_column_that_is_called_like_its_own(spark, corpus, data_dir):
+    mixed = corpus_pipeline.mix_to_weights(spark, corpus.withColumn("copy_no", F.lit("own")), data_dir)
+    numbers = mixed.where("doc_id = 9").select("copy_no", "copy_no_")
+    assert sorted(numbers.collect()) == [("own", 1), ("own", 2), ("own", 3)]
+    assert [row.text for row in mixed.where("doc_id = 8").collect()] == [prose(100_000, 4)]
+
+
 def test_every_stage_takes_odd_rows_and_no_rows(spark, pool, corpus, data_dir):
     def kept_ids(stage) -> tuple[set, list]:
         of_all, of_none = (stage(spark, docs, data_dir).collect() for docs in (corpus, corpus.limit(0)))
