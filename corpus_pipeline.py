@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 Documents have `doc_id`, `text`, `lang`, `source` and `n_chars`; other columns pass through whatever their names.
 Every stage drops rows without an id and keeps one row per id, that with the greatest text. No rows give no rows.
+No stage cuts or skips a text for its length: a very long one is judged whole, and kept or dropped whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, up to three times, numbered by `copy_no` from 1.
 
-    Null is a source like any other. Texts without words are not taken.
+    Null is a source like any other. Texts without words are not taken. Beside an input column `copy_no`, the
+    new one is `copy_no_`.
     """
     docs = one_row_per_id(docs)
     sizes = document_sizes(docs)
