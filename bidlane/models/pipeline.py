@@ -132,7 +132,7 @@ class TaskEstimator(_EncodingStage, HasLabelCol, HasPredictionCol):
     """An encoding and a learner in one stage. It leaves no `features` behind, so that several can follow each other."""
 
     learner = _param("learner", "the model family and its settings, from learner_param")
-    probabilityCol = _param("probabilityCol", "where to put the chance of label 1, if not empty", TypeConverters.toString)
+    probabilityCol = _param("probabilityCol", "if not empty, the chance of label 1", TypeConverters.toString)
 
     @classmethod
     def of(cls, task: Task, learner: Learner | None = None) -> "TaskEstimator":

@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 
 from bidlane.__main__ import main
-from bidlane.plans.deliveries import TIME_FORMATS, ExportWarehouse, clean_exports, refresh_tables, store_with_standard_times
+from bidlane.plans.deliveries import (
+    TIME_FORMATS,
+    ExportWarehouse,
+    clean_exports,
+    refresh_tables,
+    store_with_standard_times,
+)
 from bidlane.plans.preparation import clean_offer_lines
 from bidlane.plans.warehouse import CLEAN_LINES, KEPT_LINES
 from bidlane.sources.folders import Folder
@@ -93,9 +99,10 @@ def test_standard_feeds_are_replaced_together_or_not_at_all(spark, folder):
 
 
 def test_exports_in_undeclared_formats_are_cleaned_also_after_a_stop(spark, tmp_path, stop_before_commit, capsys):
-    landing, output, lookup_dir = tmp_path / "landing", str(tmp_path / "output"), write_tables(tmp_path / "data", [], [])
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    lookup_dir, unreadable = write_tables(tmp_path / "data", [], []), [offer(["a"], "TBD"), offer([], rate="ask")]
     export(landing / "offers/east/1.csv", [offer(["a"], "02/03/2021 10:00"), offer(["a"], "13/03/2021 10:00")])
-    export(landing / "offers/west/1.csv", [offer(["a"], "03/04/2021 10:00"), offer(["a"], "TBD"), offer([], rate="ask")])
+    export(landing / "offers/west/1.csv", [offer(["a"], "03/04/2021 10:00"), *unreadable])
     export(landing / "offers/unmatched.csv", [offer(["b"], "2021-03-14T02:30:09.750-08:00")])
     export(landing / "orders/east/1.csv", [order("a", "02/28/2021 09:00", "20.03.2021 12:00")])
     with stop_before_commit(5):

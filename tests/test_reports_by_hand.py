@@ -60,6 +60,28 @@ EXPECTED = {
         ("c", "606", "770", "Lake's End BB", "Eastport AA"),
         *[("d", "M1K", None, "Sainte-Brève Northland", None)] * 2,
     ],
+    offers.cheapest_offer_per_order: [
+        ("a", 4, 250, 2, "c1", at(11), "pool", 2),
+        ("b", 2, 600, 1, "c2", at(13), "quote", 1),
+        ("c", 3, 500, 2, "c1", at(15), "quote", 0),
+    ],
+    offers.offer_state_at_arrival: [
+        *[("a", carrier, at(10), 400, 0, 0, None, True) for carrier in ("c1", "c2")],
+        *[("a", "c1", at(11), 250, 2, 2, 400, True), ("a", None, at(12), 250, 3, 2, 250, False)],
+        *[("b", "c1", at(11), 750, 0, 0, None, True), ("b", "c2", at(13), 600, 1, 0, 750, True)],
+        *[("c", carrier, at(15), 500, 0, 0, None, True) for carrier in ("c1", "c2")],
+        ("c", "c1", at(16), 700, 2, 2, 500, False),
+    ],
+    offers.assign_dense_ids: [
+        *[("order", "a", 1, at(10)), ("order", "b", 2, at(11)), ("order", "c", 3, at(15))],
+        *[("carrier", "c1", 1, at(10)), ("carrier", "c2", 2, at(10))],
+    ],
+    offers.sorted_offer_history: [
+        *[(0, at(10), "c1", "a", 400), (1, at(10), "c2", "a", 400), (2, at(11), "c1", "a", 1000)],
+        *[(3, at(11), "c1", "b", 1000), (4, at(12), None, "a", 250), (5, at(13), "c2", "b", 600)],
+        *[(6, at(14), "c2", "b", None), (7, at(15), "c1", "c", 500), (8, at(15), "c2", "c", 500)],
+        (9, at(16), "c1", "c", 700),
+    ],
     offers.delivered_cost_per_order: [("a", 1, 0, 400, at(10)), ("b", 1, 0, 600, at(13)), ("c", 3, 1, 1700, at(16))],
     offers.delivered_order_lines: [
         ("a", "c1", at(10), "quote", 400, True),
@@ -127,3 +149,13 @@ def test_missing_values(results):
         ("freight_orders", "approximate_driving_route_mileage", 5, 1, 0),
         ("freight_orders", "destination_3digit_zip", 5, 2, 0),
     ]
+
+
+def test_outlier_orders(spark, tmp_path):
+    # One of ten orders that differs lies 3 deviations from the mean, and two that do lie only 2 from it.
+    loads = [load(name, 50 if name == "a" else 10, 100) for name in "abcdefghij"]
+    bids = [bid(name, "c1", 10, "quote", 1100 if name == "b" else 100) for name in "abcdefghij" + "cd"]
+    assert sorted(quality.outlier_orders(spark, write_tables(tmp_path, bids, loads)).collect()) == [
+        ("a", 100, 1, 99, 50, False, False, False, True),
+        ("b", 1100, 1, 99, 10, True, False, False, False),
+    ]
