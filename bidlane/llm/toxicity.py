@@ -25,8 +25,10 @@ from bidlane.sources.scratch import materialize
 # Besides each whole word, its first so many letters are terms, which lets inflected forms share their evidence.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# Every term whose counts speak for it by this many nats is learnt.
-_LEAST_EVIDENCE = 4.0
+# Toxic texts differ from others in length and language too, which lifts thousands of harmless words a little.
+# Every term is learnt whose counts speak by so many nats for a lift beyond that.
+_HARMLESS_LIFT = 2.0
+_LEAST_EVIDENCE = 3.0
 
 
 class Examples(NamedTuple):
@@ -186,7 +188,8 @@ def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, prior: float, script
 
     # A Poisson likelihood ratio. Even a term of toxic texts alone is only 1 / prior times as frequent in them.
     expected = (F.zeroifnull("everywhere") + 0.5) * max(toxic.count(), 1) / max(unlabelled.count(), 1)
-    lift = F.least(F.greatest(F.col("seen") / expected, F.lit(1.0)), F.lit(1 / prior))
-    evidence = F.col("seen") * F.log(lift) - expected * (lift - 1)
+    harmless = min(_HARMLESS_LIFT, prior**-0.5)
+    lift = F.least(F.greatest(F.col("seen") / expected, F.lit(harmless)), F.lit(1 / prior))
+    evidence = F.col("seen") * F.log(lift / harmless) - expected * (lift - harmless)
     telling = candidates.join(everywhere, "term", "left").where(evidence >= _LEAST_EVIDENCE)
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
