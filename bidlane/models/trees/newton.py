@@ -63,12 +63,15 @@ class Cuts:
         self.edge = self.ends[self.feature] - 1 - np.arange(self.count)
 
     def first_passed(self, binned: np.ndarray) -> np.ndarray:
-        """For each row, the first cut of each feature that sends it right, padded with 0.
+        """For each row, the first cut of each feature that sends it right; 0 for the lowest bin.
 
-        The lowest bin has none, so the zeros of one-hot features cost nothing.
+        Where most are 0, as with one-hot features, each row's others are moved together and the rest is dropped.
         """
-        cuts = np.sort(np.where(binned > 0, self.ends.astype(np.int32) - binned, 0), axis=1)
-        return np.ascontiguousarray(cuts[:, cuts.any(axis=0)], np.int64)
+        cuts = (self.ends.astype(np.int32) - binned) * (binned > 0)
+        if 2 * np.count_nonzero(binned) < binned.size:
+            cuts.sort(axis=1)
+            cuts = cuts[:, cuts.any(axis=0)]
+        return np.ascontiguousarray(cuts, np.int64)
 
     def right_sums(self, passed: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
         """For each of `count` nodes and each cut, the sum over the rows that go right. Rows are in the node `slots`."""
@@ -100,9 +103,13 @@ class Growth:
     learning_rate: float
 
     def worth(self, sums: np.ndarray) -> np.ndarray:
-        shrunk = sums.real - sums.real.clip(-self.l1, self.l1)
-        worth = np.full(sums.shape, -np.inf)
-        return np.divide(shrunk * shrunk, sums.imag + self.l2, out=worth, where=sums.imag >= self.min_leaf_weight)
+        """Minus infinity where a leaf would be too light."""
+        worth, curvatures = np.abs(sums.real), sums.imag.copy()
+        if self.l1:
+            np.maximum(np.subtract(worth, self.l1, out=worth), 0, out=worth)
+        worth *= worth
+        np.copyto(worth, -np.inf, where=curvatures < self.min_leaf_weight)
+        return np.divide(worth, np.add(curvatures, self.l2, out=curvatures), out=worth)
 
     def best_cuts(self, right_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each node, its best cut and the sums on the left and the right of it."""
