@@ -10,6 +10,7 @@ from datetime import datetime
 
 from bidlane import plans
 from bidlane.models.tasks import LARGE_LEARNERS
+from bidlane.plans.studies import BOOSTING_PROGRESS
 from bidlane.session import create_session
 
 _JOB_PARAMETERS = (["spark", "data_dir"], ["spark", "landing_dir"])
@@ -30,6 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, result_dir = jobs[options.pop("job")], options.pop("result")
+    if options.get("learners") and options.get("output_dir"):
+        progress_dir = f"{options['output_dir']}/{BOOSTING_PROGRESS}"
+        options["learners"] = {label: each.resumable(progress_dir) for label, each in options["learners"].items()}
     logging.basicConfig()
     logging.getLogger("bidlane").setLevel(logging.INFO)
     result = job(create_session(), **options)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlane.functions.columns import indicator, sort_key
 from bidlane.functions.freight import is_quote
-from bidlane.functions.times import epoch_seconds
+from bidlane.functions.times import epoch_seconds, hours_between
 from bidlane.operators.joins import skew_safe_join
 from bidlane.operators.lines import OFFER_KEY
 from bidlane.operators.outliers import abnormal_orders, normal_lines
@@ -90,6 +90,20 @@ def summarize_orders(lines: DataFrame) -> DataFrame:
     return orders.select("order_ref", "offer_count", "ftl_offer_count", "cheapest.*")
 
 
+def price_histories(labelled: DataFrame) -> DataFrame:
+    """Per order of stored labelled lines: its first and lowest rate, and how often and how late the best one fell."""
+    rate, created = F.col("rate"), F.col("created_at")
+    lines = labelled.select(*LABELLED_ID, rate, created, "is_minimum")
+    compared = with_group_windows(lines, ["order_ref"], ["n_offer"], preceding={"best_before": Min(rate)})
+    return compared.groupBy("order_ref").agg(
+        F.count("*").alias("offer_count"),
+        F.min_by(rate, "n_offer").alias("first_rate"),
+        F.min(rate).alias("min_rate"),
+        F.count_if(rate < F.col("best_before")).alias("price_drops"),
+        hours_between(F.min(created), F.min(F.when(F.col("is_minimum") == 1, created))).alias("hours_to_cheapest"),
+    )
+
+
 def cheapest_offers(lines: DataFrame) -> DataFrame:
     """Per order, its earliest cheapest line, how many lines tie with it and how many came before it."""
     preference = ("rate", "created_at", "carrier_id", "offer_type")

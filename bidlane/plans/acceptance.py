@@ -8,6 +8,7 @@ fits a chain without that hindsight.
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from bidlane.functions.columns import all_present
 from bidlane.functions.times import month_start, wall_clock
 from bidlane.models.chain import CHAIN, OfferChain, chain_inputs
 from bidlane.models.learners import Learner
+from bidlane.models.pipeline import chain_pipeline
 from bidlane.models.predictor import Task
 from bidlane.models.regions import REGION_COUNT, Regions
 from bidlane.models.tasks import with_all_candidates
@@ -38,6 +40,7 @@ from bidlane.sources.folders import Folder
 from bidlane.sources.scratch import materialize, small_table
 
 ACCEPTANCE_RUN = "acceptance_run"
+CHAIN_PIPELINE = "chain_pipeline"
 HISTORY_CHAIN = "history_chain"
 LIVE_CHAIN = "live_chain"
 OFFER_CHAIN = "offer_chain"
@@ -217,6 +220,22 @@ def score_offers(saved_chain: Folder, warehouse: Warehouse) -> DataFrame:
     return _score_unlabelled(saved_chain, warehouse.clean_lines(*_scoring_inputs()))
 
 
+def export_chain_pipeline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learners: Learners = None
+) -> DataFrame:
+    """Save `chain_pipeline`, the whole chain as one `PipelineModel`; gives the test lines as its loaded copy scores.
+
+    Tools that know only `pyspark.ml` can serve it. Every stage, the regions too, is fitted on the training lines alone.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    lines = with_holdout(materialize(warehouse.labelled_lines(*LABELLED_ID, *chain_inputs())), ["order_ref"])
+    with warehouse.publication(CHAIN_PIPELINE).publish() as folder:
+        chain_pipeline(learners=learners).fit(training_side(lines)).save(folder.path_of("model"))
+    scored = PipelineModel.load(folder.path_of("model")).transform(holdout_side(lines))
+    answers = (name for task in CHAIN for name in (task.label, task.output.prediction))
+    return scored.select(*LABELLED_ID, "rate", *answers, "probability")
+
+
 def train_live_chain(spark: SparkSession, data_dir: str, output_dir: str, *, learners: Learners = None) -> None:
     """Save `live_chain`, fitted on all lines with only the offer counts that were known when each arrived."""
     warehouse = Warehouse(spark, data_dir, output_dir)

@@ -98,8 +98,8 @@ def clean_exports(
     """From landed CSV files with times in undeclared formats to `clean_lines`; reports how each column was read.
 
     The formats are stored as `time_formats`, and the report adds how many `clean_lines` use each file. Ask the senders
-    of the files with an `ambiguous` column. Reruns are as in `refresh_tables`, which with `infer_times` goes on from
-    the clean lines that are stored here.
+    of the files with an `ambiguous` column. Reruns are as in `refresh_tables`. That job with `infer_times`, and any
+    that builds on the clean lines with `lookup_dir` as its data folder, goes on from those stored here.
     """
     warehouse = ExportWarehouse(spark, lookup_dir, output_dir, infer_times=True)
     warehouse.ingest(landing_dir, late_days)

@@ -113,6 +113,13 @@ class ExportTable:
         refused = self._table.read(self._table.partitions() - {GOOD_RECORD}).where(F.col("outcome") != ACCEPTED_FILE)
         return refused.select("file_name", "outcome", "reason", "record", "record_no", "part_no")
 
+    def deliveries(self) -> DataFrame:
+        """What has been loaded from each `folder`: its accepted and rejected files, and its good and bad records."""
+        folder = F.regexp_replace("file_name", r"/?[^/]*\z", "").alias("folder")
+        outcomes = (ACCEPTED_FILE, REJECTED_FILE, GOOD_RECORD, BAD_RECORD)
+        counts = (F.count_if(F.col("outcome") == outcome).alias(f"{outcome}s") for outcome in outcomes)
+        return self._table.read().where(F.col("part_no") == 0).groupBy(folder).agg(*counts)
+
     def _newest_day(self) -> date | None:
         """Where the latest dated folder begins. One that is misdated, or lies in the future, closes no other."""
         days = []

@@ -22,7 +22,7 @@ from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
 from bidlane.sources.buckets import Buckets
 from bidlane.sources.folders import Folder
-from bidlane.sources.inputs import fingerprint, read_table
+from bidlane.sources.inputs import fingerprint, has_table, read_table
 from bidlane.sources.scratch import materialize, scratch_folder, small_table
 from bidlane.sources.stored import Publication, StoredTable
 
@@ -62,7 +62,12 @@ class Warehouse:
         return StoredTable(self.output / name)
 
     def origin(self) -> str:
-        """Stands for the input as it is now. A derived table is stored with it, and is stale once it differs."""
+        """Stands for the input as it is now. A derived table is stored with it, and is stale once it differs.
+
+        Where `data_dir` has only the lookups, the input is the clean lines that were stored from landed exports.
+        """
+        if not has_table(self.spark, self.data_dir, schemas.OFFERS) and self.table(CLEAN_LINES).exists():
+            return self.table(CLEAN_LINES).origin()
         return fingerprint(self.spark, self.data_dir, (schemas.OFFERS, schemas.ORDERS, *LOOKUP_TABLES))
 
     def order_origin(self) -> str:

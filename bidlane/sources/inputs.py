@@ -30,6 +30,10 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, traceable: bool
     return rows.selectExpr(*typed, *([f"struct({source}) AS source_row"] if traceable else []))
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return _path_of(Folder(spark, data_dir), table) is not None
+
+
 def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
     """A text that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
     folder = Folder(spark, data_dir)

@@ -14,7 +14,7 @@ from bidlane.plans.deliveries import (
     refresh_tables,
     store_with_standard_times,
 )
-from bidlane.plans.preparation import clean_offer_lines
+from bidlane.plans.preparation import clean_offer_lines, order_summary
 from bidlane.plans.warehouse import CLEAN_LINES, KEPT_LINES
 from bidlane.sources.folders import Folder
 from bidlane.sources.inputs import read_table
@@ -100,7 +100,9 @@ def test_standard_feeds_are_replaced_together_or_not_at_all(spark, folder):
 
 def test_exports_in_undeclared_formats_are_cleaned_also_after_a_stop(spark, tmp_path, stop_before_commit, capsys):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
-    lookup_dir, unreadable = write_tables(tmp_path / "data", [], []), [offer(["a"], "TBD"), offer([], rate="ask")]
+    lookup_dir, unreadable = str(tmp_path), [offer(["a"], "TBD"), offer([], rate="ask")]
+    for name in ("zone_vertices.parquet", "holidays.parquet"):
+        (tmp_path / name).symlink_to(Path(write_tables(tmp_path / "lookups", [], []), name))
     export(landing / "offers/east/1.csv", [offer(["a"], "02/03/2021 10:00"), offer(["a"], "13/03/2021 10:00")])
     export(landing / "offers/west/1.csv", [offer(["a"], "03/04/2021 10:00"), *unreadable])
     export(landing / "offers/unmatched.csv", [offer(["b"], "2021-03-14T02:30:09.750-08:00")])
@@ -121,3 +123,7 @@ def test_exports_in_undeclared_formats_are_cleaned_also_after_a_stop(spark, tmp_
     main(["refresh_tables", str(landing), "--output-dir", output, "--lookup-dir", lookup_dir, "--infer-times"])
     assert "2021-03-02 10:00:00" in capsys.readouterr().out
     assert [warehouse.table(name).version() for name in (TIME_FORMATS, CLEAN_LINES, KEPT_LINES)] == [1, 1, 1]
+
+    export(landing / "offers/west/2.csv", [offer(["a"], "Mar 5, 2021 9:00 am")])
+    clean_exports(spark, str(landing), output, lookup_dir)
+    assert [row.offer_count for row in order_summary(spark, lookup_dir, output).collect()] == [4]
