@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from bidlane.llm.text_arrays import bounds_of, byte_strings, flat_bytes, list_bounds, lists, owners, run_bounds
@@ -32,13 +33,12 @@ class Spelling:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`pairs` are the sorted keys of the id pairs that merge, `ranks` their turns, and `merged` each turn's new id."""
+    """`pairs` has the keys of the id pairs that merge, in the order of their ranks, and `merged` their new ids."""
 
     spelling: Spelling
     special_ids: dict[bytes, int]
     byte_ids: np.ndarray
-    pairs: np.ndarray
-    ranks: np.ndarray
+    pairs: pd.Index
     merged: np.ndarray
 
     @classmethod
@@ -54,10 +54,9 @@ class Vocabulary:
         tokens |= {number: token for token, number in special_ids.items()}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in saved["model"]["merges"]]
         left, right, merged = np.array([(ids[first], ids[second], ids[first + second]) for first, second in merges]).T
-        ranks = np.argsort(pair_keys(left, right))
         spelling = Spelling.of([tokens.get(number, b"") for number in range(max(tokens) + 1)])
         byte_ids = np.array([ids[character] for character in alphabet], np.int32)
-        return cls(spelling, special_ids, byte_ids, pair_keys(left, right)[ranks], ranks, merged)
+        return cls(spelling, special_ids, byte_ids, pd.Index(pair_keys(left, right)), merged)
 
     def merge(self, words: pa.Array, long_word: int = 64) -> pa.ListArray:
         """The ids of each word: from its bytes, the leftmost pair of lowest rank is merged until none is left.
@@ -69,7 +68,7 @@ class Vocabulary:
         ids, word_of, is_long = self.byte_ids[data], owners(bounds), np.diff(bounds) > long_word
         in_short = np.flatnonzero(~is_long[word_of])
         ids[in_short] = self._merge_side_by_side(ids[in_short], word_of[in_short])
-        rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist())) if is_long.any() else {}
+        rank_of = {pair: rank for rank, pair in enumerate(self.pairs.tolist())} if is_long.any() else {}
         for start, end in zip(bounds[:-1][is_long], bounds[1:][is_long]):
             ids[start:end] = self._merge_by_heap(ids[start:end].tolist(), rank_of)
         is_token = ids != _MERGED_AWAY
@@ -80,10 +79,9 @@ class Vocabulary:
         result, places, never = np.full_like(ids, _MERGED_AWAY), np.arange(len(ids)), len(self.merged)
 
         def ranks_at(lefts: np.ndarray) -> np.ndarray:
-            keys = pair_keys(ids[lefts], ids.take(lefts + 1, mode="clip"))
-            found = np.minimum(np.searchsorted(self.pairs, keys), never - 1)
-            has_next = (lefts + 1 < len(ids)) & (word_of[lefts] == word_of.take(lefts + 1, mode="clip"))
-            return np.where(has_next & (self.pairs[found] == keys), self.ranks[found], never)
+            rights = np.minimum(lefts + 1, len(ids) - 1)
+            found = self.pairs.get_indexer(pair_keys(ids[lefts], ids[rights]))
+            return np.where((found >= 0) & (lefts < rights) & (word_of[lefts] == word_of[rights]), found, never)
 
         ranks = ranks_at(places)
         while len(ids):

@@ -17,7 +17,7 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 def character_kinds(data: np.ndarray) -> np.ndarray:
     """For each byte of valid UTF-8, the kind of the character that it is part of."""
-    kinds = _kinds_of(np.arange(0x80)).take(data, mode="clip")
+    kinds = np.frombuffer(bytearray(data).translate(_ASCII_KINDS), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
     distinct, places = np.unique(codes, return_inverse=True)
@@ -63,3 +63,6 @@ def _kinds_of(codes: np.ndarray) -> np.ndarray:
         return next((each for each, sample in samples.items() if len(cut(sample + character)) == 1), WHITE_SPACE)
 
     return np.array([kind(chr(code)) for code in codes.tolist()], np.uint8)
+
+
+_ASCII_KINDS = _kinds_of(np.arange(0x80)).tobytes().ljust(256)

@@ -168,12 +168,15 @@ class AlignedTexts:
         ids = [pa.concat_arrays(ids_a), pa.concat_arrays(ids_b)]
 
         spellings = (tokenizers.a.spelling, tokenizers.b_spelling)
-        is_spelt = np.all([pc.equal(side.spell(own)[0], distinct) for side, own in zip(spellings, ids)], axis=0)
-        has_tokens = group_sums(~is_spelt[stretches], bounds) == 0
-        self.stretches, self.bounds = stretches[has_tokens[owners(bounds)]], bounds_of(np.diff(bounds) * has_tokens)
-        self.ids = [joined_lists(own.filter(is_spelt), bounds_of(is_spelt)) for own in ids]
+        spelt = [side.spell(own) for side, own in zip(spellings, ids)]
+        is_spelt = np.all([pc.equal(joined, distinct).to_numpy(zero_copy_only=False) for joined, _ in spelt], axis=0)
+        if not is_spelt.all():
+            has_tokens = group_sums(~is_spelt[stretches], bounds) == 0
+            stretches, bounds = stretches[has_tokens[owners(bounds)]], bounds_of(np.diff(bounds) * has_tokens)
+            ids = [joined_lists(own.filter(is_spelt), bounds_of(is_spelt)) for own in ids]
+            spelt = [side.spell(own) for side, own in zip(spellings, ids)]
+        self.stretches, self.bounds, self.ids, ends = stretches, bounds, ids, [own for _, own in spelt]
 
-        ends = [side.spell(own)[1] for side, own in zip(spellings, self.ids)]
         firsts = np.array([[*list_bounds(own)[:-1:_CUT_AT_ONCE], len(own.flatten())] for own in self.ids]).T
         parts = (
             first[:, None] + common_cuts(*(own[start:end] for own, start, end in zip(ends, first, last)))
