@@ -1,21 +1,33 @@
-"""The table of binned blocks that boosting works on, and the Spark jobs that pass over it."""
+"""The table of binned blocks that boosting works on, and the Spark jobs that pass over it.
 
-from collections.abc import Iterable, Iterator, Sequence
+Several fits on the same rows can share one table and every pass over it. A block then holds the margins of each, and
+a round is a list with one tree for each.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from bidlane.models.learners import LABEL
 from bidlane.models.trees.binning import Bins, block_rows
-from bidlane.models.trees.newton import Block, Growth, LogisticLoss, SquaredLoss
+from bidlane.models.trees.newton import Block, GrowingTree, Growth, Loss
 from bidlane.models.trees.nodes import TREE_COLUMNS, BinaryTree, read_trees, tree_rows
 
 BLOCK_COLUMNS = "binned binary, labels binary, margins binary"
+# Parquet buffers a hundred rows or more at a time, which for rows of this size would be gigabytes.
+BLOCK_FILES = {"maxRecordsPerFile": 1}
+
+Round = Sequence[BinaryTree]
 
-_SIDE_SUMS = ("left_residual", "left_curvature", "right_residual", "right_curvature")
+# So many rows are added to the histograms together, which keeps their work arrays in the processor's cache.
+_ROWS_AT_ONCE = 8_192
+_NODES_PER_BATCH = 32
 
 
 def pack_blocks(rows: DataFrame, row_count: int, bins: Bins, start: float) -> DataFrame:
@@ -26,99 +38,122 @@ def pack_blocks(rows: DataFrame, row_count: int, bins: Bins, start: float) -> Da
             binned, labels = map(np.concatenate, zip(*parts))
             # In a fixed order, losses add up to the same last digit in every run.
             order = np.lexsort([*binned.T, labels])
-            yield _block_row(Block(binned[order], labels[order], np.full(len(labels), float(start))))
+            yield _block_row([Block(binned[order], labels[order], np.full(len(labels), float(start)))])
 
     return rows.repartition(ceil(row_count / block_rows(rows.sparkSession)) or 1).mapInArrow(pack, BLOCK_COLUMNS)
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Block]]:
+    """Each block as every fit sees it: the same rows, with margins of its own."""
     for batch in batches:
         for binned, *numbers in zip(batch["binned"], batch["labels"], batch["margins"]):
             labels, margins = (np.frombuffer(each.as_py()) for each in numbers)
-            yield Block(np.frombuffer(binned.as_buffer(), np.uint8).reshape(len(labels), -1), labels, margins)
+            binned = np.frombuffer(binned.as_buffer(), np.uint8).reshape(len(labels), -1)
+            yield [Block(binned, labels, own) for own in margins.reshape(-1, len(labels))]
+
+
+def with_fits_started(blocks: DataFrame, starts: Sequence[float]) -> DataFrame:
+    """The same rows for one new fit from each of these margins."""
+
+    def restart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, *_ in read_blocks(batches):
+            yield _block_row([replace(block, margins=np.full(len(block.labels), float(start))) for start in starts])
+
+    return blocks.mapInArrow(restart, BLOCK_COLUMNS)
 
 
-def with_trees_added(blocks: DataFrame, trees: Sequence[BinaryTree]) -> DataFrame:
+def with_rounds_added(blocks: DataFrame, rounds: Sequence[Round]) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            for tree in trees:
-                block.add(tree)
-            yield _block_row(block)
+        for by_fit in read_blocks(batches):
+            for trees in rounds:
+                for block, tree in zip(by_fit, trees, strict=True):
+                    block.add(tree)
+            yield _block_row(by_fit)
 
-    return blocks.mapInArrow(advance, BLOCK_COLUMNS) if trees else blocks
+    return blocks.mapInArrow(advance, BLOCK_COLUMNS) if rounds else blocks
 
 
-def totals_by_round(block: Block, trees: Sequence[BinaryTree], loss: SquaredLoss | LogisticLoss) -> np.ndarray:
+def totals_by_round(block: Block, trees: Sequence[BinaryTree], loss: Loss) -> np.ndarray:
     """The block's summed loss and error after each of these trees."""
     return np.array([loss.totals(block.labels, block.add(tree)) for tree in trees])
 
 
-def summed_by_round(blocks: DataFrame, trees: Sequence[BinaryTree], loss: SquaredLoss | LogisticLoss) -> np.ndarray:
-    """The `totals_by_round` of all blocks, from one pass."""
+def summed_by_round(blocks: DataFrame, rounds: Sequence[Round], losses: Sequence[Loss]) -> np.ndarray:
+    """For each fit, the `totals_by_round` of all blocks, from one pass."""
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            yield pa.record_batch([np.arange(len(trees)), *totals_by_round(block, trees, loss).T], names)
+        for by_fit in read_blocks(batches):
+            own = np.concatenate(list(map(totals_by_round, by_fit, zip(*rounds), losses)))
+            yield pa.record_batch([np.arange(len(own)), *own.T], ["tree", "loss", "error"])
 
-    names = ["tree", "loss", "error"]
     summed = blocks.mapInArrow(totals, "tree long, loss double, error double").groupBy("tree").sum("loss", "error")
-    return np.array(sorted(summed.collect()))[:, 1:]
+    return np.array(sorted(summed.collect()))[:, 1:].reshape(len(losses), len(rounds), 2)
 
 
 def grow_within_block(blocks: DataFrame, growth: Growth, rounds: int) -> list[BinaryTree]:
     """The next trees of a table that has one block, whose sums have nothing to be added to."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
+        for (block,) in read_blocks(batches):
             yield from tree_rows(dict(enumerate(block.boost(growth, rounds)))).to_batches()
 
     return list(read_trees(blocks.mapInArrow(grow, TREE_COLUMNS).toArrow()).values())
 
 
-def grow_across_blocks(blocks: DataFrame, growth: Growth) -> BinaryTree:
-    """The next tree, with one job per level. Rows never move, and only each node's best cut reaches the caller."""
-    tree, level = BinaryTree.leaf(), np.arange(1)
-    while len(level):
-        best = _best_cuts(_side_sums(blocks, growth, tree, level), growth).toArrow().sort_by("node")
-        sides = np.column_stack([best[name] for name in _SIDE_SUMS]).view(complex)
-        level = growth.extend(tree, level, best["cut"].to_numpy(), sides)
-    return tree
+def grow_across_blocks(blocks: DataFrame, growths: Sequence[Growth]) -> list[BinaryTree]:
+    """The next tree of each fit, with one job per level for all. Rows never move, and only the best cuts come back."""
+    growing = [GrowingTree(growth) for growth in growths]
+    while unfinished := {fit: each for fit, each in enumerate(growing) if len(each.level)}:
+        best = _best_cuts(_histograms(blocks, unfinished), growths).toArrow().sort_by("node")
+        for fit, each in unfinished.items():
+            own = best.filter(pc.equal(best["fit"], fit))
+            each.extend(own["cut"].to_numpy(), pc.list_flatten(own["sides"]).to_numpy().view(complex).reshape(-1, 2))
+    return [each.tree for each in growing]
 
 
-def _side_sums(blocks: DataFrame, growth: Growth, tree: BinaryTree, level: np.ndarray) -> DataFrame:
-    """For each `node` of the level and each `cut`, the sums of residuals and curvatures on both sides.
+def _histograms(blocks: DataFrame, growing: Mapping[int, GrowingTree]) -> DataFrame:
+    """Each task's `histogram` for every `fit` and every `node` of its lowest level.
 
     A task adds up all its blocks first, so the shuffle grows with the cores and not with the rows.
     """
-    names = ["node", "cut", *_SIDE_SUMS]
+    cuts = next(iter(growing.values())).growth.cuts
 
     def own_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        right = np.zeros((len(level), growth.cuts.count), complex)
-        for block in read_blocks(batches):
-            right += block.right_sums(growth, tree, level)
-        left = right[:, :1] - right
-        columns = (*np.indices(right.shape), left.real, left.imag, right.real, right.imag)
-        yield pa.record_batch([column.ravel() for column in columns], names)
+        sums = {fit: np.zeros((len(each.level), cuts.count), complex) for fit, each in growing.items()}
+        for by_fit in read_blocks(batches):
+            for first in range(0, len(by_fit[0].labels), _ROWS_AT_ONCE):
+                rows = slice(first, first + _ROWS_AT_ONCE)
+                passed = cuts.first_passed(by_fit[0].binned[rows])
+                for fit, each in growing.items():
+                    each.add_rows(sums[fit], by_fit[fit].part(rows), passed)
+        for fit, histograms in sums.items():
+            for nodes in np.array_split(np.arange(len(histograms)), ceil(len(histograms) / _NODES_PER_BATCH)):
+                packed = [histograms[node].tobytes() for node in nodes]
+                yield pa.record_batch({"fit": np.full_like(nodes, fit), "node": nodes, "histogram": packed})
 
     spark = blocks.sparkSession
     tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    columns = ", ".join(f"{name} {'double' if name in _SIDE_SUMS else 'long'}" for name in names)
-    partial = blocks.coalesce(tasks).mapInArrow(own_sums, columns)
-    return partial.groupBy("node", "cut").agg(*(F.sum(name).alias(name) for name in _SIDE_SUMS))
+    return blocks.coalesce(tasks).mapInArrow(own_sums, "fit long, node long, histogram binary")
 
 
-def _best_cuts(side_sums: DataFrame, growth: Growth) -> DataFrame:
-    """`Growth.best_cuts` as an aggregate."""
+def _best_cuts(histograms: DataFrame, growths: Sequence[Growth]) -> DataFrame:
+    """Add up each node's histograms as they arrive; gives its best `cut` and the sums on both `sides`."""
 
-    def worth(side: str) -> Column:
-        residual, curvature = F.col(f"{side}_residual"), F.col(f"{side}_curvature")
-        shrunk = F.greatest(F.abs(residual) - growth.l1, F.lit(0.0))
-        return F.when(curvature >= growth.min_leaf_weight, shrunk * shrunk / (curvature + growth.l2))
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: defaultdict(complex))
+        for batch in batches:
+            for fit, node, histogram in zip(batch["fit"].to_pylist(), batch["node"].to_pylist(), batch["histogram"]):
+                sums[fit][node] += np.frombuffer(histogram.as_buffer(), complex)
+        for fit, by_node in sums.items():
+            growth = growths[fit]
+            best, sides = growth.best_cuts(growth.cuts.accumulate(np.array(list(by_node.values()))))
+            parts = np.ascontiguousarray(sides).view(float).tolist()
+            yield pa.record_batch({"fit": [fit] * len(best), "node": list(by_node), "cut": best, "sides": parts})
 
-    rank = F.struct((worth("left") + worth("right")).alias("worth"), (-F.col("cut")).alias("earliness"))
-    best = F.max_by(F.struct("cut", *_SIDE_SUMS), rank)
-    return side_sums.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+    gathered = histograms.repartition("fit", "node")
+    return gathered.mapInArrow(choose, "fit long, node long, cut long, sides array<double>")
 
 
-def _block_row(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({name: [values.tobytes()] for name, values in vars(block).items()})
+def _block_row(by_fit: Sequence[Block]) -> pa.RecordBatch:
+    rows, margins = by_fit[0], b"".join(block.margins.tobytes() for block in by_fit)
+    return pa.record_batch({"binned": [rows.binned.tobytes()], "labels": [rows.labels.tobytes()], "margins": [margins]})

@@ -22,13 +22,14 @@ from bidlane.models.learners import LABEL, Learner
 from bidlane.models.persistence import StoredModel
 from bidlane.models.trees.binning import MAX_BINS, Bins, block_rows, feature_values, fit_bins
 from bidlane.models.trees.blocks import (
+    BLOCK_FILES,
     grow_across_blocks,
     grow_within_block,
     pack_blocks,
     summed_by_round,
-    with_trees_added,
+    with_rounds_added,
 )
-from bidlane.models.trees.newton import Cuts, Growth, LogisticLoss, SquaredLoss, on_grid
+from bidlane.models.trees.newton import Cuts, Growth, LogisticLoss, Loss, SquaredLoss, on_grid
 from bidlane.models.trees.nodes import TREE_COLUMNS, BinaryTree, read_trees, tree_rows
 from bidlane.sources.folders import Folder
 from bidlane.sources.scratch import rolling_table
@@ -85,7 +86,8 @@ class Ensemble(StoredModel):
         if not (count := rows.count()):
             return [(None, None)] * len(self.trees)
         loss = LogisticLoss() if self.is_log_odds else SquaredLoss()
-        sums = summed_by_round(pack_blocks(rows, count, self.bins, self.start), self.trees, loss)
+        rounds = [[tree] for tree in self.trees]
+        (sums,) = summed_by_round(pack_blocks(rows, count, self.bins, self.start), rounds, [loss])
         return list(map(tuple, (sums / count).tolist()))
 
     def write_to(self, folder: Folder) -> None:
@@ -145,10 +147,10 @@ class PenalisedBoosting(Learner):
             raise ValueError(f"Sizes must be positive and penalties not negative: {self}")
 
     @abstractmethod
-    def objective(self, examples: Examples) -> tuple[SquaredLoss | LogisticLoss, float]:
+    def objective(self, examples: Examples) -> tuple[Loss, float]:
         """The loss, and the constant margin that minimises it."""
 
-    def growth(self, bins: Bins, loss: SquaredLoss | LogisticLoss) -> Growth:
+    def growth(self, bins: Bins, loss: Loss) -> Growth:
         return Growth(Cuts(bins), loss, self.max_depth, self.l1, self.l2, self.min_leaf_weight, self.learning_rate)
 
     def fit_key(self, *examples: Examples) -> str:
@@ -169,14 +171,14 @@ class PenalisedBoosting(Learner):
         growth, blocks = self.growth(bins, loss), pack_blocks(examples.rows, examples.count, bins, start)
         progress = _Progress(Folder(spark, self.progress_dir) / self.fit_key(examples) if self.progress_dir else None)
         trees = new = progress.load()
-        with rolling_table() as store:
+        with rolling_table(**BLOCK_FILES) as store:
             while len(trees) < self.trees:
-                blocks = store(with_trees_added(blocks, new))
+                blocks = store(with_rounds_added(blocks, [[tree] for tree in new]))
                 due = min(self.save_every - len(trees) % self.save_every, self.trees - len(trees))
                 if examples.fit_one_block:
                     new = grow_within_block(blocks, growth, due)
                 else:
-                    new = [grow_across_blocks(blocks, growth)]
+                    new = grow_across_blocks(blocks, [growth])
                 trees = trees + new
                 if len(new) == due:
                     progress.save(trees)

@@ -52,6 +52,9 @@ class LogisticLoss:
         return losses.sum(), np.count_nonzero((margins > 0) != labels)
 
 
+Loss = SquaredLoss | LogisticLoss
+
+
 class Cuts:
     """The possible splits, numbered feature by feature from the highest `edge` down. Cut 0 sends all rows right."""
 
@@ -76,10 +79,19 @@ class Cuts:
     def right_sums(self, passed: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
         """For each of `count` nodes and each cut, the sum over the rows that go right. Rows are in the node `slots`."""
         histograms = np.zeros((count, self.count), complex)
-        cells = passed + (slots * self.count)[:, None] if count > 1 else passed
+        self.add_rows(histograms, passed, derivatives, slots)
+        return self.accumulate(histograms)
+
+    def add_rows(self, histograms: np.ndarray, passed: np.ndarray, derivatives: np.ndarray, slots: np.ndarray) -> None:
+        """Add each row to the histogram of its node, at cut 0 and at the cuts that it has `passed` first."""
+        totals = histograms[:, 0].copy()
+        cells = passed + (slots * self.count)[:, None] if len(histograms) > 1 else passed
         np.add.at(histograms.ravel(), cells.ravel(), derivatives.repeat(passed.shape[1]))
-        histograms[:, 0] = 0
-        np.add.at(histograms.ravel(), slots * self.count, derivatives)
+        np.add.at(totals, slots, derivatives)
+        histograms[:, 0] = totals
+
+    def accumulate(self, histograms: np.ndarray) -> np.ndarray:
+        """Turn complete histograms into `right_sums`, in place."""
         sums = histograms.cumsum(axis=1, out=histograms)
         sums[:, 1:] -= sums[:, self.ends - self.sizes - 1].repeat(self.sizes, axis=1)
         return sums
@@ -95,7 +107,7 @@ class Growth:
     """
 
     cuts: Cuts
-    loss: SquaredLoss | LogisticLoss
+    loss: Loss
     max_depth: int
     l1: float
     l2: float
@@ -144,12 +156,8 @@ class Block:
         self.margins = self.margins + tree.predict(self.binned)
         return self.margins
 
-    def right_sums(self, growth: Growth, tree: BinaryTree, level: np.ndarray) -> np.ndarray:
-        """This block's part of the sums by which the lowest `level` of a growing tree is split."""
-        slots = tree.reach(self.binned) - level[0]
-        rows = np.flatnonzero(slots >= 0)
-        derivatives = growth.loss.derivatives(self.labels[rows], self.margins[rows])
-        return growth.cuts.right_sums(growth.cuts.first_passed(self.binned[rows]), derivatives, slots[rows], len(level))
+    def part(self, rows: slice) -> "Block":
+        return Block(self.binned[rows], self.labels[rows], self.margins[rows])
 
     def boost(self, growth: Growth, rounds: int) -> list[BinaryTree]:
         """The next trees, where this block holds all the rows and its sums are therefore complete."""
@@ -176,5 +184,22 @@ class Block:
         return tree
 
 
+class GrowingTree:
+    """A tree whose rows lie in many blocks. The nodes of its lowest `level` are split next; with none, it is done."""
+
+    def __init__(self, growth: Growth):
+        self.growth, self.tree, self.level = growth, BinaryTree.leaf(), np.arange(1)
+
+    def add_rows(self, histograms: np.ndarray, block: Block, passed: np.ndarray) -> None:
+        """Add the block's rows to the level's histograms, apart from those that end in a leaf above it."""
+        slots = self.tree.reach(block.binned) - self.level[0]
+        rows = np.flatnonzero(slots >= 0)
+        derivatives = self.growth.loss.derivatives(block.labels[rows], block.margins[rows])
+        self.growth.cuts.add_rows(histograms, passed.take(rows, axis=0), derivatives, slots[rows])
+
+    def extend(self, best: np.ndarray, sides: np.ndarray) -> None:
+        self.level = self.growth.extend(self.tree, self.level, best, sides)
+
+
 def on_grid(values: np.ndarray | float, scale: float = 1.0) -> np.ndarray | float:
     return np.rint(values * (1 / (GRID * scale))) * (GRID * scale)

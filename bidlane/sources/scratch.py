@@ -75,13 +75,13 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
 
 
 @contextmanager
-def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def rolling_table(**write_options) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialize` for loops: each call frees the table of the call before, and the end of the block the last."""
     folders: list[OwnFolder] = []
 
     def store(rows: DataFrame) -> DataFrame:
         folders.append(scratch_folder(rows.sparkSession))
-        stored = _written(rows, folders[-1].path_of("rows"))
+        stored = _written(rows, folders[-1].path_of("rows"), **write_options)
         while len(folders) > 1:
             folders.pop(0).remove()
         return stored
@@ -93,8 +93,8 @@ def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,9 +11,10 @@ import pytest
 from bidlane.models.encoding import Features
 from bidlane.models.predictor import Output, Predictor, Task
 from bidlane.models.selection import BoostingGrid, cross_validate_boosting
-from bidlane.models.trees import boosting, trials
-from bidlane.models.trees.binning import BLOCK_ROWS_SETTING, fit_bins
+from bidlane.models.trees import blocks, boosting, trials
+from bidlane.models.trees.binning import BLOCK_ROWS_SETTING, MAX_BINS, Bins, fit_bins
 from bidlane.models.trees.boosting import PenalisedClassifier, PenalisedRegressor
+from bidlane.models.trees.newton import SquaredLoss
 from bidlane.operators.sampling import with_holdout
 from bidlane.sources.scratch import rolling_table, small_table
 from bidlane.sources.stored import StoredTable
@@ -157,6 +158,32 @@ def test_a_search_scores_alike_across_blocks(rows, configure):
     assert np.allclose(list(cross_validate_boosting(PRICE, lines, grid).values()), list(by_task.values()), rtol=1e-12)
 
 
+@pytest.mark.parametrize("task", [PRICE, IS_DEAR], ids=lambda task: task.label)
+def test_unlike_fits_share_the_scans_of_the_deepest_and_score_as_alone(rows, configure, monkeypatch, task):
+    settings = [(3, 2, 0), (2, 1, 2), (3, 2, 1e9), (1, 2, 5)]
+    learners = [replace(task.learner, trees=trees, max_depth=depth, l1=l1) for trees, depth, l1 in settings]
+    encoded = task.encode(rows, task.learner)[1]
+    sides = encoded.where("id < 150"), encoded.where("id >= 150")
+    alone = trials.Fold(0, *sides, MAX_BINS).curves(learners)
+
+    configure({BLOCK_ROWS_SETTING: 40})
+    scans, histograms = [], blocks._histograms
+    monkeypatch.setattr(blocks, "_histograms", lambda own, fits: scans.append(list(fits)) or histograms(own, fits))
+    monkeypatch.setattr(blocks, "_ROWS_AT_ONCE", 16)
+    monkeypatch.setattr(trials, "_ROUNDS_PER_SCORING", 2)
+    for shared, expected in zip(trials.Fold(0, *sides, MAX_BINS).curves(learners), alone, strict=True):
+        assert shared.shape == expected.shape and np.allclose(shared, expected, rtol=1e-12)
+    # The stumps and the fit whose penalty allows no split drop out of each round after its first level.
+    assert scans == [[0, 1, 2, 3], [0, 3]] * 3
+
+
+def test_fits_share_a_scan_only_as_far_as_a_task_has_room():
+    bins, depths = Bins([list(range(255))] * 16), [14] * 2 + [10] * 6 + [2] * 20
+    due = [trials.Trial(PenalisedRegressor(max_depth=depth).growth(bins, SquaredLoss()), 0.0, 1) for depth in depths]
+    groups = trials.scan_groups(due)
+    assert list(map(len, groups)) == [1, 1, 4, 16, 6] and sum(groups, []) == due
+
+
 def test_a_rolling_table_keeps_only_its_latest_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("bidlane.sources.scratch.shared_folder", lambda _: str(tmp_path))
     with rolling_table() as store:
