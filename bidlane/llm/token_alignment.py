@@ -5,7 +5,8 @@ groups, and a link is a pair of an A and a B token whose bytes overlap. Counted
 translation table between the vocabularies, as needed to carry embeddings or logits from one model to another.
 
 Neither tokenizer looks across the place where a space follows something visible. Texts are cut there into stretches,
-and each distinct stretch of a batch is encoded and aligned once.
+and each distinct stretch of a batch is encoded and aligned once. That is nearly all of the work, so `align_tokens` packs
+each text's links into a column, from which `count_links` and `score_links` go on without encoding anything again.
 
 Every row gives a row, also if it repeats or its id is null. A text has no tokens if it is null or empty, or if either
 side's tokens do not spell it. A very long text is aligned whole by one task, in time and memory linear in its size.
@@ -50,7 +51,7 @@ _ENCODED_AT_ONCE = 8_192
 _CUT_AT_ONCE = 512
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_ALIGNMENT_COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string"
+_ALIGNMENT_COLUMNS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 
 
 @dataclass(frozen=True)
@@ -84,52 +85,68 @@ def token_links(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     return _map_aligned(documents, tokenizers, linked, f"doc_id long, {arrays}")
 
 
-def count_links(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """The stored translation table: `id_a`, `id_b`, their `count` of links, and whether that `is_best` for `id_b`.
+def align_tokens(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """Each document's `groups`, as `a1,a2|b1;a3|b2,b3`, with `n_a`, `n_b`, `n_groups`, `n_links` and `links`.
+
+    `links` packs a 64-bit number for each link, with the id of A in its upper half and that of B in the lower.
+    Store the result before both counting and scoring it.
+    """
+
+    def described(doc_ids: pa.Array, aligned: AlignedTexts) -> list:
+        return [doc_ids, *aligned.sizes(), aligned.written_groups(), aligned.packed_links()]
+
+    return _map_aligned(documents, tokenizers, described, _ALIGNMENT_COLUMNS)
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
+    """The stored translation table: `id_a`, `id_b`, their `count` of `links`, and whether that `is_best` for `id_b`.
 
     Ties for the best all count. Only a batch's totals per pair are shuffled, so a frequent pair is no hot key.
     """
+    prefer_small_batches(aligned.sparkSession)
 
-    def totals(_: pa.Array, aligned: AlignedTexts) -> list:
-        uses = np.bincount(aligned.stretches, minlength=len(aligned.link_bounds) - 1)
-        links = pa.table({"pair": aligned.link_pairs(), "count": np.repeat(uses, np.diff(aligned.link_bounds))})
-        summed = links.group_by("pair", use_threads=False).aggregate([("count", "sum")])
-        return [summed[name].to_numpy() for name in ("pair", "count_sum")]
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(_unpacked(batch["links"])[0].value_counts().flatten(), ["pair", "count"])
 
-    counted = _map_aligned(documents, tokenizers, totals, "pair long, count long").where(F.col("count") > 0)
+    counted = aligned.select("links").mapInArrow(totals, "pair long, count long")
     id_a, id_b = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int")
     table = counted.groupBy(id_a.alias("id_a"), id_b.alias("id_b")).agg(F.sum("count").alias("count"))
     # A window holds at most one row for each id of A.
     return materialize(table.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("id_b"))))
 
 
-def align_tokens(
-    documents: DataFrame, tokenizers: TokenizerPair, link_counts: DataFrame, broadcast_pairs: int = 2_000_000
-) -> DataFrame:
-    """Each document's `groups`, as `a1,a2|b1;a3|b2,b3`, with `n_a`, `n_b`, `n_groups` and `n_links`.
+def score_links(aligned: DataFrame, link_counts: DataFrame, broadcast_pairs: int = 2_000_000) -> DataFrame:
+    """Replace `links` by `n_best`, how many of them are best in `link_counts`, and `count_sum`, their summed counts.
 
-    Against a table of `count_links`, `n_best` is the number of its links that are best and `count_sum` the sum of
-    their counts; a pair that the table lacks adds nothing. At most `broadcast_pairs` of the most frequent pairs are
-    looked up where the text is. Links of rarer ones, none of which can be a hot key, get their figures by a join.
+    Other columns stay. The table may be that of another corpus; a pair that it lacks adds nothing, nor do null links.
+    At most `broadcast_pairs` of the most frequent pairs are looked up where the row is. Links of rarer ones, none of
+    which can be a hot key, get their figures by a join.
     """
+    prefer_small_batches(aligned.sparkSession)
     pair = F.shiftleft(F.col("id_a").cast("long"), 32) + F.col("id_b")
     table = link_counts.select(pair.alias("pair"), "count", F.col("is_best").cast("long"))
     is_frequent = F.col("count") >= least_frequent_count(table, broadcast_pairs)
     frequent = table.where(is_frequent).toArrow().sort_by("pair")
     # Place 0 answers for every pair that is not frequent.
-    shared = documents.sparkSession.sparkContext.broadcast([np.insert(each.to_numpy(), 0, 0) for each in frequent])
-
-    def scored(doc_ids: pa.Array, aligned: AlignedTexts) -> list:
-        (known, counts, is_best), pairs, bounds = shared.value, aligned.link_pairs(), aligned.link_bounds
-        places = np.searchsorted(known, pairs, "right") - 1
-        places[known[places] != pairs] = 0
-        sums = (aligned.totals(group_sums(figures[places], bounds)) for figures in (is_best, counts))
-        rare = aligned.of_texts(lists(bounds_of(places == 0)[bounds], pairs[places == 0]))
-        return [doc_ids, *aligned.sizes(), aligned.written_groups(), *sums, rare]
-
-    columns = f"doc_id long, {_ALIGNMENT_COLUMNS}, n_best long, count_sum long, rare_pairs array<long>"
-    aligned, rare_table = _map_aligned(documents, tokenizers, scored, columns), table.where(~is_frequent)
-    return (aligned if rare_table.isEmpty() else _with_rare_links(aligned, rare_table)).drop("rare_pairs")
+    shared = aligned.sparkSession.sparkContext.broadcast([np.insert(each.to_numpy(), 0, 0) for each in frequent])
+
+    @F.arrow_udf("n_best long, count_sum long, _rare_pairs array<long>")
+    def scores(links: pa.Array) -> pa.Array:
+        (known, counts, is_best), (pairs, bounds) = shared.value, _unpacked(links)
+        numbered = pairs.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy()
+        nearest = np.searchsorted(known, distinct, "right") - 1
+        places = np.where(known[nearest] == distinct, nearest, 0).take(numbered.indices.to_numpy())
+        sums = (group_sums(figures.take(places), bounds) for figures in (is_best, counts))
+        rare = np.flatnonzero(places == 0)
+        rare_pairs = lists(np.searchsorted(rare, bounds), pairs.take(rare))
+        return pa.StructArray.from_arrays([*sums, rare_pairs], names)
+
+    names, rare_table = ["n_best", "count_sum", "_rare_pairs"], table.where(~is_frequent)
+    scored = aligned.withColumn("links", scores("links")).withColumns({name: F.col("links")[name] for name in names})
+    scored = scored.drop("links")
+    return (scored if rare_table.isEmpty() else _with_rare_links(scored, rare_table)).drop("_rare_pairs")
 
 
 def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -198,8 +215,11 @@ class AlignedTexts:
         bounds = (*map(list_bounds, self.ids), self.group_bounds, self.link_bounds)
         return [self.totals(np.diff(each)) for each in bounds]
 
-    def link_pairs(self) -> np.ndarray:
-        return pair_keys(*(ids.flatten().to_numpy()[links] for ids, links in zip(self.ids, self.links)))
+    def packed_links(self) -> pa.Array:
+        pairs = pair_keys(*(ids.flatten().to_numpy()[links] for ids, links in zip(self.ids, self.links)))
+        per_stretch = byte_strings(pairs.view(np.uint8), self.link_bounds * pairs.itemsize)
+        data, bounds = flat_bytes(per_stretch.take(self.stretches))
+        return byte_strings(data, bounds[self.bounds]).cast(pa.binary())
 
     def linked_positions(self, side: int) -> pa.ListArray:
         """For each text, where the token of each of its links stands among its own ids."""
@@ -226,6 +246,13 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return byte_strings(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _unpacked(links: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The linked pairs of all texts in a row, and the bounds of each text's."""
+    data, bounds = flat_bytes(links.fill_null(b""))
+    pairs = data.view(np.int64)
+    return pa.array(pairs), bounds // pairs.itemsize
+
+
 def _map_aligned(
     documents: DataFrame, tokenizers: TokenizerPair, describe: Callable[[pa.Array, AlignedTexts], list], columns: str
 ) -> DataFrame:
@@ -254,12 +281,12 @@ def _gathered(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _with_rare_links(aligned: DataFrame, rare_table: DataFrame) -> DataFrame:
-    """Add the figures of the `rare_pairs`. Only the documents that have any are shuffled."""
-    numbered = materialize(aligned.withColumn("row", F.monotonically_increasing_id()))
-    has_rare = F.size("rare_pairs") > 0
-    links = skew_safe_join(numbered.select("row", F.explode("rare_pairs").alias("pair")), rare_table, ["pair"])
-    sums = links.groupBy("row").agg(F.sum("is_best").alias("more_n_best"), F.sum("count").alias("more_count_sum"))
-    whole = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_best", "count_sum")}
-    completed = numbered.where(has_rare).join(sums, "row", "left").withColumns(whole)
-    return completed.select(aligned.columns).unionByName(numbered.where(~has_rare).drop("row"))
+def _with_rare_links(scored: DataFrame, rare_table: DataFrame) -> DataFrame:
+    """Add the figures of the `_rare_pairs`. Only the documents that have any are shuffled."""
+    numbered = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
+    has_rare = F.size("_rare_pairs") > 0
+    links = skew_safe_join(numbered.select("_row", F.explode("_rare_pairs").alias("pair")), rare_table, ["pair"])
+    sums = links.groupBy("_row").agg(F.sum("is_best").alias("_n_best"), F.sum("count").alias("_count_sum"))
+    whole = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in ("n_best", "count_sum")}
+    completed = numbered.where(has_rare).join(sums, "_row", "left").withColumns(whole)
+    return completed.select(scored.columns).unionByName(numbered.where(~has_rare).drop("_row"))

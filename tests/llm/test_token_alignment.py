@@ -18,9 +18,11 @@ from bidlane.llm.token_alignment import (
     common_cuts,
     count_links,
     expand_links,
+    score_links,
     token_links,
 )
 from bidlane.llm.tokenizer_files import tokenizer_file
+from bidlane.sources.scratch import materialize, small_table
 from tests.llm.corpus import documents
 from tests.llm.tokenizer_cases import ODD_TEXTS, TRICKY_TEXTS, digest, library_tokenizer
 
@@ -95,18 +97,29 @@ def test_links_join_the_tokens_that_share_a_byte(spark, tokenizers, brute_force)
 
 @pytest.mark.parametrize("broadcast_pairs", [0, 100, 1_000_000])
 def test_odd_rows_are_scored_alike_however_many_pairs_are_broadcast(spark, tokenizers, brute_force, broadcast_pairs):
-    table, (counts, expected) = documents(spark, ROWS), brute_force.report(ROWS)
-    link_counts = count_links(table, tokenizers)
+    aligned = materialize(align_tokens(documents(spark, ROWS), tokenizers))
+    link_counts, (counts, expected) = count_links(aligned), brute_force.report(ROWS)
     assert {(row.id_a, row.id_b): row["count"] for row in link_counts.collect()} == counts
-    aligned = align_tokens(table, tokenizers, link_counts, broadcast_pairs)
-    assert Counter(map(tuple, aligned.collect())) == Counter(expected)
+    assert Counter(map(tuple, score_links(aligned, link_counts, broadcast_pairs).collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize("broadcast_pairs", [1, 10])
+def test_links_are_scored_by_the_table_of_another_corpus(spark, broadcast_pairs):
+    def linked(*texts):
+        packed = (own and np.array([(a << 32) + b for a, b in own], np.int64).tobytes() for own in texts)
+        return small_table(spark, enumerate(packed), "row int, links binary").selectExpr("*", "7 AS count")
+
+    link_counts = count_links(linked([(1, 5), (1, 5), (2, 5)], [(1, 5), (0, 0), (3, 0)]))
+    scored = score_links(linked([(1, 5), (2, 5), (9, 5)], None, [(0, 0), (3, 0), (3, 0)]), link_counts, broadcast_pairs)
+    assert scored.columns == ["row", "count", "n_best", "count_sum"]
+    assert sorted(scored.collect()) == [(0, 7, 1, 4), (1, 7, 0, 0), (2, 7, 3, 3)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "▁")]])
 def test_a_corpus_without_tokens(spark, tokenizers, rows):
-    table = documents(spark, rows)
-    aligned = align_tokens(table, tokenizers, count_links(table, tokenizers))
-    assert sorted(map(tuple, aligned.collect())) == [(doc_id, 0, 0, 0, 0, "", 0, 0) for doc_id, _ in rows]
+    aligned = align_tokens(documents(spark, rows), tokenizers)
+    scored = score_links(aligned, count_links(aligned))
+    assert sorted(map(tuple, scored.collect())) == [(doc_id, 0, 0, 0, 0, "", 0, 0) for doc_id, _ in rows]
 
 
 def test_the_report_equals_brute_force_on_a_whole_corpus(spark, small_data, brute_force):
