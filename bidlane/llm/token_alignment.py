@@ -5,8 +5,8 @@ groups, and a link is a pair of an A and a B token whose bytes overlap. Counted
 translation table between the vocabularies, as needed to carry embeddings or logits from one model to another.
 
 Neither tokenizer looks across the place where a space follows something visible. Texts are cut there into stretches,
-and each distinct stretch of a batch is encoded and aligned once. That is nearly all of the work, so `align_tokens` packs
-each text's links into a column, from which `count_links` and `score_links` go on without encoding anything again.
+and each distinct stretch of a batch is encoded and aligned once. That is nearly all of the work, so `align_tokens`
+packs each text's links into a column, from which `count_links` and `score_links` go on without encoding it again.
 
 Every row gives a row, also if it repeats or its id is null. A text has no tokens if it is null or empty, or if either
 side's tokens do not spell it. A very long text is aligned whole by one task, in time and memory linear in its size.
@@ -44,8 +44,8 @@ from bidlane.llm.tokenization import encode
 from bidlane.operators.joins import skew_safe_join
 from bidlane.sources.scratch import materialize
 
-# The more text a batch has, the fewer of its stretches are distinct.
-_BATCH_BYTES = 12 << 20
+# The more text a batch has, the fewer of its stretches are distinct, but it takes some tens of times that in memory.
+_BATCH_BYTES = 5 << 20
 # Numbers of stretches whose work arrays, and whose dictionaries, stay in the processor's cache.
 _ENCODED_AT_ONCE = 8_192
 _CUT_AT_ONCE = 512
@@ -261,26 +261,15 @@ def _map_aligned(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         b = SentencePieceProcessor(model_proto=tokenizers.b_model)
-        for batch in _gathered(text_slices(batches)):
+        for batch in text_slices(batches, _BATCH_BYTES):
             rows = pa.table(describe(batch["doc_id"], AlignedTexts(batch["text"], tokenizers, b)), names)
-            yield from rows.to_batches(max_chunksize=len(rows) // 16 + 1)
+            yield from rows.to_batches(max_chunksize=len(rows) // 32 + 1)
 
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text", spaced)
     return texts.mapInArrow(described, columns)
 
 
-def _gathered(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for piece in slices:
-        waiting, size = [*waiting, piece], size + piece.nbytes
-        if size >= _BATCH_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _with_rare_links(scored: DataFrame, rare_table: DataFrame) -> DataFrame:
     """Add the figures of the `_rare_pairs`. Only the documents that have any are shuffled."""
     numbered = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
