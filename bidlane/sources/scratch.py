@@ -58,13 +58,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options) -> DataFrame:
     """Compute `rows` once and continue from the written copy.
 
     A Parquet table cuts lineage as a checkpoint does. It also lets each later pass read only its own
     columns, and tells the planner the true size when it chooses a join.
     """
-    return _written(rows, scratch_folder(rows.sparkSession).path_of("rows"))
+    return _written(rows, scratch_folder(rows.sparkSession).path_of("rows"), **write_options)
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
