@@ -10,7 +10,7 @@ from bidlane.functions.freight import is_pool, is_quote, offered_in_time, ordere
 from bidlane.functions.parsing import finite, parse_time, references
 from bidlane.functions.times import hours_between
 from bidlane.operators.joins import skew_safe_join
-from bidlane.operators.windows import Sum, hot_group_hashes, with_group_windows
+from bidlane.operators.windows import Sum, hot_group_hashes, probe_groups, with_group_windows
 from bidlane.sources.schemas import OFFERS, ORDERS, Feed, require_columns
 
 SHORT_NAMES = {
@@ -97,9 +97,12 @@ def prorate(lines: DataFrame, hot_offers: Sequence[int] | None = None) -> DataFr
 
 def hot_offer_hashes(offers: DataFrame, orders: DataFrame) -> list[int]:
     """The offers with very many lines. The raw offers tell, unless a much repeated order multiplies them."""
-    if hot_group_hashes(orders, ["order_ref"], order_mentions):
+    of_offers = probe_groups(offers, _TIME_FIRST, offer_mentions).withColumn("is_order", F.lit(False))
+    of_orders = probe_groups(orders, ["order_ref"], order_mentions).withColumn("is_order", F.lit(True))
+    groups = of_offers.union(of_orders).collect()
+    if any(group.is_order for group in groups):
         return hot_group_hashes(offer_lines(offers, orders), _TIME_FIRST)
-    return hot_group_hashes(offers, _TIME_FIRST, offer_mentions)
+    return [group.key_hash for group in groups]
 
 
 def traceable_lines(offers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -118,10 +118,14 @@ def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: s
     return numbered.withColumn(name, F.col(name) + F.get(shifts, F.col(_SLICE))).drop(_SLICE)
 
 
-def hot_group_hashes(
+def hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    return [group.key_hash for group in probe_groups(rows, keys).collect()]
+
+
+def probe_groups(
     rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> list[int]:
-    """Estimate which groups of `derive(rows)` are too large for one task. That picks a plan and changes no result.
+) -> DataFrame:
+    """The `key_hash` of the groups of `derive(rows)` that seem too large for one task. It picks a plan, not a result.
 
     With P shuffle partitions, a group outside the P largest holds less than one partition's fair share.
     """
@@ -130,7 +134,7 @@ def hot_group_hashes(
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_GROUP / hot_rows)
     sizes = derive(rows.sample(fraction, seed=0)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     largest = sizes.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [group.key_hash for group in largest.take(int(settings.get("spark.sql.shuffle.partitions")))]
+    return largest.limit(int(settings.get("spark.sql.shuffle.partitions"))).select("key_hash")
 
 
 def _by_group_size(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlane.operators.joins import skew_safe_join
+from bidlane.operators.lines import hot_offer_hashes
 from bidlane.operators.windows import (
     HOT_GROUP_SETTING,
     Min,
@@ -16,7 +17,9 @@ from bidlane.operators.windows import (
     with_global_position,
     with_group_windows,
 )
+from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.scratch import small_table
+from tests.builders import offer, order, write_tables
 from tests.comparison import bag
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -59,6 +62,14 @@ def test_earlier_totals_leave_out_ties(spark, configure, hot_rows):
     assert bag(actual) == bag(expected)
 
 
+@pytest.mark.parametrize("listed, copies, expected", [(2, 1, 0), (9, 1, 1), (1, 9, 1)])
+def test_an_offer_is_hot_by_its_own_list_or_by_a_repeated_order(spark, configure, tmp_path, listed, copies, expected):
+    configure({HOT_GROUP_SETTING: 5})
+    offers, orders = [offer([f"r{no}" for no in range(listed)])], [order("r0")] * copies
+    warehouse = Warehouse(spark, write_tables(tmp_path / "data", offers, orders))
+    assert len(hot_offer_hashes(warehouse.offers, warehouse.orders)) == expected
+
+
 def test_identical_rows_are_numbered_by_many_tasks(spark, configure):
     configure({HOT_GROUP_SETTING: 1000, **KEEP_PARTITIONS})
     copies = spark.range(0, 24_000, numPartitions=24).select(F.lit("same").alias("key"), F.lit(1).alias("time"))
