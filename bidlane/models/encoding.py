@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -57,7 +58,7 @@ class Encoding:
 
     Ordinal values rank by size, and one-hot categories from the most frequent down. `ordinals` and `vocabularies`
     list only each column's leading values, as text. All of them, however many, are in the table `categories`, which
-    is joined for the `overflowing` columns.
+    is joined for the `overflowing` columns, unless `share_lookups` has joined it under the number `looked_up_as`.
     """
 
     plain: list[str]
@@ -67,6 +68,7 @@ class Encoding:
     max_slots: int
     overflowing: list[str]
     categories: DataFrame | None
+    looked_up_as: int | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, features: Features) -> "Encoding":
@@ -98,7 +100,7 @@ class Encoding:
     def save(self, folder: Folder) -> None:
         if self.categories is not None:
             self.categories.write.parquet(folder.path_of("categories"))
-        folder.create_json("encoding.json", vars(self) | {"categories": None})
+        folder.create_json("encoding.json", vars(self) | {"categories": None, "looked_up_as": None})
 
     @classmethod
     def load(cls, folder: Folder) -> "Encoding":
@@ -111,6 +113,11 @@ class Encoding:
         blocks = [name for name in self.vocabularies for _ in range(self._block_width(name))]
         return [*self.plain, *self.scales, *self.ordinals, *blocks]
 
+    @property
+    def lookup_columns(self) -> list[str]:
+        """What `share_lookups` adds to the rows for this encoding."""
+        return list(map(self._lookup_column, self.overflowing))
+
     def slots(self) -> DataFrame:
         """`feature`, `category`, `line_count` and `slot` of every one-hot category. The rarest share the last slot."""
         feature, value, last = F.col("column_name"), F.col("value"), F.lit(self.max_slots - 1)
@@ -153,12 +160,10 @@ class Encoding:
         return self._with_columns(rows, {name: score})
 
     def _with_columns(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """Add columns that are built on `_rank`. Spark broadcasts the stored categories if it finds them small."""
-        for name in self.overflowing:
-            own = self.categories.where(F.col("column_name") == name).select("value", "rank")
-            keyed = rows.withColumn("_value", self._text(name))
-            rows = skew_safe_join(keyed, own.toDF("_value", f"_rank_{name}"), ["_value"], "left").drop("_value")
-        return rows.withColumns(columns).drop(*(f"_rank_{name}" for name in self.overflowing))
+        """Add columns that are built on `_rank`."""
+        if self.looked_up_as is not None:
+            return rows.withColumns(columns)
+        return share_lookups(rows, [self])[0].withColumns(columns).drop(*self.lookup_columns)
 
     def _text(self, name: str) -> Column:
         return _ordinal(name) if name in self.ordinals else _category(name)
@@ -166,7 +171,14 @@ class Encoding:
     def _rank(self, name: str) -> Column:
         """The value's rank among the training values; null if it is unseen."""
         rank = _leading_rank((self.ordinals | self.vocabularies)[name], self._text(name))
-        return F.coalesce(rank, f"_rank_{name}") if name in self.overflowing else rank
+        return F.coalesce(rank, self._lookup_column(name)) if name in self.overflowing else rank
+
+    def _lookup_column(self, name: str) -> str:
+        return f"_rank_{self.looked_up_as or 0}_{name}"
+
+    def _stored_ranks(self, name: str) -> DataFrame:
+        own = self.categories.where(F.col("column_name") == name).select("value", "rank")
+        return own.toDF("_value", self._lookup_column(name))
 
     def _code(self, name: str, fail_on_unseen: bool) -> Column:
         unseen = F.raise_error(f"A value of {name} was not seen in training") if fail_on_unseen else F.lit(-1)
@@ -199,6 +211,24 @@ class Encoding:
         return min(len(self.vocabularies[name]), self.max_slots)
 
 
+def share_lookups(rows: DataFrame, encodings: Sequence[Encoding]) -> tuple[DataFrame, list[Encoding]]:
+    """Join the rows to the stored categories once per column for all encodings; gives them, and encodings to match.
+
+    Spark broadcasts the categories if it finds them small.
+    """
+    shared, lookups = [replace(encoding, looked_up_as=number) for number, encoding in enumerate(encodings)], {}
+    for encoding in shared:
+        for name in encoding.overflowing:
+            lookups.setdefault((name, name in encoding.ordinals), []).append(encoding)
+    for (name, _), users in lookups.items():
+        tables = (encoding._stored_ranks(name) for encoding in users)
+        ranks = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
+        if len(users) > 1:
+            ranks = ranks.groupBy("_value").agg(*(F.max(column).alias(column) for column in ranks.columns[1:]))
+        rows = skew_safe_join(rows.withColumn("_value", users[0]._text(name)), ranks, ["_value"], "left").drop("_value")
+    return rows, shared
+
+
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY))
 

@@ -1,7 +1,8 @@
 """A fitted model with everything that it needs to score new lines, in a batch or a stream."""
 
 from collections import Counter
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import indicator
-from bidlane.models.encoding import FEATURES, Encoding, Features
+from bidlane.models.encoding import FEATURES, Encoding, Features, share_lookups
 from bidlane.models.learners import LABEL, Learner
 from bidlane.models.parallel import cached, in_full_tasks
 from bidlane.sources.folders import Folder
@@ -110,3 +111,13 @@ class Predictor:
     @property
     def _is_linear(self) -> bool:
         return isinstance(self.model.stages[-1], LinearRegressionModel)
+
+
+def score_together(predictors: Sequence[Predictor], rows: DataFrame) -> DataFrame:
+    """Add the outputs of models that do not use each other's, looking each category up once for all of them."""
+    for predictor in predictors:
+        require_columns(rows, predictor.encoding.position_columns, "the lines to score")
+    rows, encodings = share_lookups(rows, [predictor.encoding for predictor in predictors])
+    for predictor, encoding in zip(predictors, encodings):
+        rows = replace(predictor, encoding=encoding).score(rows).drop(*encoding.lookup_columns)
+    return rows

@@ -14,7 +14,7 @@ from bidlane.models.cost import blended_cost
 from bidlane.models.encoding import Encoding, Features
 from bidlane.models.learners import BoostedClassifier, Lasso, Logistic, Ridge, Tree, fit_iteratively
 from bidlane.models.penalty_paths import moments_by_part
-from bidlane.models.predictor import Output, Predictor, Task
+from bidlane.models.predictor import Output, Predictor, Task, score_together
 from bidlane.models.regions import Regions, elbow, fit_regions
 from bidlane.models.selection import (
     BoostingGrid,
@@ -87,6 +87,16 @@ def test_a_column_may_have_any_number_of_values(spark, folder):
     assert len(encoding.vocabularies["city"]) < 100 and encoding.slots().where("slot = 29").count() == 200_000 - 29
 
 
+def test_models_share_one_lookup_and_still_tell_their_own_rare_values_from_unseen_ones(spark):
+    lines = spark.range(0, 200, numPartitions=1).selectExpr("id", "concat('c', id) AS city", "id % 7 * 1d AS rate")
+    tasks = [Task("rate", Features(scaled=("id",), one_hot=("city",)), Ridge(alpha=1), Output(name)) for name in "ab"]
+    predictors = [task.fit(lines.where(own)) for task, own in zip(tasks, ["id < 100", "id BETWEEN 70 AND 180"])]
+    together, apart = score_together(predictors, lines), predictors[1].score(predictors[0].score(lines))
+    assert together.columns == apart.columns and sorted(together.collect()) == sorted(apart.collect())
+    joins = [str(scored._jdf.queryExecution().optimizedPlan()).count("Join ") for scored in (together, apart)]
+    assert joins == [1, 2]
+
+
 def test_solvers_say_when_they_have_not_converged(rows, monkeypatch, caplog):
     fit_iteratively(LinearSVC(maxIter=2), IS_DEAR.encode(rows, Logistic())[1])
     monkeypatch.setattr(penalty_paths, "_LASSO_MAX_STEPS", 1)
