@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bidlane.llm.tables import is_finite_vector, prefer_small_batches
 from bidlane.llm.text_arrays import lists
+from bidlane.sources.folders import Folder
 
 # A shifted pass gains about six digits of condition, so these exhaust double precision even for singular data.
 _MOST_PASSES = 4
@@ -64,6 +65,17 @@ class Whitening:
     def explained(self) -> np.ndarray:
         return self.variances / self.variances.sum()
 
+    def save(self, folder: Folder) -> None:
+        """Keep the fit to the last digit, so that the vectors of later runs land in the same space."""
+        saved = {"variances": self.variances.tolist(), "components": self.components.tolist()}
+        folder.create_json("whitening.json", {"centre": vars(self.centre), **saved})
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Whitening":
+        saved = folder.read_json("whitening.json")
+        centre, variances = Centre(**saved["centre"]), np.array(saved["variances"])
+        return cls(centre, variances, np.reshape(saved["components"], (len(variances), len(centre.sums))))
+
 
 def fit_whitening(vectors: DataFrame) -> Whitening:
     """Fit on all rows, which are read three to five times. Fewer than two different vectors give no components."""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidlane.llm.queries import whitened_embeddings
-from bidlane.llm.whitening import fit_whitening, identity_error, whiten
+from bidlane.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from bidlane.sources.scratch import small_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -57,6 +57,13 @@ def test_tied_variances_still_give_the_identity(spark):
     assert whitening.explained == pytest.approx([1 / 3] * 3) and identity_error(whiten(table, whitening)) < 1e-12
 
 
+@pytest.mark.parametrize("rows", [[], [[1e9 + 0.1, 2.0], [1e9 + 0.7, 3.0], [1e9, 7.0]]])
+def test_a_saved_fit_whitens_new_vectors_exactly_as_before(spark, folder, rows):
+    whitening, new = fit_whitening(vectors(spark, rows)), vectors(spark, [[1e9 + 5, -1.0], [1e9, 2.0, 9.0]])
+    whitening.save(folder)
+    assert sorted(whiten(new, Whitening.load(folder)).collect()) == sorted(whiten(new, whitening).collect())
+
+
 def test_the_error_is_measured_on_the_rows(spark):
     rows = small_table(spark, [([10.0, 1.0],), ([14.0, -1.0],)], "whitened array<double>")
     assert identity_error(rows) == 3
