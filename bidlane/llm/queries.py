@@ -13,7 +13,7 @@ from bidlane.llm.mixing import cyclic_weights, document_sizes, mix_sources
 from bidlane.llm.passages import remove_repeated_passages
 from bidlane.llm.personal_data import RECOGNIZERS, find_personal_data
 from bidlane.llm.tables import is_finite_vector, lookup_side
-from bidlane.llm.token_alignment import TokenizerPair, align_tokens, count_links, score_links
+from bidlane.llm.token_alignment import LINK_FILES, TokenizerPair, align_tokens, count_links, score_links
 from bidlane.llm.tokenization import build_lexicon, decode_ids, encode_texts
 from bidlane.llm.tokenizer_files import tokenizer_file
 from bidlane.llm.top_k import quantize, top_k_by_inner_product
@@ -136,8 +136,9 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     documents = read_corpus_table(spark, data_dir, "documents")
     pair = TokenizerPair.load(*(tokenizer_file(name, tokenizer_dir) for name in (BYTE_BPE_FILE, SENTENCEPIECE_FILE)))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = materialize(align_tokens(documents, pair).withColumn("groups_sha256", digest).drop("groups"))
-    scored = score_links(aligned, count_links(aligned))
+    aligned = align_tokens(documents, pair).withColumn("groups_sha256", digest).drop("groups")
+    stored = materialize(aligned, **LINK_FILES)
+    scored = score_links(stored, count_links(stored))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

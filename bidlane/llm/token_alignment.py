@@ -40,12 +40,13 @@ from bidlane.llm.text_arrays import (
     owners,
     text_slices,
 )
-from bidlane.llm.tokenization import encode
+from bidlane.llm.tokenization import SLICE_BYTES, encode
 from bidlane.operators.joins import skew_safe_join
 from bidlane.sources.scratch import materialize
 
-# The more text a batch has, the fewer of its stretches are distinct, but it takes some tens of times that in memory.
-_BATCH_BYTES = 5 << 20
+# Parquet is written, and mostly read, a whole row group at a time. Links take several times the size of their text.
+LINK_FILES = {"parquet.block.size": 4 << 20}
+
 # Numbers of stretches whose work arrays, and whose dictionaries, stay in the processor's cache.
 _ENCODED_AT_ONCE = 8_192
 _CUT_AT_ONCE = 512
@@ -89,7 +90,7 @@ def align_tokens(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Each document's `groups`, as `a1,a2|b1;a3|b2,b3`, with `n_a`, `n_b`, `n_groups`, `n_links` and `links`.
 
     `links` packs a 64-bit number for each link, with the id of A in its upper half and that of B in the lower.
-    Store the result before both counting and scoring it.
+    Store the result, with the options `LINK_FILES`, before both counting and scoring it.
     """
 
     def described(doc_ids: pa.Array, aligned: AlignedTexts) -> list:
@@ -261,7 +262,7 @@ def _map_aligned(
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         b = SentencePieceProcessor(model_proto=tokenizers.b_model)
-        for batch in text_slices(batches, _BATCH_BYTES):
+        for batch in text_slices(batches, SLICE_BYTES):
             rows = pa.table(describe(batch["doc_id"], AlignedTexts(batch["text"], tokenizers, b)), names)
             yield from rows.to_batches(max_chunksize=len(rows) // 32 + 1)
 
