@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from bidlane.models.learners import LABEL
 from bidlane.models.trees.binning import Bins, block_rows
-from bidlane.models.trees.newton import Block, GrowingTree, Growth, Loss
+from bidlane.models.trees.newton import NO_PARENT, Block, GrowingTree, Growth, Loss
 from bidlane.models.trees.nodes import TREE_COLUMNS, BinaryTree, read_trees, tree_rows
+from bidlane.sources.scratch import rolling_table
 
 BLOCK_COLUMNS = "binned binary, labels binary, margins binary"
 # Parquet buffers a hundred rows or more at a time, which for rows of this size would be gigabytes.
@@ -28,6 +29,7 @@ Round = Sequence[BinaryTree]
 # So many rows are added to the histograms together, which keeps their work arrays in the processor's cache.
 _ROWS_AT_ONCE = 8_192
 _NODES_PER_BATCH = 32
+_LEVEL_FILES = {"parquet.enable.dictionary": False}
 
 
 def pack_blocks(rows: DataFrame, row_count: int, bins: Bins, start: float) -> DataFrame:
@@ -101,57 +103,76 @@ def grow_within_block(blocks: DataFrame, growth: Growth, rounds: int) -> list[Bi
 
 
 def grow_across_blocks(blocks: DataFrame, growths: Sequence[Growth]) -> list[BinaryTree]:
-    """The next tree of each fit, with one job per level for all. Rows never move, and only the best cuts come back."""
-    growing = [GrowingTree(growth) for growth in growths]
-    while unfinished := {fit: each for fit, each in enumerate(growing) if len(each.level)}:
-        best = _best_cuts(_histograms(blocks, unfinished), growths).toArrow().sort_by("node")
-        for fit, each in unfinished.items():
-            own = best.filter(pc.equal(best["fit"], fit))
-            each.extend(own["cut"].to_numpy(), pc.list_flatten(own["sides"]).to_numpy().view(complex).reshape(-1, 2))
+    """The next tree of each fit, with one scan per level for all. Rows never move, and only the best cuts come back.
+
+    The histograms of a level are stored for the next, where a heavier sibling is what the lighter leaves of its parent.
+    """
+    growing, above = [GrowingTree(growth) for growth in growths], None
+    with rolling_table(**_LEVEL_FILES) as store:
+        while unfinished := {fit: each for fit, each in enumerate(growing) if len(each.level)}:
+            histograms = _histograms(blocks, unfinished)
+            if above is not None:
+                histograms = histograms.union(above.selectExpr("fit", "node AS family", "node", "histogram"))
+            level = _best_cuts(histograms, growths)
+            if any(each.tree.depth + 1 < each.growth.max_depth for each in unfinished.values()):
+                level = above = store(level)
+            best = level.drop("histogram").toArrow().sort_by("node")
+            for fit, each in unfinished.items():
+                own = best.filter(pc.equal(best["fit"], fit))
+                sides = pc.list_flatten(own["sides"]).to_numpy().view(complex)
+                each.extend(own["cut"].to_numpy(), sides.reshape(-1, 2))
     return [each.tree for each in growing]
 
 
 def _histograms(blocks: DataFrame, growing: Mapping[int, GrowingTree]) -> DataFrame:
-    """Each task's `histogram` for every `fit` and every `node` of its lowest level.
+    """Each task's `histogram` for every `fit` and every `node` that it sums, whose parent is its `family`.
 
     A task adds up all its blocks first, so the shuffle grows with the cores and not with the rows.
     """
     cuts = next(iter(growing.values())).growth.cuts
 
     def own_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {fit: np.zeros((len(each.level), cuts.count), complex) for fit, each in growing.items()}
+        sums = {fit: np.zeros((len(each.summed), cuts.count), complex) for fit, each in growing.items()}
         for by_fit in read_blocks(batches):
-            for first in range(0, len(by_fit[0].labels), _ROWS_AT_ONCE):
-                rows = slice(first, first + _ROWS_AT_ONCE)
-                passed = cuts.first_passed(by_fit[0].binned[rows])
-                for fit, each in growing.items():
-                    each.add_rows(sums[fit], by_fit[fit].part(rows), passed)
-        for fit, histograms in sums.items():
-            for nodes in np.array_split(np.arange(len(histograms)), ceil(len(histograms) / _NODES_PER_BATCH)):
-                packed = [histograms[node].tobytes() for node in nodes]
-                yield pa.record_batch({"fit": np.full_like(nodes, fit), "node": nodes, "histogram": packed})
+            for fit, each in growing.items():
+                for first in range(0, len(by_fit[fit].labels), _ROWS_AT_ONCE):
+                    each.add_rows(sums[fit], by_fit[fit].part(slice(first, first + _ROWS_AT_ONCE)))
+        for fit, each in growing.items():
+            for slots in np.array_split(np.arange(len(each.summed)), ceil(len(each.summed) / _NODES_PER_BATCH)):
+                keys = {"fit": np.full_like(slots, fit), "family": each.parents[slots], "node": each.summed[slots]}
+                yield pa.record_batch({**keys, "histogram": [sums[fit][slot].tobytes() for slot in slots]})
 
     spark = blocks.sparkSession
     tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return blocks.coalesce(tasks).mapInArrow(own_sums, "fit long, node long, histogram binary")
+    return blocks.coalesce(tasks).mapInArrow(own_sums, "fit long, family long, node long, histogram binary")
 
 
 def _best_cuts(histograms: DataFrame, growths: Sequence[Growth]) -> DataFrame:
-    """Add up each node's histograms as they arrive; gives its best `cut` and the sums on both `sides`."""
+    """For both children of each family: the complete `histogram`, the best `cut` and the sums on both `sides`."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: defaultdict(complex))
-        for batch in batches:
-            for fit, node, histogram in zip(batch["fit"].to_pylist(), batch["node"].to_pylist(), batch["histogram"]):
-                sums[fit][node] += np.frombuffer(histogram.as_buffer(), complex)
-        for fit, by_node in sums.items():
-            growth = growths[fit]
-            best, sides = growth.best_cuts(growth.cuts.accumulate(np.array(list(by_node.values()))))
-            parts = np.ascontiguousarray(sides).view(float).tolist()
-            yield pa.record_batch({"fit": [fit] * len(best), "node": list(by_node), "cut": best, "sides": parts})
-
-    gathered = histograms.repartition("fit", "node")
-    return gathered.mapInArrow(choose, "fit long, node long, cut long, sides array<double>")
+        for fit, by_node in _children(batches):
+            growth, complete = growths[fit], np.array(list(by_node.values()))
+            found = {"fit": [fit] * len(by_node), "node": list(by_node), "histogram": list(map(bytes, complete))}
+            best, sides = growth.best_cuts(growth.cuts.accumulate(complete))
+            yield pa.record_batch({**found, "cut": best, "sides": np.ascontiguousarray(sides).view(float).tolist()})
+
+    gathered = histograms.repartition("fit", "family")
+    return gathered.mapInArrow(choose, "fit long, node long, histogram binary, cut long, sides array<double>")
+
+
+def _children(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
+    """Add up the histograms as they arrive; gives the fit and the children's histograms of each node that was split."""
+    sums = defaultdict(complex)
+    for batch in batches:
+        keys = zip(*(batch[name].to_pylist() for name in ("fit", "family", "node")))
+        for key, histogram in zip(keys, batch["histogram"]):
+            sums[key] += np.frombuffer(histogram.as_buffer(), complex)
+    for (fit, family, node), own in sums.items():
+        if family == NO_PARENT:
+            yield fit, {node: own}
+        elif node != family:
+            yield fit, {node: own, BinaryTree.sibling(node): sums[fit, family, family] - own}
 
 
 def _block_row(by_fit: Sequence[Block]) -> pa.RecordBatch:

@@ -13,6 +13,7 @@ from bidlane.models.trees.binning import Bins
 from bidlane.models.trees.nodes import BinaryTree
 
 GRID = 2.0**-20
+NO_PARENT = -1
 
 _LEAST_GAIN = 1e-6
 # The gains of so many cuts are worked out together, which keeps them in the processor's cache.
@@ -170,8 +171,7 @@ class Block:
         sums = growth.cuts.right_sums(passed, derivatives, nodes, 1)
         while len(children := growth.extend(tree, level, *growth.best_cuts(sums))):
             # Only the lighter of two siblings is summed. The other is what remains of their parent.
-            nodes, weights, pairs = tree.step(self.binned, nodes), tree["weight"][children], len(children) // 2
-            lighter = np.arange(0, len(children), 2) + (weights[1::2] < weights[::2])
+            nodes, lighter, pairs = tree.step(self.binned, nodes), _lighter(tree, children), len(children) // 2
             is_lighter = np.zeros(len(tree.nodes), bool)
             is_lighter[children[lighter]] = True
             rows = np.flatnonzero(is_lighter.take(nodes))
@@ -185,21 +185,34 @@ class Block:
 
 
 class GrowingTree:
-    """A tree whose rows lie in many blocks. The nodes of its lowest `level` are split next; with none, it is done."""
+    """A tree whose rows lie in many blocks. The nodes of its lowest `level` are split next; with none, it is done.
 
-    def __init__(self, growth: Growth):
-        self.growth, self.tree, self.level = growth, BinaryTree.leaf(), np.arange(1)
+    Rows are only added up for the nodes `summed`: the root, and later the lighter child of each of the `parents`.
+    """
 
-    def add_rows(self, histograms: np.ndarray, block: Block, passed: np.ndarray) -> None:
-        """Add the block's rows to the level's histograms, apart from those that end in a leaf above it."""
-        slots = self.tree.reach(block.binned) - self.level[0]
+    def __init__(self, growth: Growth):
+        self.growth, self.tree = growth, BinaryTree.leaf()
+        self.level, self.summed, self.parents = np.array([[0], [0], [NO_PARENT]])
+
+    def add_rows(self, histograms: np.ndarray, block: Block) -> None:
+        """Add the block's rows that reach one of the nodes `summed` to its histogram."""
+        slot_of = np.full(len(self.tree.nodes), -1)
+        slot_of[self.summed] = np.arange(len(self.summed))
+        slots, cuts = slot_of.take(self.tree.reach(block.binned)), self.growth.cuts
         rows = np.flatnonzero(slots >= 0)
         derivatives = self.growth.loss.derivatives(block.labels[rows], block.margins[rows])
-        self.growth.cuts.add_rows(histograms, passed.take(rows, axis=0), derivatives, slots[rows])
+        cuts.add_rows(histograms, cuts.first_passed(block.binned.take(rows, axis=0)), derivatives, slots[rows])
 
     def extend(self, best: np.ndarray, sides: np.ndarray) -> None:
-        self.level = self.growth.extend(self.tree, self.level, best, sides)
+        above, self.level = self.level, self.growth.extend(self.tree, self.level, best, sides)
+        self.summed, self.parents = self.level[_lighter(self.tree, self.level)], above[self.tree["left"][above] > above]
 
 
 def on_grid(values: np.ndarray | float, scale: float = 1.0) -> np.ndarray | float:
     return np.rint(values * (1 / (GRID * scale))) * (GRID * scale)
+
+
+def _lighter(tree: BinaryTree, children: np.ndarray) -> np.ndarray:
+    """The place in `children` of the lighter one of each two siblings."""
+    weights = tree["weight"][children]
+    return np.arange(0, len(children), 2) + (weights[1::2] < weights[::2])

@@ -1,5 +1,6 @@
 """Penalised boosting and its search, on made-up rows: by hand, against brute force, across blocks and after a stop."""
 
+from collections import Counter
 from dataclasses import replace
 from math import exp, log
 
@@ -14,7 +15,7 @@ from bidlane.models.selection import BoostingGrid, cross_validate_boosting
 from bidlane.models.trees import blocks, boosting, trials
 from bidlane.models.trees.binning import BLOCK_ROWS_SETTING, MAX_BINS, Bins, fit_bins
 from bidlane.models.trees.boosting import PenalisedClassifier, PenalisedRegressor
-from bidlane.models.trees.newton import SquaredLoss
+from bidlane.models.trees.newton import NO_PARENT, SquaredLoss
 from bidlane.operators.sampling import with_holdout
 from bidlane.sources.scratch import rolling_table, small_table
 from bidlane.sources.stored import StoredTable
@@ -177,6 +178,28 @@ def test_unlike_fits_share_the_scans_of_the_deepest_and_score_as_alone(rows, con
     assert scans == [[0, 1, 2, 3], [0, 3]] * 3
 
 
+def test_across_blocks_only_the_lighter_sibling_is_summed(rows, configure, monkeypatch):
+    learner = replace(PRICE.learner, trees=1, max_depth=5, l1=0, min_leaf_weight=12)
+    in_one = PRICE.fit(rows, learner)
+    (tree,) = in_one.model.stages[0].trees
+    splits = np.flatnonzero(tree["gain"])
+    # Some branches end early, and their stored histograms must not be taken for those of a parent.
+    assert tree["depth"][tree["gain"] == 0].min() < tree.depth
+
+    summed_rows, histograms = Counter(), blocks._histograms
+
+    def recorded(*arguments):
+        for row in (own := histograms(*arguments)).collect():
+            summed_rows[row.family] += np.frombuffer(row.histogram, complex)[0].imag
+        return own
+
+    configure({BLOCK_ROWS_SETTING: 70})
+    monkeypatch.setattr(blocks, "_histograms", recorded)
+    assert nodes(PRICE.fit(rows, learner)) == nodes(in_one)
+    lighter = np.minimum(tree["weight"][tree["left"][splits]], tree["weight"][tree["left"][splits] + 1])
+    assert summed_rows == {NO_PARENT: 200, **dict(zip(splits, lighter))}
+
+
 def test_fits_share_a_scan_only_as_far_as_a_task_has_room():
     bins, depths = Bins([list(range(255))] * 16), [14] * 2 + [10] * 6 + [2] * 20
     due = [trials.Trial(PenalisedRegressor(max_depth=depth).growth(bins, SquaredLoss()), 0.0, 1) for depth in depths]
