@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,14 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of_factor(cls, centre: Centre, factor: np.ndarray) -> "Whitening":
+        """From a matrix whose Gram matrix is that of the centred rows."""
+        _, spreads, components = np.linalg.svd(factor, full_matrices=False)
+        components *= np.sign(np.take_along_axis(components, np.abs(components).argmax(axis=1, keepdims=True), axis=1))
+        varies = spreads > _LEAST_SPREAD * spreads[0]
+        return cls(centre, spreads[varies] ** 2 / centre.count, components[varies])
+
     @property
     def explained(self) -> np.ndarray:
         return self.variances / self.variances.sum()
@@ -92,11 +101,27 @@ def fit_whitening(vectors: DataFrame) -> Whitening:
         factors.append(np.linalg.cholesky(gram if is_definite else gram + shift * identity).T)
         if is_definite and np.linalg.norm(gram - identity) < 0.1:
             break
+    return Whitening.of_factor(centre, reduce(lambda product, factor: factor @ product, factors))
+
 
-    _, spreads, components = np.linalg.svd(reduce(lambda product, factor: factor @ product, factors))
-    components *= np.sign(np.take_along_axis(components, np.abs(components).argmax(axis=1, keepdims=True), axis=1))
-    varies = spreads > _LEAST_SPREAD * spreads[0]
-    return Whitening(centre, spreads[varies] ** 2 / centre.count, components[varies])
+def merge_whitenings(fits: Sequence[Whitening]) -> Whitening:
+    """The fit of the rows of all these fits together, without reading any of them again.
+
+    The factors are stacked, each with one more row for how far its mean lies from the common one. No covariance is
+    formed, so small components keep their digits. Fits without rows add nothing, and no fits give no components.
+    """
+    fits = [fit for fit in fits if fit.centre.count]
+    sums = list(zip_longest(*(fit.centre.sums for fit in fits), fillvalue=0))
+    centre, rows = Centre(sum(fit.centre.count for fit in fits), list(map(sum, sums))), []
+    if not sums:
+        return Whitening(centre, np.empty(0), np.empty((0, 0)))
+    means = [sum(map(Fraction, totals)) / centre.count for totals in sums]
+    for fit, totals in zip(fits, zip(*sums)):
+        factor = np.sqrt(fit.variances)[:, None] * fit.components
+        offset = [float(Fraction(total) / fit.centre.count - mean) for total, mean in zip(totals, means)]
+        widened = np.pad(factor, ((0, 0), (0, len(sums) - factor.shape[1])))
+        rows.append(np.sqrt(fit.centre.count) * np.vstack([widened, offset]))
+    return Whitening.of_factor(centre, np.vstack(rows))
 
 
 def whiten(vectors: DataFrame, whitening: Whitening, components: int | None = None) -> DataFrame:

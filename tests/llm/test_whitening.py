@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidlane.llm.queries import whitened_embeddings
-from bidlane.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from bidlane.llm.whitening import Centre, Whitening, fit_whitening, identity_error, merge_whitenings, whiten
 from bidlane.sources.scratch import small_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -88,3 +88,28 @@ def test_the_report_equals_a_local_decomposition(spark, medium_data):
     assert list(wide.deviation[32]) == list(np.square(len(matrix) * matrix - matrix.sum(axis=0)).sum(axis=1))
     assert list(wide.explained.iloc[0]) == pytest.approx(variances[:32] / variances.sum(), rel=1e-12)
     assert report.identity_error.nunique() == 1 and report.identity_error[0] < 1e-12
+
+
+def test_merged_fits_equal_the_fit_of_all_rows(spark):
+    chance = np.random.default_rng(8)
+    rotation = np.linalg.qr(chance.normal(size=(3, 3)))[0]
+    rows = chance.normal(size=(90, 3))
+    rows[60:] += 2
+    # A covariance matrix would lose the last of these directions.
+    rows = rows * [1, 1e-4, 1e-9] @ rotation
+    parts = (rows[:60], rows[:0], rows[60:89], rows[89:])
+    fits = [fit_whitening(small_table(spark, zip(part.tolist()), "vector array<double>")) for part in parts]
+    merged, (_, spreads, components) = merge_whitenings(fits), np.linalg.svd(rows - rows.mean(axis=0))
+    assert merged.centre.count == 90 and merged.centre.sums == pytest.approx(rows.sum(axis=0))
+    assert merged.variances == pytest.approx(spreads**2 / 90, rel=1e-5, abs=0)
+    assert np.abs(merged.components @ components.T) == pytest.approx(np.eye(3), abs=1e-6)
+
+
+def test_merging_fills_short_vectors_with_zeros_and_takes_no_fits():
+    def single(*vector: int) -> Whitening:
+        return Whitening(Centre(1, list(vector)), np.empty(0), np.empty((0, len(vector))))
+
+    merged = merge_whitenings([single(10**15), single(10**15 + 6, 8)])
+    assert merged.centre == Centre(2, [2 * 10**15 + 6, 8])
+    assert merged.variances == pytest.approx([25]) and merged.components[0] == pytest.approx([0.6, 0.8])
+    assert not len(merge_whitenings([single(3)] * 2).variances) and merge_whitenings([]).centre.count == 0
