@@ -132,7 +132,7 @@ def score_links(aligned: DataFrame, link_counts: DataFrame, broadcast_pairs: int
     # Place 0 answers for every pair that is not frequent.
     shared = aligned.sparkSession.sparkContext.broadcast([np.insert(each.to_numpy(), 0, 0) for each in frequent])
 
-    @F.arrow_udf("n_best long, count_sum long, _rare_pairs array<long>")
+    @F.arrow_udf("n_best long, count_sum long, links array<long>")
     def scores(links: pa.Array) -> pa.Array:
         (known, counts, is_best), (pairs, bounds) = shared.value, _unpacked(links)
         numbered = pairs.dictionary_encode()
@@ -144,10 +144,9 @@ def score_links(aligned: DataFrame, link_counts: DataFrame, broadcast_pairs: int
         rare_pairs = lists(np.searchsorted(rare, bounds), pairs.take(rare))
         return pa.StructArray.from_arrays([*sums, rare_pairs], names)
 
-    names, rare_table = ["n_best", "count_sum", "_rare_pairs"], table.where(~is_frequent)
+    names, rare_table = ["n_best", "count_sum", "links"], table.where(~is_frequent)
     scored = aligned.withColumn("links", scores("links")).withColumns({name: F.col("links")[name] for name in names})
-    scored = scored.drop("links")
-    return (scored if rare_table.isEmpty() else _with_rare_links(scored, rare_table)).drop("_rare_pairs")
+    return (scored if rare_table.isEmpty() else _with_rare_links(scored, rare_table)).drop("links")
 
 
 def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -272,11 +271,15 @@ def _map_aligned(
 
 
 def _with_rare_links(scored: DataFrame, rare_table: DataFrame) -> DataFrame:
-    """Add the figures of the `_rare_pairs`. Only the documents that have any are shuffled."""
-    numbered = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
-    has_rare = F.size("_rare_pairs") > 0
-    links = skew_safe_join(numbered.select("_row", F.explode("_rare_pairs").alias("pair")), rare_table, ["pair"])
-    sums = links.groupBy("_row").agg(F.sum("is_best").alias("_n_best"), F.sum("count").alias("_count_sum"))
-    whole = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in ("n_best", "count_sum")}
-    completed = numbered.where(has_rare).join(sums, "_row", "left").withColumns(whole)
-    return completed.select(scored.columns).unionByName(numbered.where(~has_rare).drop("_row"))
+    """Add the figures of the pairs left in `links`. Only the documents that have any are shuffled.
+
+    Each travels as one struct, where no column of the caller's can clash with those used here.
+    """
+    numbered = materialize(scored.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    links = skew_safe_join(numbered.select("number", F.explode("row.links").alias("pair")), rare_table, ["pair"])
+    sums = links.groupBy("number").agg(F.sum("is_best").alias("n_best"), F.sum("count").alias("count_sum"))
+    has_rare, whole = F.size("row.links") > 0, F.col("row")
+    for name in ("n_best", "count_sum"):
+        whole = whole.withField(name, F.col("row")[name] + F.zeroifnull(name))
+    completed = numbered.where(has_rare).join(sums, "number", "left").select(whole.alias("row"))
+    return completed.union(numbered.where(~has_rare).select("row")).select("row.*")

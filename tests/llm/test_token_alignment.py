@@ -115,6 +115,15 @@ def test_links_are_scored_by_the_table_of_another_corpus(spark, broadcast_pairs)
     assert sorted(scored.collect()) == [(0, 7, 1, 4), (1, 7, 0, 0), (2, 7, 3, 3)]
 
 
+def test_columns_of_any_name_survive_the_join_for_rare_links(spark):
+    names = ["_row", "_rare_pairs", "_n_best", "row", "number", "pair", "is_best", "a.b"]
+    aligned = small_table(spark, [(np.array([5, 5, 6], np.int64).tobytes(),), (None,)], "links binary")
+    aligned = aligned.selectExpr("links", *(f"'{name}' AS `{name}`" for name in names))
+    scored = score_links(aligned, count_links(aligned), broadcast_pairs=1)
+    assert scored.columns == [*names, "n_best", "count_sum"]
+    assert sorted(scored.collect()) == [(*names, 0, 0), (*names, 3, 5)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "▁")]])
 def test_a_corpus_without_tokens(spark, tokenizers, rows):
     aligned = align_tokens(documents(spark, rows), tokenizers)
