@@ -3,6 +3,7 @@
 import heapq
 import json
 from dataclasses import dataclass
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -58,6 +59,11 @@ class Vocabulary:
         byte_ids = np.array([ids[character] for character in alphabet], np.int32)
         return cls(spelling, special_ids, byte_ids, pd.Index(pair_keys(left, right)), merged)
 
+    @property
+    def digest(self) -> str:
+        """Stands for the ids that words are merged into."""
+        return sha256(np.concatenate([self.byte_ids, self.pairs, self.merged]).astype("<i8").tobytes()).hexdigest()
+
     def merge(self, words: pa.Array, long_word: int = 64) -> pa.ListArray:
         """The ids of each word: from its bytes, the leftmost pair of lowest rank is merged until none is left.
 

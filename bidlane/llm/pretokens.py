@@ -4,15 +4,21 @@ The words are the matches of `'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 that this pattern makes depends on a few neighbouring characters only, so array operations can find them all.
 """
 
+import re
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from bidlane.llm.text_arrays import run_bounds
+from bidlane.llm.text_arrays import byte_strings, flat_bytes, run_bounds, text_slices
 
 LETTER, NUMBER, SIGN, WHITE_SPACE = range(4)
 
 # The endings that form a word together with an apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+# A space after a byte with which no white space ends in UTF-8. A word begins there, whatever stands around it.
+_SAFE_CUT = re.compile(rb"(?<=[!-~\xb0-\xbf]) ")
 
 
 def character_kinds(data: np.ndarray) -> np.ndarray:
@@ -48,6 +54,22 @@ def word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return is_start
 
 
+def text_parts(texts: pa.Array, size: int) -> tuple[list[pa.Array], np.ndarray]:
+    """Cut texts of more than `size` bytes between words, as far as they have spaces.
+
+    Gives the parts of all texts in a row, in batches of about that size, and the bounds of each text's among them.
+    """
+    (data, bounds), cuts = flat_bytes(texts), []
+    for start, end in pairwise(bounds.tolist()):
+        while end - start > size and (found := _SAFE_CUT.search(data.data, start + size, end)):
+            cuts.append(start := found.start())
+    if not cuts:
+        return [texts], np.arange(len(bounds))
+    parts = pa.record_batch({"text": byte_strings(data, np.sort(np.concatenate([bounds, cuts])))})
+    batches = [batch["text"] for batch in text_slices([parts], size)]
+    return batches, np.arange(len(bounds)) + np.searchsorted(cuts, bounds)
+
+
 def _character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     while (is_inside := data[places] & 0xC0 == 0x80).any():
         places = places - is_inside

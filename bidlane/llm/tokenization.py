@@ -7,16 +7,17 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.llm.byte_bpe import Vocabulary
 from bidlane.llm.lexicon import Lexicon, compile_transducer
-from bidlane.llm.pretokens import word_starts
+from bidlane.llm.pretokens import text_parts, word_starts
 from bidlane.llm.tables import least_frequent_count, prefer_small_batches, whole_text
 from bidlane.llm.text_arrays import byte_strings, concatenated_ranges, flat_bytes, joined_lists, text_slices
 from bidlane.sources.folders import Folder, OwnFolder
@@ -33,10 +34,30 @@ class LexiconFile:
     """A compiled lexicon that Spark hands to every executor, also to one that joins later."""
 
     name: str
+    vocabulary_digest: str
+
+    @classmethod
+    def shared(cls, spark: SparkSession, compiled: bytes, vocabulary_digest: str) -> "LexiconFile":
+        # Executors fetch added files for as long as the application runs, so this folder is in no scratch scope.
+        folder = OwnFolder(Folder(spark, shared_folder(spark)), "lexicon")
+        folder.remove_at_exit()
+        folder.create_file(folder.name, compiled)
+        spark.sparkContext.addFile((folder / folder.name).uri())
+        return cls(folder.name, vocabulary_digest)
 
     def open(self) -> Lexicon:
         return Lexicon.mapped(SparkFiles.get(self.name))
 
+    def save(self, folder: Folder) -> None:
+        """Keep the lexicon, so that later runs read their texts once and need not count words first."""
+        folder.create_file("transducer.bin", Path(SparkFiles.get(self.name)).read_bytes())
+        folder.create_json("vocabulary.json", self.vocabulary_digest)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "LexiconFile":
+        compiled = folder.spark.read.load(folder.path_of("transducer.bin"), "binaryFile").first().content
+        return cls.shared(folder.spark, bytes(compiled), folder.read_json("vocabulary.json"))
+
 
 def build_lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000) -> LexiconFile:
     """Count the words of every `text`, and compile at most `max_words` of the most frequent with their ids.
@@ -48,8 +69,9 @@ def build_lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int =
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            words, counts = _words(batch["text"], {})[0].value_counts().flatten()
-            yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "count"])
+            for parts in text_parts(batch["text"], SLICE_BYTES)[0]:
+                words, counts = _words(parts, {})[0].value_counts().flatten()
+                yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "count"])
 
     counted = documents.select(whole_text()).mapInArrow(count_words, "word binary, count long")
     totals = counted.where(F.length("word") <= _LONGEST_LISTED_WORD).groupBy("word").agg(F.sum("count").alias("count"))
@@ -58,13 +80,7 @@ def build_lexicon(documents: DataFrame, vocabulary: Vocabulary, max_words: int =
         frequent = repeated.where(F.col("count") >= least_frequent_count(repeated, max_words))
         words = frequent.select("word").toArrow()["word"].combine_chunks()
     compiled = compile_transducer(dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist())))
-
-    # Executors fetch added files for as long as the application runs, so this folder is in no scratch scope.
-    folder = OwnFolder(Folder(spark, shared_folder(spark)), "lexicon")
-    folder.remove_at_exit()
-    folder.create_file(folder.name, compiled.tobytes())
-    spark.sparkContext.addFile((folder / folder.name).uri())
-    return LexiconFile(folder.name)
+    return LexiconFile.shared(spark, compiled.tobytes(), vocabulary.digest)
 
 
 def encode_texts(
@@ -73,16 +89,19 @@ def encode_texts(
     """`doc_id` and the token `ids` of each row's whole `text`, without a shuffle.
 
     The string of a special token becomes its id, or is ordinary text if `special_tokens` is off. A null or empty text
-    has no ids. Every row gives a row, also if it repeats or its id is null. A very long text is encoded whole by one
-    task, which needs some tens of times its size in memory; a word of n bytes takes n log n steps.
+    has no ids. Every row gives a row, also if it repeats or its id is null. A very long text gets all its ids from one
+    task, which works through it in parts cut between words; a word of n bytes takes n log n steps. A lexicon that
+    was compiled for another vocabulary is refused.
     """
+    if lexicon.vocabulary_digest != vocabulary.digest:
+        raise ValueError("The lexicon was compiled for another vocabulary")
     prefer_small_batches(documents.sparkSession)
     special_ids = vocabulary.special_ids if special_tokens else {}
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped = lexicon.open()
         for batch in text_slices(batches, SLICE_BYTES):
-            ids = encode(batch["text"], vocabulary, mapped, special_ids)
+            ids = encode_in_parts(batch["text"], vocabulary, mapped, special_ids)
             yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
@@ -104,6 +123,16 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("text", F.make_valid_utf8(spelt("ids").cast("string")))
 
 
+def encode_in_parts(
+    texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon, special_ids: Mapping[bytes, int], size: int = SLICE_BYTES
+) -> pa.ListArray:
+    """`encode` with work arrays for about `size` bytes. Nothing is cut if a special token has a space to cut at."""
+    if any(b" " in token for token in special_ids):
+        return encode(texts, vocabulary, lexicon, special_ids)
+    batches, bounds = text_parts(texts, size)
+    return joined_lists(pa.concat_arrays([encode(each, vocabulary, lexicon, special_ids) for each in batches]), bounds)
+
+
 def encode(
     texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon, special_ids: Mapping[bytes, int]
 ) -> pa.ListArray:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ from hypothesis import given, settings, strategies
 
 from bidlane.llm.byte_bpe import Vocabulary
 from bidlane.llm.lexicon import Lexicon, compile_transducer
+from bidlane.llm.pretokens import text_parts
 from bidlane.llm.queries import BYTE_BPE_FILE, token_round_trips
-from bidlane.llm.tokenization import build_lexicon, decode_ids, encode, encode_texts
+from bidlane.llm.tokenization import LexiconFile, build_lexicon, decode_ids, encode, encode_in_parts, encode_texts
 from bidlane.llm.tokenizer_files import tokenizer_file
 from bidlane.sources.scratch import small_table
 from tests.llm.corpus import documents
@@ -58,6 +60,24 @@ def test_any_batch_is_encoded_as_by_the_library(vocabulary, library, texts):
     assert ids.to_pylist() == [library.encode(text).ids for text in texts]
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=200)
+@given(texts=strategies.lists(TRICKY_TEXTS, max_size=4), size=strategies.integers(1, 12))
+def test_cutting_long_texts_into_parts_changes_no_id(vocabulary, library, texts, size):
+    texts, lexicon = ["", " ".join(texts), *texts], Lexicon(compile_transducer({}))
+    ids = encode_in_parts(pa.array(texts), vocabulary, lexicon, vocabulary.special_ids, size)
+    assert ids.to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_parts_are_small_and_split_neither_white_space_nor_special_tokens(vocabulary):
+    batches, bounds = text_parts(pa.array(["", "some words, " * 500, "x" * 150, "short"]), 100)
+    assert max(sum(map(len, batch.to_pylist())) for batch in batches) < 300
+    assert (bounds[1:] - bounds[:-1] > 1).tolist() == [False, True, False, False]
+    blanks = pa.array([f"a{chr(code)}  b" for code in range(0x3001) if chr(code).isspace()])
+    assert text_parts(blanks, 1)[1][-1] == len(blanks) + 1
+    spaced = encode_in_parts(pa.array(["<a b>"]), vocabulary, Lexicon(compile_transducer({})), {b"<a b>": 7}, size=1)
+    assert spaced.to_pylist() == [[7]]
+
+
 def test_nothing_reaches_from_one_text_into_the_next(vocabulary, library):
     texts = ["<|endof", "text|>", "we'", "ll ", "go", "on"]
     ids = encode(pa.array(texts), vocabulary, Lexicon(compile_transducer({})), vocabulary.special_ids)
@@ -87,6 +107,15 @@ def test_the_lexicon_lists_the_most_frequent_words_of_the_whole_corpus(spark, vo
     assert not lexicon.keys.flags.owndata and not lexicon.keys.flags.writeable
 
 
+def test_a_saved_lexicon_serves_other_texts_but_no_other_vocabulary(spark, vocabulary, library, folder):
+    build_lexicon(documents(spark, [(1, " clustered" * 3)]), vocabulary).save(folder)
+    lexicon, later = LexiconFile.load(folder), documents(spark, [(2, "newly clustered")])
+    assert listed_ids(lexicon.open(), [b" clustered"]) == [library.encode(" clustered").ids]
+    assert encode_texts(later, vocabulary, lexicon).collect() == [(2, library.encode("newly clustered").ids)]
+    with pytest.raises(ValueError, match="another vocabulary"):
+        encode_texts(later, replace(vocabulary, merged=vocabulary.merged[::-1]), lexicon)
+
+
 def test_listed_words_are_not_merged_again(vocabulary, library):
     ids = encode(pa.array(["one two three"]), vocabulary, Lexicon(compile_transducer({b" two": [7, 7]})), {})
     assert ids.to_pylist() == [[*library.encode("one").ids, 7, 7, *library.encode(" three").ids]]
