@@ -63,6 +63,10 @@ class ExportWarehouse(Warehouse):
     def origin(self) -> str:
         return f"offers {self.exports(OFFERS).version()}, {self.order_origin()}"
 
+    def latest_order_file(self) -> int:
+        """Loaded exports are not divided by time, so one period always covers them all."""
+        return 0
+
     def order_origin(self) -> str:
         lookups = fingerprint(self.spark, self.data_dir, LOOKUP_TABLES)
         return f"orders {self.exports(ORDERS).version()}, lookups {lookups}, infer_times {self.infer_times}"

@@ -7,7 +7,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from bidlane.operators.outliers import OUTLIER_INPUTS, drop_outliers
 from bidlane.sources import schemas
 from bidlane.sources.buckets import Buckets
 from bidlane.sources.folders import Folder
-from bidlane.sources.inputs import fingerprint, has_table, read_table
+from bidlane.sources.inputs import FilePeriod, fingerprint, has_table, latest_file, read_table
 from bidlane.sources.scratch import materialize, scratch_folder, small_table
 from bidlane.sources.stored import Publication, StoredTable
 
@@ -48,10 +48,14 @@ class Warehouse:
     data_dir: str
     output_dir: str | None = None
     legacy: bool = False
+    order_files: FilePeriod | None = field(default=None, kw_only=True)
 
-    def reopened(self) -> "Warehouse":
-        """The warehouse with the input files as they are now; this one keeps to those that it first listed."""
-        return replace(self)
+    def reopened(self, order_files: FilePeriod | None = None) -> "Warehouse":
+        """The warehouse with the input files as they are now; this one keeps to those that it first listed.
+
+        With `order_files`, its `orders` and its `order_origin` are those of that period alone.
+        """
+        return replace(self, order_files=order_files)
 
     @cached_property
     def output(self) -> Folder:
@@ -72,7 +76,10 @@ class Warehouse:
 
     def order_origin(self) -> str:
         """Like `origin`, for what derives from the orders and the lookups alone."""
-        return fingerprint(self.spark, self.data_dir, (schemas.ORDERS, *LOOKUP_TABLES))
+        return fingerprint(self.spark, self.data_dir, (schemas.ORDERS, *LOOKUP_TABLES), self.order_files)
+
+    def latest_order_file(self) -> int:
+        return latest_file(self.spark, self.data_dir, schemas.ORDERS)
 
     def has(self, name: str) -> bool:
         """Whether this derived table is stored, and was made from the input as it is now."""
@@ -102,7 +109,8 @@ class Warehouse:
         logging.getLogger(__name__).info("%s (%s): %s", name, columns, rows)
 
     def read(self, table: schemas.Table) -> DataFrame:
-        return read_table(self.spark, self.data_dir, table)
+        period = self.order_files if table is schemas.ORDERS else None
+        return read_table(self.spark, self.data_dir, table, period=period)
 
     @cached_property
     def offers(self) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlane.sources.csv_exports import BAD_RECORD, MISSING_COLUMNS, REJECTED_FILE, good_records, read_exports
@@ -12,8 +13,25 @@ from bidlane.sources.schemas import Feed, MissingColumnsError, Table, require_co
 from bidlane.sources.scratch import materialize
 from bidlane.sources.stored import Publication
 
+BEFORE_ALL_FILES = -(2**62)
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, traceable: bool = False) -> DataFrame:
+
+class FilePeriod(NamedTuple):
+    """The Parquet files last written after `since` and up to `until`, in milliseconds of Unix time.
+
+    A CSV feed is not divided by time: any period stands for all of it.
+    """
+
+    since: int
+    until: int
+
+    def covers(self, time: str) -> Column:
+        return F.unix_millis(time).between(self.since + 1, self.until)
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, traceable: bool = False, period: FilePeriod | None = None
+) -> DataFrame:
     """Read `<name>.parquet` with the declared types, failing if a declared column is absent.
 
     Offers and orders may instead be given as `<name>.csv`, a file or a folder of files. Unreadable records are
@@ -25,6 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, traceable: bool
         rows, source = _read_csv_feed(spark, path, table), "file_name, record_no"
     else:
         rows, source = spark.read.parquet(path), "_metadata.file_name, _metadata.row_index"
+        rows = rows.where(period.covers("_metadata.file_modification_time")) if period else rows
     require_columns(rows, table.columns, table.name)
     typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
     return rows.selectExpr(*typed, *([f"struct({source}) AS source_row"] if traceable else []))
@@ -34,14 +53,28 @@ def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
     return _path_of(Folder(spark, data_dir), table) is not None
 
 
-def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
-    """A text that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
+def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table], period: FilePeriod | None = None) -> str:
+    """A text that changes whenever a file of these tables is added, removed or rewritten. No file is opened.
+
+    A `period` narrows that to some files of the offers or orders. Those of other tables always count.
+    """
     folder = Folder(spark, data_dir)
-    paths = [path for table in tables if (path := _path_of(folder, table))]
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    paths = {path: table for table in tables if (path := _path_of(folder, table))}
+    narrowed = [path for path in paths if period and isinstance(paths[path], Feed) and path.endswith(".parquet")]
+    files = _files(spark, [path for path in paths if path not in narrowed])
+    if narrowed:
+        files = files.union(_files(spark, narrowed).where(period.covers("modificationTime")))
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
+def latest_file(spark: SparkSession, data_dir: str, table: Table) -> int:
+    """The earliest end of a `FilePeriod` that covers all of the table as it is now."""
+    path = _path_of(Folder(spark, data_dir), table)
+    if not path or path.endswith(".csv"):
+        return 0
+    return _files(spark, [path]).agg(F.max(F.unix_millis("modificationTime"))).first()[0] or 0
+
+
 def read_stream(spark: SparkSession, path: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files of raw offers or orders keep arriving."""
     reader = spark.readStream.schema(feed.ddl).options(**arrival_options(files_per_batch))
@@ -62,6 +95,10 @@ def _path_of(folder: Folder, table: Table) -> str | None:
     return _path_of(published.current(), table) if published.exists() else None
 
 
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def _read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     checked = materialize(read_exports(spark, path, feed))
     rejected = checked.where(checked["outcome"] == REJECTED_FILE).first()
