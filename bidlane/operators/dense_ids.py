@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import all_present
-from bidlane.operators.joins import skew_safe_join
+from bidlane.operators.joins import join_by_order, skew_safe_join
 from bidlane.operators.windows import with_global_position
 from bidlane.sources.scratch import materialize
 
 APPEARANCE_ORDER = ("created_at", "carrier_id", "order_ref")
 
 _ID_COLUMNS = {"order": "order_ref", "carrier": "carrier_id"}
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 def dense_ids(lines: DataFrame) -> DataFrame:
@@ -37,6 +38,14 @@ def id_lookup(ids: DataFrame, kind: str) -> DataFrame:
     return ids.where(F.col("kind") == kind).select("source_id", "dense_id").toDF(_ID_COLUMNS[kind], f"{kind}_no")
 
 
-def with_dense_id(lines: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
-    """Add `order_no` or `carrier_no`. The lookup is stored alone, so that Spark knows whether it may broadcast it."""
-    return skew_safe_join(lines, materialize(id_lookup(ids, kind)), [_ID_COLUMNS[kind]], "left")
+def with_dense_id(lines: DataFrame, ids: DataFrame, kind: str, is_bucketed: bool = False) -> DataFrame:
+    """Add `order_no` or `carrier_no`. The lookup is stored alone, so that Spark knows whether it may broadcast it.
+
+    A table that `is_bucketed` by order stays where it lies, unless there are too many carriers to broadcast.
+    """
+    lookup = materialize(id_lookup(ids, kind))
+    if kind == "order":
+        return join_by_order(lines, lookup, "left", is_bucketed)
+    if is_bucketed and lookup.count() <= _MOST_BROADCAST_IDS:
+        return lines.join(F.broadcast(lookup), _ID_COLUMNS[kind], "left")
+    return skew_safe_join(lines, lookup, [_ID_COLUMNS[kind]], "left")
