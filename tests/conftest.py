@@ -6,7 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from bidlane.plans import preparation
 from bidlane.session import create_session
@@ -81,6 +81,22 @@ def stop_before_commit(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> Callable[[], str]:
+    """Gives the plans of all Parquet tables, bucketed or not, that were written since it was last called."""
+
+    def explaining(write: Callable) -> Callable:
+        def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+    return lambda: capsys.readouterr().out
+
+
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
