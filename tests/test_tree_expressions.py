@@ -55,3 +55,10 @@ def test_a_condition_parts_odd_values_as_their_bins_do(spark):
     leaves = (expressions.at_leaf(tree, bins, ["x"], range(3)) for tree in trees)
     reached = spark.createDataFrame(pa.table({"x": values})).select(*leaves).collect()
     assert np.transpose(reached).tolist() == [tree.reach(binned).tolist() for tree in trees]
+
+
+def test_a_large_tree_fit_builds_its_arrays_in_single_precision(rows, configure, written_plans):
+    configure({CACHED_ROWS_SETTING: 10})
+    Task("price", FEATURES, BoostedRegressor(trees=1, max_depth=1), Output("guess")).fit(rows)
+    plans = written_plans()
+    assert "MapInArrow" in plans and "as array<float>" not in plans
