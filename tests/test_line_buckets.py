@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from bidlane.operators.lines import prorate_in_buckets
 from bidlane.plans import preparation
+from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.buckets import BUCKET_ROWS_SETTING, Buckets
 from tests.comparison import assert_same_rows
 
@@ -22,3 +24,9 @@ def test_many_lines_are_not_shuffled_after_their_join(spark, awkward_data, confi
     assert_same_rows(job(spark, awkward_data), expected)
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert shuffled and not [columns for columns in shuffled if "miles" in columns and "carrier_id" in columns]
+
+
+def test_every_shuffle_of_proration_has_a_task_per_bucket(spark, awkward_data, capsys):
+    buckets = Buckets("order_ref", 11)
+    prorate_in_buckets(buckets.materialize(Warehouse(spark, awkward_data).lines()), buckets).explain("formatted")
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {"11"}
