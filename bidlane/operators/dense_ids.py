@@ -1,6 +1,6 @@
 """Short numbers for long order and carrier ids, in order of first appearance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import all_present
@@ -14,19 +14,14 @@ _ID_COLUMNS = {"order": "order_ref", "carrier": "carrier_id"}
 _MOST_BROADCAST_IDS = 2_000_000
 
 
-def dense_ids(lines: DataFrame) -> DataFrame:
+def dense_ids(lines: DataFrame, is_bucketed: bool = False) -> DataFrame:
     """Per `kind` of id and `source_id`, its `dense_id` from 1 and the time at which it was `first_seen`.
 
-    Lines without a time or a carrier are left out. Both kinds share one scan and one ranking.
+    Lines without a time or a carrier are left out. Both kinds share one ranking, and also one scan unless the
+    table `is_bucketed` by order.
     """
-    ids = (F.struct(F.lit(kind).alias("kind"), F.col(name).alias("source_id")) for kind, name in _ID_COLUMNS.items())
-    first_line = F.min(F.struct("created_at", "carrier_id"))
-    firsts = (
-        lines.where(all_present(*APPEARANCE_ORDER))
-        .select("created_at", "carrier_id", F.inline(F.array(*ids)))
-        .groupBy("kind", "source_id")
-        .agg(first_line["created_at"].alias("first_seen"), first_line["carrier_id"].alias("first_carrier"))
-    )
+    known = lines.where(all_present(*APPEARANCE_ORDER))
+    firsts = _firsts_in_buckets(known) if is_bucketed else _firsts(known)
     ranked = with_global_position(firsts, ["kind", "first_seen", "first_carrier", "source_id"], "position")
     is_carrier = F.col("kind") == "carrier"
     ranked_ahead = F.when(is_carrier, 0).otherwise(ranked.where(is_carrier).agg(F.count("*")).scalar())
@@ -49,3 +44,23 @@ def with_dense_id(lines: DataFrame, ids: DataFrame, kind: str, is_bucketed: bool
     if is_bucketed and lookup.count() <= _MOST_BROADCAST_IDS:
         return lines.join(F.broadcast(lookup), _ID_COLUMNS[kind], "left")
     return skew_safe_join(lines, lookup, [_ID_COLUMNS[kind]], "left")
+
+
+def _firsts(lines: DataFrame) -> DataFrame:
+    """The time and the carrier of the first line of each id."""
+    ids = (F.struct(F.lit(kind).alias("kind"), F.col(name).alias("source_id")) for kind, name in _ID_COLUMNS.items())
+    both_kinds = lines.select("created_at", "carrier_id", F.inline(F.array(*ids)))
+    return both_kinds.groupBy("kind", "source_id").agg(*_first_line())
+
+
+def _firsts_in_buckets(lines: DataFrame) -> DataFrame:
+    """`_firsts` without sorting two rows per line: an order is settled in its bucket, and a carrier by hashing."""
+    orders = lines.groupBy(F.col("order_ref").alias("source_id")).agg(*_first_line())
+    carriers = lines.groupBy(F.col("carrier_id").alias("source_id")).agg(F.min("created_at").alias("first_seen"))
+    carriers = carriers.withColumns({"first_carrier": F.col("source_id"), "kind": F.lit("carrier")})
+    return materialize(orders.withColumn("kind", F.lit("order")).unionByName(carriers))
+
+
+def _first_line() -> tuple[Column, Column]:
+    first = F.min(F.struct("created_at", "carrier_id"))
+    return first["created_at"].alias("first_seen"), first["carrier_id"].alias("first_carrier")

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from bidlane.operators.dense_ids import dense_ids
 from bidlane.operators.lines import prorate_in_buckets
 from bidlane.plans import preparation
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.buckets import BUCKET_ROWS_SETTING, Buckets
 from tests.comparison import assert_same_rows
+from tests.plan_text import inputs_of
 
 
 @pytest.mark.parametrize("job", [preparation.full_order_table, preparation.split_lines_train_test])
@@ -30,3 +32,11 @@ def test_every_shuffle_of_proration_has_a_task_per_bucket(spark, awkward_data, c
     buckets = Buckets("order_ref", 11)
     prorate_in_buckets(buckets.materialize(Warehouse(spark, awkward_data).lines()), buckets).explain("formatted")
     assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)) == {"11"}
+
+
+def test_orders_are_numbered_without_doubling_their_lines(spark, awkward_data, written_plans):
+    lines = Buckets("order_ref", 11).materialize(Warehouse(spark, awkward_data).lines())
+    written_plans()
+    ids, plans = dense_ids(lines, is_bucketed=True), written_plans()
+    assert "Generate" not in plans and not inputs_of(plans, "Exchange", "order_ref")
+    assert_same_rows(ids, dense_ids(lines))
