@@ -4,11 +4,18 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bidlane.models.cost import priceable
 from bidlane.models.encoding import Encoding, Features
+from bidlane.operators.cleaning import COST_COLUMNS
 from bidlane.plans.warehouse import Warehouse
+from bidlane.sources.buckets import BUCKET_ROWS_SETTING
 from bidlane.sources.scratch import materialize, small_table
+from tests.comparison import assert_same_rows
+from tests.plan_text import inputs_of
+
+AS_IF_LARGE = {BUCKET_ROWS_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_lines_are_found_priceable_without_working_their_hours_out(spark, awkward_data, capsys):
@@ -27,3 +34,16 @@ def test_a_linear_score_is_a_plain_sum_that_equals_the_product_with_the_vector(s
     assert "transform(" not in capsys.readouterr().out
     for row in encoding.as_arrays(scored).collect():
         assert row.score == pytest.approx(np.dot(row.features, weights) + 0.5)
+
+
+def test_many_cost_lines_are_prorated_in_their_buckets(spark, awkward_data, configure, written_plans):
+    expected = Warehouse(spark, awkward_data).cost_lines(*COST_COLUMNS)
+    configure(AS_IF_LARGE)
+    lines = Warehouse(spark, awkward_data).cost_lines(*COST_COLUMNS)
+    assert not inputs_of(written_plans().rpartition("== Physical Plan ==")[2], "Exchange", "miles")
+    assert_same_rows(lines, expected)
+
+
+def test_only_the_cost_lines_asked_for_are_stored(spark, awkward_data):
+    lines = Warehouse(spark, awkward_data).cost_lines("delivered", only=F.col("delivered"))
+    assert set(spark.read.parquet(*lines.inputFiles()).collect()) == {(True,)}
