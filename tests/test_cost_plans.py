@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from bidlane.models.cost import priceable
 from bidlane.models.encoding import Encoding, Features
+from bidlane.models.learners import Majority, Mean
 from bidlane.operators.cleaning import COST_COLUMNS
+from bidlane.plans import costs
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.buckets import BUCKET_ROWS_SETTING
 from bidlane.sources.scratch import materialize, small_table
@@ -47,3 +49,13 @@ def test_many_cost_lines_are_prorated_in_their_buckets(spark, awkward_data, conf
 def test_only_the_cost_lines_asked_for_are_stored(spark, awkward_data):
     lines = Warehouse(spark, awkward_data).cost_lines("delivered", only=F.col("delivered"))
     assert set(spark.read.parquet(*lines.inputFiles()).collect()) == {(True,)}
+
+
+def test_open_orders_are_found_in_their_buckets(spark, awkward_data, folder, configure, written_plans):
+    learners = {"is_pool": Majority(), "pooled_rate": Mean(), "quote_rate": Mean()}
+    expected = costs.price_open_orders(spark, awkward_data, folder.path, learners=learners)
+    configure(AS_IF_LARGE)
+    priced = costs.price_open_orders(spark, awkward_data, folder.path)
+    assert "Exchange" not in written_plans().rpartition("== Physical Plan ==")[2]
+    assert priced.count()
+    assert_same_rows(priced, expected)
