@@ -1,6 +1,8 @@
 """Lines that stay in their buckets by order, against the same lines from plain shuffles."""
 
 import re
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -9,6 +11,7 @@ from bidlane.operators.lines import prorate_in_buckets
 from bidlane.plans import preparation
 from bidlane.plans.warehouse import Warehouse
 from bidlane.sources.buckets import BUCKET_ROWS_SETTING, Buckets
+from bidlane.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.plan_text import inputs_of
 
@@ -40,3 +43,11 @@ def test_orders_are_numbered_without_doubling_their_lines(spark, awkward_data, w
     ids, plans = dense_ids(lines, is_bucketed=True), written_plans()
     assert "Generate" not in plans and not inputs_of(plans, "Exchange", "order_ref")
     assert_same_rows(ids, dense_ids(lines))
+
+
+def test_long_ids_take_less_room_in_buckets_than_in_plain_files(spark):
+    def size(table) -> int:
+        return sum(Path(unquote(urlparse(file).path)).stat().st_size for file in table.inputFiles())
+
+    rows = spark.range(20_000, numPartitions=2).selectExpr("md5(string(id)) AS order_ref")
+    assert size(Buckets("order_ref", 2).materialize(rows)) < 0.7 * size(materialize(rows))
