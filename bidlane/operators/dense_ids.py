@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlane.functions.columns import all_present
-from bidlane.operators.joins import join_by_order, skew_safe_join
+from bidlane.operators.joins import look_up_in_buckets, skew_safe_join
 from bidlane.operators.windows import with_global_position
 from bidlane.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def with_dense_id(lines: DataFrame, ids: DataFrame, kind: str, is_bucketed: bool
     A table that `is_bucketed` by order stays where it lies, unless there are too many carriers to broadcast.
     """
     lookup = materialize(id_lookup(ids, kind))
-    if kind == "order":
-        return join_by_order(lines, lookup, "left", is_bucketed)
+    if is_bucketed and kind == "order":
+        return look_up_in_buckets(lines, lookup, "left")
     if is_bucketed and lookup.count() <= _MOST_BROADCAST_IDS:
         return lines.join(F.broadcast(lookup), _ID_COLUMNS[kind], "left")
     return skew_safe_join(lines, lookup, [_ID_COLUMNS[kind]], "left")

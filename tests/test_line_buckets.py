@@ -51,3 +51,12 @@ def test_long_ids_take_less_room_in_buckets_than_in_plain_files(spark):
 
     rows = spark.range(20_000, numPartitions=2).selectExpr("md5(string(id)) AS order_ref")
     assert size(Buckets("order_ref", 2).materialize(rows)) < 0.7 * size(materialize(rows))
+
+
+def test_ids_and_outliers_are_looked_up_without_sorting_the_lines(spark, awkward_data, configure, written_plans):
+    expected = preparation.remove_outliers(spark, awkward_data)
+    written_plans()
+    configure({BUCKET_ROWS_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    kept, plans = preparation.remove_outliers(spark, awkward_data), written_plans()
+    assert "SortMergeJoin Left" not in plans and "ShuffledHashJoin LeftAnti" in plans
+    assert_same_rows(kept, expected)
